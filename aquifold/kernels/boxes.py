@@ -1,0 +1,140 @@
+"""Gini trees on a grid of class counts.
+
+A node is a box of grid cells, so running totals give the counts on either side of any cut from a few corners. The work
+depends on the size of the grid and not on how many rows were counted into it.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from itertools import product
+from typing import NamedTuple
+
+import numpy as np
+
+from aquifold.kernels.arrays import expand_ranges
+
+
+class Nodes(NamedTuple):
+    """The nodes of some trees. A node covers the cells from `low` up to, but not including, `high`."""
+
+    tree: np.ndarray
+    depth: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    rows: np.ndarray
+    positives: np.ndarray
+    parent_rows: np.ndarray
+    is_split: np.ndarray
+
+    def leaves(self, trees: int, max_depth: float, min_split: int) -> Nodes:
+        """The leaves that the first `trees` trees would have had if they had been grown under stricter limits."""
+        reached = (self.tree < trees) & (self.depth <= max_depth) & (self.parent_rows >= min_split)
+        final = ~self.is_split | (self.depth == max_depth) | (self.rows < min_split)
+        kept = np.flatnonzero(reached & final)
+        return Nodes(*(field.take(kept, axis=-1) for field in self))
+
+
+def _strides(shape: tuple[int, ...]) -> np.ndarray:
+    return np.array([math.prod(shape[axis + 1 :]) for axis in range(len(shape))])
+
+
+def _corners(low: np.ndarray, high: np.ndarray, strides: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each corner of some boxes: on how many axes it lies at the high end, and its flat index."""
+    for ends in product((0, 1), repeat=len(strides)):
+        yield sum(ends), sum((low, high)[end][axis] * strides[axis] for axis, end in enumerate(ends))
+
+
+def _best_cuts(totals: np.ndarray, nodes: Nodes, axis: int, min_leaf: int) -> np.ndarray:
+    """Per node: the purity of its best cut on one axis (-1 if it has none), the cut, and the counts below it."""
+    tree_stride, *strides = _strides(totals.shape[1:])
+    others = [other for other in range(len(strides)) if other != axis]
+    node, cut, begins = expand_ranges(nodes.low[axis], nodes.high[axis])
+    running = 0
+    for highs, corner in _corners(nodes.low[others], nodes.high[others], np.take(strides, others)):
+        at = (nodes.tree * tree_stride + corner)[node] + cut * strides[axis]
+        running = running + (-1) ** (len(others) - highs) * totals.reshape(2, -1).take(at, axis=1)
+    rows, positives = running - running.take(begins[node], axis=1)
+
+    other_rows, other_positives = nodes.rows[node] - rows, nodes.positives[node] - positives
+    purity = positives**2 / np.maximum(rows, 1) + other_positives**2 / np.maximum(other_rows, 1)
+    purity[np.minimum(rows, other_rows) < min_leaf] = -1
+    best = np.flatnonzero(purity == np.maximum.reduceat(purity, begins)[node])
+    first = best[np.searchsorted(best, begins)]
+    # Empty cells allow several cuts with the same outcome; the middle one leaves the widest margin.
+    alike = np.add.reduceat(rows == rows[first][node], begins)
+    return np.array([purity[first], cut[first] + (alike - 1) // 2, rows[first], positives[first]])
+
+
+def grow(
+    shape: tuple[int, ...],
+    cells: np.ndarray,
+    counts: np.ndarray,
+    max_depth: float,
+    min_leaf: int,
+    axes_per_split: int,
+    rng: np.random.Generator,
+) -> Nodes:
+    """Grow one tree for each entry of `counts`, which holds the rows of class 0 and of class 1 in each of `cells`.
+
+    A split takes the best of `axes_per_split` axes, drawn among those on which the node can be cut at all.
+    """
+    trees, dimensions = len(counts), len(shape)
+    totals = np.zeros((2, trees, *(size + 1 for size in shape)))
+    totals[(..., *(index + 1 for index in np.unravel_index(cells, shape)))] = counts.sum(axis=1), counts[:, 1]
+    for axis in range(dimensions):
+        np.cumsum(totals, axis=2 + axis, out=totals)
+
+    root_high = np.repeat(np.array(shape)[:, None], trees, axis=1)
+    level = Nodes(
+        np.arange(trees),
+        np.zeros(trees, dtype=np.int64),
+        np.zeros_like(root_high),
+        root_high,
+        *totals.reshape(2, trees, -1)[:, :, -1],
+        np.full(trees, np.inf),
+        np.zeros(trees, dtype=bool),
+    )
+    levels = [level]
+    while len(levels) <= max_depth:
+        mixed = np.flatnonzero((level.positives > 0) & (level.positives < level.rows))
+        if not len(mixed):
+            break
+        impure = Nodes(*(field.take(mixed, axis=-1) for field in level))
+        options = np.array([_best_cuts(totals, impure, axis, min_leaf) for axis in range(dimensions)])
+        lots = np.where(options[:, 0] >= 0, rng.random((dimensions, len(mixed))), np.inf)
+        purity = np.where(lots <= np.sort(lots, axis=0)[axes_per_split - 1], options[:, 0], -1)
+        divisible = np.flatnonzero(purity.max(axis=0) >= 0)
+        axis = purity.argmax(axis=0)[divisible]
+        _, cut, rows, positives = options[axis, :, divisible].T
+
+        parents, left = mixed[divisible], 2 * np.arange(len(divisible))
+        children = Nodes(*(field.take(parents.repeat(2), axis=-1) for field in level))
+        children = children._replace(depth=children.depth + 1, parent_rows=children.rows.copy())
+        children.high[axis, left] = children.low[axis, left + 1] = cut
+        for whole, below in ((children.rows, rows), (children.positives, positives)):
+            whole[left] = below
+            whole[left + 1] -= below
+        level.is_split[parents] = True
+        levels.append(level := children)
+    return Nodes(*(np.concatenate(field, axis=-1) for field in zip(*levels)))
+
+
+class Canvas:
+    """Adds up whole numbers over boxes of a grid by marking only their corners."""
+
+    def __init__(self, shape: tuple[int, ...]):
+        self.marks = np.zeros([size + 1 for size in shape], dtype=np.int64)
+
+    def paint(self, boxes: Nodes, values: np.ndarray) -> None:
+        """Add each value to all cells of its box."""
+        for highs, corner in _corners(boxes.low, boxes.high, _strides(self.marks.shape)):
+            np.add.at(self.marks.reshape(-1), corner, (-1) ** highs * values)
+
+    def cells(self) -> np.ndarray:
+        """The total of every cell, by flat index."""
+        totals = self.marks[(slice(-1),) * self.marks.ndim]
+        for axis in range(totals.ndim):
+            totals = totals.cumsum(axis=axis)
+        return totals.reshape(-1)
