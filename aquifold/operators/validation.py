@@ -70,11 +70,10 @@ def parse_reports(reports: DataFrame, reading: str = "repair") -> DataFrame:
 
 
 def check_reports(reports: DataFrame, reading: str = "repair") -> DataFrame:
-    """Parse reports and add `accepted`, the comma-separated `bad_fields` and the `raw` text of refused reports."""
+    """Parse reports and add `accepted`, the comma-separated `bad_fields` and the `raw` text of the measures."""
     parsed = parse_reports(reports.withColumn("raw", F.struct(*MEASURES)), reading)
     bad_fields = F.concat_ws(",", *_invalid_names())
-    accepted = bad_fields == ""
-    return parsed.withColumns({"accepted": accepted, "bad_fields": bad_fields, "raw": F.when(~accepted, F.col("raw"))})
+    return parsed.withColumns({"accepted": bad_fields == "", "bad_fields": bad_fields})
 
 
 def usable_reports(reports: DataFrame) -> DataFrame:

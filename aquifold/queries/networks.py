@@ -1,4 +1,4 @@
-"""Bayesian networks over the six banded answers of the questionnaires, fitted on those that answer all six."""
+"""Bayesian networks. Those over the six banded answers are fitted on the questionnaires that give all six."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from aquifold.bayes.graph import structure_of
 from aquifold.bayes.network import Network
 from aquifold.bayes.scores import FamilyScorer, compare_structures
 from aquifold.bayes.search import learn_structure
-from aquifold.plans.network import load_network, save_network
+from aquifold.plans.network import learn_and_query, load_network, save_network
 from aquifold.sources.outputs import Outputs
 from aquifold.sources.tables import read_table
 
@@ -39,6 +39,11 @@ def _network_and_cases(spark: SparkSession, data_dir: str) -> tuple[Network, Dat
     return _network(spark, data_dir), read_table(spark, data_dir, "evidence_cases")
 
 
+def network_learn_and_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn and save a network of the base table's binned measures and scarcity, and ask it about the first row."""
+    return learn_and_query(read_table(spark, data_dir, "water_use"), Outputs.at(spark, output_dir))
+
+
 def network_k2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The K2 score of every node under every possible set of parents."""
     scorer = _scorer(spark, data_dir)

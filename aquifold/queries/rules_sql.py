@@ -78,7 +78,7 @@ FROM ({FACT_TOTAL_USAGE}) WHERE total <= 100000000 GROUP BY entity
 
 CRISIS_TRANSITIONS = f"""
 WITH changes AS (
-    SELECT *, total <= 100000000 AS crisis FROM {USABLE_REPORTS}
+    SELECT *, total <= 100000000 AS crisis FROM {USABLE_REPORTS} WHERE reported_at IS NOT NULL
     QUALIFY crisis <> lag(crisis, 1, false) OVER (PARTITION BY entity ORDER BY reported_at, report_id)
 )
 SELECT report_id, entity, total, if(crisis, 'entered', 'left') AS change,

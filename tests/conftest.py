@@ -10,6 +10,8 @@ import pytest
 from aquifold.session import build_session
 from aquifold.sources.outputs import Outputs
 
+pytest.register_assert_rewrite("tests.support")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
