@@ -9,19 +9,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifold.columns import FEATURES, MEASURES, SEED
+from aquifold.functions.arithmetic import added, constant
 from aquifold.kernels.kdtree import Distance
 from aquifold.operators.medians import exact_median
-from aquifold.operators.neighbours import Search
 from aquifold.operators.ordering import with_position
 from aquifold.operators.oversampling import Growth, synthetic_rows
-from aquifold.operators.profile import without_missing
+from aquifold.operators.rows import without_missing
 from aquifold.operators.scaling import Scaling, with_bucket
 from aquifold.operators.splits import CURVE_FOLDS, TUNING_FOLDS, shuffled_folds, stratified_split
-from aquifold.runtime import local_table, pin
+from aquifold.runtime import collect_at_most, local_table, pin
 
 LABELS = (0, 1)
 TEST_PART = TUNING_FOLDS
@@ -66,8 +66,8 @@ class Experiment:
     def of(
         cls, rows: DataFrame, features: Sequence[str], fits: Sequence[Fit], seed: int = SEED, scale_on_all: bool = False
     ) -> Experiment:
-        """Measure each part once, and from that give every fit the scaling of its own training rows."""
-        rows = rows.select("row_id", "part", "label", *[F.col(name).cast("double") for name in features])
+        """Pin the rows, measure each part once, and from that give every fit the scaling of its own training rows."""
+        rows = pin(rows.select("row_id", "part", "label", *[F.col(name).cast("double") for name in features]))
         ends = [F.array(*map(end, features)).alias(end.__name__) for end in (F.min, F.max)]
         parts = rows.groupBy("part", F.when(F.col("label").isin(*LABELS), F.col("label")).alias("label"))
         measured = parts.agg(F.count("*").alias("rows"), *ends).collect()
@@ -138,7 +138,8 @@ class Experiment:
             if 0 < fewer < more:
                 part = -1 - index
                 additions.append((len(growths), part, label))
-                growths.append(Growth(self._classmates(fit, label), fewer, more - fewer))
+                minority = tuple(real * len(LABELS) + label for real in fit.train)
+                growths.append(Growth(minority, Distance(fit.scaling.spans), fewer, more - fewer))
                 fits[index], sizes[part, label] = replace(fit, train=(*fit.train, part)), more - fewer
         if not growths:
             return self
@@ -147,10 +148,6 @@ class Experiment:
         placed = made.join(F.broadcast(local_table(self.spark, additions, "growth int, part int, label int")), "growth")
         return replace(self, rows=self.rows.union(pin(placed.select(*self.rows.columns))), fits=tuple(fits), sizes=sizes)
 
-    @staticmethod
-    def _classmates(fit: Fit, label: int) -> Search:
-        return Search(tuple(part * len(LABELS) + label for part in fit.train), Distance(fit.scaling.spans))
-
 
 def whole_table(examples: DataFrame, features: Sequence[str] = FEATURES, seed: int = SEED) -> Experiment:
     """One fit that trains on every row and is scored on the same rows."""
@@ -207,18 +204,18 @@ def _last_training_rows(placed: DataFrame, folds: int) -> dict[tuple[int, int],
 
     A fold is one stretch of each class, so how many of its rows come before a row follows from that row's positions.
     """
-
-    def of_fold(earlier: str, size: str, fold: str) -> str:
-        start, stop = (f"(({number}) * ({size}) + {folds - 1}) DIV {folds}" for number in (fold, f"{fold} + 1"))
-        return f"greatest(least({earlier}, {stop}) - {start}, 0)"
-
-    def outside(own: str, other: str, fold: str) -> str:
-        own_share, other_share = of_fold(own, "class_size", fold), of_fold(other, "group_size - class_size", fold)
-        return f"({own} + {other} - {own_share} - {other_share})"
-
-    available = outside("class_size", "group_size - class_size", "0")
-    sizes = [F.expr(f"{available} * {share} DIV 1000") for share in CURVE_PER_MILLE]
-    others = placed.withColumn("left_out", F.explode(F.lit(list(range(folds))))).where("left_out != fold")
-    counted = others.withColumn("size", F.expr(outside("class_position", "position - class_position", "left_out")) + 1)
-    last = counted.where(F.col("size").isin(sizes)).select("left_out", "size", "position")
+    class_sizes = dict(collect_at_most(placed.groupBy("label").count(), len(LABELS), "classes"))
+    starts = [[-(-fold * class_sizes.get(label, 0) // folds) for label in LABELS] for fold in range(folds + 1)]
+    available = sum(class_sizes.values()) - sum(starts[1])
+    stretches = [{"left_out": fold, "start": starts[fold], "stop": starts[fold + 1]} for fold in range(folds)]
+    others = placed.select("*", F.inline(constant(stretches, "array<struct<left_out int, start array<long>, stop array<long>>>")))
+
+    def skipped(label: int) -> Column:
+        own = F.col("class_position")
+        earlier = F.when(F.col("label") == label, own).otherwise(F.col("position") - own)
+        return F.greatest(F.least(earlier, F.get("stop", label)) - F.get("start", label), F.lit(0))
+
+    size = (F.col("position") + 1 - added(map(skipped, LABELS))).alias("size")
+    counted = others.where(F.col("left_out") != F.col("fold")).select("left_out", size, "position")
+    last = counted.where(F.col("size").isin([available * share // 1000 for share in CURVE_PER_MILLE]))
     return {(fold, size): position for fold, size, position in last.collect()}

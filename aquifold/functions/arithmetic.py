@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -50,10 +51,9 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def constant_lookup(figures: Mapping[int, Sequence[float]], number: Column) -> Column:
-    """The array of figures that belongs to a small non-negative number, from a constant in the plan."""
-    table = [list(figures.get(at, ())) for at in range(max(figures, default=-1) + 1)]
-    return F.get(F.array(*[F.lit([float(x) for x in row]) for row in table]).cast("array<array<double>>"), number)
+def constant(value: object, kind: str) -> Column:
+    """Nested lists and dicts as one literal of a given type; `lit` would make a call to the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(value)), kind, {"mode": "FAILFAST"})
 
 
 def log_factorial(n: Column) -> Column:

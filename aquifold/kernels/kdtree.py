@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -41,7 +41,6 @@ class KdTree:
     A node holds the points `order[start:stop]`, and its box runs from `low` to `high`.
     """
 
-    distance: Distance
     order: np.ndarray
     start: np.ndarray
     stop: np.ndarray
@@ -84,7 +83,12 @@ class KdTree:
             start, stop, region = (np.repeat(values[..., split], 2, axis=-1) for values in (start, stop, region))
             stop[pairs] = start[pairs + 1] = middle
             region[1, axis[split], pairs] = region[0, axis[split], pairs + 1] = cut[split]
-        return cls(distance, order, *(np.concatenate(field, axis=-1) for field in zip(*levels)))
+        return cls(order, *(np.concatenate(field, axis=-1) for field in zip(*levels)))
+
+    @classmethod
+    def tiling(cls, sample: np.ndarray, distance: Distance, leaf_size: int) -> KdTree:
+        """A tree whose leaves divide all of space. It keeps nothing of the sample, so it is small enough to send around."""
+        return replace(cls.build(sample, distance, leaf_size, tile=True), order=np.arange(0))
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf into which each point falls."""
@@ -95,14 +99,14 @@ class KdTree:
             node[descending] = self.child[at] + (points[self.axis[at], descending] >= self.cut[at])
         return node
 
-    def leaves_within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def leaves_within(self, points: np.ndarray, radius: np.ndarray, distance: Distance) -> tuple[np.ndarray, np.ndarray]:
         """All (point, leaf), in order of point, where the leaf's box is within the point's radius."""
         point, node = np.arange(points.shape[1]), np.zeros(points.shape[1], dtype=np.int64)
         found = [(point[:0], node[:0])]
         while len(point):
             values = points.take(point, axis=1)
             inside = np.minimum(np.maximum(values, self.low.take(node, axis=1)), self.high.take(node, axis=1))
-            near, child = self.distance(values - inside) <= radius[point], self.child[node]
+            near, child = distance(values - inside) <= radius[point], self.child[node]
             arrived, onward = np.flatnonzero(near & (child == 0)), np.flatnonzero(near & (child > 0))
             found.append((point[arrived], node[arrived]))
             point, node = np.tile(point[onward], 2), np.concatenate([child[onward], child[onward] + 1])
@@ -130,7 +134,7 @@ def k_nearest(points: np.ndarray, queries: np.ndarray, k: int, distance: Distanc
         # The points stored around a query's own leaf bound how far away its k-th neighbour can be.
         around = arranged.take(window_start[chunk, None] + np.arange(window), axis=1)
         radius = np.partition(distance(asked[:, :, None] - around), k - 1, axis=1)[:, k - 1]
-        query, leaf = tree.leaves_within(asked, radius)
+        query, leaf = tree.leaves_within(asked, radius, distance)
         if len(chunk) > 1 and (tree.stop[leaf] - tree.start[leaf]).sum() > _DISTANCES_AT_ONCE:
             pending += np.array_split(chunk, 2)
             continue

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -12,11 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.columns import SEED
-from aquifold.kernels.arrays import as_points
 from aquifold.kernels.centres import MAX_ITERATIONS, cluster_block, elbow
 from aquifold.operators.joins import lookup
 from aquifold.operators.kmeans import SWEEP, fit_scopes, lloyd_step, nearest_index
-from aquifold.operators.profile import without_missing
+from aquifold.operators.rows import stacked, without_missing
 from aquifold.operators.scaling import scale_within_groups
 from aquifold.runtime import collect_at_most, local_table, pin, spread
 
@@ -79,7 +77,7 @@ def elbow_cluster_groups(
     results = [_cluster_small_groups(small, group, features, seed)]
     for keys in _in_lots(large.select(group), LARGE_GROUPS_PER_JOB):
         results.append(_cluster_large_groups(points, group, keys, features, seed))
-    return reduce(DataFrame.unionByName, results)
+    return stacked(results)
 
 
 def refine_groups(points: DataFrame, group: str, features: Sequence[str], iterations: int = MAX_ITERATIONS) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aquifold.functions.arithmetic import ratio_or_zero, sum_or_zero
-from aquifold.operators.profile import without_missing
+from aquifold.operators.rows import without_missing
 
 COUNTS = ("tp", "fp", "fn", "tn")
 SCORES = ("accuracy", "precision", "recall", "f1")

@@ -6,117 +6,171 @@
 3. Each query is answered within its own cell. That answer is final unless its k-th distance reaches another cell.
 4. Only those queries, a thin rim of each cell, visit the cells that they reach, and their answers are merged.
 
-No pairs of points are shuffled, and several searches, such as the folds of a cross-validation, share one job.
+No pairs of points are shuffled. Searches over overlapping subsets, such as the folds of a cross-validation, share
+their cells, so a row is shuffled once for all of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from aquifold.functions.arithmetic import constant
 from aquifold.functions.draws import random_fraction, random_index
 from aquifold.kernels.arrays import as_points, rows_by_value
 from aquifold.kernels.kdtree import Distance, KdTree, k_nearest
-from aquifold.runtime import local_table, pin, spread, task_count
+from aquifold.runtime import deal, pin, task_count
 
-MIN_CELL_ROWS = 2_048
-TARGET_CELL_ROWS = 262_144
-MAX_CELLS = 500_000
-SAMPLE_PER_CELL = 32
+MIN_CELL_ROWS = 1_024
+MAX_CELL_ROWS = 262_144
+MAX_SAMPLE_ROWS = 8_000_000
 
-_CELL = ("search", "_cell")
+# The sample has the larger number of rows for each cell until it is full; then the smaller, and then cells grow.
+_SAMPLE_PER_CELL = (16, 192)
 
 
 @dataclass(frozen=True)
 class Search:
-    """Look among the candidates of these `parts`, by this distance."""
+    """For the queries of some parts, look among the candidates of some parts."""
 
-    parts: tuple[int, ...]
+    query_parts: tuple[int, ...]
+    candidate_parts: tuple[int, ...]
     distance: Distance
 
 
 @dataclass(frozen=True)
-class _Grid:
-    """How each search's space is cut into cells, and what a task does with one cell."""
+class Digest:
+    """Turns any batch of answered queries into rows of `schema` within the task, so that answers need not be stored."""
+
+    function: Callable[[pa.Table], pa.Table]
+    schema: str
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """One way of cutting space into cells, the leaves of `tree`, and the searches that use it."""
+
+    tree: KdTree
+    searches: dict[int, Search]
+
+
+def _lay_out(pool: DataFrame, features: Sequence[str], searches: Sequence[Search], rows: int, cell_rows: int) -> list[_Layout]:
+    """One layout for all searches whose candidates occur in each of its cells, and one for each of the others."""
+    least, most = _SAMPLE_PER_CELL
+    per_cell = max(min(most, cell_rows // 4, MAX_SAMPLE_ROWS * cell_rows // max(rows, 1)), least)
+    drawn = pool.where(random_fraction("cell sample", "part", "row_id") < per_cell / cell_rows)
+    sample = drawn.select("part", *features).toArrow()
+    points, parts = as_points(sample, features), sample["part"].to_numpy()
+
+    def cut(outline: np.ndarray, search: Search) -> KdTree:
+        return KdTree.tiling(outline if outline.size else np.zeros((len(features), 1)), search.distance, per_cell)
+
+    shared, separate = _Layout(cut(points, searches[0]), {}), []
+    cells = shared.tree.leaf_of(points)
+    for index, search in enumerate(searches):
+        own = np.isin(parts, search.candidate_parts)
+        if np.isin(cells, cells[own]).all():
+            shared.searches[index] = search
+        else:
+            separate.append(_Layout(cut(points[:, own], search), {index: search}))
+    return [shared, *separate]
+
+
+def _as_struct(table: pa.Table) -> pa.StructArray:
+    return pa.StructArray.from_arrays([column.combine_chunks() for column in table.columns], table.column_names)
+
+
+@dataclass(frozen=True)
+class _CellWork:
+    """What the tasks do."""
 
     features: tuple[str, ...]
-    trees: tuple[KdTree, ...]
-    cell_rows: int
+    layouts: Sequence[_Layout]
     k: int
     fields: tuple[str, ...]
     slack: float
+    digest: Callable[[pa.Table], pa.Table]
 
     def locate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points, cell = as_points(batch, self.features), np.zeros(batch.num_rows, dtype=np.int32)
-            for search, rows in rows_by_value(batch["search"].to_numpy()):
-                cell[rows] = self.trees[search].leaf_of(points[:, rows])
+            for layout, rows in rows_by_value(batch["_layout"].to_numpy()):
+                cell[rows] = self.layouts[layout].tree.leaf_of(points.take(rows, axis=1))
             yield batch.append_column("_cell", pa.array(cell))
 
-    def answer(self, queries: pa.Table, candidates: pa.Table, at_home: bool) -> pa.Table:
-        tree, points = self.trees[queries["search"][0].as_py()], as_points(queries, self.features)
-        candidates = candidates.sort_by([(field, "ascending") for field in self.fields])
-        index, distances = k_nearest(as_points(candidates, self.features), points, self.k, tree.distance)
-        values = [distances.ravel(), *(candidates[name].combine_chunks().take(index.ravel()) for name in self.fields)]
-        found = pa.StructArray.from_arrays(values, ["distance", *self.fields])
-        each = np.arange(queries.num_rows + 1)
-        answered = queries.append_column("neighbours", pa.ListArray.from_arrays(each * index.shape[1], found))
-        if not at_home:
-            return answered
-
-        reach = distances[:, -1] / (1 + self.slack) if index.shape[1] == self.k else np.full(queries.num_rows, np.inf)
-        query, cell = tree.leaves_within(points, reach)
-        abroad = cell != queries["_cell"][0].as_py()
-        reached = pa.ListArray.from_arrays(np.searchsorted(query[abroad], each), cell[abroad].astype(np.int32))
-        return answered.append_column("_reached", reached)
-
-
-def _cut_into_cells(
-    pool: DataFrame, features: Sequence[str], searches: Sequence[Search], cell_rows: int | None
-) -> tuple[tuple[KdTree, ...], int]:
-    """One tree per search, from a sample of about SAMPLE_PER_CELL * MAX_CELLS rows at most."""
-    sizes = dict(pool.groupBy("part").count().collect())
-    total = sum(sizes.get(part, 0) for search in searches for part in search.parts)
-    if cell_rows is None:
-        per_task = total // (4 * task_count(pool.sparkSession))
-        cell_rows = max(min(per_task, TARGET_CELL_ROWS), MIN_CELL_ROWS, total // MAX_CELLS)
-    drawn = pool.where(random_fraction("cell sample", "part", "row_id") < SAMPLE_PER_CELL / cell_rows)
-    sample = drawn.select("part", *features).toArrow()
-    points, parts = as_points(sample, features), sample["part"].to_numpy()
+    def at_home(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        """Rows of either `settled`, a digested final answer, or `rim`, an answer with the cells that it `_reached`."""
+        layout, home = self.layouts[queries["_layout"][0].as_py()], queries["_cell"][0].as_py()
+        candidates, settled, rim = self._by_id(candidates), [], []
+        for index, search in layout.searches.items():
+            asked = queries.filter(np.isin(queries["part"].to_numpy(), search.query_parts)).drop_columns("_cell")
+            neighbours, reach = self._search(asked, candidates, search)
+            answered = asked.append_column("search", pa.repeat(np.int32(index), len(asked)))
+            answered = answered.append_column("neighbours", neighbours)
+            query, cell = layout.tree.leaves_within(as_points(asked, self.features), reach, search.distance)
+            query, cell = query[cell != home], cell[cell != home].astype(np.int32)
+            on_rim, begins = np.unique(query, return_index=True)
+            rim.append(answered.take(on_rim).append_column("_reached", pa.ListArray.from_arrays([*begins, len(cell)], cell)))
+            settled.append(self.digest(answered.take(np.delete(np.arange(len(asked)), on_rim)).drop_columns("_layout")))
+        kinds = [pa.table({name: _as_struct(pa.concat_tables(rows))}) for name, rows in (("settled", settled), ("rim", rim))]
+        return pa.concat_tables(kinds, promote_options="default")
+
+    def abroad(self, visits: pa.Table, candidates: pa.Table) -> pa.Table:
+        """What a cell has to offer to each `_query` that reaches it."""
+        layout, candidates, offers = self.layouts[visits["_layout"][0].as_py()], self._by_id(candidates), []
+        for index, rows in rows_by_value(visits["search"].to_numpy()):
+            neighbours, _ = self._search(visits.take(rows), candidates, layout.searches[index])
+            offers.append(pa.table({"_query": visits["_query"].take(rows), "offered": neighbours}))
+        return pa.concat_tables(offers)
+
+    def digest_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from self.digest(pa.Table.from_batches([batch])).to_batches()
+
+    def _by_id(self, candidates: pa.Table) -> pa.Table:
+        return candidates.sort_by([(field, "ascending") for field in self.fields])
 
-    def tree(search: Search) -> KdTree:
-        own = points[:, np.isin(parts, search.parts)]
-        outline = own if own.size else np.zeros((len(features), 1))
-        return KdTree.build(outline, search.distance, SAMPLE_PER_CELL, tile=True)
+    def _search(self, asked: pa.Table, candidates: pa.Table, search: Search) -> tuple[pa.ListArray, np.ndarray]:
+        """Each query's neighbours within the cell, and how far away a better one could lie."""
+        offered = candidates.filter(np.isin(candidates["part"].to_numpy(), search.candidate_parts))
+        index, apart = k_nearest(as_points(offered, self.features), as_points(asked, self.features), self.k, search.distance)
+        found = offered.select(self.fields).take(index.ravel()).add_column(0, "distance", pa.array(apart.ravel()))
+        reach = apart[:, -1] / (1 + self.slack) if index.shape[1] == self.k else np.full(len(asked), np.inf)
+        return pa.ListArray.from_arrays(np.arange(len(asked) + 1) * index.shape[1], _as_struct(found)), reach
 
-    return tuple(map(tree, searches)), cell_rows
 
+def _ddl(df: DataFrame) -> str:
+    return df.schema.toNullable().toDDL()
 
-def _located(points: DataFrame, grid: _Grid) -> DataFrame:
-    return points.mapInArrow(lambda batches: grid.locate(batches), f"{points.schema.toDDL()}, _cell int")
 
+def _in_cells(points: DataFrame, work: _CellWork, parts_of: Callable[[Search], Sequence[int]]) -> DataFrame:
+    """Each point once for every `_layout` in which its part is needed, with its `_cell` there."""
+    needs = [
+        {"_layout": number, "_parts": sorted({part for search in layout.searches.values() for part in parts_of(search)})}
+        for number, layout in enumerate(work.layouts)
+    ]
+    copies = points.select("*", F.inline(constant(needs, "array<struct<_layout int, _parts array<int>>>")))
+    needed = copies.where(F.array_contains("_parts", F.col("part"))).drop("_parts")
+    return needed.mapInArrow(lambda batches: work.locate(batches), f"{_ddl(needed)}, _cell int")
 
-def _answer_in_cells(visits: DataFrame, pool: DataFrame, grid: _Grid, at_home: bool) -> DataFrame:
-    """Meet the visiting queries with their cell's candidates. There is one row of `shards` per visited cell."""
-    shards = F.broadcast(visits.groupBy(*_CELL).agg(F.ceil(F.count("*") / (4 * grid.cell_rows)).alias("_shards")))
-    own_shard = random_index("shard", F.col("_shards"), *visits.columns)
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards").cast("int") - 1))
 
-    def grouped(side: DataFrame, shard):
-        sharded = side.join(shards, list(_CELL)).select(*side.columns, shard.alias("_shard"))
-        return spread(sharded, *_CELL, "_shard").groupBy(*_CELL, "_shard")
+def _meet(visitors: DataFrame, pool: DataFrame, answer: Callable, schema: str, shard_rows: int) -> DataFrame:
+    """Apply `answer` to the visitors and candidates of each visited cell. `shards` has one row for each such cell."""
+    cell, routing = ["_layout", "_cell"], ["_shard", "_turn"]
+    shards = visitors.groupBy(*cell).agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("_shards"))
 
-    def answer(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        return grid.answer(queries.drop_columns("_shard"), candidates, at_home)
+    def grouped(side: DataFrame, shard: Column) -> GroupedData:
+        sharded = side.join(F.broadcast(shards), cell).select(*side.columns, shard.alias("_shard"))
+        return deal(sharded.withColumn("_turn", F.expr("_layout + _cell + _shard")), "_turn").groupBy(*routing, *cell)
 
-    neighbour = f"struct<distance double, {pool.select(*grid.fields).schema.toNullable().toDDL()}>"
-    schema = f"{visits.schema.toDDL()}, neighbours array<{neighbour}>" + (", _reached array<int>" if at_home else "")
-    return grouped(visits, own_shard).cogroup(grouped(pool, every_shard)).applyInArrow(answer, schema)
+    visiting = grouped(visitors, random_index("shard", F.col("_shards"), *visitors.columns))
+    resident = grouped(pool, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
+    return visiting.cogroup(resident).applyInArrow(lambda left, right: answer(left.drop_columns(routing), right), schema)
 
 
 def search_neighbours(
@@ -126,43 +180,56 @@ def search_neighbours(
     searches: Sequence[Search],
     k: int,
     carry: Sequence[str] = (),
+    digest: Digest | None = None,
     slack: float = 0.0,
     cell_rows: int | None = None,
 ) -> DataFrame:
-    """Add to each query its `neighbours`: up to k structs of distance, row_id and `carry`, nearest first.
+    """Each query once for every `search` (an index) that covers its part, with its `neighbours`.
 
-    A query's int column `search` is an index into `searches`; candidates have a `row_id` and an int `part`. Features
-    must not be null. Equal distances go to the smaller row_id. With a `slack`, fewer queries leave their cell, and the
-    last neighbour is at most 1 + slack times as far away as the true one.
+    Those are up to k structs of distance, row_id and the `carry` columns, nearest first, where equal distances go to
+    the smaller row_id. Both tables have an int `part` and features that are not null, and candidates have a `row_id`.
+    With a `digest`, its rows are returned instead. With a `slack`, fewer queries leave their cell, and the last
+    neighbour is at most 1 + slack times as far away as the true one.
     """
-    spark, fields = queries.sparkSession, ("row_id", *carry)
-    uses = [(part, index) for index, search in enumerate(searches) for part in search.parts]
+    fields = ("row_id", *carry)
     copy_number = F.row_number().over(Window.partitionBy("part", *features).orderBy(*fields))
-    wanted = candidates.where(F.col("part").isin(sorted({part for part, _ in uses})))
+    wanted = candidates.where(F.col("part").isin(sorted({part for search in searches for part in search.candidate_parts})))
     numbered = wanted.select("part", *dict.fromkeys([*features, *fields]), copy_number.alias("_copy"))
     thinned = pin(numbered.where(F.col("_copy") <= k).drop("_copy"))
 
-    grid = _Grid(tuple(features), *_cut_into_cells(thinned, features, searches, cell_rows), k, fields, slack)
-    per_search = thinned.join(F.broadcast(local_table(spark, uses, "part int, search int")), "part").drop("part")
-    pool = _located(per_search, grid)
-    at_home = _answer_in_cells(_located(queries, grid), pool, grid, at_home=True)
+    rows = thinned.count()
+    per_task = min(3 * rows // (2 * task_count(thinned.sparkSession)), MAX_CELL_ROWS)
+    cell_rows = cell_rows or max(per_task, MIN_CELL_ROWS, rows * _SAMPLE_PER_CELL[0] // MAX_SAMPLE_ROWS)
+    shard_rows = max(2 * cell_rows, min(cell_rows**2, MAX_CELL_ROWS // 4))
+    layouts = _lay_out(thinned, features, searches, rows, cell_rows)
+    work = _CellWork(tuple(features), layouts, k, fields, slack, digest.function if digest else lambda answers: answers)
+    pool = _in_cells(thinned, work, lambda search: search.candidate_parts)
+
+    neighbours = f"array<struct<distance double, {_ddl(thinned.select(*fields))}>>"
+    found = f"search int, neighbours {neighbours}"
+    settled = digest.schema if digest else f"{_ddl(queries)}, {found}"
+    kinds = f"settled struct<{settled}>, rim struct<{_ddl(queries)}, _layout int, {found}, _reached array<int>>"
+    at_home = _meet(_in_cells(queries, work, lambda search: search.query_parts), pool, work.at_home, kinds, shard_rows)
     first = pin(at_home.withColumn("_query", F.monotonically_increasing_id()))
 
-    visits = first.select("_query", "search", *features, F.explode("_reached").alias("_cell"))
-    abroad = _answer_in_cells(visits, pool, grid, at_home=False)
-    further = abroad.groupBy("_query").agg(F.flatten(F.collect_list("neighbours")).alias("_further"))
-    merged = F.slice(F.sort_array(F.concat("neighbours", "_further")), 1, k).alias("neighbours")
-    on_rim = F.size("_reached") > 0
-    settled = first.where(~on_rim).select(*queries.columns, "neighbours")
-    return settled.union(first.where(on_rim).join(further, "_query").select(*queries.columns, merged))
+    rim = first.where(F.col("rim").isNotNull()).select("_query", "rim.*")
+    visits = rim.select("_query", "search", *features, "_layout", F.explode("_reached").alias("_cell"))
+    offers = _meet(visits, pool, work.abroad, f"_query bigint, offered {neighbours}", shard_rows)
+    gathered = offers.groupBy("_query").agg(F.flatten(F.collect_list("offered")).alias("offered"))
+    best = F.slice(F.sort_array(F.concat("neighbours", "offered")), 1, k).alias("neighbours")
+    merged = rim.join(gathered, "_query").select(*queries.columns, "search", best)
+    if digest:
+        merged = merged.mapInArrow(lambda batches: work.digest_batches(batches), digest.schema)
+    return first.where(F.col("settled").isNotNull()).select("settled.*").union(merged)
 
 
 def nearest_neighbours(
     queries: DataFrame, candidates: DataFrame, features: Sequence[str], distance: Distance, k: int, **options
 ) -> DataFrame:
     """`search_neighbours` for a single search among all candidates."""
-    asked, offered = queries.withColumn("search", F.lit(0)), candidates.withColumn("part", F.lit(0))
-    return search_neighbours(asked, offered, features, [Search((0,), distance)], k, **options).drop("search")
+    asked, offered = (table.withColumn("part", F.lit(0)) for table in (queries, candidates))
+    found = search_neighbours(asked, offered, features, [Search((0,), (0,), distance)], k, **options)
+    return found.drop("part", "search")
 
 
 def same_class_neighbours(

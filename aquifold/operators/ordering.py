@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aquifold.runtime import as_local, pin
+from aquifold.runtime import as_local, deal, pin
 
 MAX_BROADCAST_RUNS = 20_000
 
@@ -45,12 +45,12 @@ def with_position(df: DataFrame, order: Sequence[Column | str], group: Sequence[
 
 def with_previous(df: DataFrame, column: str, order: Sequence[Column | str], group: Sequence[str]) -> DataFrame:
     """Add `previous`, the value of `column` in the preceding row of the group; null in a group's first row."""
-    slices = _sorted_slices(df, [*group, *order])
-    last_rows = slices.groupBy("_slice").agg(F.max_by(F.struct(*group, column), "_serial").alias("last"))
-    handed_on = last_rows.select("_slice", F.lag("last").over(Window.orderBy("_slice")).alias("last"))
-    carried = handed_on.select("_slice", "last.*").withColumnRenamed(column, "_carried")
-
-    run = Window.partitionBy(*group, "_slice").orderBy("_serial")
-    previous = F.when(F.row_number().over(run) == 1, F.col("_carried")).otherwise(F.lag(column).over(run))
-    joined = slices.join(_broadcast_if_few(carried), [*group, "_slice"], "left")
-    return joined.select(*df.columns, previous.alias("previous"))
+    slices, row = _sorted_slices(df, [*group, *order]), F.struct(*group, column)
+    last_rows = slices.groupBy("_slice").agg(F.max_by(row, "_serial").alias("last"))
+    handed_on = last_rows.select("_slice", F.lag("last").over(Window.orderBy("_slice")).alias("_handed_on"))
+
+    joined = deal(slices, "_slice").join(_broadcast_if_few(handed_on), "_slice")
+    before = F.coalesce(F.lag(row).over(Window.partitionBy("_slice").orderBy("_serial")), "_handed_on")
+    same_group = F.struct(*[f"_before.{name}" for name in group]) == F.struct(*group)
+    previous = F.when(same_group, F.col("_before")[column]).alias("previous")
+    return joined.withColumn("_before", before).select(*df.columns, previous)

@@ -23,9 +23,10 @@ MAX_CLASSES = 1_000
 
 @dataclass(frozen=True)
 class Growth:
-    """A class of `size` rows, which `search` finds, is to gain `missing` more."""
+    """A class of `size` rows, which are those of some `parts`, is to gain `missing` more."""
 
-    search: Search
+    parts: tuple[int, ...]
+    distance: Distance
     size: int
     missing: int
 
@@ -41,13 +42,16 @@ class Growth:
 
 
 def _draw_sources(rows: DataFrame, growths: Sequence[Growth], seed: int) -> DataFrame:
-    """Exactly `missing` random rows per growth: those with the lowest tickets. Only a shortlist is sorted."""
+    """Exactly `missing` random rows per growth, with its index as their part.
+
+    They are those with the lowest tickets, and only a shortlist of the tickets is sorted.
+    """
     lots = [
         (part, index, growth.tickets_per_row, growth.shortlist_share, growth.missing)
         for index, growth in enumerate(growths)
-        for part in growth.search.parts
+        for part in growth.parts
     ]
-    lottery = local_table(rows.sparkSession, lots, "part int, search int, tickets bigint, share double, missing bigint")
+    lottery = local_table(rows.sparkSession, lots, "part int, growth int, tickets bigint, share double, missing bigint")
     # Two steps, so that no single array is long when a tiny class has to grow a great deal.
     step = math.isqrt(max(growth.tickets_per_row for growth in growths)) + 1
     last = F.col("tickets") - 1
@@ -58,9 +62,9 @@ def _draw_sources(rows: DataFrame, growths: Sequence[Growth], seed: int) -> Data
         .withColumn("ticket", random_fraction("smote source", "row_id", "copy", seed=seed))
     )
     shortlist = tickets.where(F.col("ticket") < F.col("share"))
-    ranked = with_position(shortlist, ["ticket", "row_id", "copy"], ["search"])
+    ranked = with_position(shortlist, ["ticket", "row_id", "copy"], ["growth"])
     drawn = ranked.where(F.col("position") < F.col("missing"))
-    return drawn.select("search", (F.col("position") + 1).alias("point_id"), *rows.drop("part").columns)
+    return drawn.withColumn("part", F.col("growth")).select((F.col("position") + 1).alias("point_id"), *rows.columns)
 
 
 def synthetic_rows(
@@ -72,7 +76,7 @@ def synthetic_rows(
     any classmate is repeated as it is.
     """
     points = rows.select("row_id", "part", *[F.col(name).cast("double") for name in features])
-    searches = [growth.search for growth in growths]
+    searches = [Search((index,), growth.parts, growth.distance) for index, growth in enumerate(growths)]
     found = search_neighbours(_draw_sources(points, growths, seed), points, features, searches, neighbours + 1, features)
     others = F.slice(F.filter("neighbours", lambda n: n["row_id"] != F.col("row_id")), 1, neighbours)
     choice = random_index("smote neighbour", F.greatest(F.size(others), F.lit(1)), "row_id", "point_id", seed=seed)
@@ -114,7 +118,7 @@ def oversample(
         return originals
 
     distance = Distance((1.0,) * len(features))
-    growths = [Growth(Search((value,), distance), sizes[value], largest - sizes[value]) for value in smaller]
+    growths = [Growth((value,), distance, sizes[value], largest - sizes[value]) for value in smaller]
     made = synthetic_rows(df.withColumn("part", F.col(label).cast("int")), features, growths, neighbours, seed)
     made_before = list(accumulate((growth.missing for growth in growths), initial=0))
     identity = {

@@ -1,10 +1,8 @@
-"""First looks at a table: its shape, its first rows, its distinct keys and whether its measures agree."""
+"""First looks at a table: its shape, its distinct keys and whether its measures agree."""
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,21 +40,6 @@ def profile_table(df: DataFrame) -> DataFrame:
     )
 
 
-def without_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows in which none of `columns` is null. Unlike `dropna`, this filter is pushed down to the scan."""
-    return df.where(reduce(operator.and_, [F.col(column).isNotNull() for column in columns]))
-
-
-def complete_rows(df: DataFrame, columns: Sequence[str], row_id: str = "row_id") -> DataFrame:
-    """Just the key and `columns`, of the rows in which none of them is missing."""
-    return without_missing(df, columns).select(row_id, *columns)
-
-
-def first_rows(df: DataFrame, count: int = 5, row_id: str = "row_id") -> DataFrame:
-    """The rows with the smallest keys."""
-    return df.orderBy(row_id).limit(count)
-
-
 def distinct_in_order(df: DataFrame, key: str, row_id: str) -> DataFrame:
     """Each non-null key with its `first_id`, its `seen_order` from 1 and its number of distinct `rows`."""
     rows = df.where(F.col(key).isNotNull()).select(key, row_id).distinct()

@@ -4,32 +4,32 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from aquifold.columns import MEASURES
 from aquifold.functions import usage
-from aquifold.functions.arithmetic import sum_or_zero
+from aquifold.functions.arithmetic import added, sum_or_zero
 from aquifold.functions.usage import CRISIS_THRESHOLD
 from aquifold.operators.medians import with_scarcity
-from aquifold.operators.profile import without_missing
+from aquifold.operators.rows import with_columns_once, without_missing
 from aquifold.runtime import collect_at_most
 
 GROWTH_FACTOR = Decimal("1.1")
 MAX_SCENARIOS = 1_000
 
+_SETTINGS = ("scenario_id", "factor", "crisis_threshold")
+
 
 def with_total(resources: DataFrame) -> DataFrame:
     """The rows that have all three measures, with their `total`."""
     return without_missing(resources, MEASURES).withColumn("total", usage.total_use())
 
 
-def _scenario_list(scenarios: DataFrame) -> Column:
-    """The scenarios as a constant array: they are a handful of settings, and need no join."""
-    settings = scenarios.select("scenario_id", "factor", "crisis_threshold")
-    rows = collect_at_most(settings, MAX_SCENARIOS, "demand scenarios")
-    return F.array(*[F.struct(*map(F.lit, row)) for row in rows]).cast(ArrayType(settings.schema))
+def _settings(scenarios: DataFrame) -> list[Row]:
+    """The scenarios are a handful of settings, so they become constants in the plan and need no join."""
+    return collect_at_most(scenarios.select(*_SETTINGS), MAX_SCENARIOS, "demand scenarios")
 
 
 def assess(resources: DataFrame, factor: Decimal = GROWTH_FACTOR, threshold: int = CRISIS_THRESHOLD) -> DataFrame:
@@ -45,16 +45,23 @@ def assess(resources: DataFrame, factor: Decimal = GROWTH_FACTOR, threshold: int
 
 def forecast_demand(resources: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Each complete row under each scenario, with the scenario's settings, the row's `total` and its `demand`."""
-    paired = with_total(resources).select("*", F.inline(_scenario_list(scenarios)))
+    listed = F.array(*[F.struct(*map(F.lit, scenario)) for scenario in _settings(scenarios)])
+    paired = with_total(resources).select("*", F.inline(listed.cast(ArrayType(scenarios.select(*_SETTINGS).schema))))
     return paired.withColumn("demand", usage.future_demand(F.col("total"), F.col("factor")))
 
 
 def bearable_growth(resources: DataFrame, scenarios: DataFrame) -> DataFrame:
     """The rows whose `supply` meets some scenario, with the number of `scenarios_met` and their `highest_factor`."""
-    total, capacity = F.col("total"), F.col("capacity")
-    met = F.filter(_scenario_list(scenarios)["factor"], lambda factor: usage.meets_demand(total, capacity, factor))
-    verdicts = {"supply": usage.supply(total, capacity), "scenarios_met": F.size(met), "highest_factor": F.array_max(met)}
-    return with_total(resources).withColumns(verdicts).where(F.col("scenarios_met") > 0)
+    total, capacity, factor_type = F.col("total"), F.col("capacity"), scenarios.schema["factor"].dataType
+    factors = [F.lit(scenario.factor).cast(factor_type) for scenario in _settings(scenarios)]
+    verdicts = F.array(*[F.when(usage.meets_demand(total, capacity, factor), factor) for factor in factors])
+    tried = with_columns_once(with_total(resources), {"_met": verdicts.cast(ArrayType(factor_type))})
+    summary = {
+        "supply": usage.supply(total, capacity),
+        "scenarios_met": added(F.get("_met", at).isNotNull().cast("int") for at in range(len(factors))),
+        "highest_factor": F.array_max("_met"),
+    }
+    return tried.withColumns(summary).where(F.col("scenarios_met") > 0).drop("_met")
 
 
 def summarise_scenarios(resources: DataFrame, scenarios: DataFrame, group: str = "basin_id") -> DataFrame:
@@ -82,6 +89,6 @@ def crisis_alerts(totals: DataFrame, threshold: int = CRISIS_THRESHOLD) -> DataF
 def recommend(resources: DataFrame, threshold: int = CRISIS_THRESHOLD) -> DataFrame:
     """One row per line of `advice` for each named row. A row with a missing measure is not in crisis."""
     crisis = F.coalesce(usage.in_crisis(usage.total_use(), threshold), F.lit(False))
-    judged = without_missing(resources, ["entity"]).withColumn("in_crisis", crisis)
+    assessed = without_missing(resources, ["entity"]).withColumn("in_crisis", crisis)
     lines = F.posexplode(usage.advice_lines(F.col("entity"), F.col("in_crisis"))).alias("advice_no", "advice")
-    return judged.select("*", lines).withColumn("advice_no", F.col("advice_no") + 1)
+    return assessed.select("*", lines).withColumn("advice_no", F.col("advice_no") + 1)

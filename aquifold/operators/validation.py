@@ -10,17 +10,12 @@ from pyspark.sql import functions as F
 from aquifold.columns import MEASURES
 from aquifold.functions.arithmetic import WHOLE, sum_or_zero
 from aquifold.functions.parsing import READINGS, delimited_fields, grouped_integer
+from aquifold.operators.rows import with_columns_once
 
 TOO_FEW_FIELDS = "too_few_fields"
 NOT_NUMERIC = "not_numeric"
 
 
-def _computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like `withColumns`, through a one-row generator, so that a later filter does not parse the text again."""
-    row = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return df.select(*[name for name in df.columns if name not in columns], F.inline(F.array(row)))
-
-
 def _measures(texts: Mapping[str, Column], reading: str) -> dict[str, Column]:
     readers = {"per_capita": READINGS[reading]}
     return {name: readers.get(name, grouped_integer)(text) for name, text in texts.items()}
@@ -41,9 +36,9 @@ def check_lines(lines: DataFrame, separator: str = ";", reading: str = "repair")
     Adds `reason`, null for an accepted line, and `bad_field`, the first measure of a full line that is no number.
     `reading` names the way in which the per-capita text is read.
     """
-    split = _computed_once(lines, {"_fields": delimited_fields(F.col("line_text"), separator)})
+    split = with_columns_once(lines, {"_fields": delimited_fields(F.col("line_text"), separator)})
     texts = {name: F.get("_fields", place) for place, name in enumerate(MEASURES, start=1)}
-    typed = _computed_once(split, {"entity": F.nullif(F.get("_fields", 0), F.lit("")), **_measures(texts, reading)})
+    typed = with_columns_once(split, {"entity": F.nullif(F.get("_fields", 0), F.lit("")), **_measures(texts, reading)})
     short = F.size("_fields") <= len(MEASURES)
     first_invalid = F.coalesce(*_invalid_names())
     verdict = {
@@ -66,7 +61,7 @@ def tally_lines(checked: DataFrame) -> DataFrame:
 def parse_reports(reports: DataFrame, reading: str = "repair") -> DataFrame:
     """Replace those measures that `reports` has as text by their integers, null where invalid."""
     texts = {name: F.col(name) for name in MEASURES if name in reports.columns}
-    return _computed_once(reports, _measures(texts, reading)).select(*reports.columns)
+    return with_columns_once(reports, _measures(texts, reading)).select(*reports.columns)
 
 
 def check_reports(reports: DataFrame, reading: str = "repair") -> DataFrame:

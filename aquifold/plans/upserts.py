@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from aquifold.columns import MEASURES
 from aquifold.functions.usage import total_use
 from aquifold.operators.facts import if_about, usable_facts
-from aquifold.operators.profile import without_missing
 from aquifold.operators.reports import latest_report
+from aquifold.operators.rows import without_missing
 from aquifold.operators.validation import check_reports, usable_reports
 from aquifold.runtime import concurrently
 from aquifold.sources.incremental import IncrementalTable

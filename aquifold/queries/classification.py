@@ -21,7 +21,7 @@ from aquifold.classifiers.logistic import Logistic, weight_path
 from aquifold.classifiers.trees import Forest, Tree
 from aquifold.columns import FEATURES
 from aquifold.operators.medians import with_scarcity
-from aquifold.operators.profile import complete_rows, without_missing
+from aquifold.operators.rows import complete_rows, without_missing
 from aquifold.operators.validation import scorable_reports
 from aquifold.plans import training
 from aquifold.runtime import local_table
@@ -85,7 +85,7 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbours' vote on scarcity for each row without a per-capita figure, under all 16 settings."""
     resources = read_table(spark, data_dir, "water_use")
     unknown = complete_rows(resources.where(F.col("per_capita").isNull()), FEATURES)
-    votes = NearestNeighbours.vote_under(whole_table(scarcity_examples(resources)), NearestNeighbours.grid, unknown)
+    votes = NearestNeighbours.fit(whole_table(scarcity_examples(resources))).vote(unknown, NearestNeighbours.grid)
     share = F.col("probability")
     verdict = [share.alias("vote_share"), (share > 0.5).cast("int").alias("predicted")]
     return _with_knn_setting(votes).select("row_id", "k", "weights", "metric", *verdict)
@@ -96,7 +96,7 @@ def approx_knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     resources = read_table(spark, data_dir, "water_use")
     model = NearestNeighbours.fit(whole_table(shortage_examples(resources)))
     unknown = complete_rows(resources.where(F.col("shortage").isNull()), FEATURES)
-    return model.with_neighbours(unknown, APPROXIMATE_SLACK).select(
+    return model.vote(unknown, with_neighbours=True, slack=APPROXIMATE_SLACK).select(
         "row_id",
         F.col("neighbours.row_id").alias("neighbour_ids"),
         F.array_max("neighbours.distance").alias("farthest"),

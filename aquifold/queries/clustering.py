@@ -9,7 +9,7 @@ from aquifold.columns import MEASURES
 from aquifold.operators import silhouette
 from aquifold.operators.group_kmeans import elbow_cluster_groups, refine_groups
 from aquifold.operators.kmeans import fit_kmeans, sweep_kmeans
-from aquifold.operators.profile import complete_rows, without_missing
+from aquifold.operators.rows import complete_rows, without_missing
 from aquifold.operators.scaling import minmax_scale, scale_within_groups
 from aquifold.plans import clustering
 from aquifold.sources.outputs import Outputs

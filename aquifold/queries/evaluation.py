@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aquifold.columns import FEATURES
 from aquifold.operators import metrics
 from aquifold.operators.joins import lookup
-from aquifold.operators.profile import without_missing
+from aquifold.operators.rows import without_missing
 from aquifold.sources.outputs import Outputs
 from aquifold.sources.tables import read_table
 

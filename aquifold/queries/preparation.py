@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aquifold.columns import MEASURES
 from aquifold.operators import medians, neighbours, profile, reports, scaling, splits
 from aquifold.operators.oversampling import oversample
+from aquifold.operators.rows import complete_rows, first_rows
 from aquifold.sources.tables import read_table, table_path
 
 
@@ -18,7 +19,7 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows that have all three measures and a shortage label."""
-    return profile.first_rows(profile.complete_rows(read_table(spark, data_dir, "water_use"), [*MEASURES, "shortage"]))
+    return first_rows(complete_rows(read_table(spark, data_dir, "water_use"), [*MEASURES, "shortage"]))
 
 
 def per_capita_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,12 +88,12 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def same_class_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete row's five nearest rows with the same shortage label, by range-scaled Euclidean distance."""
-    rows = profile.complete_rows(read_table(spark, data_dir, "water_use"), [*MEASURES, "shortage"])
+    rows = complete_rows(read_table(spark, data_dir, "water_use"), [*MEASURES, "shortage"])
     return neighbours.same_class_neighbours(rows, MEASURES, scaling.Scaling.fit(rows, MEASURES).spans, "shortage")
 
 
 def minority_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled rows with and without a declared shortage, and the synthetic rows that make the two classes equal."""
     declared = read_table(spark, data_dir, "water_use").where(F.col("shortage").isin(0, 1))
-    rows = profile.complete_rows(declared, [*MEASURES, "shortage"])
+    rows = complete_rows(declared, [*MEASURES, "shortage"])
     return oversample(scaling.minmax_scale(rows, MEASURES), MEASURES, "shortage")

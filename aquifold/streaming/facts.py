@@ -9,7 +9,7 @@ from aquifold.columns import MEASURES
 from aquifold.functions.arithmetic import WHOLE
 from aquifold.functions.usage import total_use
 from aquifold.operators.facts import if_about, usable_facts
-from aquifold.operators.profile import without_missing
+from aquifold.operators.rows import without_missing
 from aquifold.sources.outputs import Outputs
 from aquifold.streaming.job import StatefulJob
 

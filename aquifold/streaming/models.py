@@ -9,7 +9,7 @@ from aquifold.bayes.graph import Structure
 from aquifold.bayes.network import COUNT_SCHEMA, Network, family_counts, sum_counts
 from aquifold.functions.periods import utc_day
 from aquifold.operators.metrics import COUNTS, SCORES, binary_metrics
-from aquifold.operators.profile import without_missing
+from aquifold.operators.rows import without_missing
 from aquifold.plans.network import NETWORK, load_network, save_network
 from aquifold.sources.outputs import Outputs
 from aquifold.streaming.job import StatefulJob, StreamJob, first_copies

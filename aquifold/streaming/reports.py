@@ -12,8 +12,8 @@ from aquifold.columns import MEASURES
 from aquifold.functions.arithmetic import WHOLE
 from aquifold.functions.periods import utc_day
 from aquifold.functions.usage import CRISIS_THRESHOLD, in_crisis, total_use
-from aquifold.operators.profile import without_missing
 from aquifold.operators.reports import latest_reports
+from aquifold.operators.rows import without_missing
 from aquifold.operators.rules import crisis_alerts
 from aquifold.operators.validation import scorable_reports, usable_reports
 from aquifold.runtime import pin

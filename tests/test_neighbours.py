@@ -42,19 +42,19 @@ def test_several_searches_over_many_cells_equal_brute_force(spark):
     points, queries = awkward_points(1500, 1), np.vstack([awkward_points(1500, 2), [[-1e6, 1e6]] * 4])
     parts, asks = np.where(np.arange(1500) < 3, 2, np.arange(1500) % 2), np.arange(len(queries)) % 4
     searches = [
-        Search((0, 1, 2), Distance((2.0, 5.0))),
-        Search((1,), Distance((1.0, 1.0), "manhattan")),
-        Search((2,), Distance((1.0, 1.0))),
-        Search((9,), Distance((1.0, 1.0))),
+        Search((0,), (0, 1, 2), Distance((2.0, 5.0))),
+        Search((1,), (1,), Distance((1.0, 1.0), "manhattan")),
+        Search((2,), (2,), Distance((1.0, 1.0))),
+        Search((3,), (9,), Distance((1.0, 1.0))),
     ]
     joined = search_neighbours(
-        table_of(spark, queries, search=asks), table_of(spark, points, part=parts), "xy", searches, 7, cell_rows=30
+        table_of(spark, queries, part=asks), table_of(spark, points, part=parts), "xy", searches, 7, cell_rows=30
     )
     assert "CartesianProduct" not in plan_of(joined) and "NestedLoop" not in plan_of(joined)
     found = by_row(joined.select("row_id", F.col("neighbours.row_id").alias("ids")))["ids"]
     assert len(found) == len(queries)
     for number, search in enumerate(searches):
-        offered = np.flatnonzero(np.isin(parts, search.parts))
+        offered = np.flatnonzero(np.isin(parts, search.candidate_parts))
         distances = all_distances(queries[asks == number], points[offered], search.distance.spans, search.distance.metric)
         assert [list(ids) for ids in found[asks == number]] == offered[brute_nearest(distances, 7)[0]].tolist()
 
