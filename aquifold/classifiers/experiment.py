@@ -9,19 +9,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifold.columns import FEATURES, MEASURES, SEED
-from aquifold.functions.arithmetic import added, constant
+from aquifold.functions.arithmetic import bucket_number
 from aquifold.kernels.kdtree import Distance
 from aquifold.operators.medians import exact_median
-from aquifold.operators.ordering import with_position
 from aquifold.operators.oversampling import Growth, synthetic_rows
+from aquifold.operators.ranks import values_at_ranks
 from aquifold.operators.rows import without_missing
-from aquifold.operators.scaling import Scaling, with_bucket
-from aquifold.operators.splits import CURVE_FOLDS, TUNING_FOLDS, shuffled_folds, stratified_split
-from aquifold.runtime import collect_at_most, local_table, pin
+from aquifold.operators.scaling import Scaling
+from aquifold.operators.splits import CURVE_FOLDS, TUNING_FOLDS, ordered_folds, shuffled_folds, stratified_split
+from aquifold.runtime import local_table, pin
 
 LABELS = (0, 1)
 TEST_PART = TUNING_FOLDS
@@ -180,42 +180,29 @@ def learning_curve(
     Each is scored on its own training rows and on the fold. The last row_id of every training set cuts the table into
     stretches, and a part is the rows of one fold in one stretch.
     """
-    in_class = with_position(examples, ["row_id"], ["label"])
-    in_class = in_class.withColumnsRenamed({"position": "class_position", "group_size": "class_size"})
-    placed = with_position(in_class, ["row_id"]).withColumn("fold", F.expr(f"class_position * {folds} DIV class_size"))
-    last_rows = _last_training_rows(placed, folds)
-
-    cuts = sorted({position + 1 for position in last_rows.values()})
-    stretches = with_bucket(placed, {"stretch": ("position", cuts)})
-    rows = stretches.withColumn("part", (F.col("stretch") * folds + F.col("fold")).cast("int"))
+    folded = ordered_folds(examples, "label", folds)
+    last_ids = _last_training_ids(folded, folds)
+    cuts = sorted({last for ids in last_ids.values() for last in ids})
+    stretch = bucket_number("row_id", [cut + 1 for cut in cuts])
+    rows = folded.withColumn("part", stretch * folds + F.col("fold"))
     measured = Experiment.of(rows, features, [Fit(())], seed, scale_on_all=True)
     parts = sorted({part for part, _ in measured.sizes})
 
     fits = []
-    for (fold, _), last in sorted(last_rows.items()):
-        train = tuple(part for part in parts if part % folds != fold and part // folds <= cuts.index(last + 1))
-        if tested := tuple(part for part in parts if part % folds == fold):
+    for fold in sorted({part % folds for part in parts}):
+        tested = tuple(part for part in parts if part % folds == fold)
+        for last in last_ids.get(fold, ()):
+            train = tuple(part for part in parts if part % folds != fold and part // folds <= cuts.index(last))
             fits.append(Fit(train, train + tested, fold, measured.only_fit.scaling))
     return replace(measured, fits=tuple(fits))
 
 
-def _last_training_rows(placed: DataFrame, folds: int) -> dict[tuple[int, int], int]:
-    """For each (fold left out, training size), the position of the last training row.
+def _last_training_ids(folded: DataFrame, folds: int) -> dict[int, list[int]]:
+    """For each fold that is left out, the row_id with which each of its training sets ends."""
 
-    A fold is one stretch of each class, so how many of its rows come before a row follows from that row's positions.
-    """
-    class_sizes = dict(collect_at_most(placed.groupBy("label").count(), len(LABELS), "classes"))
-    starts = [[-(-fold * class_sizes.get(label, 0) // folds) for label in LABELS] for fold in range(folds + 1)]
-    available = sum(class_sizes.values()) - sum(starts[1])
-    stretches = [{"left_out": fold, "start": starts[fold], "stop": starts[fold + 1]} for fold in range(folds)]
-    others = placed.select("*", F.inline(constant(stretches, "array<struct<left_out int, start array<long>, stop array<long>>>")))
-
-    def skipped(label: int) -> Column:
-        own = F.col("class_position")
-        earlier = F.when(F.col("label") == label, own).otherwise(F.col("position") - own)
-        return F.greatest(F.least(earlier, F.get("stop", label)) - F.get("start", label), F.lit(0))
-
-    size = (F.col("position") + 1 - added(map(skipped, LABELS))).alias("size")
-    counted = others.where(F.col("left_out") != F.col("fold")).select("left_out", size, "position")
-    last = counted.where(F.col("size").isin([available * share // 1000 for share in CURVE_PER_MILLE]))
-    return {(fold, size): position for fold, size, position in last.collect()}
+    def last_ranks(available: dict[int, int]) -> dict[int, list[int]]:
+        sizes = {available.get(0, 0) * share // 1000 for share in CURVE_PER_MILLE}
+        return dict.fromkeys(available, sorted(size - 1 for size in sizes if size))
+
+    others = folded.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.lit(folds - 1)))).where("left_out != fold")
+    return {fold: found.values for fold, found in values_at_ranks(others, "left_out", "row_id", last_ranks).items()}

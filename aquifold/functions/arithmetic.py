@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -56,6 +56,22 @@ def constant(value: object, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind, {"mode": "FAILFAST"})
 
 
+def bucket_number(column: str, edges: Sequence[float]) -> Column:
+    """How many of a few rising edges are at or below a column's value, by binary search; null for null.
+
+    Unlike MLlib's Bucketizer, this compares integers as integers.
+    """
+
+    def search(first: int, last: int) -> str:
+        if first == last:
+            return str(first)
+        middle = (first + last) // 2
+        edge = f"{edges[middle]!r}D" if isinstance(edges[middle], float) else edges[middle]
+        return f"if(`{column}` < {edge}, {search(first, middle)}, {search(middle + 1, last)})"
+
+    return F.when(F.col(column).isNotNull(), F.expr(search(0, len(edges))))
+
+
 def log_factorial(n: Column) -> Column:
     """ln(n!), directly while n! fits 64 bits and by Stirling's series, good to 1e-13, from there."""
     x = n.cast("double")

@@ -6,24 +6,17 @@ of a fixed size, each narrowing down where the middle lies, and `group_medians`
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from aquifold.operators.joins import lookup
 from aquifold.operators.ordering import with_position
+from aquifold.operators.ranks import values_at_ranks
 from aquifold.runtime import pin
 
-# The first histogram is logarithmic: under 180,000 buckets cover all 64-bit values, and each value within +-2000
-# has its own. Later ones divide a single bucket evenly, so five scans are the most that any column needs.
-_BUCKETS_PER_LOG_UNIT = 2048
-_BITS_PER_SCAN = 14
-
 
 @dataclass(frozen=True)
 class Median:
@@ -46,74 +39,19 @@ class Median:
         return (F.col(column) < F.lit(cutoff).cast("long")).cast("int")
 
 
-@dataclass(frozen=True)
-class _Wanted:
-    """The value at `rank`, from 0, among the values of `column` from `low` to `high`."""
-
-    column: str
-    rank: int
-    low: int | None = None
-    high: int | None = None
-
-    @property
-    def span(self) -> tuple:
-        return self.column, self.low, self.high
-
-    def narrowed(self, histogram: pd.DataFrame) -> _Wanted:
-        ends = histogram["rows"].to_numpy().cumsum()
-        at = int(np.searchsorted(ends, self.rank, side="right"))
-        rows, low, high = (int(histogram[name].iloc[at]) for name in ("rows", "low", "high"))
-        rank = self.rank - (int(ends[at]) - rows)
-        return _Wanted(self.column, rank, high if rank == rows - 1 else low, low if rank == 0 else high)
-
-
-def _bucket(value: Column, low: int | None, high: int | None) -> Column:
-    if low is None:
-        return (F.signum(value) * F.log1p(F.abs(value.cast("double"))) * _BUCKETS_PER_LOG_UNIT).cast("long")
-    coarseness = max((high - low).bit_length() - _BITS_PER_SCAN, 0)
-    return F.when(value.between(low, high), F.shiftright(value, coarseness))
-
-
-def _histograms(df: DataFrame, spans: Sequence[tuple], copies: Column) -> dict[tuple, pd.DataFrame]:
-    """For each (column, low, high), the count, minimum and maximum of every bucket, all from one scan."""
-    entries = []
-    for index, (column, low, high) in enumerate(spans):
-        value = F.col(column).cast("long")
-        entries += [F.lit(index), _bucket(value, low, high), value]
-    values = df.select(copies.alias("rows"), F.stack(F.lit(len(spans)), *entries).alias("span", "bucket", "value"))
-    buckets = values.dropna(subset="bucket").groupBy("span", "bucket").agg(
-        F.sum("rows").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
-    found = buckets.toArrow().to_pandas().sort_values("bucket")
-    return {span: found[found["span"] == index] for index, span in enumerate(spans)}
+def _middle_ranks(counts: Mapping[str, int]) -> dict[str, tuple[int, int]]:
+    return {column: ((count - 1) // 2, count // 2) for column, count in counts.items()}
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, Median]:
     """The medians of several columns, where a row counts `weight` times if that column is given.
 
-    `df` is scanned one to five times, so pin it if it is costly to compute.
+    A median within +-2000 takes one scan and others a few more, so pin `df` if it is costly to compute.
     """
-    for column in columns:
-        if not isinstance(df.schema[column].dataType, IntegralType):
-            raise TypeError(f"column {column} does not hold integers")
-    copies = F.col(weight) if weight else F.lit(1)
-    first_scan = _histograms(df, [(column, None, None) for column in columns], copies)
-    overview = {column: histogram for (column, _, _), histogram in first_scan.items() if len(histogram)}
-    counts = {column: int(histogram["rows"].sum()) for column, histogram in overview.items()}
-    wanted = [
-        _Wanted(column, rank).narrowed(overview[column])
-        for column, count in counts.items()
-        for rank in ((count - 1) // 2, count // 2)
-    ]
-    while open_spans := sorted({one.span for one in wanted if one.low < one.high}):
-        finer = _histograms(df, open_spans, copies)
-        wanted = [one.narrowed(finer[one.span]) if one.low < one.high else one for one in wanted]
-
-    medians = dict.fromkeys(columns, Median())
-    for column, histogram in overview.items():
-        middle = [one.low for one in wanted if one.column == column]
-        medians[column] = Median(counts[column], int(histogram["low"].min()), int(histogram["high"].max()), *middle)
-    return medians
+    values = df.unpivot([weight] if weight else [], list(columns), "_column", "_value")
+    found = values_at_ranks(values, "_column", "_value", _middle_ranks, weight, by_magnitude=len(columns) <= 5)
+    medians = {column: Median(count, low, high, *middle) for column, (count, low, high, middle) in found.items()}
+    return dict.fromkeys(columns, Median()) | medians
 
 
 def exact_median(df: DataFrame, column: str) -> Median:

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aquifold.functions.arithmetic import difference, ratio_or_zero
+from aquifold.functions.arithmetic import bucket_number, difference, ratio_or_zero
 from aquifold.operators.joins import lookup
 from aquifold.runtime import pin
 
@@ -56,13 +55,9 @@ class Scaling:
     def binned(self, column: str, bins: int = BINS) -> Column:
         """The equal-width bin, from 0. A value on an edge goes up, and the maximum falls in the last bin."""
         low, high = self.ranges[column]
-        value = F.col(column)
         exact_edges = [Fraction(low) + Fraction(high - low) * step / bins for step in range(1, bins) if low < high]
         edges = [math.ceil(edge) if isinstance(low + high, int) else float(edge) for edge in exact_edges]
-        result = F.when(value.isNull(), F.lit(None).cast("int"))
-        for number, edge in enumerate(edges):
-            result = result.when(value < edge, number)
-        return result.otherwise(len(edges))
+        return bucket_number(column, edges)
 
     def scale(self, df: DataFrame) -> DataFrame:
         """Replace the columns by their scaled values."""
@@ -93,13 +88,3 @@ def scale_within_groups(df: DataFrame, group: str, columns: Sequence[str], row_i
 def uniform_bins(df: DataFrame, columns: Sequence[str], bins: int = BINS) -> DataFrame:
     """Cut `columns` into equal-width bins over their own ranges; other columns, such as labels, stay as they are."""
     return Scaling.fit(df, columns).discretise(df, bins)
-
-
-def with_bucket(df: DataFrame, buckets: Mapping[str, tuple[str, Sequence[float]]]) -> DataFrame:
-    """For each new name and (column, rising edges), add how many of the edges are at or below the value."""
-    for name, (column, edges) in buckets.items():
-        if len(edges):
-            splits = [-math.inf, *map(float, edges), math.inf]
-            df = Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(df)
-        df = df.withColumn(name, (F.col(name) if len(edges) else F.lit(0)).cast("int").alias(name, metadata={}))
-    return df

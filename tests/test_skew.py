@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from aquifold.operators import ordering
 from aquifold.operators.joins import lookup, measured_bytes
 from aquifold.operators.medians import exact_median, exact_medians, with_group_scarcity, with_scarcity
+from aquifold.operators.ranks import values_at_ranks
 from aquifold.runtime import local_table
 from tests.support import plan_of, rows_of
 
@@ -84,6 +85,13 @@ def test_medians_of_awkward_columns(spark):
         assert Fraction(median.lower + median.upper, 2) == statistics.median(map(Fraction, values))
 
 
+def test_any_ranks_in_many_groups(skewed):
+    rows = skewed.withColumn("value", F.xxhash64(F.col("row_id") % 1500))
+    ordered = dict(rows.groupBy("key").agg(F.sort_array(F.collect_list("value"))).collect())
+    found = values_at_ranks(rows, "key", "value", lambda counts: {key: range(0, n, 7) for key, n in counts.items()})
+    assert {key: ranked.values for key, ranked in found.items()} == {key: values[::7] for key, values in ordered.items()}
+
+
 def test_medians_need_integers(spark):
     with pytest.raises(TypeError):
         exact_median(local_table(spark, [(0.5,)], "x double"), "x")
