@@ -9,6 +9,7 @@ import pytest
 
 from aquifold.session import build_session
 from aquifold.sources.outputs import Outputs
+from tests.hostile_tables import write_hostile_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -42,9 +43,13 @@ def small(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root) -> str:
-    """The ordinary sample tables, and their copy with more nulls and repeats where there is one."""
+@pytest.fixture(scope="session", params=["sf0.01", "odd", "hostile"])
+def data_dir(request, data_root, tiny, tmp_path_factory) -> str:
+    """The ordinary sample tables, their copy with more nulls and repeats where there is one, and a corrupted copy."""
+    if request.param == "hostile":
+        folder = tmp_path_factory.mktemp("hostile")
+        write_hostile_tables(tiny, folder)
+        return str(folder)
     if request.param == "odd" and not (data_root / "odd").exists():
         pytest.skip("there is no copy of the tables with odd rows")
     return str(data_root / request.param)

@@ -74,8 +74,9 @@ def test_four_clusters_and_their_profile(spark, data_dir):
     assert (found["distance"] ** 2).sum() == pytest.approx(inertia)
 
     profile = by_row(clustering.cluster_scarcity_profile(spark, data_dir), "cluster_id")
-    whole = used[[*MEASURES, "label"]].astype("int64")
-    clusters = whole.assign(total=whole.eval("annual + per_capita * population")).groupby(found["cluster_id"])
+    whole = used[[*MEASURES, "label"]].astype("int64").astype(object)
+    whole["total"] = whole["annual"] + whole["per_capita"] * whole["population"]
+    clusters = whole.groupby(found["cluster_id"])
     assert profile["inertia"].sum() == pytest.approx(inertia)
     assert profile["mean_annual"].tolist() == pytest.approx(clusters["annual"].mean().tolist())
     assert profile["scarce_rows"].tolist() == clusters["label"].sum().tolist()

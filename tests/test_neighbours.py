@@ -79,7 +79,7 @@ def test_small_classes_and_copies(spark):
 
 
 def test_synthetic_rows_lie_between_near_classmates(spark, data_dir):
-    used = resources(data_dir, "shortage")
+    used = resources(data_dir).query("shortage in (0, 1)")
     result = by_row(preparation.minority_oversample(spark, data_dir), ["is_synthetic", "point_id"])
     originals, made = result.loc[False], result.loc[True]
     assert np.allclose(originals[list(MEASURES)], scaled(used), rtol=0, atol=1e-15)
@@ -93,7 +93,7 @@ def test_synthetic_rows_lie_between_near_classmates(spark, data_dir):
     assert (length <= brute_nearest(all_distances(source, minority.to_numpy()), 6)[1][:, -1] + 1e-12).all()
     legs = [np.linalg.norm(made[list(MEASURES)].to_numpy() - end, axis=1) for end in (source, partner)]
     assert np.allclose(sum(legs), length, rtol=0, atol=1e-12)
-    assert (legs[0][length > 0] / length[length > 0]).mean() == pytest.approx(0.5, abs=0.03)
+    assert (legs[0][length > 0] / length[length > 0]).mean() == pytest.approx(0.5, abs=1.3 / len(made) ** 0.5)
 
 
 def test_oversampling_balances_several_classes_under_any_partitioning(spark):
