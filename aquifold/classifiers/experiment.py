@@ -146,7 +146,8 @@ class Experiment:
         by_class = self.rows.withColumn("part", F.col("part") * len(LABELS) + F.col("label"))
         made = synthetic_rows(by_class, self.features, growths, seed=self.seed).withColumnRenamed("point_id", "row_id")
         placed = made.join(F.broadcast(local_table(self.spark, additions, "growth int, part int, label int")), "growth")
-        return replace(self, rows=self.rows.union(pin(placed.select(*self.rows.columns))), fits=tuple(fits), sizes=sizes)
+        rows = self.rows.union(pin(placed.select(*self.rows.columns)))
+        return replace(self, rows=rows, fits=tuple(fits), sizes=sizes)
 
 
 def whole_table(examples: DataFrame, features: Sequence[str] = FEATURES, seed: int = SEED) -> Experiment:

@@ -87,7 +87,7 @@ class KdTree:
 
     @classmethod
     def tiling(cls, sample: np.ndarray, distance: Distance, leaf_size: int) -> KdTree:
-        """A tree whose leaves divide all of space. It keeps nothing of the sample, so it is small enough to send around."""
+        """A tree whose leaves divide all of space. It keeps nothing of the sample, so it is cheap to send to tasks."""
         return replace(cls.build(sample, distance, leaf_size, tile=True), order=np.arange(0))
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
@@ -99,7 +99,9 @@ class KdTree:
             node[descending] = self.child[at] + (points[self.axis[at], descending] >= self.cut[at])
         return node
 
-    def leaves_within(self, points: np.ndarray, radius: np.ndarray, distance: Distance) -> tuple[np.ndarray, np.ndarray]:
+    def leaves_within(
+        self, points: np.ndarray, radius: np.ndarray, distance: Distance
+    ) -> tuple[np.ndarray, np.ndarray]:
         """All (point, leaf), in order of point, where the leaf's box is within the point's radius."""
         point, node = np.arange(points.shape[1]), np.zeros(points.shape[1], dtype=np.int64)
         found = [(point[:0], node[:0])]

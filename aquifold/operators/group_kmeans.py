@@ -48,9 +48,10 @@ def _cluster_large_groups(points: DataFrame, group: str, keys: list, features: S
     spark, key_type = points.sparkSession, points.select(group).schema.toDDL()
     scopes = local_table(spark, enumerate(keys), f"scope int, {key_type}")
     scaled = pin(scale_within_groups(points.join(F.broadcast(scopes), group), group, features))
-    varied = scaled.groupBy("scope").agg(F.count_distinct(*features).alias("points")).where(F.col("points") > max(SWEEP))
+    distinct_points = scaled.groupBy("scope").agg(F.count_distinct(*features)).collect()
+    varied = [scope for scope, count in distinct_points if count > max(SWEEP)]
     fits = fit_scopes(scaled, features, SWEEP, seed)
-    elbows = {row.scope: elbow({k: fits[row.scope, k].inertia for k in SWEEP}) for row in varied.collect()}
+    elbows = {scope: elbow({k: fits[scope, k].inertia for k in SWEEP}) for scope in varied}
     chosen = [(scope, k, fits[scope, k].centres.tolist()) for scope, k in elbows.items()]
     centres = local_table(spark, chosen, "scope int, k int, centres array<array<double>>")
     cluster = nearest_index(features, [F.get("centres", at) for at in range(max(SWEEP))])
@@ -80,7 +81,9 @@ def elbow_cluster_groups(
     return stacked(results)
 
 
-def refine_groups(points: DataFrame, group: str, features: Sequence[str], iterations: int = MAX_ITERATIONS) -> DataFrame:
+def refine_groups(
+    points: DataFrame, group: str, features: Sequence[str], iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Run Lloyd's iterations from the means of the non-null groups until no row moves.
 
     Adds `cluster_id`, the group at whose centre a row ends up (ties go to the smaller group), and `moved`.

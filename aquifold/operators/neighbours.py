@@ -24,7 +24,7 @@ from aquifold.functions.arithmetic import constant
 from aquifold.functions.draws import random_fraction, random_index
 from aquifold.kernels.arrays import as_points, rows_by_value
 from aquifold.kernels.kdtree import Distance, KdTree, k_nearest
-from aquifold.runtime import deal, pin, task_count
+from aquifold.runtime import deal, pin, schema_text
 
 MIN_CELL_ROWS = 1_024
 MAX_CELL_ROWS = 262_144
@@ -33,6 +33,9 @@ MAX_SAMPLE_ROWS = 8_000_000
 # The sample has the larger number of rows for each cell until it is full; then the smaller, and then cells grow.
 _SAMPLE_PER_CELL = (16, 192)
 
+# A cell is sharded once it has this many times more queries than it is meant to have candidates.
+_QUERIES_PER_CANDIDATE = 3
+
 
 @dataclass(frozen=True)
 class Search:
@@ -59,7 +62,9 @@ class _Layout:
     searches: dict[int, Search]
 
 
-def _lay_out(pool: DataFrame, features: Sequence[str], searches: Sequence[Search], rows: int, cell_rows: int) -> list[_Layout]:
+def _lay_out(
+    pool: DataFrame, features: Sequence[str], searches: Sequence[Search], rows: int, cell_rows: int
+) -> list[_Layout]:
     """One layout for all searches whose candidates occur in each of its cells, and one for each of the others."""
     least, most = _SAMPLE_PER_CELL
     per_cell = max(min(most, cell_rows // 4, MAX_SAMPLE_ROWS * cell_rows // max(rows, 1)), least)
@@ -94,6 +99,7 @@ class _CellWork:
     k: int
     fields: tuple[str, ...]
     slack: float
+    shard_rows: int
     digest: Callable[[pa.Table], pa.Table]
 
     def locate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,26 +112,29 @@ class _CellWork:
     def at_home(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         """Rows of either `settled`, a digested final answer, or `rim`, an answer with the cells that it `_reached`."""
         layout, home = self.layouts[queries["_layout"][0].as_py()], queries["_cell"][0].as_py()
-        candidates, settled, rim = self._by_id(candidates), [], []
+        queries, candidates, settled, rim = queries.drop_columns("_cell"), self._by_id(candidates), [], []
         for index, search in layout.searches.items():
-            asked = queries.filter(np.isin(queries["part"].to_numpy(), search.query_parts)).drop_columns("_cell")
+            asked = queries.filter(np.isin(queries["part"].to_numpy(), search.query_parts))
             neighbours, reach = self._search(asked, candidates, search)
-            answered = asked.append_column("search", pa.repeat(np.int32(index), len(asked)))
-            answered = answered.append_column("neighbours", neighbours)
+            numbered = asked.append_column("search", pa.repeat(np.int32(index), len(asked)))
+            answered = numbered.append_column("neighbours", neighbours)
+
             query, cell = layout.tree.leaves_within(as_points(asked, self.features), reach, search.distance)
             query, cell = query[cell != home], cell[cell != home].astype(np.int32)
             on_rim, begins = np.unique(query, return_index=True)
-            rim.append(answered.take(on_rim).append_column("_reached", pa.ListArray.from_arrays([*begins, len(cell)], cell)))
+            reached = pa.ListArray.from_arrays(np.append(begins, len(cell)), cell)
+            rim.append(answered.take(on_rim).append_column("_reached", reached))
             settled.append(self.digest(answered.take(np.delete(np.arange(len(asked)), on_rim)).drop_columns("_layout")))
-        kinds = [pa.table({name: _as_struct(pa.concat_tables(rows))}) for name, rows in (("settled", settled), ("rim", rim))]
-        return pa.concat_tables(kinds, promote_options="default")
+        kinds = {"settled": pa.concat_tables(settled), "rim": pa.concat_tables(rim)}
+        tables = [pa.table({name: _as_struct(rows)}) for name, rows in kinds.items()]
+        return pa.concat_tables(tables, promote_options="default")
 
     def abroad(self, visits: pa.Table, candidates: pa.Table) -> pa.Table:
         """What a cell has to offer to each `_query` that reaches it."""
         layout, candidates, offers = self.layouts[visits["_layout"][0].as_py()], self._by_id(candidates), []
         for index, rows in rows_by_value(visits["search"].to_numpy()):
             neighbours, _ = self._search(visits.take(rows), candidates, layout.searches[index])
-            offers.append(pa.table({"_query": visits["_query"].take(rows), "offered": neighbours}))
+            offers.append(pa.table({"_query": visits["_query"].take(rows), "neighbours": neighbours}))
         return pa.concat_tables(offers)
 
     def digest_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,39 +147,62 @@ class _CellWork:
     def _search(self, asked: pa.Table, candidates: pa.Table, search: Search) -> tuple[pa.ListArray, np.ndarray]:
         """Each query's neighbours within the cell, and how far away a better one could lie."""
         offered = candidates.filter(np.isin(candidates["part"].to_numpy(), search.candidate_parts))
-        index, apart = k_nearest(as_points(offered, self.features), as_points(asked, self.features), self.k, search.distance)
+        points, queries = as_points(offered, self.features), as_points(asked, self.features)
+        index, apart = k_nearest(points, queries, self.k, search.distance)
         found = offered.select(self.fields).take(index.ravel()).add_column(0, "distance", pa.array(apart.ravel()))
         reach = apart[:, -1] / (1 + self.slack) if index.shape[1] == self.k else np.full(len(asked), np.inf)
         return pa.ListArray.from_arrays(np.arange(len(asked) + 1) * index.shape[1], _as_struct(found)), reach
 
 
-def _ddl(df: DataFrame) -> str:
-    return df.schema.toNullable().toDDL()
-
-
 def _in_cells(points: DataFrame, work: _CellWork, parts_of: Callable[[Search], Sequence[int]]) -> DataFrame:
     """Each point once for every `_layout` in which its part is needed, with its `_cell` there."""
-    needs = [
-        {"_layout": number, "_parts": sorted({part for search in layout.searches.values() for part in parts_of(search)})}
-        for number, layout in enumerate(work.layouts)
-    ]
+    parts = [set().union(*map(parts_of, layout.searches.values())) for layout in work.layouts]
+    needs = [{"_layout": number, "_parts": sorted(needed)} for number, needed in enumerate(parts)]
     copies = points.select("*", F.inline(constant(needs, "array<struct<_layout int, _parts array<int>>>")))
     needed = copies.where(F.array_contains("_parts", F.col("part"))).drop("_parts")
-    return needed.mapInArrow(lambda batches: work.locate(batches), f"{_ddl(needed)}, _cell int")
+    return needed.mapInArrow(work.locate, f"{schema_text(needed)}, _cell int")
 
 
-def _meet(visitors: DataFrame, pool: DataFrame, answer: Callable, schema: str, shard_rows: int) -> DataFrame:
+def _meet(visitors: DataFrame, pool: DataFrame, work: _CellWork, answer: Callable, schema: str) -> DataFrame:
     """Apply `answer` to the visitors and candidates of each visited cell. `shards` has one row for each such cell."""
     cell, routing = ["_layout", "_cell"], ["_shard", "_turn"]
-    shards = visitors.groupBy(*cell).agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("_shards"))
+    shards = visitors.groupBy(*cell).agg(F.ceil(F.count("*") / work.shard_rows).cast("int").alias("_shards"))
+    cells = sum(int((layout.tree.child == 0).sum()) for layout in work.layouts)
+    max_tasks = max(cells, visitors.sparkSession.sparkContext.defaultParallelism)
 
     def grouped(side: DataFrame, shard: Column) -> GroupedData:
         sharded = side.join(F.broadcast(shards), cell).select(*side.columns, shard.alias("_shard"))
-        return deal(sharded.withColumn("_turn", F.expr("_layout + _cell + _shard")), "_turn").groupBy(*routing, *cell)
+        numbered = sharded.withColumn("_turn", F.col("_layout") + F.col("_cell") + F.col("_shard"))
+        return deal(numbered, "_turn", max_tasks).groupBy(*routing, *cell)
+
+    def answer_shard(asking: pa.Table, candidates: pa.Table) -> pa.Table:
+        return answer(asking.drop_columns(routing), candidates)
 
     visiting = grouped(visitors, random_index("shard", F.col("_shards"), *visitors.columns))
     resident = grouped(pool, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
-    return visiting.cogroup(resident).applyInArrow(lambda left, right: answer(left.drop_columns(routing), right), schema)
+    return visiting.cogroup(resident).applyInArrow(answer_shard, schema)
+
+
+def _thinned(candidates: DataFrame, features: Sequence[str], fields: Sequence[str], k: int) -> DataFrame:
+    """The first k candidates at each point. Spark applies such a limit before the shuffle too."""
+    copy_number = F.row_number().over(Window.partitionBy("part", *features).orderBy(*fields))
+    numbered = candidates.select("part", *dict.fromkeys([*features, *fields]), copy_number.alias("_copy"))
+    return pin(numbered.where(F.col("_copy") <= k).drop("_copy"))
+
+
+def _cell_rows(rows: int, tasks: int) -> int:
+    """Enough cells for every task, within the limits on a cell's size and on the sample that outlines the cells."""
+    per_task = min(3 * rows // (2 * tasks), MAX_CELL_ROWS)
+    return max(per_task, MIN_CELL_ROWS, rows * _SAMPLE_PER_CELL[0] // MAX_SAMPLE_ROWS)
+
+
+def _finish_rim(rim: DataFrame, pool: DataFrame, work: _CellWork) -> DataFrame:
+    """Merge what the cells that each query reaches have to offer into its neighbours."""
+    visits = rim.select("_query", "search", *work.features, "_layout", F.explode("_reached").alias("_cell"))
+    offers = _meet(visits, pool, work, work.abroad, schema_text(rim.select("_query", "neighbours")))
+    gathered = offers.groupBy("_query").agg(F.flatten(F.collect_list("neighbours")).alias("_offered"))
+    best = F.slice(F.sort_array(F.concat("neighbours", "_offered")), 1, work.k)
+    return rim.join(gathered, "_query").withColumn("neighbours", best).drop("_query", "_layout", "_reached", "_offered")
 
 
 def search_neighbours(
@@ -191,35 +223,31 @@ def search_neighbours(
     With a `digest`, its rows are returned instead. With a `slack`, fewer queries leave their cell, and the last
     neighbour is at most 1 + slack times as far away as the true one.
     """
-    fields = ("row_id", *carry)
-    copy_number = F.row_number().over(Window.partitionBy("part", *features).orderBy(*fields))
-    wanted = candidates.where(F.col("part").isin(sorted({part for search in searches for part in search.candidate_parts})))
-    numbered = wanted.select("part", *dict.fromkeys([*features, *fields]), copy_number.alias("_copy"))
-    thinned = pin(numbered.where(F.col("_copy") <= k).drop("_copy"))
-
+    fields, parts = ("row_id", *carry), {part for search in searches for part in search.candidate_parts}
+    thinned = _thinned(candidates.where(F.col("part").isin(sorted(parts))), features, fields, k)
     rows = thinned.count()
-    per_task = min(3 * rows // (2 * task_count(thinned.sparkSession)), MAX_CELL_ROWS)
-    cell_rows = cell_rows or max(per_task, MIN_CELL_ROWS, rows * _SAMPLE_PER_CELL[0] // MAX_SAMPLE_ROWS)
-    shard_rows = max(2 * cell_rows, min(cell_rows**2, MAX_CELL_ROWS // 4))
-    layouts = _lay_out(thinned, features, searches, rows, cell_rows)
-    work = _CellWork(tuple(features), layouts, k, fields, slack, digest.function if digest else lambda answers: answers)
+    cell_rows = cell_rows or _cell_rows(rows, queries.sparkSession.sparkContext.defaultParallelism)
+    work = _CellWork(
+        features=tuple(features),
+        layouts=_lay_out(thinned, features, searches, rows, cell_rows),
+        k=k,
+        fields=fields,
+        slack=slack,
+        shard_rows=_QUERIES_PER_CANDIDATE * cell_rows,
+        digest=digest.function if digest else lambda answers: answers,
+    )
     pool = _in_cells(thinned, work, lambda search: search.candidate_parts)
+    located = _in_cells(queries, work, lambda search: search.query_parts)
 
-    neighbours = f"array<struct<distance double, {_ddl(thinned.select(*fields))}>>"
-    found = f"search int, neighbours {neighbours}"
-    settled = digest.schema if digest else f"{_ddl(queries)}, {found}"
-    kinds = f"settled struct<{settled}>, rim struct<{_ddl(queries)}, _layout int, {found}, _reached array<int>>"
-    at_home = _meet(_in_cells(queries, work, lambda search: search.query_parts), pool, work.at_home, kinds, shard_rows)
+    found = f"search int, neighbours array<struct<distance double, {schema_text(thinned.select(*fields))}>>"
+    settled = digest.schema if digest else f"{schema_text(queries)}, {found}"
+    unsettled = f"{schema_text(queries)}, _layout int, {found}, _reached array<int>"
+    at_home = _meet(located, pool, work, work.at_home, f"settled struct<{settled}>, rim struct<{unsettled}>")
     first = pin(at_home.withColumn("_query", F.monotonically_increasing_id()))
 
-    rim = first.where(F.col("rim").isNotNull()).select("_query", "rim.*")
-    visits = rim.select("_query", "search", *features, "_layout", F.explode("_reached").alias("_cell"))
-    offers = _meet(visits, pool, work.abroad, f"_query bigint, offered {neighbours}", shard_rows)
-    gathered = offers.groupBy("_query").agg(F.flatten(F.collect_list("offered")).alias("offered"))
-    best = F.slice(F.sort_array(F.concat("neighbours", "offered")), 1, k).alias("neighbours")
-    merged = rim.join(gathered, "_query").select(*queries.columns, "search", best)
+    merged = _finish_rim(first.where(F.col("rim").isNotNull()).select("_query", "rim.*"), pool, work)
     if digest:
-        merged = merged.mapInArrow(lambda batches: work.digest_batches(batches), digest.schema)
+        merged = merged.mapInArrow(work.digest_batches, digest.schema)
     return first.where(F.col("settled").isNotNull()).select("settled.*").union(merged)
 
 

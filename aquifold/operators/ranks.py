@@ -69,7 +69,9 @@ def _histograms(values: DataFrame, key: str, bucket: Column) -> dict[Hashable, _
 def _look_closer(values: DataFrame, ranges: Sequence[tuple[Hashable, int, int]]) -> dict[tuple, _Histogram]:
     """A histogram for each (group, low, high), all from one scan."""
     bits = max(min(BITS_PER_SCAN, (MAX_BUCKETS // len(ranges)).bit_length() - 2), 1)
-    entries = [(at, group, low, high, max((high - low).bit_length() - bits, 0)) for at, (group, low, high) in enumerate(ranges)]
+    entries = [
+        (at, group, low, high, max((high - low).bit_length() - bits, 0)) for at, (group, low, high) in enumerate(ranges)
+    ]
     schema = f"span int, {values.select('group').schema.toDDL()}, first bigint, last bigint, coarseness int"
     ranged = values.join(F.broadcast(local_table(values.sparkSession, entries, schema)), "group")
     finer = _histograms(ranged.where("value BETWEEN first AND last"), "span", F.expr("shiftright(value, coarseness)"))
@@ -87,7 +89,8 @@ def values_at_ranks(
     """For each non-null group with values, those at the ranks, from 0, that `ranks` derives from all groups' counts.
 
     A row counts `weight` times if that column is given. `df` is scanned a few times, so pin it if it is costly to
-    compute. With up to five groups, `by_magnitude` makes the counting scan a histogram too, which often saves all others.
+    compute. With up to five groups, `by_magnitude` makes the counting scan a histogram too, which often saves
+    all the others.
     """
     if not isinstance(df.schema[value].dataType, IntegralType):
         raise TypeError(f"exact ranks need integers, not {df.schema[value].dataType.simpleString()}")

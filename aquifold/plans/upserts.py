@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
+from operator import methodcaller
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from aquifold.operators.reports import latest_report
 from aquifold.operators.rows import without_missing
 from aquifold.operators.validation import check_reports, usable_reports
 from aquifold.runtime import concurrently
-from aquifold.sources.incremental import IncrementalTable
 from aquifold.sources.outputs import Outputs
 
 _FACT = "struct<asserted_at timestamp, fact_id bigint, amount bigint>"
@@ -31,9 +31,9 @@ class ResourceSnapshot:
         figures = ", ".join(f"{measure} bigint" for measure in MEASURES)
         texts = ", ".join(f"{measure} string" for measure in MEASURES)
         rows = f"entity string, in_start boolean, reported_at timestamp, report_id bigint, {figures}"
-        self._table = IncrementalTable(outputs.spark, outputs.path("snapshot"), rows, self._combine)
+        self._table = outputs.incremental("snapshot", rows, self._combine)
         refused = f"report_id bigint, entity string, {texts}, bad_fields string"
-        self._quarantine = IncrementalTable(outputs.spark, outputs.path("quarantine"), refused, lambda df: df.distinct())
+        self._quarantine = outputs.incremental("quarantine", refused, methodcaller("distinct"))
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ class ResourceSnapshot:
 
     def start(self, resources: DataFrame) -> None:
         """Store each entity's first row. Having no report_id, it sorts before every report."""
-        first = without_missing(resources, ["entity"]).groupBy("entity").agg(F.min(F.struct("row_id", *MEASURES)).alias("row"))
+        entities = without_missing(resources, ["entity"]).groupBy("entity")
+        first = entities.agg(F.min(F.struct("row_id", *MEASURES)).alias("row"))
         unreported = [F.lit(None).cast("timestamp").alias("reported_at"), F.lit(None).cast("long").alias("report_id")]
         figures = [f"row.{measure}" for measure in MEASURES]
         self._table.apply("start", first.select("entity", F.lit(True).alias("in_start"), *unreported, *figures))
@@ -72,7 +73,7 @@ class UsageTotals:
 
     def __init__(self, outputs: Outputs):
         rows = f"entity string, {', '.join(f'{measure} {_FACT}' for measure in MEASURES)}, total decimal(38,0)"
-        self._table = IncrementalTable(outputs.spark, outputs.path("usage_totals"), rows, self._combine)
+        self._table = outputs.incremental("usage_totals", rows, self._combine)
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:

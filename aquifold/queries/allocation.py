@@ -50,7 +50,7 @@ def best_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bounded_allocation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The assignments of the problems that can be solved for under 100 in all; the others are stored with the reason."""
+    """The assignments of the problems that can be solved for under 100; the others are stored with the reason."""
     return release_within_bound(_requests(spark, data_dir), COST_BOUND, Outputs.at(spark, output_dir))
 
 

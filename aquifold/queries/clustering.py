@@ -11,7 +11,9 @@ from aquifold.operators.group_kmeans import elbow_cluster_groups, refine_groups
 from aquifold.operators.kmeans import fit_kmeans, sweep_kmeans
 from aquifold.operators.rows import complete_rows, without_missing
 from aquifold.operators.scaling import minmax_scale, scale_within_groups
+from aquifold.operators.silhouette_estimates import estimate_silhouettes
 from aquifold.plans import clustering
+from aquifold.runtime import pin
 from aquifold.sources.outputs import Outputs
 from aquifold.sources.tables import read_table
 
@@ -44,6 +46,12 @@ def elbow_clustering(spark: SparkSession, data_dir: str, output_dir: str | None
     return clustered.with_summary().select("row_id", "k", "cluster_id", "silhouette_score")
 
 
+def elbow_silhouette_chart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How well each row fits its cluster of the elbow clustering, with an error bound, in chart order."""
+    clustered = clustering.cluster_resources(read_table(spark, data_dir, "water_use"), Outputs.at(spark, output_dir))
+    return silhouette.in_chart_order(pin(clustered.silhouettes.rows.drop(*MEASURES)), "cluster_id")
+
+
 def oversampled_reclustering(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The elbow clustering after scarce and other rows have been balanced with synthetic ones."""
     clustered = clustering.cluster_oversampled(read_table(spark, data_dir, "water_use"), Outputs.at(spark, output_dir))
@@ -64,7 +72,8 @@ def kmeans_refine_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silhouette_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact silhouette of each row in its peer group, and its place there from the worst fit up."""
-    rows = silhouette.silhouette_profile(_points(spark, data_dir, "peer_group"), MEASURES, "peer_group")
+    rated = silhouette.with_silhouette(_points(spark, data_dir, "peer_group"), MEASURES, "peer_group")
+    rows = silhouette.in_chart_order(rated.drop(*MEASURES), "peer_group")
     return rows.select("row_id", "peer_group", "group_size", "silhouette", "group_position")
 
 
@@ -77,5 +86,5 @@ def basin_silhouette_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean silhouette of each peer group and of all rows, to within 0.01 and in linear time."""
-    groups = silhouette.estimate_silhouettes(_points(spark, data_dir, "peer_group"), MEASURES, "peer_group")
-    return groups.withColumn("overall_score", F.lit(silhouette.overall_score(groups)).cast("double"))
+    estimates = estimate_silhouettes(_points(spark, data_dir, "peer_group"), MEASURES, "peer_group")
+    return estimates.groups.drop("error").withColumn("overall_score", F.lit(estimates.overall_score()).cast("double"))

@@ -49,5 +49,6 @@ def prediction_export(spark: SparkSession, data_dir: str, output_dir: str | None
     """Export each model's predictions with their features and outcomes to a CSV folder of its own."""
     forecasts = without_missing(_forecasts(spark, data_dir, "row_id"), ["predicted"])
     features = read_table(spark, data_dir, "water_use").select("row_id", *FEATURES)
-    export = lookup(forecasts, features, "row_id", "forecast_id", "inner").select(*_MODEL, *FEATURES, "actual", "predicted")
+    joined = lookup(forecasts, features, "row_id", "forecast_id", "inner")
+    export = joined.select(*_MODEL, *FEATURES, "actual", "predicted")
     return Outputs.at(spark, output_dir).write_csv("predictions", export, "model_name")

@@ -82,7 +82,8 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled row's fold among 10 in row order, for learning curves, and among 5 shuffled ones, for tuning."""
-    ordered = splits.ordered_folds(_shortage_labels(spark, data_dir), "shortage").withColumnRenamed("fold", "ordered_fold")
+    labels = _shortage_labels(spark, data_dir)
+    ordered = splits.ordered_folds(labels, "shortage").withColumnRenamed("fold", "ordered_fold")
     return splits.shuffled_folds(ordered, "shortage").withColumnRenamed("fold", "shuffled_fold")
 
 

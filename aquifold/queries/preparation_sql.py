@@ -64,7 +64,8 @@ MEDIAN_LABEL = f"SELECT row_id, per_capita, {SCARCE} AS scarce FROM water_use"
 
 BASIN_SCARCITY_LABEL = """
 SELECT row_id, basin_id, basin_median, (per_capita < basin_median)::INT AS scarce
-FROM water_use LEFT JOIN (SELECT basin_id, median(per_capita) AS basin_median FROM water_use GROUP BY 1) USING (basin_id)
+FROM water_use
+LEFT JOIN (SELECT basin_id, median(per_capita) AS basin_median FROM water_use GROUP BY 1) USING (basin_id)
 """
 
 MINMAX_SCALE = f"SELECT row_id, {', '.join(map(_scaled, MEASURES))} FROM water_use"
@@ -77,7 +78,8 @@ WITH used AS (
     FROM water_use WHERE {COMPLETE} AND shortage IS NOT NULL
 ), pairs AS (
     SELECT a.row_id, b.row_id AS neighbour_id,
-        sqrt({" + ".join(f"pow({ratio(f'a.{name} - b.{name}', f'a.{name}_span')}, 2)" for name in MEASURES)}) AS distance
+        sqrt({" + ".join(f"pow({ratio(f'a.{name} - b.{name}', f'a.{name}_span')}, 2)" for name in MEASURES)})
+            AS distance
     FROM used a JOIN used b ON a.shortage = b.shortage AND a.row_id <> b.row_id
 )
 SELECT row_id, row_number() OVER (PARTITION BY row_id ORDER BY distance, neighbour_id)::INT AS neighbour_rank,

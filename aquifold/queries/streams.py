@@ -54,7 +54,8 @@ def stream_scarcity_scoring(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_fact_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each entity's total from the first of its facts of each kind, as soon as all three have arrived."""
-    return replay_table(FactTotals(Outputs.at(spark, output_dir)), read_table(spark, data_dir, "water_facts"), "fact_id")
+    job = FactTotals(Outputs.at(spark, output_dir))
+    return replay_table(job, read_table(spark, data_dir, "water_facts"), "fact_id")
 
 
 def stream_model_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

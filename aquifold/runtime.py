@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
@@ -57,9 +58,14 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *keys)
 
 
-def deal(df: DataFrame, number: str) -> DataFrame:
+def deal(df: DataFrame, number: str, max_tasks: float = math.inf) -> DataFrame:
     """Hand out groups numbered by an int column to the tasks in turn; hashing so few would leave some tasks idle."""
-    return df.repartitionById(task_count(df.sparkSession), F.col(number))
+    return df.repartitionById(min(task_count(df.sparkSession), max_tasks), F.col(number))
+
+
+def schema_text(df: DataFrame) -> str:
+    """The columns of `df` in DDL, all nullable, for declaring what a task returns."""
+    return df.schema.toNullable().toDDL()
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from aquifold.runtime import local_table
 from aquifold.sources import files
 
+Combine = Callable[[DataFrame], DataFrame]
+
 _ENTRY = re.compile(r"(\d{9})-(snapshot|load-[\w.-]+)")
 
 
@@ -29,7 +31,7 @@ class IncrementalTable:
     spark: SparkSession
     path: str
     schema: str
-    combine: Callable[[DataFrame], DataFrame] | None = None
+    combine: Combine | None = None
     loads_per_snapshot: int = 16
 
     def has(self, load: str | int) -> bool:
@@ -37,16 +39,15 @@ class IncrementalTable:
         named = [entry for entry in self._entries() if entry[2] == f"load-{load}"]
         return any(files.is_finished(self.spark, f"{self.path}/{entry[0]}") for entry in named)
 
-    def apply(self, load: str | int, rows: DataFrame) -> DataFrame:
-        """Apply a load unless that has been done, and return the rows stored for it."""
-        if not self.has(load):
-            self._add(f"load-{load}", self.combine(rows) if self.combine else rows)
-            if self.combine and len(self._live_folders()) > self.loads_per_snapshot:
-                self._add("snapshot", self.read())
-        stored = [entry[0] for entry in self._entries() if entry[2] == f"load-{load}"][-1]
-        return self._scan([f"{self.path}/{stored}"])
+    def apply(self, load: str | int, rows: DataFrame) -> None:
+        """Apply a load, unless that has been done."""
+        if self.has(load):
+            return
+        self._add(f"load-{load}", self.combine(rows) if self.combine else rows)
+        if self.combine and len(self._live_folders()) > self.loads_per_snapshot:
+            self._add("snapshot", self.read())
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, narrow: Combine | None = None) -> DataFrame:
         """The table as it is now. `narrow` picks the keys of interest before their rows are combined."""
         folders = self._live_folders()
         rows = narrow(self._scan(folders)) if narrow else self._scan(folders)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from aquifold.runtime import concurrently, scratch_path
 from aquifold.sources import files
+from aquifold.sources.incremental import Combine, IncrementalTable
 
 _VERSION = re.compile(r"v(\d+)")
 
@@ -42,6 +43,10 @@ class Outputs:
         """The results of one step of the job, kept apart from the others."""
         return Outputs(self.spark, self.path(name))
 
+    def incremental(self, name: str, schema: str, combine: Combine | None = None) -> IncrementalTable:
+        """A table that grows load by load instead of being replaced."""
+        return IncrementalTable(self.spark, self.path(name), schema, combine)
+
     def has(self, name: str) -> bool:
         """Whether a result has a finished version."""
         return self._last_finished(name) is not None

@@ -31,12 +31,14 @@ class FactTotals(StatefulJob):
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
-        self.results = self.table("totals", f"entity string, fact_ids array<bigint>, total {WHOLE}", _from_earliest_facts)
+        totals = f"entity string, fact_ids array<bigint>, total {WHOLE}"
+        self.results = self.outputs.incremental("totals", totals, _from_earliest_facts)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         ids = {measure: if_about(measure, F.col("fact_id")) for measure in MEASURES}
         amounts = [F.min_by("amount", fact_id).alias(measure) for measure, fact_id in ids.items()]
-        firsts = usable_facts(stream).groupBy("entity").agg(F.array(*map(F.min, ids.values())).alias("fact_ids"), *amounts)
+        first_ids = F.array(*map(F.min, ids.values())).alias("fact_ids")
+        firsts = usable_facts(stream).groupBy("entity").agg(first_ids, *amounts)
         return without_missing(firsts, MEASURES).select("entity", "fact_ids", total_use().alias("total"))
 
     def read(self) -> DataFrame:

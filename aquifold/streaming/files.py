@@ -13,6 +13,10 @@ from aquifold.runtime import concurrently
 from aquifold.sources.outputs import Outputs
 from aquifold.streaming.job import StreamJob
 
+_RESOURCES = "file_name string, entity string, annual bigint, per_capita bigint, population bigint"
+_REJECTS = "file_name string, line_text string, reason string, bad_field string"
+_TALLY = "file_name string, accepted bigint, too_few_fields bigint, not_numeric bigint, annual_sum decimal(38,0)"
+
 
 def _add_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("file_name").agg(*[F.sum(name).alias(name) for name in tallies.columns[1:]])
@@ -25,11 +29,9 @@ class FileIngest(StreamJob):
 
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
-        figures = ", ".join(f"{measure} bigint" for measure in MEASURES)
-        counts = "accepted bigint, too_few_fields bigint, not_numeric bigint, annual_sum decimal(38,0)"
-        self.resources = self.table("resources", f"file_name string, entity string, {figures}")
-        self.rejects = self.table("rejects", "file_name string, line_text string, reason string, bad_field string")
-        self.tally = self.table("tally", f"file_name string, {counts}", _add_tallies)
+        self.resources = self.outputs.incremental("resources", _RESOURCES)
+        self.rejects = self.outputs.incremental("rejects", _REJECTS)
+        self.tally = self.outputs.incremental("tally", _TALLY, _add_tallies)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         checked = check_lines(stream.select("file_name", "line_text", "is_header"))
@@ -37,14 +39,15 @@ class FileIngest(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch.persist()
-        rejected = lines.where(F.col("reason").isNotNull() & ~F.col("is_header"))
-        loads = [
-            (self.resources, lines.where(F.col("reason").isNull()).select("file_name", "entity", *MEASURES)),
-            (self.rejects, rejected.select("file_name", "line_text", "reason", "bad_field")),
-            (self.tally, tally_lines(lines)),
-        ]
+        accepted = lines.where(F.col("reason").isNull()).select("file_name", "entity", *MEASURES)
+        rejected = lines.where(F.col("reason") != "header").select("file_name", "line_text", "reason", "bad_field")
+        writes = {
+            "resources": partial(self.resources.apply, batch_id, accepted),
+            "rejects": partial(self.rejects.apply, batch_id, rejected),
+            "tally": partial(self.tally.apply, batch_id, tally_lines(lines)),
+        }
         try:
-            concurrently(self.outputs.spark, {table.path: partial(table.apply, batch_id, rows) for table, rows in loads})
+            concurrently(self.outputs.spark, writes)
         finally:
             lines.unpersist()
 

@@ -31,7 +31,8 @@ class ModelMetrics(StatefulJob):
     def __init__(self, outputs: Outputs):
         super().__init__(outputs)
         figures = ", ".join([*(f"{name} bigint" for name in ("rows", *COUNTS)), *(f"{name} double" for name in SCORES)])
-        self.results = self.table("daily_metrics", f"model_name string, issue_day date, {figures}", _most_complete)
+        days = f"model_name string, issue_day date, {figures}"
+        self.results = self.outputs.incremental("daily_metrics", days, _most_complete)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         decided = without_missing(stream, ["actual", "predicted"]).withColumn("issue_day", utc_day(F.col("issued_at")))
@@ -50,7 +51,7 @@ class NetworkUpdate(StreamJob):
     def __init__(self, outputs: Outputs, structure: Structure):
         super().__init__(outputs)
         self.structure = structure
-        self.counts = self.table("counts", COUNT_SCHEMA, sum_counts)
+        self.counts = self.outputs.incremental("counts", COUNT_SCHEMA, sum_counts)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self.structure)

@@ -20,6 +20,7 @@ from aquifold.runtime import pin
 from aquifold.sources.outputs import Outputs
 from aquifold.streaming.job import StatefulJob, StreamJob, first_copies
 
+_DAY_AND_ENTITY = ["report_day", "entity"]
 _REPORT = f"reported_at timestamp, report_id bigint, {', '.join(f'{name} bigint' for name in MEASURES)}, total {WHOLE}"
 
 
@@ -31,7 +32,8 @@ class CrisisAlerts(StatefulJob):
     def __init__(self, outputs: Outputs, threshold: int = CRISIS_THRESHOLD):
         super().__init__(outputs)
         self.threshold = threshold
-        self.results = self.table("alerts", f"report_id bigint, entity string, total {WHOLE}, message string")
+        alerts = f"report_id bigint, entity string, total {WHOLE}, message string"
+        self.results = self.outputs.incremental("alerts", alerts)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         totals = usable_reports(stream).select("report_id", "entity", total_use().alias("total"))
@@ -47,7 +49,8 @@ class ScarcityScoring(StatefulJob):
         super().__init__(outputs)
         self.model = model
         scaled = ", ".join(f"{name}_scaled double" for name in model.features)
-        self.results = self.table("predictions", f"report_id bigint, {scaled}, probability double, predicted int")
+        predictions = f"report_id bigint, {scaled}, probability double, predicted int"
+        self.results = self.outputs.incremental("predictions", predictions)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         scored = self.model.predict(first_copies(scorable_reports(stream, self.model.features), "report_id"))
@@ -63,7 +66,8 @@ class LatestFigures(StreamJob):
     def __init__(self, outputs: Outputs, threshold: int = CRISIS_THRESHOLD):
         super().__init__(outputs)
         self.threshold = threshold
-        self.figures = self.table("figures", f"entity string, {_REPORT}", partial(latest_reports, keys=["entity"]))
+        latest = partial(latest_reports, keys=["entity"])
+        self.figures = self.outputs.incremental("figures", f"entity string, {_REPORT}", latest)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return usable_reports(stream)
@@ -76,6 +80,11 @@ class LatestFigures(StreamJob):
         return self.figures.read().select("entity", "report_id", *MEASURES, "total", crisis)
 
 
+def _last_of_day(reports: DataFrame) -> DataFrame:
+    """Sorted by day, so that a filter on days can skip most of what is stored."""
+    return latest_reports(reports, _DAY_AND_ENTITY).sortWithinPartitions("report_day")
+
+
 def _add_days(days: DataFrame) -> DataFrame:
     return days.groupBy("report_day").agg(*[F.sum(name).alias(name) for name in days.columns[1:]])
 
@@ -89,15 +98,13 @@ class DailyUsage(StreamJob):
 
     name = "daily_usage"
 
-    _KEY = ("entity", "report_day")
-
     def __init__(self, outputs: Outputs, threshold: int = CRISIS_THRESHOLD):
         super().__init__(outputs)
         self.threshold = threshold
-        self.latest = partial(latest_reports, keys=self._KEY)
-        self.counted = self.table("counted_reports", f"entity string, report_day date, {_REPORT}", self.latest)
+        counted = f"report_day date, entity string, {_REPORT}"
+        self.counted = self.outputs.incremental("counted_reports", counted, _last_of_day)
         days = f"report_day date, entities bigint, total_use {WHOLE}, crisis_entities bigint"
-        self.days = self.table("days", days, _add_days)
+        self.days = self.outputs.incremental("days", days, _add_days)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         dated = usable_reports(without_missing(stream, ["reported_at"]))
@@ -106,9 +113,10 @@ class DailyUsage(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.counted.has(batch_id):
             return
-        arrived = pin(self.latest(batch))
-        before = self.counted.read(lambda stored: stored.join(arrived, list(self._KEY), "left_semi"))
-        after = self.latest(before.unionByName(arrived))
+        arrived = pin(_last_of_day(batch))
+        touched = F.col("report_day").between(*arrived.agg(F.min("report_day"), F.max("report_day")).first())
+        before = self.counted.read(lambda stored: stored.where(touched).join(arrived, _DAY_AND_ENTITY, "left_semi"))
+        after = _last_of_day(before.unionByName(arrived))
         # The days go first: until the reports are stored too, a repeated batch still finds the same `before`.
         self.days.apply(batch_id, self._shares(after, 1).unionByName(self._shares(before, -1)))
         self.counted.apply(batch_id, arrived)

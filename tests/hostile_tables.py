@@ -36,7 +36,11 @@ REPLACEMENTS = {
         "shortage": LABELS,
     },
     "water_facts": {"entity": NAMES, "fact_name": [None, "annual "], "amount": AMOUNTS, "asserted_at": INSTANTS},
-    "shortage_forecasts": {"model_name": ["", "007", "a/b=c"], "row_id": [None, 1], "actual": LABELS, "predicted": LABELS},
+    "shortage_forecasts": {
+        "model_name": ["", "007", "a/b=c"],
+        "row_id": [None, 1],
+        **dict.fromkeys(["actual", "predicted"], LABELS),
+    },
     "allocation_requests": {
         "entity": NAMES,
         **dict.fromkeys(["use_domain", "supply_domain"], DOMAINS),

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from aquifold.columns import MEASURES
+from aquifold.queries.shared_sql import PARSED_REPORTS
 from aquifold.sources.tables import SCHEMAS
 
 
@@ -68,6 +69,12 @@ def resources(data_dir: str, *needed: str) -> pd.DataFrame:
     return table.dropna(subset=[*MEASURES, *needed])
 
 
+def report_features(data_dir: str) -> pd.DataFrame:
+    """The annual use and population of the reports in which both are valid, by report_id."""
+    reports = connect(data_dir).execute(f"SELECT report_id, annual, population FROM {PARSED_REPORTS} ORDER BY 1").df()
+    return reports.set_index("report_id").dropna()
+
+
 def by_row(df: DataFrame, key: str | list[str] = "row_id") -> pd.DataFrame:
     """A result in the order of its key, which must be unique."""
     return df.toPandas().set_index(key, verify_integrity=True).sort_index()

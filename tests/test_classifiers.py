@@ -28,7 +28,6 @@ from aquifold.columns import FEATURES
 from aquifold.operators import metrics
 from aquifold.plans.training import load_model, save_model
 from aquifold.queries import classification
-from aquifold.queries.shared_sql import PARSED_REPORTS
 from aquifold.runtime import local_table
 from aquifold.sources.tables import read_table
 from tests.support import (
@@ -37,9 +36,9 @@ from tests.support import (
     brute_nearest,
     brute_vote,
     by_row,
-    connect,
     exact_logistic,
     exact_tree,
+    report_features,
     resources,
     rows_of,
     scaled,
@@ -77,9 +76,9 @@ def test_metrics_of_a_worked_case(spark):
     expected = [("m", 10, 7, 3, 2, 1, 4, 0.7, 0.6, 0.75, 2 / 3), ("never", 5, 0, 0, 0, 0, 5, 0.0, 0.0, 0.0, 0.0)]
     assert_rows(metrics.binary_metrics(outcomes, ["model"]), expected)
     report = by_row(metrics.class_report(outcomes, ["model"]).where("model = 'm'"), "report_line")
-    assert report.loc[["macro", "weighted", "accuracy"], "f1"].tolist() == pytest.approx([0.696970, 0.703030, 0.7], 1e-6)
-    cells = metrics.confusion_matrix(outcomes, ["model"]).where("model = 'never'").select("actual", "predicted", "share")
-    assert rows_of(cells) == [(0, 0, 0.0), (0, 2, 1.0), (2, 0, 0.0), (2, 2, 0.0)]
+    assert report.loc[["macro", "weighted", "accuracy"], "f1"].tolist() == pytest.approx([23 / 33, 116 / 165, 0.7])
+    cells = metrics.confusion_matrix(outcomes, ["model"]).where("model = 'never'")
+    assert rows_of(cells.select("actual", "predicted", "share")) == [(0, 0, 0.0), (0, 2, 1.0), (2, 0, 0.0), (2, 2, 0.0)]
 
 
 def test_curve_errors_use_the_population_formulas(spark):
@@ -145,7 +144,9 @@ def test_the_forest_is_as_good_as_mllibs(spark, small):
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
         scored.join(read_table(spark, small, "water_use"), "row_id")
     )
-    forest = RandomForestClassifier(labelCol="actual", numTrees=30, maxDepth=10, maxBins=256, featureSubsetStrategy="1", seed=1)
+    forest = RandomForestClassifier(
+        labelCol="actual", numTrees=30, maxDepth=10, maxBins=256, featureSubsetStrategy="1", seed=1
+    )
     tested = forest.fit(rows.where("split_name = 'train'")).transform(rows.where("split_name = 'test'"))
     own, theirs = tested.selectExpr("avg(int(predicted = actual))", "avg(int(prediction = actual))").first()
     assert own >= theirs - 0.02
@@ -188,7 +189,8 @@ def test_nearly_nearest_neighbours(spark, data_dir):
     chosen = np.array([known.index.get_indexer(ids) for ids in found["neighbour_ids"]])
     apart = np.take_along_axis(distances, chosen, axis=1)
     assert all(len(set(row)) == 5 for row in chosen) and (np.diff(apart) >= 0).all()
-    assert np.allclose(found["farthest"], apart[:, -1]) and (apart[:, -1] <= 1.1 * brute_nearest(distances, 5)[1][:, -1]).all()
+    assert np.allclose(found["farthest"], apart[:, -1])
+    assert (apart[:, -1] <= 1.1 * brute_nearest(distances, 5)[1][:, -1]).all()
     assert found["predicted"].tolist() == (known["shortage"].to_numpy()[chosen].sum(axis=1) >= 3).tolist()
 
 
@@ -196,10 +198,11 @@ def test_nearly_nearest_neighbours(spark, data_dir):
 def test_learning_curves_train_on_the_first_rows_outside_each_fold(spark, labels):
     experiment = learning_curve(examples_of(spark, [(at, 0) for at in range(len(labels))], labels))
     parts = by_row(experiment.rows)["part"]
-    found = [
-        (fit.fold, list(parts.index[parts.isin(fit.train)]), list(parts.index[parts.isin({*fit.scored} - {*fit.train})]))
-        for fit in experiment.fits
-    ]
+
+    def ids_in(chosen):
+        return list(parts.index[parts.isin(chosen)])
+
+    found = [(fit.fold, ids_in(fit.train), ids_in({*fit.scored} - {*fit.train})) for fit in experiment.fits]
     cells = curve_cells(pd.DataFrame({"label": labels}))
     assert found == [(fold, list(train.index), list(test.index)) for fold, _, train, test in cells]
 
@@ -227,8 +230,11 @@ def test_learning_curve_errors_are_near_those_of_exact_fits(spark, small, output
         x, y = matrix(train), train["label"].to_numpy()
         weights, _ = exact_logistic(x, y, 100)
         for side, rows in (("train_mean", train), ("test_mean", test)):
-            errors.append(("logistic", size, side, ((weights[0] + matrix(rows) @ weights[1:] > 0) != rows["label"]).mean()))
-            errors.append(("tree", size, side, ((exact_tree(x, y, matrix(rows), 10) > 0.5) != rows["label"]).mean()))
+            calls = {
+                "logistic": weights[0] + matrix(rows) @ weights[1:] > 0,
+                "tree": exact_tree(x, y, matrix(rows), 10) > 0.5,
+            }
+            errors += [(name, size, side, (called != rows["label"]).mean()) for name, called in calls.items()]
     for (name, size, side), error in pd.DataFrame(errors).groupby([0, 1, 2])[3].mean().items():
         assert found.loc[(name, size), side] == pytest.approx(error, abs=1e-3 if name == "logistic" else 0.02)
 
@@ -247,7 +253,8 @@ def test_cross_validation_equals_brute_force_on_the_same_folds(spark, small, out
             accuracies.setdefault((metric, k, weights), []).append(right.mean())
         assert scores.loc[("knn", fold), "accuracy"] == pytest.approx(accuracies["euclidean", 5, "uniform"][-1])
         right = (logistic_probabilities(train, matrix(test)) > 0.5) == test["label"]
-        assert scores.loc["logistic", fold].tolist() == pytest.approx([len(test), test["label"].sum(), right.sum(), right.mean()])
+        expected = [len(test), test["label"].sum(), right.sum(), right.mean()]
+        assert scores.loc["logistic", fold].tolist() == pytest.approx(expected)
     assert scores.loc[["tree", "forest"], "accuracy"].min() > 0.9
     for setting, values in accuracies.items():
         assert rated.loc[setting].tolist()[:2] == pytest.approx([np.mean(values), np.std(values)])
@@ -307,9 +314,8 @@ def test_oversampling_finds_more_shortages(spark, small):
 
 def test_saved_models_score_the_report_feed(spark, small):
     used, found = resources(small), by_row(classification.saved_model_scoring(spark, small), "report_id")
-    valid = f"SELECT report_id, annual, population FROM {PARSED_REPORTS} WHERE annual + population IS NOT NULL ORDER BY 1"
-    reports = connect(small).execute(valid).df()
-    assert found.index.tolist() == reports["report_id"].tolist()
+    reports = report_features(small)
+    assert found.index.tolist() == reports.index.tolist()
     assert found["logistic"].tolist() == (logistic_probabilities(used, matrix(reports)) > 0.5).tolist()
     distances = all_distances(matrix(reports), matrix(used), spans_of(matrix(used)))
     assert found["knn"].tolist() == (brute_vote(used["label"].to_numpy(), distances, 5) > 0.5).tolist()

@@ -8,7 +8,8 @@ from aquifold.columns import MEASURES
 from aquifold.kernels.centres import elbow
 from aquifold.operators.group_kmeans import elbow_cluster_groups, refine_groups
 from aquifold.operators.kmeans import fit_kmeans, sweep_kmeans
-from aquifold.operators.silhouette import estimate_silhouettes, silhouette_scores, with_silhouette
+from aquifold.operators.silhouette import silhouette_scores, with_silhouette
+from aquifold.operators.silhouette_estimates import estimate_silhouettes
 from aquifold.queries import clustering
 from aquifold.runtime import local_table
 from tests.support import (
@@ -51,7 +52,8 @@ def test_two_pairs_on_a_line(spark):
     table = table_of(spark, [[0, 0], [1, 0], [4, 0], [5, 0]], [0, 0, 1, 1])
     fits = sweep_kmeans(table, "xy", [1, 2, 6])
     assert [fits[k].inertia for k in fits] == pytest.approx([17, 1, 0])
-    assert by_row(with_silhouette(table, "xy", "grp"))["silhouette"].tolist() == pytest.approx([7 / 9, 5 / 7, 5 / 7, 7 / 9])
+    silhouettes = by_row(with_silhouette(table, "xy", "grp"))["silhouette"]
+    assert silhouettes.tolist() == pytest.approx([7 / 9, 5 / 7, 5 / 7, 7 / 9])
     assert_rows(silhouette_scores(table, "xy", "grp"), [(4, 2, (7 / 9 + 5 / 7) / 2)])
 
 
@@ -98,6 +100,14 @@ def test_the_sweep_and_the_clustering_at_its_elbow(spark, data_dir, outputs):
     assert outputs.read("inertia").where("is_elbow").first().k == k and outputs.read("clusters").count() == len(points)
 
 
+def test_each_charted_silhouette_is_within_its_own_error_bound(spark, data_dir):
+    chart = by_row(clustering.elbow_silhouette_chart(spark, data_dir))
+    true = brute_silhouettes(scaled(resources(data_dir)), chart["cluster_id"].to_numpy())
+    assert (abs(chart["silhouette"] - true) <= chart["error"] + 1e-7).all() and chart["error"].mean() <= 0.01
+    for _, rows in chart.sort_values("group_position").groupby("cluster_id"):
+        assert rows["silhouette"].is_monotonic_increasing
+
+
 def test_reclustering_balanced_rows(spark, data_dir):
     found = by_row(clustering.oversampled_reclustering(spark, data_dir), ["is_synthetic", "point_id"])
     points, clusters = found[list(MEASURES)].to_numpy(), found["cluster_id"].to_numpy()
@@ -111,7 +121,8 @@ def test_refining_the_peer_groups_equals_plain_lloyd(spark, data_dir):
     means = pd.DataFrame(scaled(used), index=used.index).groupby(used["peer_group"]).mean()
     expected = means.index[brute_lloyd(scaled(used), means.to_numpy())]
     assert found["cluster_id"].tolist() == expected.tolist()
-    assert found["moved"].tolist() == [None if pd.isna(old) else old != new for old, new in zip(used["peer_group"], expected)]
+    moves = [None if pd.isna(old) else old != new for old, new in zip(used["peer_group"], expected)]
+    assert found["moved"].tolist() == moves
 
 
 @pytest.mark.parametrize("iterations", [1, 2, 9, 300])
@@ -169,8 +180,8 @@ def test_the_silhouette_profile_and_its_estimate(spark, data_dir):
 def test_basin_silhouettes(spark, data_dir):
     expected = []
     for basin, rows in resources(data_dir, "basin_id", "peer_group").groupby("basin_id"):
-        groups = rows["peer_group"].nunique()
-        score = brute_silhouettes(scaled(rows), rows["peer_group"].to_numpy()).mean() if 1 < groups < len(rows) else None
+        labels, groups = rows["peer_group"].to_numpy(), rows["peer_group"].nunique()
+        score = brute_silhouettes(scaled(rows), labels).mean() if 1 < groups < len(rows) else None
         expected.append((int(basin), len(rows), groups, score))
     assert_rows(clustering.basin_silhouette_scores(spark, data_dir), expected)
 
@@ -190,11 +201,11 @@ def test_silhouettes_over_many_tiles(spark, odd_clusters):
 
 @pytest.mark.parametrize(("error", "max_cells"), [(0.01, 10_000), (0.0001, 10**6), (0.0, 3)])
 def test_the_estimate_keeps_its_promise(spark, odd_clusters, error, max_cells):
-    found = by_row(estimate_silhouettes(table_of(spark, *odd_clusters), "xy", "grp", error, max_cells), "grp")
+    found = by_row(estimate_silhouettes(table_of(spark, *odd_clusters), "xy", "grp", error, max_cells).groups, "grp")
     true = pd.Series(brute_silhouettes(*odd_clusters)).groupby(odd_clusters[1]).mean()
     assert found["group_score"].tolist() == pytest.approx(true.tolist(), abs=error + 1e-12)
 
 
 def test_a_lone_cluster_has_no_silhouettes(spark):
     table = table_of(spark, blobs(9))
-    assert with_silhouette(table, "xy", "grp").isEmpty() and estimate_silhouettes(table, "xy", "grp").isEmpty()
+    assert with_silhouette(table, "xy", "grp").isEmpty() and estimate_silhouettes(table, "xy", "grp").groups.isEmpty()

@@ -9,7 +9,7 @@ from aquifold.plans.ingest import build_features, load_facts, load_lines, load_r
 from aquifold.plans.upserts import ResourceSnapshot, UsageTotals
 from aquifold.queries import ingest
 from aquifold.runtime import local_table
-from aquifold.sources.tables import SCHEMAS
+from aquifold.sources.tables import SCHEMAS, read_table
 from tests.support import assert_rows, rows_of
 
 LINES = [
@@ -76,7 +76,7 @@ def test_each_accepted_line_gives_three_facts(lines, outputs):
 def test_a_rerun_adds_nothing_and_all_lines_are_accounted_for(spark, tiny, outputs):
     first = rows_of(ingest.resource_file_ingest(spark, tiny, outputs.root))
     assert rows_of(ingest.resource_file_ingest(spark, tiny, outputs.root)) == first
-    assert outputs.read("lines").count() == spark.read.parquet(f"{tiny}/water_lines.parquet").where("line_no > 1").count()
+    assert outputs.read("lines").count() == read_table(spark, tiny, "water_lines").where("line_no > 1").count()
 
 
 def test_quarantined_reports_keep_their_text(spark, outputs):
@@ -89,25 +89,30 @@ def test_quarantined_reports_keep_their_text(spark, outputs):
 @pytest.mark.parametrize("order", [["first", "second"], ["second", "first", "second"]])
 def test_the_snapshot_ignores_order_and_repeats(spark, outputs, order):
     start = [(2, "A", 20, 20, 20), (1, "A", 10, 10, 10), (3, "B", None, 5, 5), (4, "B", 6, 6, 6), (5, None, 1, 1, 1)]
+    nameless = report(16, None, "6", 1)
     deliveries = {
-        "first": [report(10, "A", "1", 5), report(11, "a", "2", None), report(12, "B", "n/a", 9)],
-        "second": [report(13, "A", "3", 5), report(14, "A", "4", 4), report(15, "A", "5", None), report(16, None, "6", 1)],
+        "first": [report(10, "A", "1", 5), report(11, "a", "2", None), report(12, "B", "n/a", 9), nameless],
+        "second": [report(13, "A", "3", 5), report(14, "A", "4", 4), report(15, "A", "5", None)],
     }
     snapshot = ResourceSnapshot(outputs)
-    snapshot.start(local_table(spark, start, "row_id long, entity string, annual long, per_capita long, population long"))
+    columns = "row_id long, entity string, annual long, per_capita long, population long"
+    snapshot.start(local_table(spark, start, columns))
     for name in order:
         ResourceSnapshot(outputs).merge(name, local_table(spark, deliveries[name] * 2, SCHEMAS["water_reports"]))
     assert_rows(
-        snapshot.read(), [("A", 3, 2, 3, 13, "updated"), ("B", None, 5, 5, None, "kept"), ("a", 2, 2, 3, 11, "inserted")]
+        snapshot.read(),
+        [("A", 3, 2, 3, 13, "updated"), ("B", None, 5, 5, None, "kept"), ("a", 2, 2, 3, 11, "inserted")],
     )
-    assert_rows(snapshot.quarantined().select("report_id", "annual", "bad_fields"), [(12, "n/a", "annual"), (16, "6", "entity")])
+    quarantined = snapshot.quarantined().select("report_id", "annual", "bad_fields")
+    assert_rows(quarantined, [(12, "n/a", "annual"), (16, "6", "entity")])
 
 
 def test_a_total_follows_newer_facts_but_not_late_older_ones(spark, outputs):
     def facts(*rows):
         return local_table(spark, rows, SCHEMAS["water_facts"])
 
-    loads = {"1": facts((1, "A", "annual", 5, day(2)), (2, "A", "per_capita", 2**62, day(2)), (3, "B", "Annual", 1, day(1)))}
+    misnamed = (3, "B", "Annual", 1, day(1))
+    loads = {"1": facts((1, "A", "annual", 5, day(2)), (2, "A", "per_capita", 2**62, day(2)), misnamed)}
     totals = UsageTotals(outputs)
     totals.refresh(loads)
     assert rows_of(totals.read()) == [("A", 5, 2**62, None, None)]

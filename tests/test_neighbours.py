@@ -55,7 +55,7 @@ def test_several_searches_over_many_cells_equal_brute_force(spark):
     assert len(found) == len(queries)
     for number, search in enumerate(searches):
         offered = np.flatnonzero(np.isin(parts, search.candidate_parts))
-        distances = all_distances(queries[asks == number], points[offered], search.distance.spans, search.distance.metric)
+        distances = all_distances(queries[asks == number], points[offered], **vars(search.distance))
         assert [list(ids) for ids in found[asks == number]] == offered[brute_nearest(distances, 7)[0]].tolist()
 
 

@@ -25,7 +25,8 @@ def direct_scores(table: pd.DataFrame, node: str, parents: tuple) -> tuple[float
     """K2, log-likelihood and number of parameters."""
     joint = Counter(map(tuple, table[[*parents, node]].to_numpy().tolist()))
     given, r = Counter(key[:-1] for key in joint.elements()), table[node].nunique()
-    k2 = sum(math.lgamma(r) - math.lgamma(n + r) for n in given.values()) + sum(math.lgamma(n + 1) for n in joint.values())
+    k2 = sum(math.lgamma(r) - math.lgamma(n + r) for n in given.values())
+    k2 += sum(math.lgamma(n + 1) for n in joint.values())
     likelihood = sum(n * math.log(n / given[key[:-1]]) for key, n in joint.items())
     return k2, likelihood, (r - 1) * math.prod(table[parent].nunique() for parent in parents)
 
@@ -43,8 +44,10 @@ def direct_search(table: pd.DataFrame) -> dict:
     edges, steps = set(), []
     while True:
         options = [edges | {edge} for edge in permutations(sorted(table), 2) if edge not in edges]
-        options += [edges - {edge} for edge in sorted(edges)] + [edges - {edge} | {edge[::-1]} for edge in sorted(edges)]
-        allowed = [new for new in options if is_acyclic(arranged(new)) and (edges - new, new - edges) not in steps[-100:]]
+        options += [edges - {edge} for edge in sorted(edges)]
+        options += [edges - {edge} | {edge[::-1]} for edge in sorted(edges)]
+        acyclic = [new for new in options if is_acyclic(arranged(new))]
+        allowed = [new for new in acyclic if (edges - new, new - edges) not in steps[-100:]]
         best = max(allowed, key=lambda new: round(score(new), 7))
         if score(best) - score(edges) < 1e-4:
             return arranged(edges)
@@ -71,7 +74,8 @@ def test_a_reloaded_network_answers_against_the_edge(spark, pairs, outputs):
     network = Network.fit(pairs, structure_of("ab", [("a", "b")]))
     save_network(network, outputs)
     loaded = load_network(outputs)
-    assert (loaded.structure, loaded.states, rows_of(loaded.cpds)) == (network.structure, network.states, rows_of(network.cpds))
+    assert (loaded.structure, loaded.states) == (network.structure, network.states)
+    assert rows_of(loaded.cpds) == rows_of(network.cpds)
     cases = local_table(spark, [(1, 9, 1), (2, None, None), (3, 0, 4)], "case_id long, a int, b int")
     found = inference.posterior(loaded, cases, "a").where("state = 1")
     assert_rows(found, [(1, 1, "ok", 0.75), (2, 1, "ok", 0.5), (3, 1, "unseen_state", None)])
@@ -103,8 +107,10 @@ def test_inference_equals_enumeration(spark, monkeypatch, worth_summing):
         if case[at] is None:
             joint = {state: chance((*case[:at], state, *case[at + 1 :])) for state in network.states[node]}
             best = max(joint, key=lambda state: round(joint[state], 12))
-            expected.append((number, node, best, joint[best] / chance(case)) if chance(case) else (number, node, None, None))
-    table = local_table(spark, [(n, *case) for n, case in enumerate(cases)], "case_id long, a int, b int, c int, d int, e int")
+            answer = (best, joint[best] / chance(case)) if chance(case) else (None, None)
+            expected.append((number, node, *answer))
+    numbered = [(number, *case) for number, case in enumerate(cases)]
+    table = local_table(spark, numbered, "case_id long, a int, b int, c int, d int, e int")
     assert_rows(inference.fill_missing(network, table), expected)
 
 

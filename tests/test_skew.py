@@ -89,7 +89,8 @@ def test_any_ranks_in_many_groups(skewed):
     rows = skewed.withColumn("value", F.xxhash64(F.col("row_id") % 1500))
     ordered = dict(rows.groupBy("key").agg(F.sort_array(F.collect_list("value"))).collect())
     found = values_at_ranks(rows, "key", "value", lambda counts: {key: range(0, n, 7) for key, n in counts.items()})
-    assert {key: ranked.values for key, ranked in found.items()} == {key: values[::7] for key, values in ordered.items()}
+    expected = {key: values[::7] for key, values in ordered.items()}
+    assert {key: ranked.values for key, ranked in found.items()} == expected
 
 
 def test_medians_need_integers(spark):
