@@ -29,12 +29,11 @@ from aquifold.runtime import deal, pin, schema_text
 MIN_CELL_ROWS = 1_024
 MAX_CELL_ROWS = 262_144
 MAX_SAMPLE_ROWS = 8_000_000
+MAX_LOOKUPS_PER_SHARD = 2_000_000
 
 # The sample has the larger number of rows for each cell until it is full; then the smaller, and then cells grow.
 _SAMPLE_PER_CELL = (16, 192)
-
-# A cell is sharded once it has this many times more queries than it is meant to have candidates.
-_QUERIES_PER_CANDIDATE = 3
+_CELL = ["_layout", "_cell"]
 
 
 @dataclass(frozen=True)
@@ -99,7 +98,6 @@ class _CellWork:
     k: int
     fields: tuple[str, ...]
     slack: float
-    shard_rows: int
     digest: Callable[[pa.Table], pa.Table]
 
     def locate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,20 +161,28 @@ def _in_cells(points: DataFrame, work: _CellWork, parts_of: Callable[[Search], S
     return needed.mapInArrow(work.locate, f"{schema_text(needed)}, _cell int")
 
 
-def _meet(visitors: DataFrame, pool: DataFrame, work: _CellWork, answer: Callable, schema: str) -> DataFrame:
-    """Apply `answer` to the visitors and candidates of each visited cell. `shards` has one row for each such cell."""
-    cell, routing = ["_layout", "_cell"], ["_shard", "_turn"]
-    shards = visitors.groupBy(*cell).agg(F.ceil(F.count("*") / work.shard_rows).cast("int").alias("_shards"))
-    cells = sum(int((layout.tree.child == 0).sum()) for layout in work.layouts)
-    max_tasks = max(cells, visitors.sparkSession.sparkContext.defaultParallelism)
+def _shards(visitors: DataFrame, searches_per_visitor: Column, cell_rows: int) -> pa.Table:
+    """One row per visited cell, with how many `_shards` its visitors are dealt into and the number of the `_first`."""
+    loads = visitors.groupBy(*_CELL).agg(F.sum(searches_per_visitor).alias("load")).toArrow()
+    load, cores = loads["load"].to_numpy(), visitors.sparkSession.sparkContext.defaultParallelism
+    # Each shard gets a copy of the cell's candidates, so it should have at least as much to look up.
+    per_shard = max(min(1.5 * load.sum() / cores, MAX_LOOKUPS_PER_SHARD), cell_rows)
+    shards = np.ceil(load / per_shard).astype(np.int32)
+    first = np.cumsum(shards, dtype=np.int32) - shards
+    return loads.select(_CELL).append_column("_shards", pa.array(shards)).append_column("_first", pa.array(first))
+
+
+def _meet(visitors: DataFrame, pool: DataFrame, shards: pa.Table, answer: Callable, schema: str) -> DataFrame:
+    """Apply `answer` to each shard of a cell's visitors together with all the cell's candidates."""
+    routes, total = F.broadcast(pool.sparkSession.createDataFrame(shards)), int(shards["_shards"].to_numpy().sum())
 
     def grouped(side: DataFrame, shard: Column) -> GroupedData:
-        sharded = side.join(F.broadcast(shards), cell).select(*side.columns, shard.alias("_shard"))
-        numbered = sharded.withColumn("_turn", F.col("_layout") + F.col("_cell") + F.col("_shard"))
-        return deal(numbered, "_turn", max_tasks).groupBy(*routing, *cell)
+        sharded = side.join(routes, _CELL).withColumn("_shard", shard)
+        numbered = sharded.select(*side.columns, (F.col("_first") + F.col("_shard")).alias("_shard"))
+        return deal(numbered, "_shard", max(total, 1)).groupBy("_shard")
 
     def answer_shard(asking: pa.Table, candidates: pa.Table) -> pa.Table:
-        return answer(asking.drop_columns(routing), candidates)
+        return answer(asking.drop_columns("_shard"), candidates)
 
     visiting = grouped(visitors, random_index("shard", F.col("_shards"), *visitors.columns))
     resident = grouped(pool, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
@@ -196,10 +202,11 @@ def _cell_rows(rows: int, tasks: int) -> int:
     return max(per_task, MIN_CELL_ROWS, rows * _SAMPLE_PER_CELL[0] // MAX_SAMPLE_ROWS)
 
 
-def _finish_rim(rim: DataFrame, pool: DataFrame, work: _CellWork) -> DataFrame:
+def _finish_rim(rim: DataFrame, pool: DataFrame, work: _CellWork, cell_rows: int) -> DataFrame:
     """Merge what the cells that each query reaches have to offer into its neighbours."""
     visits = rim.select("_query", "search", *work.features, "_layout", F.explode("_reached").alias("_cell"))
-    offers = _meet(visits, pool, work, work.abroad, schema_text(rim.select("_query", "neighbours")))
+    shards = _shards(visits, F.lit(1), cell_rows)
+    offers = _meet(visits, pool, shards, work.abroad, schema_text(rim.select("_query", "neighbours")))
     gathered = offers.groupBy("_query").agg(F.flatten(F.collect_list("neighbours")).alias("_offered"))
     best = F.slice(F.sort_array(F.concat("neighbours", "_offered")), 1, work.k)
     return rim.join(gathered, "_query").withColumn("neighbours", best).drop("_query", "_layout", "_reached", "_offered")
@@ -227,25 +234,20 @@ def search_neighbours(
     thinned = _thinned(candidates.where(F.col("part").isin(sorted(parts))), features, fields, k)
     rows = thinned.count()
     cell_rows = cell_rows or _cell_rows(rows, queries.sparkSession.sparkContext.defaultParallelism)
-    work = _CellWork(
-        features=tuple(features),
-        layouts=_lay_out(thinned, features, searches, rows, cell_rows),
-        k=k,
-        fields=fields,
-        slack=slack,
-        shard_rows=_QUERIES_PER_CANDIDATE * cell_rows,
-        digest=digest.function if digest else lambda answers: answers,
-    )
+    layouts = _lay_out(thinned, features, searches, rows, cell_rows)
+    work = _CellWork(tuple(features), layouts, k, fields, slack, digest.function if digest else lambda answers: answers)
     pool = _in_cells(thinned, work, lambda search: search.candidate_parts)
     located = _in_cells(queries, work, lambda search: search.query_parts)
 
     found = f"search int, neighbours array<struct<distance double, {schema_text(thinned.select(*fields))}>>"
     settled = digest.schema if digest else f"{schema_text(queries)}, {found}"
     unsettled = f"{schema_text(queries)}, _layout int, {found}, _reached array<int>"
-    at_home = _meet(located, pool, work, work.at_home, f"settled struct<{settled}>, rim struct<{unsettled}>")
+    searches_in_layout = constant([len(layout.searches) for layout in layouts], "array<int>")[F.col("_layout")]
+    shards = _shards(located, searches_in_layout, cell_rows)
+    at_home = _meet(located, pool, shards, work.at_home, f"settled struct<{settled}>, rim struct<{unsettled}>")
     first = pin(at_home.withColumn("_query", F.monotonically_increasing_id()))
 
-    merged = _finish_rim(first.where(F.col("rim").isNotNull()).select("_query", "rim.*"), pool, work)
+    merged = _finish_rim(first.where(F.col("rim").isNotNull()).select("_query", "rim.*"), pool, work, cell_rows)
     if digest:
         merged = merged.mapInArrow(work.digest_batches, digest.schema)
     return first.where(F.col("settled").isNotNull()).select("settled.*").union(merged)

@@ -7,42 +7,47 @@ A backfill that was stopped can be run again: deliveries that have landed are no
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.functions.draws import random_index
+from aquifold.runtime import concurrently
 from aquifold.sources import files
 from aquifold.sources.deliveries import DELIVERIES, split_by_arrival
 from aquifold.sources.lines import stream_files, write_files
 from aquifold.streaming.job import StreamJob
 
 
-def _land(job: StreamJob, name: str, write: Callable[[str], None]) -> str:
-    """Write a delivery aside and then move it into the inbox, so that the stream never sees half of it."""
-    spark, inbox = job.outputs.spark, job.outputs.path("inbox")
-    if not files.exists(spark, f"{inbox}/delivery-{name}"):
-        aside = job.outputs.path(f"landing-{uuid.uuid4().hex}")
-        write(aside)
-        files.move(spark, aside, f"{inbox}/delivery-{name}")
-    return inbox
+def _replay(
+    job: StreamJob, writers: Mapping[str, Callable[[str], None]], watch: Callable[[str], DataFrame]
+) -> DataFrame:
+    """Deliveries are written aside and then moved into the inbox, so that the stream never sees half of one."""
+    spark, inbox, aside = job.outputs.spark, job.outputs.path("inbox"), job.outputs.path(f"landing-{uuid.uuid4().hex}")
+    landed = files.names_in(spark, inbox)
+    pending = {name: partial(write, f"{aside}/{name}") for name, write in writers.items() if name not in landed}
+    concurrently(spark, pending)
+    for name in writers:
+        if name in pending:
+            files.move(spark, f"{aside}/{name}", f"{inbox}/{name}")
+        job.start(watch(inbox)).awaitTermination()
+    return job.read()
 
 
 def replay_table(job: StreamJob, table: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Feed a table to a job in consecutive ranges of its `arrival` column, and return the job's result."""
-    reader = table.sparkSession.readStream.schema(table.schema)
-    for name, rows in split_by_arrival(table, arrival, deliveries).items():
-        inbox = _land(job, name, rows.write.parquet)
-        job.start(reader.parquet(inbox, recursiveFileLookup=True)).awaitTermination()
-    return job.read()
+    ranges = split_by_arrival(table, arrival, deliveries)
+    reader = table.sparkSession.readStream.schema(table.schema).option("recursiveFileLookup", True)
+    return _replay(job, {f"rows-{name}": rows.write.parquet for name, rows in ranges.items()}, reader.parquet)
 
 
 def replay_files(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Like `replay_table`, for a table of lines, which land as the text files that they came from."""
-    for delivery in range(deliveries):
-        rows = lines.where(random_index("delivery", F.lit(deliveries), "file_name") == delivery)
-        inbox = _land(job, f"{delivery}-of-{deliveries}", partial(write_files, rows))
-        job.start(stream_files(lines.sparkSession, inbox)).awaitTermination()
-    return job.read()
+    delivery = random_index("delivery", F.lit(deliveries), "file_name")
+    writers = {
+        f"files-{number}-of-{deliveries}": partial(write_files, lines.where(delivery == number))
+        for number in range(deliveries)
+    }
+    return _replay(job, writers, partial(stream_files, lines.sparkSession))

@@ -282,7 +282,8 @@ def test_a_reloaded_model_predicts_the_same_and_as_it_was_evaluated(spark, tiny,
 @pytest.mark.parametrize("name", FAMILIES)
 def test_one_class_and_a_constant_feature(spark, name):
     model = FAMILIES[name].fit(whole_table(examples_of(spark, [(1, 7), (2, 7), (2, 7)], [1, 1, 1])))
-    assert rows_of(model.predict(examples_of(spark, [(-1e6, 0), (2, 1e18)], [0, 0])).select("predicted")) == [(1,), (1,)]
+    far_away = examples_of(spark, [(-1e6, 0), (2, 1e18)], [0, 0])
+    assert rows_of(model.predict(far_away).select("predicted")) == [(1,), (1,)]
 
 
 def test_wrong_labels_and_settings_are_refused(spark):
@@ -342,6 +343,6 @@ def test_both_trainings_write_their_results_apart(spark, tiny, outputs):
             assert row["cv_accuracy"] == pytest.approx(best[name]) and row["tp"] + row["tn"] == right[name]
             assert row["train_rows"] + row["test_rows"] == len(used) and row["tp"] + row["fn"] == test["label"].sum()
             assert row["accuracy"] > test["label"].value_counts(normalize=True).max()
-        sizes = [folder.read(name).count() for name in ("comparison", "confusion_matrix", "class_report", "curve_errors")]
-        assert sizes == [4, 16, 20, 20]
+        sizes = {"comparison": 4, "confusion_matrix": 16, "class_report": 20, "curve_errors": 20}
+        assert {name: folder.read(name).count() for name in sizes} == sizes
     assert set(balanced["synthetic_rows"]) == {np.ptp(split.query("split_name == 'train'")["label"].value_counts())}

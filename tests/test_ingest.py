@@ -116,7 +116,8 @@ def test_a_total_follows_newer_facts_but_not_late_older_ones(spark, outputs):
     totals = UsageTotals(outputs)
     totals.refresh(loads)
     assert rows_of(totals.read()) == [("A", 5, 2**62, None, None)]
-    loads["2"] = facts((4, "A", "population", 8, day(1)), (5, "A", "annual", 9, day(1)), (6, "A", "annual", None, day(9)))
+    outdated, unknown = (5, "A", "annual", 9, day(1)), (6, "A", "annual", None, day(9))
+    loads["2"] = facts((4, "A", "population", 8, day(1)), outdated, unknown)
     totals.refresh(loads)
     assert rows_of(totals.read()) == [("A", 5, 2**62, 8, 5 + 2**65)]
     totals.refresh({"3": facts((7, "A", "annual", 6, day(2)))})
