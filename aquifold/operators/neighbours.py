@@ -31,7 +31,7 @@ MAX_CELL_ROWS = 262_144
 MAX_SAMPLE_ROWS = 8_000_000
 MAX_LOOKUPS_PER_SHARD = 2_000_000
 
-# The sample has the larger number of rows for each cell until it is full; then the smaller, and then cells grow.
+# The fewest and the most sample rows per cell. Once even the fewest would overfill the sample, the cells grow instead.
 _SAMPLE_PER_CELL = (16, 192)
 _CELL = ["_layout", "_cell"]
 
@@ -91,7 +91,7 @@ def _as_struct(table: pa.Table) -> pa.StructArray:
 
 @dataclass(frozen=True)
 class _CellWork:
-    """What the tasks do."""
+    """The steps that run inside tasks, on one batch of points or on one shard of a cell."""
 
     features: tuple[str, ...]
     layouts: Sequence[_Layout]
@@ -176,16 +176,16 @@ def _meet(visitors: DataFrame, pool: DataFrame, shards: pa.Table, answer: Callab
     """Apply `answer` to each shard of a cell's visitors together with all the cell's candidates."""
     routes, total = F.broadcast(pool.sparkSession.createDataFrame(shards)), int(shards["_shards"].to_numpy().sum())
 
-    def grouped(side: DataFrame, shard: Column) -> GroupedData:
-        sharded = side.join(routes, _CELL).withColumn("_shard", shard)
-        numbered = sharded.select(*side.columns, (F.col("_first") + F.col("_shard")).alias("_shard"))
-        return deal(numbered, "_shard", max(total, 1)).groupBy("_shard")
+    def grouped(side: DataFrame, how: str, shard: Column) -> GroupedData:
+        sharded = side.join(routes, _CELL, how).withColumn("_shard", shard)
+        number = F.coalesce(F.col("_first") + F.col("_shard"), F.raise_error("the queries changed between two scans"))
+        return deal(sharded.select(*side.columns, number.alias("_shard")), "_shard", max(total, 1)).groupBy("_shard")
 
     def answer_shard(asking: pa.Table, candidates: pa.Table) -> pa.Table:
         return answer(asking.drop_columns("_shard"), candidates)
 
-    visiting = grouped(visitors, random_index("shard", F.col("_shards"), *visitors.columns))
-    resident = grouped(pool, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
+    visiting = grouped(visitors, "left", random_index("shard", F.col("_shards"), *visitors.columns))
+    resident = grouped(pool, "inner", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
     return visiting.cogroup(resident).applyInArrow(answer_shard, schema)
 
 
@@ -228,7 +228,7 @@ def search_neighbours(
     Those are up to k structs of distance, row_id and the `carry` columns, nearest first, where equal distances go to
     the smaller row_id. Both tables have an int `part` and features that are not null, and candidates have a `row_id`.
     With a `digest`, its rows are returned instead. With a `slack`, fewer queries leave their cell, and the last
-    neighbour is at most 1 + slack times as far away as the true one.
+    neighbour is at most 1 + slack times as far away as the true one. The queries are scanned twice.
     """
     fields, parts = ("row_id", *carry), {part for search in searches for part in search.candidate_parts}
     thinned = _thinned(candidates.where(F.col("part").isin(sorted(parts))), features, fields, k)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aquifold.functions.arithmetic import constant
 from aquifold.runtime import as_local, deal, pin
 
 MAX_BROADCAST_RUNS = 20_000
@@ -23,14 +24,17 @@ def _sorted_slices(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     return pin(ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
 
 
-def _broadcast_if_few(table: DataFrame) -> DataFrame:
-    local = as_local(table, MAX_BROADCAST_RUNS)
-    return table if local is None else F.broadcast(local)
+def _number_whole(slices: DataFrame) -> DataFrame:
+    runs = sorted(slices.groupBy("_slice").agg(F.count("*"), F.min("_serial")).collect())
+    offsets, rows = [0] * (runs[-1][0] + 1 if runs else 0), 0
+    for number, size, first in runs:
+        offsets[number], rows = rows - first, rows + size
+    offset = constant(offsets, "array<bigint>")[F.col("_slice")]
+    return slices.withColumns({"_offset": offset, "group_size": F.lit(rows).cast("long")})
 
 
-def with_position(df: DataFrame, order: Sequence[Column | str], group: Sequence[str] = ()) -> DataFrame:
-    """Add `position`, a row's place in its group counted from 0, and `group_size`."""
-    slices = _sorted_slices(df, [*group, *order])
+def _number_groups(slices: DataFrame, group: Sequence[str]) -> DataFrame:
+    """A run is the part of a group within one slice, so neither the window nor the join meets a hot key."""
     runs = slices.groupBy(*group, "_slice").agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
     whole_group = Window.partitionBy(*group)
     offsets = runs.select(
@@ -39,17 +43,26 @@ def with_position(df: DataFrame, order: Sequence[Column | str], group: Sequence[
         (F.sum("rows").over(whole_group.orderBy("_slice")) - F.col("last") - 1).alias("_offset"),
         F.sum("rows").over(whole_group).alias("group_size"),
     )
-    placed = slices.join(_broadcast_if_few(offsets), [*group, "_slice"])
+    few = as_local(offsets, MAX_BROADCAST_RUNS)
+    return slices.join(offsets if few is None else F.broadcast(few), [*group, "_slice"])
+
+
+def with_position(df: DataFrame, order: Sequence[Column | str], group: Sequence[str] = ()) -> DataFrame:
+    """Add `position`, a row's place in its group counted from 0, and `group_size`."""
+    slices = _sorted_slices(df, [*group, *order])
+    placed = _number_groups(slices, group) if group else _number_whole(slices)
     return placed.select(*df.columns, (F.col("_serial") + F.col("_offset")).alias("position"), "group_size")
 
 
 def with_previous(df: DataFrame, column: str, order: Sequence[Column | str], group: Sequence[str]) -> DataFrame:
     """Add `previous`, the value of `column` in the preceding row of the group; null in a group's first row."""
     slices, row = _sorted_slices(df, [*group, *order]), F.struct(*group, column)
-    last_rows = slices.groupBy("_slice").agg(F.max_by(row, "_serial").alias("last"))
-    handed_on = last_rows.select("_slice", F.lag("last").over(Window.orderBy("_slice")).alias("_handed_on"))
+    last_rows = slices.groupBy("_slice").agg(F.max_by(row, "_serial").alias("_handed_on"))
+    ends = last_rows.toArrow().sort_by("_slice")
+    # One row per slice: the last row of the slice before it.
+    handed_on = df.sparkSession.createDataFrame(ends[:-1].set_column(0, "_slice", ends["_slice"][1:]), last_rows.schema)
 
-    joined = deal(slices, "_slice").join(_broadcast_if_few(handed_on), "_slice")
+    joined = deal(slices, "_slice", max(len(ends), 1)).join(F.broadcast(handed_on), "_slice", "left")
     before = F.coalesce(F.lag(row).over(Window.partitionBy("_slice").orderBy("_serial")), "_handed_on")
     same_group = F.struct(*[f"_before.{name}" for name in group]) == F.struct(*group)
     previous = F.when(same_group, F.col("_before")[column]).alias("previous")

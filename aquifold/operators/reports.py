@@ -87,7 +87,10 @@ def _period() -> Column:
 
 
 def approx_monthly_medians(reports: DataFrame, accuracy: int = 5_000) -> DataFrame:
-    """Each measure's median per month of intake and overall, off by at most 1/`accuracy` in rank."""
+    """Each measure's median per month of intake and overall, off by at most 1/`accuracy` in rank.
+
+    The sketch holds doubles, so a median beyond 2^53 loses its last digits.
+    """
     months = reports.select("report_id", utc_month(F.col("received_at")).alias("month"), *MEASURES)
     estimates = [
         F.struct(

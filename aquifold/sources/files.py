@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 _FINISHED = "_FINISHED"
@@ -18,12 +20,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def names_from_last(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The names in a folder that match a glob pattern, in falling order; none if it does not exist.
+
+    They are fetched one by one, so looking at the last few of many thousands stays cheap.
+    """
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    for status in reversed(system.globStatus(location) or ()):
+        yield status.getPath().getName()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

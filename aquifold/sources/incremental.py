@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,8 @@ from aquifold.sources import files
 
 Combine = Callable[[DataFrame], DataFrame]
 
-_ENTRY = re.compile(r"(\d{9})-(snapshot|load-[\w.-]+)")
+_LOAD_NAME = re.compile(r"[\w.-]+")
+_SERIAL_DIGITS = 9
 
 
 @dataclass(frozen=True)
@@ -36,8 +37,9 @@ class IncrementalTable:
 
     def has(self, load: str | int) -> bool:
         """Whether a load of this name has been applied."""
-        named = [entry for entry in self._entries() if entry[2] == f"load-{load}"]
-        return any(files.is_finished(self.spark, f"{self.path}/{entry[0]}") for entry in named)
+        if not _LOAD_NAME.fullmatch(str(load)):
+            raise ValueError(f"a load's name may hold only letters, digits, '_', '.' and '-': {load!r}")
+        return any(self._finished(f"load-{load}"))
 
     def apply(self, load: str | int, rows: DataFrame) -> None:
         """Apply a load, unless that has been done."""
@@ -58,22 +60,23 @@ class IncrementalTable:
             return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _entries(self) -> list[re.Match]:
-        return [entry for entry in map(_ENTRY.fullmatch, files.names_in(self.spark, self.path)) if entry]
+    def _entries(self, kind: str = "*") -> Iterator[str]:
+        """The folders, newest first. Each is named by a serial number and then 'snapshot' or 'load-<name>'."""
+        return files.names_from_last(self.spark, self.path, f"{'[0-9]' * _SERIAL_DIGITS}-{kind}")
+
+    def _finished(self, kind: str = "*") -> Iterator[str]:
+        return (name for name in self._entries(kind) if files.is_finished(self.spark, f"{self.path}/{name}"))
 
     def _live_folders(self) -> list[str]:
         folders = []
-        for entry in reversed(self._entries()):
-            folder = f"{self.path}/{entry[0]}"
-            if files.is_finished(self.spark, folder):
-                folders.append(folder)
-                if entry[2] == "snapshot":
-                    break
+        for name in self._finished():
+            folders.append(f"{self.path}/{name}")
+            if name[_SERIAL_DIGITS:] == "-snapshot":
+                break
         return folders
 
     def _add(self, kind: str, rows: DataFrame) -> None:
-        name = f"{max((int(entry[1]) for entry in self._entries()), default=0) + 1:09d}-{kind}"
-        if not _ENTRY.fullmatch(name):
-            raise ValueError(f"a load's name may hold only letters, digits, '_', '.' and '-': {kind!r}")
-        rows.write.parquet(f"{self.path}/{name}")
-        files.mark_finished(self.spark, f"{self.path}/{name}")
+        serial = int(next(self._entries(), "0")[:_SERIAL_DIGITS]) + 1
+        folder = f"{self.path}/{serial:0{_SERIAL_DIGITS}d}-{kind}"
+        rows.write.parquet(folder)
+        files.mark_finished(self.spark, folder)

@@ -1,13 +1,12 @@
 """The output folder of a job.
 
-Each result is written to a new numbered version, `<root>/<name>/v000001`, and readers take the last finished one.
+Each result is written to a new numbered version, `<root>/<name>/v00000001`, and readers take the last finished one.
 So a rerun replaces a result in one step, a run that stops half-way leaves the previous result readable, and no job
 ever has to delete anything.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,7 +19,7 @@ from aquifold.runtime import concurrently, scratch_path
 from aquifold.sources import files
 from aquifold.sources.incremental import Combine, IncrementalTable
 
-_VERSION = re.compile(r"v(\d+)")
+_VERSION_DIGITS = 8
 
 
 @dataclass(frozen=True)
@@ -61,7 +60,8 @@ class Outputs:
     @contextmanager
     def new_version(self, name: str) -> Iterator[str]:
         """A path to write to, which becomes the current version if the block ends without an error."""
-        path = self._version_path(name, max(self._versions(name), default=0) + 1)
+        number = int(next(self._versions(name), "v0").removeprefix("v")) + 1
+        path = f"{self.path(name)}/v{number:0{_VERSION_DIGITS}d}"
         yield path
         files.mark_finished(self.spark, path)
 
@@ -87,13 +87,9 @@ class Outputs:
         """The current version of a Parquet table."""
         return self.spark.read.parquet(self.current(name))
 
-    def _versions(self, name: str) -> list[int]:
-        matches = map(_VERSION.fullmatch, files.names_in(self.spark, self.path(name)))
-        return sorted(int(match[1]) for match in matches if match)
-
-    def _version_path(self, name: str, version: int) -> str:
-        return f"{self.path(name)}/v{version:06d}"
+    def _versions(self, name: str) -> Iterator[str]:
+        return files.names_from_last(self.spark, self.path(name), "v" + "[0-9]" * _VERSION_DIGITS)
 
     def _last_finished(self, name: str) -> str | None:
-        paths = (self._version_path(name, version) for version in reversed(self._versions(name)))
+        paths = (f"{self.path(name)}/{version}" for version in self._versions(name))
         return next((path for path in paths if files.is_finished(self.spark, path)), None)

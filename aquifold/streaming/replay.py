@@ -26,7 +26,7 @@ def _replay(
 ) -> DataFrame:
     """Deliveries are written aside and then moved into the inbox, so that the stream never sees half of one."""
     spark, inbox, aside = job.outputs.spark, job.outputs.path("inbox"), job.outputs.path(f"landing-{uuid.uuid4().hex}")
-    landed = files.names_in(spark, inbox)
+    landed = set(files.names_from_last(spark, inbox))
     pending = {name: partial(write, f"{aside}/{name}") for name, write in writers.items() if name not in landed}
     concurrently(spark, pending)
     for name in writers:

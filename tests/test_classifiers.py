@@ -22,7 +22,7 @@ from aquifold.classifiers.experiment import (
     whole_table,
 )
 from aquifold.classifiers.knn import NearestNeighbours
-from aquifold.classifiers.selection import curve_errors, evaluate, grid_search
+from aquifold.classifiers.selection import curve_errors, evaluate, evaluate_families, grid_search
 from aquifold.classifiers.trees import Forest, Tree
 from aquifold.columns import FEATURES
 from aquifold.operators import metrics
@@ -286,6 +286,15 @@ def test_one_class_and_a_constant_feature(spark, name):
     assert rows_of(model.predict(far_away).select("predicted")) == [(1,), (1,)]
 
 
+@pytest.mark.parametrize("features", ["a", "abc"])
+def test_other_numbers_of_features(spark, features):
+    values = np.random.default_rng(8).random((1500, len(features)))
+    rows = [(at, *point.tolist(), int(point.mean() > 0.5)) for at, point in enumerate(values)]
+    examples = local_table(spark, rows, f"row_id long, {', '.join(f'{name} double' for name in features)}, label int")
+    scores = evaluate_families(hold_out(examples, features).final()).collect()
+    assert len(scores) == 4 and min(row.accuracy for row in scores) > 0.88
+
+
 def test_wrong_labels_and_settings_are_refused(spark):
     with pytest.raises(ValueError, match="0 or 1"):
         whole_table(examples_of(spark, [(0, 0)], [2]))

@@ -59,6 +59,19 @@ def test_several_searches_over_many_cells_equal_brute_force(spark):
         assert [list(ids) for ids in found[asks == number]] == offered[brute_nearest(distances, 7)[0]].tolist()
 
 
+def test_searches_whose_candidates_lie_apart_equal_brute_force(spark):
+    points = np.random.default_rng(6).random((1200, 2))
+    parts = (points[:, 0] * 4).astype(int)
+    searches = [Search((0, 1, 2, 3), tuple(range(last + 1)), Distance((1.0, 1.0))) for last in range(4)]
+    table = table_of(spark, points, part=parts)
+    joined = search_neighbours(table, table, "xy", searches, 3, cell_rows=64)
+    found = by_row(joined.select("search", "row_id", F.col("neighbours.row_id").alias("ids")), ["search", "row_id"])
+    for last in range(4):
+        offered = np.flatnonzero(parts <= last)
+        expected = offered[brute_nearest(all_distances(points, points[offered]), 3)[0]]
+        assert np.array_equal(np.stack(found.loc[last, "ids"]), expected)
+
+
 def test_slack_bounds_the_last_distance_of_every_query(spark):
     points, queries = np.random.default_rng(3).random((2, 900, 2))
     joined = nearest_neighbours(

@@ -62,7 +62,9 @@ def test_positions_split_the_hot_group(skewed, many_slices):
 
 def test_positions_without_groups_and_without_rows(skewed, many_slices):
     assert ordering.with_position(skewed, ["row_id"]).where("position != row_id OR group_size != 4000").isEmpty()
+    assert ordering.with_position(skewed.limit(0), ["row_id"]).isEmpty()
     assert ordering.with_position(skewed.limit(0), ["row_id"], ["key"]).isEmpty()
+    assert ordering.with_previous(skewed.limit(0), "value", ["row_id"], ["key"]).isEmpty()
 
 
 def test_medians_of_awkward_columns(spark):
