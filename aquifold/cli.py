@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from aquifold.functions.parsing import READINGS
 from aquifold.queries import (
     allocation,
     classification,
@@ -44,20 +45,30 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder with the input tables")
     run.add_argument("--output", help="the folder for the result and for whatever else the query stores")
     run.add_argument("--master", help="a Spark master such as local[8]; by default the one that spark-submit names")
+    run.add_argument("--reading", choices=READINGS, help="how water_analysis_run reads the per-capita text")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command."""
-    arguments, queries = _parser().parse_args(argv), catalogue()
+    parser, queries = _parser(), catalogue()
+    arguments = parser.parse_args(argv)
     if arguments.command == "list":
         for name, query in queries.items():
             print(f"{name:31}{inspect.getdoc(query).splitlines()[0]}")
         return
 
-    spark, query = build_session(arguments.master), queries[arguments.query]
-    options = {"output_dir": arguments.output} if "output_dir" in inspect.signature(query).parameters else {}
+    query, options = queries[arguments.query], {}
+    accepted = inspect.signature(query).parameters
+    if "output_dir" in accepted:
+        options["output_dir"] = arguments.output
+    if arguments.reading:
+        if "reading" not in accepted:
+            parser.error(f"{arguments.query} has no choice of reading")
+        options["reading"] = arguments.reading
+
+    spark = build_session(arguments.master)
     result = query(spark, arguments.data_dir, **options)
     if arguments.output:
         result = Outputs.at(spark, arguments.output).folder("results").write(arguments.query, result)

@@ -35,25 +35,18 @@ def measured_bytes(table: DataFrame) -> int:
     return table.agg(sum_or_zero(row_bytes)).first()[0]
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    row_id: str,
-    how: str = "left",
-    broadcast_bytes: int = BROADCAST_BYTES,
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that has few rows for each key; `how` is "left" or "inner".
 
     The table is measured first, so pin it if it is costly to compute. A small one is broadcast. Otherwise the rows of
     the most frequent keys are dealt to several tasks by `row_id`, and only those keys' table rows are copied.
     """
-    if measured_bytes(table) <= broadcast_bytes:
+    if measured_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, how)
 
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(task_count(rows.sparkSession))).cast("int")
-    frequent = rows.groupBy(key).count().where(F.col("count") > rows_per_salt).orderBy(F.desc("count"))
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(task_count(rows.sparkSession))).cast("int")
+    frequent = rows.groupBy(key).count().where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"))
+    # Any further key has under 1 / MAX_SALTED_KEYS of the rows, and is joined without salt.
     hot = pin(frequent.limit(MAX_SALTED_KEYS).select(F.col(key).alias("_hot"), salts.alias("_salts")))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

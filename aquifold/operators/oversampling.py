@@ -93,12 +93,18 @@ def synthetic_rows(
 
 
 def oversample(
-    df: DataFrame, features: Sequence[str], label: str, neighbours: int = NEIGHBOURS, seed: int = SEED
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    required: Sequence[int] = (),
+    neighbours: int = NEIGHBOURS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Grow every class of complete, scaled rows to the size of the largest.
 
     Returns (is_synthetic, point_id, label, features, source_id, neighbour_id). An original row's point_id is its
-    row_id; synthetic ones count from 1. A class that has to grow needs more rows than `neighbours`.
+    row_id; synthetic ones count from 1. A class that has to grow needs more rows than `neighbours`, and that goes for
+    `required` classes without any row too.
     """
     no_row = F.lit(None).cast("long")
     originals = df.select(
@@ -109,7 +115,7 @@ def oversample(
         no_row.alias("source_id"),
         no_row.alias("neighbour_id"),
     )
-    sizes = dict(collect_at_most(df.groupBy(label).count(), MAX_CLASSES, "classes"))
+    sizes = dict.fromkeys(required, 0) | dict(collect_at_most(df.groupBy(label).count(), MAX_CLASSES, "classes"))
     largest = max(sizes.values(), default=0)
     smaller = sorted(value for value, size in sizes.items() if size < largest)
     for value in smaller:

@@ -97,4 +97,4 @@ def minority_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled rows with and without a declared shortage, and the synthetic rows that make the two classes equal."""
     declared = read_table(spark, data_dir, "water_use").where(F.col("shortage").isin(0, 1))
     rows = complete_rows(declared, [*MEASURES, "shortage"])
-    return oversample(scaling.minmax_scale(rows, MEASURES), MEASURES, "shortage")
+    return oversample(scaling.minmax_scale(rows, MEASURES), MEASURES, "shortage", required=(0, 1))

@@ -80,3 +80,21 @@ def configure(spark):
 def many_slices(configure):
     """Keep small shuffles in eight partitions, so that groups run over partition boundaries as large ones would."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def as_if_large(configure, many_slices, monkeypatch):
+    """Lower the size limits, so that small tables take the paths that are meant for large ones."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    limits = {
+        "operators.joins.BROADCAST_BYTES": 0,
+        "operators.joins.ROWS_PER_SALT": 5,
+        "operators.ordering.MAX_BROADCAST_RUNS": 0,
+        "operators.ranks.BITS_PER_SCAN": 3,
+        "operators.neighbours.MIN_CELL_ROWS": 32,
+        "operators.neighbours.MAX_LOOKUPS_PER_SHARD": 50,
+        "bayes.inference.MAX_BROADCAST_ENTRIES": 0,
+    }
+    for name, value in limits.items():
+        monkeypatch.setattr(f"aquifold.{name}", value)

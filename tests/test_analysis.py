@@ -58,3 +58,5 @@ def test_the_command_line_lists_and_runs_queries(spark, tiny, outputs, monkeypat
     cli.main(["run", "bounded_allocation", tiny, "--output", outputs.root, "--rows", "3"])
     assert "problem_cost" in capsys.readouterr().out
     assert outputs.has("unsolved_problems") and outputs.folder("results").has("bounded_allocation")
+    with pytest.raises(SystemExit):
+        cli.main(["run", "bounded_allocation", tiny, "--reading", "strip"])

@@ -122,3 +122,5 @@ def test_oversampling_needs_six_rows_only_in_a_class_that_grows(spark):
     assert oversample(table_of(spark, points[:4], label=[0, 0, 1, 1]), "xy", "label").count() == 4
     with pytest.raises(ValueError, match="needs 6"):
         oversample(table_of(spark, points, label=[0] * 7 + [1] * 5), "xy", "label")
+    with pytest.raises(ValueError, match="class 1 has 0 rows"):
+        oversample(table_of(spark, points, label=[0] * 12), "xy", "label", required=(0, 1))

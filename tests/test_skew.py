@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from aquifold.operators import ordering
+from aquifold.operators import joins, ordering
 from aquifold.operators.joins import lookup, measured_bytes
 from aquifold.operators.medians import exact_median, exact_medians, with_group_scarcity, with_scarcity
 from aquifold.operators.ranks import values_at_ranks
@@ -29,21 +29,21 @@ def largest_share(df):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_salted_lookup_equals_a_plain_join_and_splits_the_hot_key(spark, skewed, configure, many_slices, how):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_salted_lookup_equals_a_plain_join_and_splits_the_hot_key(spark, skewed, as_if_large, how):
     rows = skewed.withColumn("key", F.nullif("key", F.lit(3)))
     table = spark.range(30).select(F.col("id").alias("key"), (F.col("id") * 2).alias("payload"))
-    salted = lookup(rows, table, "key", "row_id", how, broadcast_bytes=0, rows_per_salt=100)
+    salted = lookup(rows, table, "key", "row_id", how)
     assert rows_of(salted) == rows_of(rows.join(table, "key", how))
     assert largest_share(salted) < 0.4 < largest_share(rows.join(table, "key", how))
 
 
-def test_only_a_table_that_measures_small_is_broadcast(spark, skewed, configure):
+def test_only_a_table_that_measures_small_is_broadcast(spark, skewed, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     table = spark.range(10).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 1000).alias("text"))
     assert 10_000 < measured_bytes(table) < 11_000
     assert "SortMergeJoin" not in plan_of(lookup(skewed, table, "key", "row_id"))
-    assert "SortMergeJoin" in plan_of(lookup(skewed, table, "key", "row_id", broadcast_bytes=5_000))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 5_000)
+    assert "SortMergeJoin" in plan_of(lookup(skewed, table, "key", "row_id"))
 
 
 @pytest.mark.parametrize("broadcast_runs", [0, 1000])
