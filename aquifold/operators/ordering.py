@@ -7,13 +7,16 @@ Group columns must not be null, and the order must leave no ties.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aquifold.functions.arithmetic import constant
-from aquifold.runtime import as_local, deal, pin
+from aquifold.runtime import as_local, pin, schema_text
 
 MAX_BROADCAST_RUNS = 20_000
 
@@ -54,16 +57,28 @@ def with_position(df: DataFrame, order: Sequence[Column | str], group: Sequence[
     return placed.select(*df.columns, (F.col("_serial") + F.col("_offset")).alias("position"), "group_size")
 
 
+def _look_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move the last column down by one row within a slice. `lag` would shuffle and sort the rows again to do so."""
+    carried = None
+    for batch in batches:
+        if batch.num_rows:
+            last, values = batch.num_columns - 1, batch.columns[-1]
+            moved = pa.concat_arrays([pa.nulls(1, values.type) if carried is None else carried, values[:-1]])
+            carried = values[-1:]
+            yield batch.set_column(last, batch.schema.names[last], moved)
+
+
 def with_previous(df: DataFrame, column: str, order: Sequence[Column | str], group: Sequence[str]) -> DataFrame:
     """Add `previous`, the value of `column` in the preceding row of the group; null in a group's first row."""
-    slices, row = _sorted_slices(df, [*group, *order]), F.struct(*group, column)
+    slices = _sorted_slices(df, [*group, *order])
+    row = F.struct(*group, column).cast(df.select(*group, column).schema.toNullable())
     last_rows = slices.groupBy("_slice").agg(F.max_by(row, "_serial").alias("_handed_on"))
     ends = last_rows.toArrow().sort_by("_slice")
     # One row per slice: the last row of the slice before it.
     handed_on = df.sparkSession.createDataFrame(ends[:-1].set_column(0, "_slice", ends["_slice"][1:]), last_rows.schema)
 
-    joined = deal(slices, "_slice", max(len(ends), 1)).join(F.broadcast(handed_on), "_slice", "left")
-    before = F.coalesce(F.lag(row).over(Window.partitionBy("_slice").orderBy("_serial")), "_handed_on")
-    same_group = F.struct(*[f"_before.{name}" for name in group]) == F.struct(*group)
-    previous = F.when(same_group, F.col("_before")[column]).alias("previous")
-    return joined.withColumn("_before", before).select(*df.columns, previous)
+    doubled = slices.select(*df.columns, "_slice", row.alias("_before"))
+    shifted = doubled.mapInArrow(_look_back, schema_text(doubled)).join(F.broadcast(handed_on), "_slice", "left")
+    before = F.coalesce("_before", "_handed_on")
+    same_group = reduce(operator.and_, [before[name] == F.col(name) for name in group])
+    return shifted.select(*df.columns, F.when(same_group, before[column]).alias("previous"))

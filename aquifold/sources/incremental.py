@@ -49,16 +49,20 @@ class IncrementalTable:
         if self.combine and len(self._live_folders()) > self.loads_per_snapshot:
             self._add("snapshot", self.read())
 
-    def read(self, narrow: Combine | None = None) -> DataFrame:
-        """The table as it is now. `narrow` picks the keys of interest before their rows are combined."""
-        folders = self._live_folders()
-        rows = narrow(self._scan(folders)) if narrow else self._scan(folders)
-        return self.combine(rows) if self.combine and len(folders) > 1 else rows
+    def read(self, before: str | int | None = None) -> DataFrame:
+        """The table as it is now, or as it was `before` a load.
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+        Spark applies a filter or semi-join on the key before it combines the rows.
+        """
+        folders = self._live_folders(before)
         if not folders:
             return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        return self.combine(rows) if self.combine and len(folders) > 1 else rows
+
+    def read_load(self, load: str | int) -> DataFrame:
+        """The rows that were stored for one load."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{self._entry_of(load)}")
 
     def _entries(self, kind: str = "*") -> Iterator[str]:
         """The folders, newest first. Each is named by a serial number and then 'snapshot' or 'load-<name>'."""
@@ -67,9 +71,16 @@ class IncrementalTable:
     def _finished(self, kind: str = "*") -> Iterator[str]:
         return (name for name in self._entries(kind) if files.is_finished(self.spark, f"{self.path}/{name}"))
 
-    def _live_folders(self) -> list[str]:
-        folders = []
+    def _entry_of(self, load: str | int) -> str:
+        if not self.has(load):
+            raise FileNotFoundError(f"no load {load!r} in {self.path}")
+        return next(self._finished(f"load-{load}"))
+
+    def _live_folders(self, before: str | int | None = None) -> list[str]:
+        folders, later = [], None if before is None else self._entry_of(before)
         for name in self._finished():
+            if later and name >= later:
+                continue
             folders.append(f"{self.path}/{name}")
             if name[_SERIAL_DIGITS:] == "-snapshot":
                 break

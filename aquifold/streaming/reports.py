@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.classifiers.logistic import Logistic
@@ -16,7 +16,6 @@ from aquifold.operators.reports import latest_reports
 from aquifold.operators.rows import without_missing
 from aquifold.operators.rules import crisis_alerts
 from aquifold.operators.validation import scorable_reports, usable_reports
-from aquifold.runtime import pin
 from aquifold.sources.outputs import Outputs
 from aquifold.streaming.job import StatefulJob, StreamJob, first_copies
 
@@ -111,22 +110,27 @@ class DailyUsage(StreamJob):
         return dated.withColumn("report_day", utc_day(F.col("reported_at")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self.counted.has(batch_id):
-            return
-        arrived = pin(_last_of_day(batch))
+        self.counted.apply(batch_id, batch)
+        arrived = self.counted.read_load(batch_id)
         touched = F.col("report_day").between(*arrived.agg(F.min("report_day"), F.max("report_day")).first())
-        before = self.counted.read(lambda stored: stored.where(touched).join(arrived, _DAY_AND_ENTITY, "left_semi"))
-        after = _last_of_day(before.unionByName(arrived))
-        # The days go first: until the reports are stored too, a repeated batch still finds the same `before`.
-        self.days.apply(batch_id, self._shares(after, 1).unionByName(self._shares(before, -1)))
-        self.counted.apply(batch_id, arrived)
-
-    def _shares(self, reports: DataFrame, sign: int) -> DataFrame:
-        return reports.select(
+        before = self.counted.read(before=batch_id).where(touched).join(arrived, _DAY_AND_ENTITY, "left_semi")
+        self.days.apply(batch_id, self._changes(arrived, before))
+
+    def _changes(self, arrived: DataFrame, before: DataFrame) -> DataFrame:
+        """What each arrived report that now counts adds to its day, less what the one that it displaces had added."""
+        report = F.struct("reported_at", "report_id", "total")
+        displaced = before.select(*_DAY_AND_ENTITY, report.alias("old"))
+        is_first = F.col("old").isNull()
+        winners = arrived.join(displaced, _DAY_AND_ENTITY, "left").where(is_first | (report > F.col("old")))
+
+        def crises(total: str) -> Column:
+            return F.when(in_crisis(F.col(total), self.threshold), 1).otherwise(0)
+
+        return winners.select(
             "report_day",
-            F.lit(sign).alias("entities"),
-            (F.col("total") * sign).alias("total_use"),
-            (in_crisis(F.col("total"), self.threshold).cast("int") * sign).alias("crisis_entities"),
+            is_first.cast("int").alias("entities"),
+            (F.col("total") - F.coalesce("old.total", F.lit(0))).alias("total_use"),
+            (crises("total") - crises("old.total")).alias("crisis_entities"),
         )
 
     def read(self) -> DataFrame:

@@ -11,7 +11,7 @@ from aquifold.runtime import SHARED_FOLDER_SETTING, collect_at_most, local_table
 from aquifold.sources.deliveries import split_by_arrival
 from aquifold.sources.incremental import IncrementalTable
 from aquifold.sources.lines import read_files, write_files
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def failing(spark):
@@ -75,6 +75,17 @@ def test_each_load_counts_once_across_snapshots(spark, outputs):
         table.apply(load, local_table(spark, [("all", load), (f"only {load}", 1)], table.schema))
     assert rows_of(table.read()) == [("all", 15), *[(f"only {load}", 1) for load in range(1, 6)]]
     assert len({os.path.dirname(file) for file in table.read().inputFiles()}) <= 2
+    assert rows_of(table.read(before=3)) == [("all", 3), ("only 1", 1), ("only 2", 1)]
+    assert rows_of(table.read_load(3)) == [("all", 3), ("only 3", 1)]
+
+
+def test_lookups_by_key_come_before_the_loads_are_combined(spark, outputs):
+    table = IncrementalTable(spark, outputs.path("sums"), "key string, n bigint", add_up)
+    rows = local_table(spark, [("a", 1), ("b", 2)], table.schema)
+    for load in (1, 2):
+        table.apply(load, rows)
+    plan = plan_of(table.read().where("key > 'a'").join(rows, "key", "left_semi"))
+    assert "GreaterThan(key,a)" in plan and plan.index("LeftSemi") > plan.rindex("HashAggregate")
 
 
 def test_a_stopped_load_is_invisible_and_can_be_applied_again(spark, outputs):
