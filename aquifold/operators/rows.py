@@ -30,6 +30,11 @@ def stacked(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), tables)
 
 
+def summed_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with every other column added up under its own name."""
+    return df.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in df.columns if name not in keys])
+
+
 def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like `withColumns`, for costly expressions that are filtered on later.
 

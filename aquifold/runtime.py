@@ -6,8 +6,9 @@ import math
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -95,8 +96,15 @@ def computed(df: DataFrame) -> DataFrame:
     return pin(df) if local is None else local
 
 
+@contextmanager
+def in_background(spark: SparkSession, job: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run Spark jobs in another thread, under the caller's job group, and wait for them when the block ends."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(job))
+
+
 def concurrently(spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
-    """Submit independent Spark jobs side by side and return their results under the same keys."""
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        running = {key: pool.submit(inheritable_thread_target(spark)(job)) for key, job in jobs.items()}
+    """Run independent Spark jobs side by side and return their results under the same keys."""
+    with ExitStack() as threads:
+        running = {key: threads.enter_context(in_background(spark, job)) for key, job in jobs.items()}
         return {key: future.result() for key, future in running.items()}

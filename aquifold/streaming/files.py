@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.columns import MEASURES
+from aquifold.operators.rows import summed_by
 from aquifold.operators.validation import check_lines, tally_lines
 from aquifold.runtime import concurrently
 from aquifold.sources.outputs import Outputs
@@ -18,10 +19,6 @@ _REJECTS = "file_name string, line_text string, reason string, bad_field string"
 _TALLY = "file_name string, accepted bigint, too_few_fields bigint, not_numeric bigint, annual_sum decimal(38,0)"
 
 
-def _add_tallies(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("file_name").agg(*[F.sum(name).alias(name) for name in tallies.columns[1:]])
-
-
 class FileIngest(StreamJob):
     """Appends accepted lines to `resources` and refused ones to `rejects`, and keeps a `tally` for each file."""
 
@@ -31,7 +28,7 @@ class FileIngest(StreamJob):
         super().__init__(outputs)
         self.resources = self.outputs.incremental("resources", _RESOURCES)
         self.rejects = self.outputs.incremental("rejects", _REJECTS)
-        self.tally = self.outputs.incremental("tally", _TALLY, _add_tallies)
+        self.tally = self.outputs.incremental("tally", _TALLY, partial(summed_by, keys=["file_name"]))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         checked = check_lines(stream.select("file_name", "line_text", "is_header"))

@@ -13,7 +13,7 @@ from aquifold.functions.arithmetic import WHOLE
 from aquifold.functions.periods import utc_day
 from aquifold.functions.usage import CRISIS_THRESHOLD, in_crisis, total_use
 from aquifold.operators.reports import latest_reports
-from aquifold.operators.rows import without_missing
+from aquifold.operators.rows import summed_by, without_missing
 from aquifold.operators.rules import crisis_alerts
 from aquifold.operators.validation import scorable_reports, usable_reports
 from aquifold.sources.outputs import Outputs
@@ -84,10 +84,6 @@ def _last_of_day(reports: DataFrame) -> DataFrame:
     return latest_reports(reports, _DAY_AND_ENTITY).sortWithinPartitions("report_day")
 
 
-def _add_days(days: DataFrame) -> DataFrame:
-    return days.groupBy("report_day").agg(*[F.sum(name).alias(name) for name in days.columns[1:]])
-
-
 class DailyUsage(StreamJob):
     """Keeps the total use and the crises of each UTC day, over each entity's last report of that day.
 
@@ -103,7 +99,7 @@ class DailyUsage(StreamJob):
         counted = f"report_day date, entity string, {_REPORT}"
         self.counted = self.outputs.incremental("counted_reports", counted, _last_of_day)
         days = f"report_day date, entities bigint, total_use {WHOLE}, crisis_entities bigint"
-        self.days = self.outputs.incremental("days", days, _add_days)
+        self.days = self.outputs.incremental("days", days, partial(summed_by, keys=["report_day"]))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         dated = usable_reports(without_missing(stream, ["reported_at"]))

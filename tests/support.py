@@ -100,6 +100,9 @@ def all_distances(left: np.ndarray, right: np.ndarray, spans=None, metric: str =
 
 def brute_nearest(distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The indexes and distances of the k smallest entries of each row; ties by index."""
+    if distances.shape[1] > k:
+        # Hiding all that lie beyond the k-th makes the sort much quicker.
+        distances = np.where(distances <= np.partition(distances, k - 1, axis=1)[:, [k - 1]], distances, np.inf)
     index = np.argsort(distances, axis=1, kind="stable")[:, :k]
     return index, np.take_along_axis(distances, index, axis=1)
 
