@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import tempfile
 import threading
 import uuid
@@ -23,6 +22,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+_MAX_WAVES = 4
 _folder_lock = threading.Lock()
 
 
@@ -59,9 +59,13 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *keys)
 
 
-def deal(df: DataFrame, number: str, max_tasks: float = math.inf) -> DataFrame:
-    """Hand out groups numbered by an int column to the tasks in turn; hashing so few would leave some tasks idle."""
-    return df.repartitionById(min(task_count(df.sparkSession), max_tasks), F.col(number))
+def deal(df: DataFrame, number: str, groups: int | None = None) -> DataFrame:
+    """Hand out groups numbered by an int column to the tasks in turn; hashing so few would leave some tasks idle.
+
+    If there are known to be only a few `groups` for each core, each gets a task of its own.
+    """
+    tasks = task_count(df.sparkSession)
+    return df.repartitionById(min(groups, _MAX_WAVES * tasks) if groups else tasks, F.col(number))
 
 
 def schema_text(df: DataFrame) -> str:
