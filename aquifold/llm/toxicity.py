@@ -78,7 +78,7 @@ def _telling_terms(texts: DataFrame, examples: DataFrame, most: int) -> np.ndarr
     apart = _log_likelihood(toxic, sizes[1]) + _log_likelihood(harmless, sizes[0])
     gain = apart - _log_likelihood(toxic + harmless, total)
     # More examples bring more terms that could pass by chance, so the bar rises with their number.
-    telling = (gain >= 0.75 * math.log(total)) & (toxic / sizes[1] >= _MIN_LIFT * harmless / sizes[0])
+    telling = (gain >= math.log(total)) & (toxic / sizes[1] >= _MIN_LIFT * harmless / sizes[0])
     ranked = holders.agg(gain.alias("gain"), telling.alias("telling")).where("telling").orderBy(F.desc("gain"), "term")
     return np.array([row.term for row in ranked.limit(most).collect()], np.int64)
 
@@ -164,7 +164,7 @@ class ToxicitySettings:
 
     neighbours: int = 15
     examples_per_label: int = 4096
-    max_terms: int = 2048
+    max_terms: int = 4096
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> DataFrame:
