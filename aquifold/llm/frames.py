@@ -63,7 +63,8 @@ def attach(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `doc_id` is not among those of `unwanted`."""
-    return attach(one_per_id(docs), stored(unwanted.select("doc_id")), "doc_id", "left_anti").to(docs.schema)
+    kept = attach(one_per_id(docs), stored(unwanted.select("doc_id")), "doc_id", "left_anti")
+    return kept.to(docs.schema.toNullable())
 
 
 def map_groups(
