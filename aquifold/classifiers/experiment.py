@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aquifold.columns import FEATURES, MEASURES, SEED
 from aquifold.functions.arithmetic import bucket_number
 from aquifold.kernels.kdtree import Distance
-from aquifold.operators.medians import exact_median
+from aquifold.operators.medians import Median, exact_median
 from aquifold.operators.oversampling import Growth, synthetic_rows
 from aquifold.operators.ranks import values_at_ranks
 from aquifold.operators.rows import without_missing
@@ -30,9 +30,9 @@ TEST_PART = TUNING_FOLDS
 CURVE_PER_MILLE = (100, 325, 550, 775, 1000)
 
 
-def scarcity_examples(resources: DataFrame) -> DataFrame:
+def scarcity_examples(resources: DataFrame, median: Median | None = None) -> DataFrame:
     """The complete rows as (row_id, features, label), labelled against the median per_capita of the whole table."""
-    label = exact_median(resources, "per_capita").label("per_capita")
+    label = (median or exact_median(resources, "per_capita")).label("per_capita")
     return without_missing(resources, MEASURES).select("row_id", *FEATURES, label.alias("label"))
 
 
@@ -64,10 +64,19 @@ class Experiment:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, features: Sequence[str], fits: Sequence[Fit], seed: int = SEED, scale_on_all: bool = False
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        fits: Sequence[Fit],
+        seed: int = SEED,
+        scale_on_all: bool = False,
+        kind: str = "double",
     ) -> Experiment:
-        """Pin the rows, measure each part once, and from that give every fit the scaling of its own training rows."""
-        rows = pin(rows.select("row_id", "part", "label", *[F.col(name).cast("double") for name in features]))
+        """Pin the rows, measure each part once, and from that give every fit the scaling of its own training rows.
+
+        The features are cast to `kind`. Trees also take bigint, which keeps all digits of integers beyond 2^53.
+        """
+        rows = pin(rows.select("row_id", "part", "label", *[F.col(name).cast(kind) for name in features]))
         ends = [F.array(*map(end, features)).alias(end.__name__) for end in (F.min, F.max)]
         parts = rows.groupBy("part", F.when(F.col("label").isin(*LABELS), F.col("label")).alias("label"))
         measured = parts.agg(F.count("*").alias("rows"), *ends).collect()
@@ -150,9 +159,11 @@ class Experiment:
         return replace(self, rows=rows, fits=tuple(fits), sizes=sizes)
 
 
-def whole_table(examples: DataFrame, features: Sequence[str] = FEATURES, seed: int = SEED) -> Experiment:
+def whole_table(
+    examples: DataFrame, features: Sequence[str] = FEATURES, seed: int = SEED, kind: str = "double"
+) -> Experiment:
     """One fit that trains on every row and is scored on the same rows."""
-    return Experiment.of(examples.withColumn("part", F.lit(0)), features, [Fit((0,), (0,))], seed)
+    return Experiment.of(examples.withColumn("part", F.lit(0)), features, [Fit((0,), (0,))], seed, kind=kind)
 
 
 def _fold_fits(folds: int) -> list[Fit]:

@@ -26,3 +26,23 @@ def rows_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(values, kind="stable")
     distinct, begins = np.unique(values[order], return_index=True)
     return zip(distinct.tolist(), np.split(order, begins[1:]))
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The positions at which any of the columns differs from the position before, beginning with 0."""
+    changed = np.zeros(len(columns[0]), dtype=bool)
+    changed[:1] = True
+    for column in columns:
+        changed[1:] |= column[1:] != column[:-1]
+    return changed.nonzero()[0]
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble integers one-to-one into unsigned 64-bit ones, with the constants of the SplitMix64 generator."""
+    mixed = values.astype(np.uint64) + 0x9E3779B97F4A7C15
+    mixed ^= mixed >> 30
+    mixed *= 0xBF58476D1CE4E5B9
+    mixed ^= mixed >> 27
+    mixed *= 0x94D049BB133111EB
+    mixed ^= mixed >> 31
+    return mixed

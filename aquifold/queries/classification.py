@@ -9,6 +9,7 @@ from aquifold.classifiers import selection
 from aquifold.classifiers.base import Classifier, Setting
 from aquifold.classifiers.experiment import (
     TEST_PART,
+    Experiment,
     cross_validation,
     hold_out,
     learning_curve,
@@ -18,10 +19,10 @@ from aquifold.classifiers.experiment import (
 )
 from aquifold.classifiers.knn import NearestNeighbours
 from aquifold.classifiers.logistic import Logistic, weight_path
-from aquifold.classifiers.trees import Forest, Tree
+from aquifold.classifiers.trees import MIN_SPLITS, Forest, Tree
 from aquifold.columns import FEATURES
 from aquifold.operators.medians import with_scarcity
-from aquifold.operators.rows import complete_rows, without_missing
+from aquifold.operators.rows import complete_rows, stacked, without_missing
 from aquifold.operators.validation import scorable_reports
 from aquifold.plans import training
 from aquifold.runtime import local_table
@@ -41,11 +42,14 @@ def _with_knn_setting(df: DataFrame) -> DataFrame:
     return df.join(F.broadcast(settings), "setting")
 
 
+def _score_all(model: Classifier, experiment: Experiment) -> DataFrame:
+    split_name = F.when(F.col("part") == TEST_PART, "test").otherwise("train")
+    return model.predict(experiment.rows).withColumns({"actual": F.col("label"), "split_name": split_name})
+
+
 def _fit_and_score_all(examples: DataFrame, family: type[Classifier], setting: Setting) -> DataFrame:
     experiment = hold_out(examples).final()
-    split_name = F.when(F.col("part") == TEST_PART, "test").otherwise("train")
-    scored = family.fit(experiment, setting).predict(experiment.rows)
-    return scored.withColumns({"actual": F.col("label"), "split_name": split_name})
+    return _score_all(family.fit(experiment, setting), experiment)
 
 
 def logistic_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +79,39 @@ def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree.rules().withColumnRenamed("probability", "scarce_share").join(sizes, "leaf_id")
 
 
+def full_tree_nodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save a scarcity tree of unlimited depth for each minimum split, and list every node of the reloaded trees."""
+    outputs, listings = Outputs.at(spark, output_dir), []
+    grown = Tree.fit(whole_table(_examples(spark, data_dir), kind="bigint"), {"max_depth": None})
+    for min_split in MIN_SPLITS:
+        folder = outputs.folder(f"min_split_{min_split}")
+        training.save_model(grown.pruned(min_split), folder)
+        listings.append(training.load_model(Tree.name, folder).nodes().withColumn("min_split", F.lit(min_split)))
+    return stacked(listings).selectExpr(
+        "min_split",
+        "path AS node_path",
+        "rows AS row_count",
+        "positives AS scarce_rows",
+        "feature",
+        "below - 1 AS threshold",
+        "int(2 * positives > rows) AS predicted",
+    )
+
+
 def forest_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow 100 random trees of depth 10 on four fifths of the complete rows, and score every row with them."""
     scored = _fit_and_score_all(_examples(spark, data_dir), Forest, {"n_estimators": 100, "max_depth": 10})
     return scored.select("row_id", "actual", "split_name", "probability", "predicted")
 
 
+def full_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow 100 random trees of unlimited depth on four fifths of the rows, and score all under each minimum split."""
+    experiment = hold_out(_examples(spark, data_dir)).final()
+    grown = Forest.fit(experiment, {"n_estimators": 100, "max_depth": None})
+    scores = (_score_all(grown.pruned(size), experiment).withColumn("min_split", F.lit(size)) for size in MIN_SPLITS)
+    return stacked(scores).select("min_split", "row_id", "actual", "split_name", "probability", "predicted")
+
+
 def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbours' vote on scarcity for each row without a per-capita figure, under all 16 settings."""
     resources = read_table(spark, data_dir, "water_use")
