@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,74 +11,150 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.columns import SEED
-from aquifold.kernels.centres import MAX_ITERATIONS, cluster_block, elbow
+from aquifold.functions.arithmetic import added, ratio_or_zero
+from aquifold.functions.draws import random_fraction, random_index
+from aquifold.kernels.centres import MAX_ITERATIONS
+from aquifold.kernels.group_fits import GroupFit
 from aquifold.operators.joins import lookup
-from aquifold.operators.kmeans import SWEEP, fit_scopes, lloyd_step, nearest_index
-from aquifold.operators.rows import stacked, without_missing
-from aquifold.operators.scaling import scale_within_groups
-from aquifold.runtime import collect_at_most, local_table, pin, spread
+from aquifold.operators.kmeans import SETTLED_SHARE, SWEEP, lloyd_step, nearest_index
+from aquifold.operators.rows import without_missing
+from aquifold.runtime import cached, collect_at_most, pin, spread
 
-MAX_ROWS_PER_TASK = 10_000
-LARGE_GROUPS_PER_JOB = 256
+ROWS_PER_TASK = 10_000
+SEEDING_POINTS = 10_000
 MAX_STARTING_GROUPS = 1_000
 
-_RESTARTS_PER_GROUP = 4
 
+@dataclass(frozen=True)
+class _Work:
+    """What tasks do with the rows of a group. A block is a row with a list of `rows` and the group's `fit`."""
 
-def _cluster_small_groups(points: DataFrame, group: str, features: Sequence[str], seed: int) -> DataFrame:
-    def cluster(block: pa.Table) -> pa.Table:
-        raw = np.column_stack([block[name].to_numpy() for name in features])
-        distinct, place, copies = np.unique(raw, axis=0, return_inverse=True, return_counts=True)
-        keys, k, labels = block.select(["row_id", group]).slice(0, 0), 0, place[:0]
-        if len(distinct) > max(SWEEP):
-            offsets = distinct.astype(np.longdouble) - distinct.min(axis=0)
-            spans = offsets.max(axis=0)
-            scaled = np.ascontiguousarray((offsets / np.where(spans > 0, spans, 1)).T, dtype=np.float64)
-            fits = cluster_block(scaled, copies.astype(np.float64), SWEEP, _RESTARTS_PER_GROUP, seed)
-            k = elbow({size: fit.inertia for size, fit in fits.items()})
-            keys, labels = block.select(["row_id", group]), fits[k].labels[place]
-        with_k = keys.append_column("k", pa.array(np.full(len(labels), k, dtype=np.int32)))
-        return with_k.append_column("cluster_id", pa.array(labels.astype(np.int32)))
+    features: tuple[str, ...]
+    seed: int
+    settled_share: float
 
-    schema = f"{points.select('row_id', group).schema.toDDL()}, k int, cluster_id int"
-    return spread(points, group).groupBy(group).applyInArrow(cluster, schema)
+    def _values(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        return np.column_stack([rows[name].to_numpy() for name in self.features])
 
+    @staticmethod
+    def _state(group: pa.Array, fit: GroupFit) -> dict:
+        return {"group": group[:1], "fit": [fit.to_bytes()], "settled": [not fit.trials]}
 
-def _cluster_large_groups(points: DataFrame, group: str, keys: list, features: Sequence[str], seed: int) -> DataFrame:
-    spark, key_type = points.sparkSession, points.select(group).schema.toDDL()
-    scopes = local_table(spark, enumerate(keys), f"scope int, {key_type}")
-    scaled = pin(scale_within_groups(points.join(F.broadcast(scopes), group), group, features))
-    distinct_points = scaled.groupBy("scope").agg(F.count_distinct(*features)).collect()
-    varied = [scope for scope, count in distinct_points if count > max(SWEEP)]
-    fits = fit_scopes(scaled, features, SWEEP, seed)
-    elbows = {scope: elbow({k: fits[scope, k].inertia for k in SWEEP}) for scope in varied}
-    chosen = [(scope, k, fits[scope, k].centres.tolist()) for scope, k in elbows.items()]
-    centres = local_table(spark, chosen, "scope int, k int, centres array<array<double>>")
-    cluster = nearest_index(features, [F.get("centres", at) for at in range(max(SWEEP))])
-    return scaled.join(F.broadcast(centres), "scope").select("row_id", group, "k", cluster.alias("cluster_id"))
+    def whole_group(self, rows: pa.Table) -> pa.Table:
+        points, copies = np.unique(self._values(rows), axis=0, return_counts=True)
+        if len(points) <= max(SWEEP):
+            rows, labels = rows[:0], dict.fromkeys(("k", "cluster_id"), np.empty(0, np.int32))
+        else:
+            fit = GroupFit.seeded((points.min(axis=0), points.max(axis=0)), points, copies, SWEEP, self.seed)
+            labels = fit.assign(self._values(rows))
+        return pa.table({"row_id": rows["row_id"], "group": rows["group"], **labels})
 
+    def start(self, sample: pa.Table) -> pa.Table:
+        ranges = [sample[end][0].values.to_numpy() for end in ("lows", "highs")]
+        fit = GroupFit.seeded(ranges, self._values(sample), sample["weight"].to_numpy(), SWEEP, self.seed)
+        is_everything = len(sample) == sample["points"][0].as_py()
+        return pa.table(self._state(sample["group"], fit if is_everything else fit.as_start()))
 
-def _in_lots(keys: DataFrame, size: int) -> Iterator[list]:
-    rows = keys.toLocalIterator()
-    while lot := [row[0] for row in islice(rows, size)]:
-        yield lot
+    def tally(self, block: pa.RecordBatch, rows: pa.RecordBatch, fit: GroupFit) -> dict:
+        """Only the first block of a group hands the fit on."""
+        handed_on = pa.array([fit.to_bytes() if block["is_first"][0].as_py() else None], pa.binary())
+        return {"group": block["group"], "fit": handed_on, "sums": [fit.sums(self._values(rows)).tobytes()]}
+
+    def step(self, tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, saved = 0, []
+        for batch in tallies:
+            sums += sum(map(np.frombuffer, batch["sums"].to_pylist()))
+            saved += batch["fit"].drop_null().to_pylist()
+        fit = GroupFit.from_bytes(*saved).advanced(sums, self.settled_share)
+        yield pa.record_batch(self._state(batch["group"], fit))
+
+    def assign(self, block: pa.RecordBatch, rows: pa.RecordBatch, fit: GroupFit) -> dict:
+        group = pa.repeat(block["group"][0], len(rows))
+        return {"row_id": rows["row_id"], "group": group, **fit.assign(self._values(rows))}
+
+
+def _seeding_samples(rows: DataFrame, large: DataFrame, features: Sequence[str], size: int, seed: int) -> DataFrame:
+    """The distinct points of each varied group with weights: all if there are up to `size`, else under 3 * `size`.
+
+    Points with many copies or far from the mean are favoured.
+    """
+    distinct = pin(rows.groupBy("group", *features).agg(F.count("*").alias("copies"), F.min("row_id").alias("row_id")))
+    varied = distinct.groupBy("group").agg(F.count("*").alias("points")).where(F.col("points") > max(SWEEP))
+    points = lookup(distinct, pin(large.join(varied, "group")), "group", "row_id", "inner")
+    squares = ((F.col(name) - F.col("means")[at]) ** 2 for at, name in enumerate(features))
+    remoteness = added(ratio_or_zero(square, F.col("variances")[at]) for at, square in enumerate(squares))
+    share = 1 / F.col("points") + F.col("copies") / F.col("count") * (1 + remoteness / len(features))
+    # Single precision hides the last digits of the moments, which depend on the order of summation.
+    chance = F.least(size * share, F.lit(1.0)).cast("float")
+    drawn = points.where(random_fraction("seeding", *features, seed=seed) < chance)
+    return drawn.select("group", *features, (F.col("copies") / chance).alias("weight"), "points", "lows", "highs")
+
+
+def _each_block(blocks: DataFrame, fits: DataFrame, work: Callable[..., dict], schema: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            rows = pa.RecordBatch.from_struct_array(block["rows"].flatten())
+            yield pa.record_batch(work(block, rows, GroupFit.from_bytes(block["fit"][0].as_py())))
+
+    return lookup(blocks, fits, "group", "block", "inner").mapInArrow(run, schema)
+
+
+def _cluster_in_blocks(rows: DataFrame, samples: DataFrame, work: _Work, block_rows: int, schema: str) -> DataFrame:
+    """All groups take their steps together, with their fits in a table; a group drops out when it has settled."""
+    key = rows.select("group").schema.toNullable().toDDL()
+    state = f"{key}, fit binary, settled boolean"
+    fits = pin(spread(samples, "group").groupBy("group").applyInArrow(lambda sample: work.start(sample), state))
+    dealt = rows.withColumn("block", random_index("block", F.ceil(F.col("count") / block_rows), "row_id"))
+    members = F.collect_list(F.struct("row_id", *work.features)).alias("rows")
+    is_first = F.bool_or(F.col("row_id") == F.col("first_row")).alias("is_first")
+    blocks = pin(spread(dealt, "group", "block").groupBy("group", "block").agg(members, is_first))
+
+    def step(tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return work.step(tallies)
+
+    for _ in range(MAX_ITERATIONS):
+        if (moving := fits.where("NOT settled")).isEmpty():
+            break
+        tallies = _each_block(blocks, moving, work.tally, f"{key}, fit binary, sums binary")
+        fits = pin(fits.where("settled").union(tallies.groupBy("group").applyInArrow(step, state)).hint("rebalance"))
+    return _each_block(blocks, fits, work.assign, schema)
 
 
 def elbow_cluster_groups(
-    df: DataFrame, group: str, features: Sequence[str], seed: int = SEED, rows_per_task: int = MAX_ROWS_PER_TASK
+    df: DataFrame,
+    group: str,
+    features: Sequence[str],
+    seed: int = SEED,
+    rows_per_task: int | None = None,
+    seeding_points: int = SEEDING_POINTS,
+    settled_share: float = SETTLED_SHARE,
 ) -> DataFrame:
     """Scale and cluster each group on its own, as (row_id, group, k, cluster_id), with k at the group's own elbow.
 
     Only groups with more distinct points than the largest k have a full inertia curve, so only they are listed.
-    Groups are counted first: a small one is clustered within a task, and larger ones by the distributed fit.
+    Every group follows one rule. Its distinct points, or a sample if it has over `seeding_points`, are clustered to
+    convergence; then all its rows take Lloyd's steps until at most `settled_share` of them would still move.
+
+    `rows_per_task`, by default ROWS_PER_TASK, changes only the plan: a larger group is worked on in blocks.
     """
-    points = without_missing(df, [group, *features]).select("row_id", group, *features)
-    large = pin(points.groupBy(group).count().where(F.col("count") > rows_per_task))
-    small = lookup(points, large, group, "row_id").where(F.col("count").isNull()).drop("count")
-    results = [_cluster_small_groups(small, group, features, seed)]
-    for keys in _in_lots(large.select(group), LARGE_GROUPS_PER_JOB):
-        results.append(_cluster_large_groups(points, group, keys, features, seed))
-    return stacked(results)
+    rows_per_task, work = rows_per_task or ROWS_PER_TASK, _Work(tuple(features), seed, settled_share)
+    points = without_missing(df, [group, *features]).select("row_id", F.col(group).alias("group"), *features)
+    schema = f"{points.select('row_id', 'group').schema.toNullable().toDDL()}, k int, cluster_id int"
+    measures = {"lows": F.min, "highs": F.max, "means": F.avg, "variances": F.var_pop}
+    figures = [F.array(*map(measure, features)).alias(name) for name, measure in measures.items()]
+    sizes = points.groupBy("group").agg(F.count("*").alias("count"), F.min("row_id").alias("first_row"), *figures)
+    large = pin(sizes.where(F.col("count") > min(rows_per_task, seeding_points)))
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        return spread(rows, "group").groupBy("group").applyInArrow(lambda own: work.whole_group(own), schema)
+
+    if large.isEmpty():
+        return in_one_task(points).withColumnRenamed("group", group)
+    marked = lookup(points, large.select("group", "count", "first_row"), "group", "row_id")
+    small_rows, large_rows = marked.where("count IS NULL").select(*points.columns), marked.where("count IS NOT NULL")
+    samples = _seeding_samples(large_rows, large, features, seeding_points, seed)
+    clustered = in_one_task(small_rows).union(_cluster_in_blocks(large_rows, samples, work, rows_per_task, schema))
+    return clustered.withColumnRenamed("group", group)
 
 
 def refine_groups(
@@ -93,15 +169,12 @@ def refine_groups(
     if not starts:
         return points.withColumns({"cluster_id": F.col(group), "moved": F.lit(False)}).limit(0)
 
-    task, centres, before = (0, len(starts)), np.array([row[1:] for row in starts]), {}
-    scanned = points.select(F.lit(0).alias("scope"), *features).persist()
-    try:
+    k, centres, before = len(starts), np.array([row[1:] for row in starts]), {}
+    with cached(points.select(*features)) as scanned:
         for _ in range(iterations):
-            fit, moved = lloyd_step(scanned, features, {task: centres}, before)[task]
-            if not moved:
+            fit = lloyd_step(scanned, features, {k: centres}, before)[k]
+            if not fit.moved:
                 break
-            before, centres = {task: centres}, fit.means
-    finally:
-        scanned.unpersist()
+            before, centres = {k: centres}, fit.means
     cluster = F.lit([row[0] for row in starts])[nearest_index(features, fit.centres.tolist())]
     return points.withColumn("cluster_id", cluster).withColumn("moved", F.col("cluster_id") != F.col(group))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from aquifold.functions.arithmetic import added, sum_or_zero
 from aquifold.functions.draws import random_index
@@ -18,7 +18,7 @@ _WORD = 8
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         content = F.octet_length(value)
     elif isinstance(kind, StructType):
         content = added(_value_bytes(value[field.name], field.dataType) for field in kind)
@@ -38,10 +38,11 @@ def measured_bytes(table: DataFrame) -> int:
 def lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that has few rows for each key; `how` is "left" or "inner".
 
-    The table is measured first, so pin it if it is costly to compute. A small one is broadcast. Otherwise the rows of
-    the most frequent keys are dealt to several tasks by `row_id`, and only those keys' table rows are copied.
+    The table is measured first, so pin it if it is costly to compute. A small one is broadcast, as is one that already
+    lives in the plan. Otherwise the rows of the most frequent keys are dealt to several tasks by `row_id`, and only
+    those keys' table rows are copied.
     """
-    if measured_bytes(table) <= BROADCAST_BYTES:
+    if table.isLocal() or measured_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, how)
 
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(task_count(rows.sparkSession))).cast("int")

@@ -59,9 +59,11 @@ def exact_median(df: DataFrame, column: str) -> Median:
     return exact_medians(df, [column])[column]
 
 
-def with_scarcity(df: DataFrame, label: str = "scarce", column: str = "per_capita") -> DataFrame:
-    """Add a label that is 1 where `column` is strictly below its median over all of `df`."""
-    return df.withColumn(label, exact_median(df, column).label(column))
+def with_scarcity(
+    df: DataFrame, label: str = "scarce", column: str = "per_capita", median: Median | None = None
+) -> DataFrame:
+    """Add a label that is 1 where `column` is strictly below its `median` over all of `df`, which may be known."""
+    return df.withColumn(label, (median or exact_median(df, column)).label(column))
 
 
 def group_medians(df: DataFrame, group: str, column: str, row_id: str = "row_id") -> DataFrame:

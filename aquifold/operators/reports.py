@@ -86,18 +86,19 @@ def _period() -> Column:
     return F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("all")).alias("period")
 
 
-def approx_monthly_medians(reports: DataFrame, accuracy: int = 5_000) -> DataFrame:
-    """Each measure's median per month of intake and overall, off by at most 1/`accuracy` in rank.
+def approx_monthly_medians(reports: DataFrame, sketch_size: int = 10_000) -> DataFrame:
+    """Each measure's median per month of intake and overall, from a KLL sketch of 64-bit integers.
 
-    The sketch holds doubles, so a median beyond 2^53 loses its last digits.
+    An estimate is always one of the values. With 99% confidence it is off by less than 3 / `sketch_size` in rank.
     """
+
+    def median(name: str) -> Column:
+        middle = F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint(name, sketch_size), F.lit(0.5))
+        return F.when(F.count(name) > 0, middle).alias("median_estimate")
+
     months = reports.select("report_id", utc_month(F.col("received_at")).alias("month"), *MEASURES)
     estimates = [
-        F.struct(
-            F.lit(name).alias("measure_name"),
-            F.count(name).alias("valid_values"),
-            F.percentile_approx(name, 0.5, accuracy).alias("median_estimate"),
-        )
+        F.struct(F.lit(name).alias("measure_name"), F.count(name).alias("valid_values"), median(name))
         for name in MEASURES
     ]
     periods = parse_reports(months).distinct().rollup("month").agg(F.array(*estimates).alias("estimates"))

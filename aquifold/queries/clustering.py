@@ -12,8 +12,9 @@ from aquifold.operators.kmeans import fit_kmeans, sweep_kmeans
 from aquifold.operators.rows import complete_rows, without_missing
 from aquifold.operators.scaling import minmax_scale, scale_within_groups
 from aquifold.operators.silhouette_estimates import estimate_silhouettes
+from aquifold.operators.validation import without_headers
 from aquifold.plans import clustering
-from aquifold.runtime import pin
+from aquifold.plans.ingest import build_features, load_lines
 from aquifold.sources.outputs import Outputs
 from aquifold.sources.tables import read_table
 
@@ -48,8 +49,9 @@ def elbow_clustering(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def elbow_silhouette_chart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How well each row fits its cluster of the elbow clustering, with an error bound, in chart order."""
-    clustered = clustering.cluster_resources(read_table(spark, data_dir, "water_use"), Outputs.at(spark, output_dir))
-    return silhouette.in_chart_order(pin(clustered.silhouettes.rows.drop(*MEASURES)), "cluster_id")
+    resources, outputs = read_table(spark, data_dir, "water_use"), Outputs.at(spark, output_dir)
+    chart = clustering.cluster_resources(resources, outputs, chart=True).rows
+    return chart.select("row_id", "cluster_id", "silhouette", "error", "group_size", "group_position")
 
 
 def oversampled_reclustering(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,6 +61,16 @@ def oversampled_reclustering(spark: SparkSession, data_dir: str, output_dir: str
     return rows.select("is_synthetic", "point_id", "scarce", *MEASURES, "k", "cluster_id", "silhouette_score")
 
 
+def clustering_report_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """From raw lines to the clusterings before and after balancing, with every point's silhouette in chart order."""
+    outputs = Outputs.at(spark, output_dir)
+    lines = without_headers(read_table(spark, data_dir, "water_lines")).withColumnRenamed("line_id", "row_id")
+    features, _ = build_features(load_lines(lines, outputs).resources, outputs)
+    point = "stage", "is_synthetic", "point_id", "scarce", *MEASURES
+    fit = "k", "cluster_id", "silhouette", F.col("group_position").alias("cluster_position"), "silhouette_score"
+    return clustering.chart_both_stages(features, outputs).select(*point, *fit)
+
+
 def basin_elbow_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """An elbow clustering of its own for each river basin with more than ten distinct points."""
     return elbow_cluster_groups(read_table(spark, data_dir, "water_use"), "basin_id", MEASURES)

@@ -49,6 +49,15 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` in the executors' memory or on their disks until the block ends."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for work that is heavy for its size, which adaptive execution would fold into too few tasks."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -94,6 +96,9 @@ def as_if_large(configure, many_slices, monkeypatch):
         "operators.ranks.BITS_PER_SCAN": 3,
         "operators.neighbours.MIN_CELL_ROWS": 32,
         "operators.neighbours.MAX_LOOKUPS_PER_SHARD": 50,
+        "operators.group_kmeans.ROWS_PER_TASK": 12,
+        "classifiers.growing.ROWS_PER_TASK": 120,
+        "classifiers.trees.MAX_BROADCAST_NODES": 0,
         "bayes.inference.MAX_BROADCAST_ENTRIES": 0,
     }
     for name, value in limits.items():

@@ -10,8 +10,9 @@ from aquifold.operators.group_kmeans import elbow_cluster_groups, refine_groups
 from aquifold.operators.kmeans import fit_kmeans, sweep_kmeans
 from aquifold.operators.silhouette import silhouette_scores, with_silhouette
 from aquifold.operators.silhouette_estimates import estimate_silhouettes
-from aquifold.queries import clustering
+from aquifold.queries import clustering, ingest
 from aquifold.runtime import local_table
+from aquifold.sources.tables import read_table
 from tests.support import (
     assert_rows,
     best_inertia,
@@ -166,6 +167,38 @@ def test_large_groups_are_clustered_like_small_ones(spark):
     assert rows_of(distributed) == rows_of(elbow_cluster_groups(table, "grp", "xy"))
 
 
+def test_no_basin_depends_on_the_rows_per_task(spark, small):
+    table = read_table(spark, small, "water_use")
+    in_blocks, whole = (elbow_cluster_groups(table, "basin_id", MEASURES, rows_per_task=size) for size in (30, 10_000))
+    assert rows_of(in_blocks) == rows_of(whole)
+
+
+def test_groups_beyond_their_seeding_sample_settle_on_all_rows(spark):
+    points, groups = np.random.default_rng(3).lognormal(0, 0.5, (3000, 2)), np.arange(3000) % 3
+    clustered = elbow_cluster_groups(
+        table_of(spark, points, groups), "grp", "xy", rows_per_task=400, seeding_points=100, settled_share=0.02
+    )
+    labels = by_row(clustered)["cluster_id"].to_numpy()
+    for group in range(3):
+        own = scaled(pd.DataFrame(points[groups == group], columns=["x", "y"]), "xy")
+        assert cluster_quality(own, labels[groups == group])[1] >= 0.98
+
+
+def test_the_report_charts_both_stages(spark, tiny, outputs):
+    report = by_row(clustering.clustering_report_run(spark, tiny, outputs.root), ["stage", "is_synthetic", "point_id"])
+    lines = by_row(ingest.feature_table_build(spark, tiny), "line_id")
+    assert report.loc["oversampled", "scarce"].mean() == 0.5 and len(report.loc["original"]) == len(lines)
+    for stage, rows in report.groupby("stage"):
+        true = brute_silhouettes(rows[list(MEASURES)].to_numpy(), rows["cluster_id"].to_numpy())
+        assert np.array_equal(report.loc[stage, False][lines.columns], lines)
+        assert np.abs(rows["silhouette"] - true).max() <= 0.01
+        assert rows["silhouette_score"].unique() == pytest.approx([rows["silhouette"].mean()])
+        assert set(rows["k"]) == {outputs.folder(stage).read("inertia").where("is_elbow").first().k}
+        for _, cluster in rows.sort_values("cluster_position").groupby("cluster_id"):
+            assert cluster["cluster_position"].tolist() == list(range(1, len(cluster) + 1))
+            assert cluster["silhouette"].is_monotonic_increasing
+
+
 def test_the_silhouette_profile_and_its_estimate(spark, data_dir):
     used, found = resources(data_dir, "peer_group"), by_row(clustering.silhouette_profile(spark, data_dir))
     assert np.allclose(found["silhouette"], brute_silhouettes(scaled(used), used["peer_group"].to_numpy()), 0, 1e-12)
@@ -199,9 +232,9 @@ def test_silhouettes_over_many_tiles(spark, odd_clusters):
     assert np.allclose(found["silhouette"], brute_silhouettes(*odd_clusters), 0, 1e-12)
 
 
-@pytest.mark.parametrize(("error", "max_cells"), [(0.01, 10_000), (0.0001, 10**6), (0.0, 3)])
-def test_the_estimate_keeps_its_promise(spark, odd_clusters, error, max_cells):
-    found = by_row(estimate_silhouettes(table_of(spark, *odd_clusters), "xy", "grp", error, max_cells).groups, "grp")
+@pytest.mark.parametrize(("error", "block_cells"), [(0.01, 10_000), (0.0001, 10**6), (0.0, 3)])
+def test_the_estimate_keeps_its_promise(spark, odd_clusters, error, block_cells):
+    found = by_row(estimate_silhouettes(table_of(spark, *odd_clusters), "xy", "grp", error, block_cells).groups, "grp")
     true = pd.Series(brute_silhouettes(*odd_clusters)).groupby(odd_clusters[1]).mean()
     assert found["group_score"].tolist() == pytest.approx(true.tolist(), abs=error + 1e-12)
 

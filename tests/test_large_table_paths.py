@@ -16,6 +16,7 @@ NAMES = [
     "stratified_folds",
     "minority_oversample",
     "knn_classify",
+    "tree_classify",
     "fact_total_usage",
     "prediction_export",
     "bounded_allocation",
