@@ -1,6 +1,7 @@
 """Stored tables of one row per entity that are kept current as deliveries come in.
 
 The winner for an entity is a maximum, so repeats, the order of deliveries and their boundaries cannot matter.
+Each load writes only the entities that it touches; `publish` then gives other readers one plain, merged table.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 from aquifold.columns import MEASURES
 from aquifold.functions.usage import total_use
 from aquifold.operators.facts import if_about, usable_facts
-from aquifold.operators.reports import latest_report
 from aquifold.operators.rows import without_missing
 from aquifold.operators.validation import check_reports, usable_reports
-from aquifold.runtime import concurrently
+from aquifold.runtime import concurrently, in_background
+from aquifold.sources.deliveries import unmerged_deliveries
 from aquifold.sources.outputs import Outputs
 
 _FACT = "struct<asserted_at timestamp, fact_id bigint, amount bigint>"
@@ -30,37 +31,50 @@ class ResourceSnapshot:
     def __init__(self, outputs: Outputs):
         figures = ", ".join(f"{measure} bigint" for measure in MEASURES)
         texts = ", ".join(f"{measure} string" for measure in MEASURES)
-        rows = f"entity string, in_start boolean, reported_at timestamp, report_id bigint, {figures}"
-        self._table = outputs.incremental("snapshot", rows, self._combine)
+        rows = f"entity string, row_id bigint, reported_at timestamp, report_id bigint, {figures}"
+        self._outputs, self._table = outputs, outputs.incremental("snapshot", rows, self._combine)
         refused = f"report_id bigint, entity string, {texts}, bad_fields string"
         self._quarantine = outputs.incremental("quarantine", refused, methodcaller("distinct"))
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
-        winners = rows.groupBy("entity").agg(F.bool_or("in_start").alias("in_start"), latest_report().alias("report"))
-        return winners.select("entity", "in_start", "report.*")
+        """A starting row has no report_id, so it loses to every report; among starting rows the first wins."""
+        figures = F.struct("reported_at", "report_id", F.bitwise_not("row_id").alias("earliness"), *MEASURES)
+        winners = rows.groupBy("entity").agg(F.min("row_id").alias("row_id"), F.max(figures).alias("winner"))
+        return winners.select("entity", "row_id", "winner.*").drop("earliness")
 
     def start(self, resources: DataFrame) -> None:
-        """Store each entity's first row. Having no report_id, it sorts before every report."""
-        entities = without_missing(resources, ["entity"]).groupBy("entity")
-        first = entities.agg(F.min(F.struct("row_id", *MEASURES)).alias("row"))
+        """Store each entity's first row. If the table has grown since the last time, that is done again."""
         unreported = [F.lit(None).cast("timestamp").alias("reported_at"), F.lit(None).cast("long").alias("report_id")]
-        figures = [f"row.{measure}" for measure in MEASURES]
-        self._table.apply("start", first.select("entity", F.lit(True).alias("in_start"), *unreported, *figures))
+        rows = without_missing(resources, ["entity"]).select("entity", "row_id", *unreported, *MEASURES)
+        self._table.apply(f"start-{resources.count()}", rows)
 
     def merge(self, delivery: str, reports: DataFrame) -> None:
         """Merge a named delivery of raw reports, and quarantine those without an entity or with an invalid measure."""
         bad_fields = F.concat_ws(",", F.when(F.col("entity").isNull(), "entity"), F.nullif("bad_fields", F.lit("")))
         checked = check_reports(reports).select("report_id", "entity", "raw.*", bad_fields.alias("bad_fields"))
+        usable = usable_reports(reports).withColumn("row_id", F.lit(None).cast("long"))
         steps = {
-            "merge": partial(self._table.apply, delivery, usable_reports(reports).withColumn("in_start", F.lit(False))),
+            "merge": partial(self._table.apply, delivery, usable),
             "quarantine": partial(self._quarantine.apply, delivery, checked.where(F.col("bad_fields") != "")),
         }
         concurrently(reports.sparkSession, steps)
 
+    def catch_up(self, resources: DataFrame, reports: DataFrame) -> None:
+        """Take in whatever is new in a table to start from and in a stored feed of reports."""
+        planned = partial(unmerged_deliveries, reports, "received_at", self._table.loads())
+        with in_background(reports.sparkSession, planned) as deliveries:
+            self.start(resources)
+        for name, delivery in deliveries.result().items():
+            self.merge(name, delivery)
+
+    def publish(self) -> DataFrame:
+        """Store what `read` gives as the plain table `current_figures`."""
+        return self._outputs.publish("current_figures", self.read())
+
     def read(self) -> DataFrame:
         """The current figures, their report_id, and whether the entity was 'kept', 'updated' or 'inserted'."""
-        outcome = F.when(F.col("report_id").isNull(), "kept").when(F.col("in_start"), "updated").otherwise("inserted")
+        outcome = F.when(F.isnull("report_id"), "kept").when(F.isnull("row_id"), "inserted").otherwise("updated")
         return self._table.read().select("entity", *MEASURES, "report_id", outcome.alias("outcome"))
 
     def quarantined(self) -> DataFrame:
@@ -73,7 +87,7 @@ class UsageTotals:
 
     def __init__(self, outputs: Outputs):
         rows = f"entity string, {', '.join(f'{measure} {_FACT}' for measure in MEASURES)}, total decimal(38,0)"
-        self._table = outputs.incremental("usage_totals", rows, self._combine)
+        self._outputs, self._table = outputs, outputs.incremental("usage_totals", rows, self._combine)
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
@@ -87,6 +101,14 @@ class UsageTotals:
             by_measure = [if_about(measure, fact).alias(measure) for measure in MEASURES]
             self._table.apply(name, usable_facts(facts).select("entity", *by_measure))
 
+    def catch_up(self, facts: DataFrame) -> None:
+        """Take in whatever is new in a stored log of facts."""
+        self.refresh(unmerged_deliveries(facts, "fact_id", self._table.loads()))
+
+    def publish(self) -> DataFrame:
+        """Store what `read` gives as the plain table `current_totals`."""
+        return self._outputs.publish("current_totals", self.read())
+
     def read(self) -> DataFrame:
         """The three amounts, null where never asserted, and the total, null unless all are known."""
         amounts = [F.col(f"{measure}.amount").alias(measure) for measure in MEASURES]

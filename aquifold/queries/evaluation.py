@@ -46,7 +46,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export each model's predictions with their features and outcomes to a CSV folder of its own."""
+    """Export each model's predictions with their features and outcomes as CSV, to its own folder in `predictions`."""
     forecasts = without_missing(_forecasts(spark, data_dir, "row_id"), ["predicted"])
     features = read_table(spark, data_dir, "water_use").select("row_id", *FEATURES)
     joined = lookup(forecasts, features, "row_id", "forecast_id", "inner")

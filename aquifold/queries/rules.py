@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aquifold.operators import facts, reports, rules
 from aquifold.plans.upserts import UsageTotals
-from aquifold.sources.deliveries import split_by_arrival
 from aquifold.sources.outputs import Outputs
 from aquifold.sources.tables import read_table
 
@@ -72,5 +71,5 @@ def crisis_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_totals_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a stored table of each entity's current amounts and total up to date, load by load."""
     totals = UsageTotals(Outputs.at(spark, output_dir))
-    totals.refresh(split_by_arrival(read_table(spark, data_dir, "water_facts"), "fact_id"))
-    return totals.read()
+    totals.catch_up(read_table(spark, data_dir, "water_facts"))
+    return totals.publish()

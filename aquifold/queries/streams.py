@@ -1,4 +1,4 @@
-"""The streaming jobs backfilled from the stored tables, in several deliveries with a restart after each.
+"""The streaming jobs backfilled from the stored tables, in several batches; a rerun takes in only what is new.
 
 To run one on a live feed, give its `start` a streaming DataFrame.
 """

@@ -1,30 +1,93 @@
-"""Cut a stored table back into the deliveries in which it arrived, to backfill an incremental job."""
+"""Cut a stored table back into the deliveries in which it arrived, to backfill an incremental job.
+
+Such a table may grow between two runs, also by rows that arrive late. It must not lose any.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from aquifold.functions.arithmetic import wide
+from aquifold.runtime import pin
+
 DELIVERIES = 3
 
+_NAME = re.compile(r"(-?\d+)_(-?\d+)_(\d+)")
 
-def split_by_arrival(table: DataFrame, arrival: str, count: int = DELIVERIES) -> dict[str, DataFrame]:
-    """Up to `count` consecutive ranges of a never-null integer or timestamp column, oldest first.
+Range = tuple[int, int]
 
-    Each is named after its range, so a name means the same rows in a later run. The range filters reach the scan.
-    """
-    is_instant = isinstance(table.schema[arrival].dataType, TimestampType)
-    number = F.unix_micros(arrival) if is_instant else F.col(arrival)
+
+def _is_instant(table: DataFrame, arrival: str) -> bool:
+    return isinstance(table.schema[arrival].dataType, TimestampType)
+
+
+def _within(table: DataFrame, arrival: str, ends: Range) -> Column:
+    """A filter on the column itself, so that it reaches the scan."""
+    bounds = [F.timestamp_micros(F.lit(end)) if _is_instant(table, arrival) else end for end in ends]
+    return F.col(arrival).between(*bounds)
+
+
+def _ranges(table: DataFrame, arrival: str, count: int, earlier: list[Range]) -> list[Range]:
+    """The sorted `earlier` ranges, one for all before them, and up to `count` for all after them."""
+    number = F.unix_micros(arrival) if _is_instant(table, arrival) else F.col(arrival)
     first, last = table.agg(F.min(number), F.max(number)).first()
     if first is None:
-        return {}
+        return earlier
+    cuts = sorted({end for low, high in earlier for end in (low, high + 1)}) or [first]
+    later = {cuts[-1] + max(last + 1 - cuts[-1], 0) * step // count for step in range(count + 1)}
+    return [(start, stop - 1) for start, stop in pairwise(sorted({min(first, cuts[0]), *cuts, *later}))]
+
+
+def split_by_arrival(table: DataFrame, arrival: str, count: int = DELIVERIES) -> dict[str, DataFrame]:
+    """Up to `count` consecutive ranges of a never-null integer or timestamp column, oldest first, by their ends."""
+    ranges = _ranges(table, arrival, count, [])
+    return {f"{low}_{high}": table.where(_within(table, arrival, (low, high))) for low, high in ranges}
+
+
+def unmerged_deliveries(
+    table: DataFrame, arrival: str, merged: Iterable[str], count: int = DELIVERIES
+) -> dict[str, DataFrame]:
+    """What a job that ignores repeated rows has yet to merge, given the names of the deliveries that it has `merged`.
+
+    A delivery is named after its range and its number of rows. Earlier ranges are kept, so only new ranges come back,
+    and earlier ones that have gained rows. One that has lost rows is an error.
+    """
+    named = sorted(tuple(map(int, found.groups())) for found in map(_NAME.fullmatch, merged) if found)
+    known = {(low, high): rows for low, high, rows in named}
+    ranges = _ranges(table, arrival, count, list(known))
+    sizes = table.agg(F.array(*[F.count_if(_within(table, arrival, ends)) for ends in ranges])).first()[0]
+    if any(rows < known.get(ends, 0) for ends, rows in zip(ranges, sizes)):
+        raise ValueError("the table has lost rows that were already merged; use a new output folder")
+    return {
+        f"{ends[0]}_{ends[1]}_{rows}": table.where(_within(table, arrival, ends))
+        for ends, rows in zip(ranges, sizes)
+        if rows > known.get(ends, 0)
+    }
+
+
+def checksum(*columns: str) -> Column:
+    """Aggregate: a number that tells one collection of rows from another, in whatever order they come."""
+    return F.sum(wide(F.xxhash64(*columns, *map(F.isnull, columns))))
+
+
+def undelivered_rows(table: DataFrame, arrival: str, delivered: DataFrame) -> DataFrame:
+    """The rows of a table, copies counted, that are not among the `delivered` ones. Lost or changed rows are an error.
+
+    If all new rows arrived after the delivered ones, two checksums show that, and nothing is shuffled.
+    """
 
-    def between(low: int, high: int) -> DataFrame:
-        bounds = [F.timestamp_micros(F.lit(bound)) if is_instant else bound for bound in (low, high)]
-        return table.where(F.col(arrival).between(*bounds))
+    def summary(rows: DataFrame) -> Row:
+        return rows.agg(checksum(*table.columns)).first()
 
-    cuts = sorted({first + (last + 1 - first) * step // count for step in range(count + 1)})
-    return {f"{start}_{stop - 1}": between(start, stop - 1) for start, stop in pairwise(cuts)}
+    is_later = F.col(arrival) > delivered.agg(F.max(arrival)).scalar()
+    if summary(table.where(~is_later)) == summary(delivered):
+        return table.where(is_later)
+    if not delivered.exceptAll(table).isEmpty():
+        raise ValueError("rows that were already delivered have changed or gone; use a new output folder")
+    return pin(table.exceptAll(delivered))

@@ -41,6 +41,10 @@ class IncrementalTable:
             raise ValueError(f"a load's name may hold only letters, digits, '_', '.' and '-': {load!r}")
         return any(self._finished(f"load-{load}"))
 
+    def loads(self) -> list[str]:
+        """The names of the loads that have been applied."""
+        return [name.split("-", 2)[2] for name in self._finished("load-*")]
+
     def apply(self, load: str | int, rows: DataFrame) -> None:
         """Apply a load, unless that has been done."""
         if self.has(load):

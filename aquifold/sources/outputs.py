@@ -3,10 +3,14 @@
 Each result is written to a new numbered version, `<root>/<name>/v00000001`, and readers take the last finished one.
 So a rerun replaces a result in one step, a run that stops half-way leaves the previous result readable, and no job
 ever has to delete anything.
+
+A result that is meant for other tools is published instead: its files lie directly in `<root>/<name>`, and a rerun
+moves the earlier ones to `<root>/replaced`.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -65,6 +69,27 @@ class Outputs:
         yield path
         files.mark_finished(self.spark, path)
 
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """A path to write to, which takes the place of `path(name)` if the block ends without an error.
+
+        Only a folder that was published in this way is ever replaced.
+        """
+        target, run = self.path(name), uuid.uuid4().hex
+        if files.exists(self.spark, target) and not files.is_finished(self.spark, target):
+            raise FileExistsError(f"{target} was not published by this library")
+        yield (draft := self.path(f"drafts/{name}-{run}"))
+        files.mark_finished(self.spark, draft)
+        if files.exists(self.spark, target):
+            files.move(self.spark, target, self.path(f"replaced/{name}-{run}"))
+        files.move(self.spark, draft, target)
+
+    def publish(self, name: str, df: DataFrame) -> DataFrame:
+        """Publish a Parquet table and return it as read back."""
+        with self.replacing(name) as path:
+            df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
+
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as read back."""
         with self.new_version(name) as path:
@@ -76,10 +101,10 @@ class Outputs:
         return concurrently(self.spark, {name: partial(self.write, name, df) for name, df in tables.items()})
 
     def write_csv(self, name: str, df: DataFrame, folder_per: str) -> DataFrame:
-        """Write CSV files with headers, one folder for each value of a text column, and return them as read back."""
-        with self.new_version(name) as path:
+        """Publish CSV files with headers, one folder for each value of a text column, and return them as read back."""
+        with self.replacing(name) as path:
             df.write.partitionBy(folder_per).csv(path, header=True)
-        written = self.spark.read.schema(df.schema).csv(path, header=True)
+        written = self.spark.read.schema(df.schema).csv(self.path(name), header=True)
         # Spark files empty text under the folder for null.
         return written.withColumn(folder_per, F.coalesce(folder_per, F.lit(""))).select(*df.columns)
 

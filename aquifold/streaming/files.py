@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from aquifold.columns import MEASURES
 from aquifold.operators.rows import summed_by
 from aquifold.operators.validation import check_lines, tally_lines
-from aquifold.runtime import concurrently
+from aquifold.runtime import cached, concurrently
+from aquifold.sources.lines import numbered, with_headers_marked
 from aquifold.sources.outputs import Outputs
 from aquifold.streaming.job import StreamJob
 
@@ -31,22 +32,21 @@ class FileIngest(StreamJob):
         self.tally = self.outputs.incremental("tally", _TALLY, partial(summed_by, keys=["file_name"]))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        checked = check_lines(stream.select("file_name", "line_text", "is_header"))
-        return checked.withColumn("reason", F.when(F.col("is_header"), "header").otherwise(F.col("reason")))
+        return stream
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch.persist()
-        accepted = lines.where(F.col("reason").isNull()).select("file_name", "entity", *MEASURES)
-        rejected = lines.where(F.col("reason") != "header").select("file_name", "line_text", "reason", "bad_field")
-        writes = {
-            "resources": partial(self.resources.apply, batch_id, accepted),
-            "rejects": partial(self.rejects.apply, batch_id, rejected),
-            "tally": partial(self.tally.apply, batch_id, tally_lines(lines)),
-        }
-        try:
+        """A batch holds whole files, so their headers are found here. They stay, so that every file is tallied."""
+        with cached(check_lines(numbered(batch))) as checked:
+            reason = F.when(F.col("is_header"), "header").otherwise(F.col("reason"))
+            lines = with_headers_marked(checked).withColumn("reason", reason)
+            accepted = lines.where(F.col("reason").isNull()).select("file_name", "entity", *MEASURES)
+            rejected = lines.where(F.col("reason") != "header").select("file_name", "line_text", "reason", "bad_field")
+            writes = {
+                "resources": partial(self.resources.apply, batch_id, accepted),
+                "rejects": partial(self.rejects.apply, batch_id, rejected),
+                "tally": partial(self.tally.apply, batch_id, tally_lines(lines)),
+            }
             concurrently(self.outputs.spark, writes)
-        finally:
-            lines.unpersist()
 
     def read(self) -> DataFrame:
         return self.tally.read()

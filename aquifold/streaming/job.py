@@ -53,6 +53,10 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result so far."""
 
+    def finish(self) -> DataFrame:
+        """The result at the end of a run. A job may also store it for other readers."""
+        return self.read()
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as '1 minute', or by default until all that has arrived is processed."""
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)

@@ -1,53 +1,80 @@
 """Backfill a streaming job from a stored table.
 
-The deliveries land in the job's own inbox one after another, and the job resumes from its checkpoint after each.
-A backfill that was stopped can be run again: deliveries that have landed are not landed twice.
+What the job has not been given yet lands in its own inbox, and the job then resumes from its checkpoint and takes it in
+several batches. The inbox is the record of what has landed, so a backfill can be run again after a stop, or after the
+table has grown, and gives what one run over the whole table would.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from aquifold.functions.draws import random_index
 from aquifold.runtime import concurrently
 from aquifold.sources import files
-from aquifold.sources.deliveries import DELIVERIES, split_by_arrival
+from aquifold.sources.deliveries import DELIVERIES, checksum, split_by_arrival, undelivered_rows
 from aquifold.sources.lines import stream_files, write_files
 from aquifold.streaming.job import StreamJob
 
+_FEED, _MANIFEST = "feed", "manifest"
 
-def _replay(
-    job: StreamJob, writers: Mapping[str, Callable[[str], None]], watch: Callable[[str], DataFrame]
-) -> DataFrame:
-    """Deliveries are written aside and then moved into the inbox, so that the stream never sees half of one."""
-    spark, inbox, aside = job.outputs.spark, job.outputs.path("inbox"), job.outputs.path(f"landing-{uuid.uuid4().hex}")
-    landed = set(files.names_from_last(spark, inbox))
-    pending = {name: partial(write, f"{aside}/{name}") for name, write in writers.items() if name not in landed}
-    concurrently(spark, pending)
-    for name in writers:
-        if name in pending:
-            files.move(spark, f"{aside}/{name}", f"{inbox}/{name}")
-        job.start(watch(inbox)).awaitTermination()
-    return job.read()
+
+def _landed(job: StreamJob, kind: str) -> str | None:
+    """A pattern for the folders of one kind in all landings, if there are any."""
+    inbox = job.outputs.path("inbox")
+    return f"{inbox}/*/{kind}" if any(files.names_from_last(job.outputs.spark, inbox)) else None
+
+
+def _land(job: StreamJob, writers: Mapping[str, Callable[[str], None]]) -> None:
+    """Folders are written aside and then moved into the inbox together, so that nobody sees half of a landing."""
+    spark, name = job.outputs.spark, uuid.uuid4().hex
+    aside = job.outputs.path(f"landing-{name}")
+    if writers:
+        concurrently(spark, {folder: partial(write, f"{aside}/{folder}") for folder, write in writers.items()})
+        files.move(spark, aside, job.outputs.path(f"inbox/{name}"))
+
+
+def _catch_up(job: StreamJob, watch: Callable[[str, int], DataFrame], batches: int) -> DataFrame:
+    if feed := _landed(job, _FEED):
+        listed = job.outputs.spark.read.load(feed, "binaryFile", recursiveFileLookup=True).inputFiles()
+        job.start(watch(feed, math.ceil(len(listed) / batches))).awaitTermination()
+    return job.finish()
 
 
 def replay_table(job: StreamJob, table: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Feed a table to a job in consecutive ranges of its `arrival` column, and return the job's result."""
-    ranges = split_by_arrival(table, arrival, deliveries)
-    reader = table.sparkSession.readStream.schema(table.schema).option("recursiveFileLookup", True)
-    return _replay(job, {f"rows-{name}": rows.write.parquet for name, rows in ranges.items()}, reader.parquet)
+    """Feed a table to a job in ranges of its never-null `arrival` column, and return the job's result."""
+    spark, fresh = table.sparkSession, table
+    if feed := _landed(job, _FEED):
+        delivered = spark.read.schema(table.schema).parquet(feed, recursiveFileLookup=True)
+        fresh = undelivered_rows(table, arrival, delivered)
+    ranges = split_by_arrival(fresh, arrival, deliveries)
+    _land(job, {f"{_FEED}/rows-{name}": rows.write.parquet for name, rows in ranges.items()})
+
+    def watch(path: str, files_per_batch: int) -> DataFrame:
+        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(path, recursiveFileLookup=True)
+
+    return _catch_up(job, watch, deliveries)
 
 
 def replay_files(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Like `replay_table`, for a table of lines, which land as the text files that they came from."""
-    delivery = random_index("delivery", F.lit(deliveries), "file_name")
-    writers = {
-        f"files-{number}-of-{deliveries}": partial(write_files, lines.where(delivery == number))
-        for number in range(deliveries)
-    }
-    return _replay(job, writers, partial(stream_files, lines.sparkSession))
+    """Like `replay_table`, for a table of lines, which land as the text files that they came from.
+
+    The table may gain whole files between two runs. A file that has landed must not change.
+    """
+
+    def manifest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("file_name").agg(checksum("line_no", "line_text").alias("checksum"))
+
+    if earlier := _landed(job, _MANIFEST):
+        landed = lines.sparkSession.read.parquet(earlier)
+        if changed := landed.subtract(manifest(lines)).first():
+            raise ValueError(f"{changed.file_name} has changed or gone since it landed; use a new output folder")
+        lines = lines.join(landed, "file_name", "left_anti")
+    if not lines.isEmpty():
+        _land(job, {_FEED: partial(write_files, lines), _MANIFEST: manifest(lines).write.parquet})
+    return _catch_up(job, partial(stream_files, lines.sparkSession), deliveries)

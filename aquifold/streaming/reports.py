@@ -78,6 +78,10 @@ class LatestFigures(StreamJob):
         crisis = in_crisis(F.col("total"), self.threshold).alias("in_crisis")
         return self.figures.read().select("entity", "report_id", *MEASURES, "total", crisis)
 
+    def finish(self) -> DataFrame:
+        """Publish the merged rows as the plain table `current_figures`."""
+        return self.outputs.publish("current_figures", self.read())
+
 
 def _last_of_day(reports: DataFrame) -> DataFrame:
     """Sorted by day, so that a filter on days can skip most of what is stored."""

@@ -344,7 +344,7 @@ def test_both_trainings_write_their_results_apart(spark, tiny, outputs):
         test = split[split["split_name"] == "test"]
         assert len(test) == math.ceil(len(used) / 5) and test["fold"].isna().all() and len(grid) == 93 * 5
         best = grid.groupby(["model_name", "params"])["accuracy"].mean().groupby("model_name").max()
-        predictions = spark.read.csv(folder.current("predictions"), header=True)
+        predictions = spark.read.csv(folder.path("predictions"), header=True)
         right = dict(predictions.where(F.col("actual") == F.col("predicted")).groupBy("model_name").count().collect())
         for name, row in comparison.iterrows():
             assert json.loads(row["best_params"]) in FAMILIES[name].grid

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from aquifold.queries import evaluation
 from aquifold.runtime import SHARED_FOLDER_SETTING, collect_at_most, local_table, scratch_path, shared_folder
 from aquifold.sources.deliveries import split_by_arrival
 from aquifold.sources.incremental import IncrementalTable
@@ -64,8 +65,23 @@ def test_csv_keeps_odd_folder_names_nulls_and_repeats(spark, outputs):
     rows = [(name, value, 1) for name in names for value in (None, 5, 5)]
     table = local_table(spark, rows, "model_name string, annual bigint, predicted int")
     assert rows_of(outputs.write_csv("export", table, "model_name")) == rows_of(table)
-    for file in Path(outputs.current("export")).glob("*/*.csv"):
-        assert file.read_text().splitlines()[0] == "annual,predicted"
+    headers = {file.read_text().splitlines()[0] for file in Path(outputs.path("export")).glob("*/*.csv")}
+    assert headers == {"annual,predicted"}
+
+
+def test_a_plain_reader_sees_only_the_last_export(spark, tiny, outputs):
+    first, second = (evaluation.prediction_export(spark, tiny, outputs.root).count() for _ in range(2))
+    assert spark.read.csv(outputs.path("predictions"), header=True, recursiveFileLookup=True).count() == first == second
+
+
+def test_publishing_survives_a_failure_and_replaces_no_foreign_folder(spark, outputs):
+    outputs.publish("table", spark.range(2))
+    with pytest.raises(Exception, match="stopped"):
+        outputs.publish("table", failing(spark))
+    assert rows_of(spark.read.parquet(outputs.path("table"))) == [(0,), (1,)]
+    Path(outputs.path("foreign")).mkdir()
+    with pytest.raises(FileExistsError):
+        outputs.publish("foreign", spark.range(2))
 
 
 def test_each_load_counts_once_across_snapshots(spark, outputs):
@@ -118,6 +134,8 @@ def test_files_come_back_line_for_line(spark, tmp_path):
         "_sub/é.csv": ["﻿header", "one"],
         "only header.csv": ["header"],
         "": ["header", "nameless"],
+        "long_name-" * 25 + "é% +": ["header", "", " two words ", *map(str, range(9))],
+        "%" * 75: ["header", "escaped"],
     }
     lines = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, start=1)]
     lines.append(("headless.csv", 5, "kept"))
@@ -133,5 +151,6 @@ def test_only_a_plain_files_first_line_is_its_header(spark, configure, tmp_path)
     lines = [f"line {number}" for number in range(150)]
     (tmp_path / "long one.csv").write_text("\r\n".join(lines))
     (tmp_path / "short.csv").write_text("header\nlast\n")
+    assert "Arrow" not in plan_of(read_files(spark, str(tmp_path)))
     found = read_files(spark, str(tmp_path)).orderBy("file_name", "place").drop("place").collect()
     assert found == [*[("long one.csv", line) for line in lines[1:]], ("short.csv", "last")]
