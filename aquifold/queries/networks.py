@@ -9,7 +9,7 @@ from aquifold.bayes.graph import structure_of
 from aquifold.bayes.network import Network
 from aquifold.bayes.scores import FamilyScorer, compare_structures
 from aquifold.bayes.search import learn_structure
-from aquifold.plans.network import learn_and_query, load_network, save_network
+from aquifold.plans.network import learn_and_query, learn_network, load_network, save_network, score_reports
 from aquifold.sources.outputs import Outputs
 from aquifold.sources.tables import read_table
 
@@ -44,6 +44,13 @@ def network_learn_and_query(spark: SparkSession, data_dir: str, output_dir: str
     return learn_and_query(read_table(spark, data_dir, "water_use"), Outputs.at(spark, output_dir))
 
 
+def network_report_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn and save a scarcity network with its bins, and give each raw report a probability of scarcity."""
+    outputs = Outputs.at(spark, output_dir)
+    learn_network(read_table(spark, data_dir, "water_use"), outputs)
+    return score_reports(read_table(spark, data_dir, "water_reports"), outputs)
+
+
 def network_k2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The K2 score of every node under every possible set of parents."""
     scorer = _scorer(spark, data_dir)

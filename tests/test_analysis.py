@@ -42,6 +42,8 @@ def test_a_stopped_analysis_resumes_without_redoing_finished_stages(spark, tiny,
     assert summary[:9] == (rows, len(lines) - rows, median, scarce, *counts)
     assert summary.network_bic < 0 and 2 <= summary.elbow_k <= 9 and 2 <= summary.oversampled_k <= 9
     assert summary.best_model in QUICK_GRIDS and summary.best_accuracy > 0.6
+    charts = (outputs.folder(stage).read("silhouette_chart") for stage in ("clustering", "clustering_oversampled"))
+    assert [chart.where("error <= 0.01").count() for chart in charts] == [rows, rows + summary.synthetic_rows]
 
 
 def test_an_input_without_valid_lines_is_an_error(outputs, tmp_path):
