@@ -60,7 +60,8 @@ def repeated_fingerprints(
 ) -> DataFrame:
     """A stored table of the records whose `key` is also that of another record.
 
-    `fingerprint` turns a slice of `rows` into records of the structured type `record`, which has an int64 `key`.
+    `rows` has a `text`, and its other columns identify a row.
+    `fingerprint` turns a slice of them into records of the structured type `record`, which has an int64 `key`.
     `expected` is about how many records there are in all; it only sets the number of buckets.
     """
     buckets = int(expected / RECORDS_PER_BUCKET) + 1
@@ -78,5 +79,7 @@ def repeated_fingerprints(
             records = records[places_in(repeated, keys) < len(repeated)]
         return pa.table([np.ascontiguousarray(records[name]) for name in record.names], schema=schema)
 
-    packed = spread(rows.mapInArrow(pack, "bucket bigint, records binary"), "bucket")
+    # A record's bucket depends on those before it, so a task that is run again must see its rows in the same order.
+    ordered = rows.sortWithinPartitions(*rows.drop("text").columns)
+    packed = spread(ordered.mapInArrow(pack, "bucket bigint, records binary"), "bucket")
     return stored(packed.groupBy("bucket").applyInArrow(unpack, from_arrow_schema(schema)))

@@ -1,6 +1,6 @@
 """Shards of near-equal bytes by histogram sort (Kale and Krishnan 1993), with DataFrame functions only.
 
-Each document has a pseudo-random key. A round counts the exact bytes and rows between candidate boundaries, and only
+Each document has a pseudo-random key. A pass counts the exact bytes and rows between candidate boundaries, and only
 the intervals that hold a splitter which still misses its tolerance are probed more finely. Because the counts are
 exact, a document's shard and slot follow from one exchange.
 

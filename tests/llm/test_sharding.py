@@ -22,7 +22,7 @@ def test_balance_when_a_third_of_the_rows_are_copies(spark, any_size):
     distinct = [f"{number}" + "é" * rng.randint(0, 10) for number in range(2000)]
     texts = numbered([None, "", "z" * 60, *distinct, *distinct, *["the same again"] * 2000])
     places = by_id(assign_shards(documents(spark, texts, untidy=True), 7), "size", "shard", "slot")
-    assert {key: place[0] for key, place in places.items()} == {k: len((t or "").encode()) + 1 for k, t in texts.items()}
+    assert [places[key][0] for key in sorted(places)] == [len((text or "").encode()) + 1 for text in texts.values()]
     sizes = shard_bytes(places, 7)
     assert max(abs(size - sum(sizes) / 7) for size in sizes) <= 62
 
