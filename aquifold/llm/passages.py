@@ -159,7 +159,7 @@ def covered_spans(passages: pa.RecordBatch, repeated: np.ndarray, offsets: np.nd
 
 @dataclass(frozen=True)
 class Spans:
-    """Maximal spans of symbols in order, each with the row of its document."""
+    """Spans of symbols in order, each with the row of its document."""
 
     rows: np.ndarray
     starts: np.ndarray
@@ -167,14 +167,16 @@ class Spans:
     documents: int
 
     @classmethod
-    def merged(cls, lists: pa.ListArray) -> Spans:
-        """Join the spans of each sorted list where they overlap or touch."""
+    def of(cls, lists: pa.ListArray) -> Spans:
+        """From a sorted list for each document."""
         spans, offsets = list_values(lists)
-        rows = owners_of(offsets)
-        starts, stops = (field.to_numpy() for field in spans.flatten())
-        reached = np.maximum.accumulate(np.concatenate([[-1], (rows << 32) + stops]))
-        heads = np.flatnonzero((rows << 32) + starts > reached[:-1])
-        return cls(rows[heads], starts[heads], np.maximum.reduceat(stops, heads), len(lists))
+        return cls(owners_of(offsets), *(field.to_numpy() for field in spans.flatten()), len(lists))
+
+    def merged(self) -> Spans:
+        """The maximal spans: those of a document are joined where they overlap or touch."""
+        reached = np.maximum.accumulate(np.concatenate([[-1], (self.rows << 32) + self.stops]))
+        heads = np.flatnonzero((self.rows << 32) + self.starts > reached[:-1])
+        return Spans(self.rows[heads], self.starts[heads], np.maximum.reduceat(self.stops, heads), self.documents)
 
     def symbols(self) -> np.ndarray:
         """How many symbols the spans of each document cover."""
@@ -192,7 +194,11 @@ def apply_spans(
     """Hand every document of `texts` to `remove`, with its rows of `spans` merged into maximal ones."""
     lists = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 
+    def merge(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return (batch.set_column(1, "spans", Spans.of(batch["spans"]).merged().lists()) for batch in batches)
+
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return (remove(batch, Spans.merged(batch["spans"])) for batch in text_slices(batches))
+        return (remove(batch, Spans.of(batch["spans"])) for batch in text_slices(batches))
 
-    return attach(texts, stored(lists), "doc_id", "left").mapInArrow(run, schema)
+    maximal = stored(lists.mapInArrow(merge, f"doc_id bigint, spans {SPANS_TYPE}"))
+    return attach(texts, maximal, "doc_id", "left").mapInArrow(run, schema)
