@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from aquifold.kernels.arrays import run_starts
 from aquifold.llm.frames import stored
 from aquifold.llm.kernels.batches import Batches, text_slices
-from aquifold.llm.kernels.text import binary_array, count_values, offsets_of, places_in, run_starts, text_bytes
+from aquifold.llm.kernels.text import binary_array, count_values, offsets_of, places_in, text_bytes
 from aquifold.runtime import spread
 
 RECORDS_PER_BUCKET = 400_000

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from aquifold.llm.kernels.text import cut_ranges, gram_hashes, mix, run_starts
+from aquifold.kernels.arrays import mix, run_starts
+from aquifold.llm.kernels.text import cut_ranges, gram_hashes
 
 # Windows hashed at a time; few enough for the processor's cache.
 _STRIDE = 1 << 15

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from aquifold.llm.kernels.text import offsets_of, run_starts
+from aquifold.kernels.arrays import run_starts
+from aquifold.llm.kernels.text import offsets_of
 
 SLICE_BYTES = 1 << 20
 

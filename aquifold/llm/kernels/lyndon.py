@@ -11,8 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from aquifold.kernels.arrays import expand_ranges
-from aquifold.llm.kernels.text import owners_of, run_starts
+from aquifold.kernels.arrays import expand_ranges, run_starts
+from aquifold.llm.kernels.text import owners_of
 
 _COMPARED_AT_ONCE = 4096
 

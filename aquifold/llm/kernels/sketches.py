@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from aquifold.kernels.arrays import expand_ranges
-from aquifold.llm.kernels.text import Words, gram_hashes, mix, offsets_of, owners_of, run_starts
+from aquifold.kernels.arrays import expand_ranges, mix, run_starts
+from aquifold.llm.kernels.text import Words, gram_hashes, offsets_of, owners_of
 
 PART = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("band", "i1"), ("spare", "<i4")])
 

@@ -9,30 +9,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from aquifold.kernels.arrays import expand_ranges
+from aquifold.kernels.arrays import expand_ranges, mix, run_starts
 
-# The odd multipliers of the SplitMix64 generator.
-_GOLDEN, _FIRST, _SECOND = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], dtype=np.uint64)
+# 2^64 divided by the golden ratio: an odd multiplier that spreads neighbouring numbers far apart.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble integers one-to-one into unsigned 64-bit ones."""
-    mixed = values.astype(np.uint64) + _GOLDEN
-    mixed ^= mixed >> 30
-    mixed *= _FIRST
-    mixed ^= mixed >> 27
-    mixed *= _SECOND
-    mixed ^= mixed >> 31
-    return mixed
-
-
 def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of each `length` consecutive hashes, by doubling the stretch that a value stands for."""
     covered = 1
     while covered < length:
         step = min(covered, length - covered)
-        hashes = hashes[:-step] * _FIRST + hashes[step:]
+        hashes = hashes[:-step] * _GOLDEN + hashes[step:]
         hashes ^= hashes >> 29
         covered += step
     return hashes
@@ -48,13 +37,6 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
-def run_starts(*columns: np.ndarray) -> np.ndarray:
-    """The positions at which any of the columns differs from the position before, beginning with 0."""
-    changed = np.ones(len(columns[0]), dtype=bool)
-    changed[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return np.flatnonzero(changed)
-
-
 def count_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct integers in rising order, and how often each occurs."""
     ordered = np.sort(values, axis=None)

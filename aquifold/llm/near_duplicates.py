@@ -23,12 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.functions.arithmetic import sum_or_zero
+from aquifold.kernels.arrays import run_starts
 from aquifold.llm.components import connected_components
 from aquifold.llm.fingerprints import repeated_fingerprints
 from aquifold.llm.frames import attach, map_groups, stored, texts_of, without_ids
 from aquifold.llm.kernels.batches import Batches, text_slices
 from aquifold.llm.kernels.sketches import PART, ShingleSets, Verifier, sketch_parts
-from aquifold.llm.kernels.text import binary_array, run_starts
+from aquifold.llm.kernels.text import binary_array
 
 # A tile compares two blocks of a group, each of about this size.
 BLOCK_DOCUMENTS = 512

@@ -21,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aquifold.kernels.arrays import run_starts
 from aquifold.llm.fingerprints import repeated_fingerprints
 from aquifold.llm.frames import attach, stored, text_size
 from aquifold.llm.kernels.anchors import anchored_runs
 from aquifold.llm.kernels.batches import Batches, list_array, list_values, text_slices
-from aquifold.llm.kernels.text import Words, excerpts, marked_runs, offsets_of, owners_of, run_starts, text_bytes
+from aquifold.llm.kernels.text import Words, excerpts, marked_runs, offsets_of, owners_of, text_bytes
 from aquifold.runtime import spread
 
 # An anchor with more runs than this is crowded.

@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aquifold.kernels.arrays import run_starts
 from aquifold.llm.frames import map_groups, stored, texts_of
 from aquifold.llm.kernels.lyndon import later_copies, suffix_arrays
-from aquifold.llm.kernels.text import run_starts, text_bytes, without_stretches
+from aquifold.llm.kernels.text import text_bytes, without_stretches
 from aquifold.llm.passages import (
     BYTES,
     SPAN_SCHEMA,
