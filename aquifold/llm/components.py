@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from aquifold.llm.frames import stored
+from aquifold.llm.frames import stored, stored_step
 
 
 def _lowest_neighbours(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -16,6 +16,7 @@ def _lowest_neighbours(edges: DataFrame) -> tuple[DataFrame, int]:
     return stored(counted.drop("highest")), seen.get["forks"]
 
 
+@stored_step
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node that is linked to another; a component is named after its smallest node.
 
@@ -34,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         below = lowest.withColumnRenamed("node", "low")
         if not forks and edges.join(below, "low", "left_semi").isEmpty():
             roots = lowest.select("lowest").distinct().select("lowest", "lowest")
-            return stored(lowest.union(roots).toDF("node", "component"))
+            return lowest.union(roots).toDF("node", "component")
 
         # Large star: an edge skips its lower end and goes on to that end's lowest neighbour.
         skipped = stored(edges.join(below, "low", "left").select("high", F.coalesce("lowest", "low").alias("low")))

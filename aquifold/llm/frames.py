@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextvars import ContextVar
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +19,9 @@ BROADCAST_BYTES = 16 << 20
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The folders that `stored` has made within the innermost `stored_step`.
+_interim_folders: ContextVar[list[str]] = ContextVar("interim_folders")
+
 
 def stored(df: DataFrame) -> DataFrame:
     """Write `df` to the shared folder and read it back, so that what follows survives the loss of executors.
@@ -30,9 +35,28 @@ def stored(df: DataFrame) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
+    _interim_folders.get([]).append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator: store the result of a step, and then remove the interim tables that the step itself has stored."""
+
+    @wraps(step)
+    def run(*arguments, **options) -> DataFrame:
+        outer = _interim_folders.set(own_folders := [])
+        try:
+            df = step(*arguments, **options)
+        finally:
+            _interim_folders.reset(outer)
+        result, spark = stored(df), df.sparkSession
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, own_folders):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return result
+
+    return run
+
+
 def one_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows that have an id, each id once: the greatest `content` wins, and then the other columns decide.
 

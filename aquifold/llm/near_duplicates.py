@@ -26,7 +26,7 @@ from aquifold.functions.arithmetic import sum_or_zero
 from aquifold.kernels.arrays import run_starts
 from aquifold.llm.components import connected_components
 from aquifold.llm.fingerprints import repeated_fingerprints
-from aquifold.llm.frames import attach, map_groups, stored, texts_of, without_ids
+from aquifold.llm.frames import attach, map_groups, stored, stored_step, texts_of, without_ids
 from aquifold.llm.kernels.batches import Batches, text_slices
 from aquifold.llm.kernels.sketches import PART, ShingleSets, Verifier, sketch_parts
 from aquifold.llm.kernels.text import binary_array
@@ -130,12 +130,14 @@ class JaccardJoin:
         self._texts = texts_of(docs)
         self.classes = self._classes()
 
+    @stored_step
     def _classes(self) -> DataFrame:
         sets = stored(self._texts.mapInArrow(self._measure.profile, "doc_id bigint, n_shingles bigint, digest binary"))
         firsts = stored(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first")))
         representative = F.coalesce("first", "doc_id").alias("representative")
-        return stored(sets.join(firsts, "digest", "left").select("doc_id", "n_shingles", representative))
+        return sets.join(firsts, "digest", "left").select("doc_id", "n_shingles", representative)
 
+    @stored_step
     def _followers(self) -> DataFrame:
         """(leader, doc_id, n_shingles) for the representatives that follow a leader other than themselves."""
         copies = self.classes.where("doc_id != representative").select("doc_id")
@@ -149,14 +151,15 @@ class JaccardJoin:
         shared = sketches.agg(F.sort_array(F.collect_list(F.struct("holders", "key", "leader"))).alias("parts"))
         rarest = F.slice("parts.leader", 1, F.greatest(F.size("parts") - F.col("spare"), F.lit(0)))
         led = shared.select(F.explode(F.array_distinct(rarest)).alias("leader"), "doc_id").where("leader != doc_id")
-        return stored(led.distinct().join(self.classes, "doc_id").select("leader", "doc_id", "n_shingles"))
+        return led.distinct().join(self.classes, "doc_id").select("leader", "doc_id", "n_shingles")
 
     def _verify(self, tiles: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
         return map_groups(attach(self._texts, stored(tiles), "doc_id"), "tile", ("side", "doc_id"), work, schema)
 
+    @stored_step
     def _roots(self, tiles: DataFrame) -> DataFrame:
         schema = "leader bigint, doc_id bigint, n_shingles bigint, root bigint"
-        return stored(self._verify(tiles, self._measure.roots, schema))
+        return self._verify(tiles, self._measure.roots, schema)
 
     def _with_leaders(self, followers: DataFrame) -> DataFrame:
         leaders = self.classes.select(F.col("doc_id").alias("leader"), "doc_id", "n_shingles")
@@ -182,7 +185,7 @@ class JaccardJoin:
         tile = F.xxhash64("leader", "block").alias("tile")
         roots = self._roots(placed.select(tile, F.lit(0).alias("side"), *followers.columns))
 
-        split = roots.join(counts.where("blocks > 1"), "leader", "left_semi").where(~is_leader)
+        split = stored(roots.join(counts.where("blocks > 1"), "leader", "left_semi").where(~is_leader))
         apart = split.where("root != leader")
         if not apart.isEmpty():
             roots = roots.union(self._roots(_block_pairs(apart, split)))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from aquifold.kernels.arrays import run_starts
 from aquifold.llm.fingerprints import repeated_fingerprints
-from aquifold.llm.frames import attach, stored, text_size
+from aquifold.llm.frames import attach, stored, stored_step, text_size
 from aquifold.llm.kernels.anchors import anchored_runs
 from aquifold.llm.kernels.batches import Batches, list_array, list_values, text_slices
 from aquifold.llm.kernels.text import Words, excerpts, marked_runs, offsets_of, owners_of, text_bytes
@@ -103,6 +103,7 @@ def _cut_passages(batch: pa.RecordBatch, unit: Unit, window: int) -> pa.RecordBa
     )
 
 
+@stored_step
 def _route(pieces: DataFrame, unit: Unit, window: int, gram: int, role: Column, block_symbols: int) -> DataFrame:
     """`role` may use a run's `place`, the `earliest` place of its anchor and the anchor's number of `copies`."""
     place = F.struct("doc_id", (F.col("start") + F.col("first")).alias("symbol"))
@@ -118,7 +119,7 @@ def _route(pieces: DataFrame, unit: Unit, window: int, gram: int, role: Column,
         return (_cut_passages(batch, unit, window) for batch in text_slices(batches))
 
     schema = "block bigint, role int, doc_id bigint, start int, text binary"
-    return stored(pieces.join(wanted, ["doc_id", "start"]).mapInArrow(cut, schema))
+    return pieces.join(wanted, ["doc_id", "start"]).mapInArrow(cut, schema)
 
 
 def candidate_passages(texts: DataFrame, unit: Unit, window: int) -> tuple[DataFrame, DataFrame]:
@@ -189,17 +190,22 @@ class Spans:
         return list_array(spans, np.searchsorted(self.rows, np.arange(self.documents + 1)))
 
 
-def apply_spans(
-    texts: DataFrame, spans: DataFrame, remove: Callable[[pa.RecordBatch, Spans], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Hand every document of `texts` to `remove`, with its rows of `spans` merged into maximal ones."""
+def maximal_spans(spans: DataFrame) -> DataFrame:
+    """(doc_id, spans) from rows of SPAN_SCHEMA, joined where they overlap or touch."""
     lists = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 
     def merge(batches: Batches) -> Iterator[pa.RecordBatch]:
         return (batch.set_column(1, "spans", Spans.of(batch["spans"]).merged().lists()) for batch in batches)
 
+    return lists.mapInArrow(merge, f"doc_id bigint, spans {SPANS_TYPE}")
+
+
+def apply_spans(
+    texts: DataFrame, spans: DataFrame, remove: Callable[[pa.RecordBatch, Spans], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Hand every document of `texts` to `remove`, with its stored `maximal_spans`."""
+
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         return (remove(batch, Spans.of(batch["spans"])) for batch in text_slices(batches))
 
-    maximal = stored(lists.mapInArrow(merge, f"doc_id bigint, spans {SPANS_TYPE}"))
-    return attach(texts, maximal, "doc_id", "left").mapInArrow(run, schema)
+    return attach(texts, spans, "doc_id", "left").mapInArrow(run, schema)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.kernels.arrays import run_starts
-from aquifold.llm.frames import map_groups, stored, texts_of
+from aquifold.llm.frames import map_groups, stored, stored_step, texts_of
 from aquifold.llm.kernels.lyndon import later_copies, suffix_arrays
 from aquifold.llm.kernels.text import text_bytes, without_stretches
 from aquifold.llm.passages import (
@@ -25,6 +25,7 @@ from aquifold.llm.passages import (
     apply_spans,
     candidate_passages,
     covered_spans,
+    maximal_spans,
     place_crowded,
 )
 
@@ -48,13 +49,14 @@ def _collapse(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return distinct, spans.join(distinct, ["doc_id", "start"], "left_anti")
 
 
+@stored_step
 def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     placed, crowded = candidate_passages(texts, BYTES, length)
     crowded, crowded_copies = _collapse(crowded)
     recut, recut_copies = _collapse(place_crowded(crowded, BYTES, length))
     search = partial(_repeats_in_blocks, length=length)
     found = map_groups(placed.union(recut), "block", ("doc_id", "start"), search, SPAN_SCHEMA)
-    return found.union(crowded_copies).union(recut_copies)
+    return maximal_spans(found.union(crowded_copies).union(recut_copies))
 
 
 def _remove_bytes(batch: pa.RecordBatch, spans: Spans) -> pa.RecordBatch:

@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aquifold.llm.frames import attach, map_groups, one_per_id, stored, texts_of
+from aquifold.llm.frames import attach, map_groups, one_per_id, stored, stored_step, texts_of
 from aquifold.llm.kernels.automaton import SuffixAutomaton
 from aquifold.llm.kernels.batches import Batches, text_slices
 from aquifold.llm.kernels.text import Words, offsets_of, text_bytes, without_stretches
@@ -35,6 +35,7 @@ from aquifold.llm.passages import (
     apply_spans,
     candidate_passages,
     covered_spans,
+    maximal_spans,
     place_crowded,
 )
 
@@ -100,6 +101,7 @@ def _salted(passages: DataFrame, loads: DataFrame) -> DataFrame:
     return salted.withColumn("block", F.xxhash64("block", "salt")).select(*passages.columns)
 
 
+@stored_step
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     placed, crowded = candidate_passages(texts, WORDS, window)
     much_copied = place_crowded(crowded, WORDS, window)
@@ -110,7 +112,9 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
 
     shuffled = placed.union(_salted(much_copied.where(~is_broadcast), loads))
     spans = map_groups(shuffled, "block", _CORPUS_ORDER, partial(_match_in_place, window=window), SPAN_SCHEMA)
-    return spans.union(_match_by_broadcast(much_copied.where(is_broadcast), window)) if busiest else spans
+    if busiest:
+        spans = spans.union(_match_by_broadcast(much_copied.where(is_broadcast), window))
+    return maximal_spans(spans)
 
 
 def _remove_words(batch: pa.RecordBatch, spans: Spans) -> pa.RecordBatch:
