@@ -62,7 +62,8 @@ class ResourceSnapshot:
 
     def catch_up(self, resources: DataFrame, reports: DataFrame) -> None:
         """Take in whatever is new in a table to start from and in a stored feed of reports."""
-        planned = partial(unmerged_deliveries, reports, "received_at", self._table.loads())
+        merged = set(self._table.loads()) & set(self._quarantine.loads())
+        planned = partial(unmerged_deliveries, reports, "received_at", merged)
         with in_background(reports.sparkSession, planned) as deliveries:
             self.start(resources)
         for name, delivery in deliveries.result().items():

@@ -98,7 +98,7 @@ def as_if_large(configure, many_slices, monkeypatch):
         "operators.neighbours.MAX_LOOKUPS_PER_SHARD": 50,
         "operators.group_kmeans.ROWS_PER_TASK": 12,
         "classifiers.growing.ROWS_PER_TASK": 120,
-        "classifiers.trees.MAX_BROADCAST_NODES": 0,
+        "classifiers.voting.MAX_BROADCAST_NODES": 0,
         "bayes.inference.MAX_BROADCAST_ENTRIES": 0,
     }
     for name, value in limits.items():

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from aquifold.classifiers import growing, trees
+from aquifold.classifiers import growing, voting
 from aquifold.classifiers.experiment import Experiment, Fit, hold_out, whole_table
 from aquifold.classifiers.selection import evaluate
 from aquifold.classifiers.trees import MIN_SPLITS, Forest, Tree
@@ -80,9 +80,11 @@ def test_a_forest_is_the_same_when_spark_splits_and_scores_it(spark, configure,
     _, expected = results()
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     monkeypatch.setattr(growing, "ROWS_PER_TASK", 300)
-    monkeypatch.setattr(trees, "MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr(voting, "MAX_BROADCAST_NODES", 0)
     forest, found = results()
     assert found == expected and forest.table.where("stem = node AND rows > 300").isEmpty()
+    monkeypatch.setattr(voting, "MAX_BROADCAST_NODES", forest.table.count() * 2 // 3)
+    assert rows_of(forest.predict(experiment.rows)) == expected[1]
 
 
 def test_an_unlimited_tree_follows_a_narrow_band_like_an_exact_one(spark):
