@@ -23,7 +23,7 @@ def test_plain_files_give_the_same_lines_as_their_table(spark, tiny, tmp_path):
 
 
 def test_a_stopped_analysis_resumes_without_redoing_finished_stages(spark, tiny, outputs, monkeypatch):
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
