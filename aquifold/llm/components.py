@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.llm.frames import stored, stored_step
 
 
-def _lowest_neighbours(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Each node's lowest neighbour below itself, and how many nodes have several such neighbours."""
-    seen = Observation()
-    ends = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"), F.max("low").alias("highest"))
-    counted = ends.observe(seen, F.count_if(F.col("lowest") != F.col("highest")).alias("forks"))
-    return stored(counted.drop("highest")), seen.get["forks"]
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    """Each node's lowest neighbour below itself, and whether it has others there."""
+    lowest, forks = F.min("low").alias("lowest"), (F.min("low") != F.max("low")).alias("forks")
+    return stored(edges.groupBy(F.col("high").alias("node")).agg(lowest, forks))
 
 
 @stored_step
@@ -31,15 +29,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         return edges.toDF("node", "component")
 
     while True:
-        lowest, forks = _lowest_neighbours(edges)
+        lowest = _lowest_neighbours(edges)
         below = lowest.withColumnRenamed("node", "low")
-        if not forks and edges.join(below, "low", "left_semi").isEmpty():
+        if lowest.where("forks").isEmpty() and edges.join(below, "low", "left_semi").isEmpty():
             roots = lowest.select("lowest").distinct().select("lowest", "lowest")
-            return lowest.union(roots).toDF("node", "component")
+            return lowest.drop("forks").union(roots).toDF("node", "component")
 
         # Large star: an edge skips its lower end and goes on to that end's lowest neighbour.
         skipped = stored(edges.join(below, "low", "left").select("high", F.coalesce("lowest", "low").alias("low")))
         # Small star: a node keeps its lowest neighbour and hands the other lower ones over to it.
-        around = skipped.join(_lowest_neighbours(skipped)[0].withColumnRenamed("node", "high"), "high")
+        around = skipped.join(_lowest_neighbours(skipped).withColumnRenamed("node", "high"), "high")
         upper = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
         edges = stored(around.select(upper.alias("high"), F.col("lowest").alias("low")).distinct())

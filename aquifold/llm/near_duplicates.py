@@ -12,6 +12,7 @@ Shingles are compared by 64-bit hashes. No candidate is ever capped or sampled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -30,11 +31,13 @@ from aquifold.llm.frames import attach, map_groups, stored, stored_step, texts_o
 from aquifold.llm.kernels.batches import Batches, text_slices
 from aquifold.llm.kernels.sketches import PART, ShingleSets, Verifier, sketch_parts
 from aquifold.llm.kernels.text import binary_array
+from aquifold.runtime import task_count
 
 # A tile compares two blocks of a group, each of about this size.
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 250_000
 
+_MOST_GROWTH = 8
 _PAIR = pa.schema([("doc_id", pa.int64()), ("other_id", pa.int64()), ("similarity", pa.float64())])
 
 
@@ -86,9 +89,11 @@ class _Measure:
         return pa.concat_batches(found)
 
 
-def _block_counts(members: DataFrame, name: str) -> DataFrame:
+def _block_counts(members: DataFrame, name: str, enough: float = math.inf) -> DataFrame:
+    """How many blocks each group has. Rather than become more than `enough`, they grow up to _MOST_GROWTH times."""
     load = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)
-    return members.groupBy("leader").agg(F.ceil(load).alias(name))
+    blocks = F.greatest(F.least(load, F.lit(enough)), load / _MOST_GROWTH)
+    return members.groupBy("leader").agg(F.ceil(blocks).alias(name))
 
 
 def _own_block(blocks: str) -> Column:
@@ -100,8 +105,12 @@ def _every_block(blocks: str) -> Column:
 
 
 def _block_pairs(probes: DataFrame, others: DataFrame) -> DataFrame:
-    """Tiles in which every probe meets each of the others that has its leader."""
-    counts = stored(_block_counts(probes, "rows").join(_block_counts(others, "columns"), "leader"))
+    """Tiles in which every probe meets each of the others that has its leader.
+
+    A text is copied once for each block of the other side, so there are only enough blocks to keep the tasks busy.
+    """
+    enough = math.sqrt(task_count(probes.sparkSession))
+    counts = stored(_block_counts(probes, "rows", enough).join(_block_counts(others, "columns", enough), "leader"))
 
     def tiled(members: DataFrame, side: int, row: Column, column: Column) -> DataFrame:
         placed = members.join(counts, "leader").withColumn("row", row).withColumn("column", column)
