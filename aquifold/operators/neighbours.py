@@ -176,16 +176,15 @@ def _meet(visitors: DataFrame, pool: DataFrame, shards: pa.Table, answer: Callab
     """Apply `answer` to each shard of a cell's visitors together with all the cell's candidates."""
     routes, total = F.broadcast(pool.sparkSession.createDataFrame(shards)), int(shards["_shards"].to_numpy().sum())
 
-    def grouped(side: DataFrame, how: str, shard: Column) -> GroupedData:
-        sharded = side.join(routes, _CELL, how).withColumn("_shard", shard)
-        number = F.coalesce(F.col("_first") + F.col("_shard"), F.raise_error("the queries changed between two scans"))
+    def grouped(side: DataFrame, shard: Column) -> GroupedData:
+        sharded, number = side.join(routes, _CELL).withColumn("_shard", shard), F.col("_first") + F.col("_shard")
         return deal(sharded.select(*side.columns, number.alias("_shard")), "_shard", max(total, 1)).groupBy("_shard")
 
     def answer_shard(asking: pa.Table, candidates: pa.Table) -> pa.Table:
         return answer(asking.drop_columns("_shard"), candidates)
 
-    visiting = grouped(visitors, "left", random_index("shard", F.col("_shards"), *visitors.columns))
-    resident = grouped(pool, "inner", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
+    visiting = grouped(visitors, random_index("shard", F.col("_shards"), *visitors.columns))
+    resident = grouped(pool, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
     return visiting.cogroup(resident).applyInArrow(answer_shard, schema)
 
 
@@ -228,7 +227,7 @@ def search_neighbours(
     Those are up to k structs of distance, row_id and the `carry` columns, nearest first, where equal distances go to
     the smaller row_id. Both tables have an int `part` and features that are not null, and candidates have a `row_id`.
     With a `digest`, its rows are returned instead. With a `slack`, fewer queries leave their cell, and the last
-    neighbour is at most 1 + slack times as far away as the true one. The queries are scanned twice.
+    neighbour is at most 1 + slack times as far away as the true one.
     """
     fields, parts = ("row_id", *carry), {part for search in searches for part in search.candidate_parts}
     thinned = _thinned(candidates.where(F.col("part").isin(sorted(parts))), features, fields, k)
@@ -237,7 +236,7 @@ def search_neighbours(
     layouts = _lay_out(thinned, features, searches, rows, cell_rows)
     work = _CellWork(tuple(features), layouts, k, fields, slack, digest.function if digest else lambda answers: answers)
     pool = _in_cells(thinned, work, lambda search: search.candidate_parts)
-    located = _in_cells(queries, work, lambda search: search.query_parts)
+    located = pin(_in_cells(queries, work, lambda search: search.query_parts))
 
     found = f"search int, neighbours array<struct<distance double, {schema_text(thinned.select(*fields))}>>"
     settled = digest.schema if digest else f"{schema_text(queries)}, {found}"

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from aquifold.kernels.arrays import rows_by_value
 
+MAX_COLLECTED_TASKS = 64
+
 
 def sum_arrays(
     df: DataFrame, tally: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
 ) -> dict[int, np.ndarray]:
     """Add up, by key, the arrays that `tally` makes of each batch of rows, and return the sums flattened.
 
-    Each task adds up its own batches and Spark adds up the tasks, so what comes back is one array per key however
-    large the table is. The caller decides on the keys and so bounds their number.
+    Each task adds up its own batches. The sums of a few tasks are collected as they are, and those of many are first
+    added up by Spark, so what comes back is bounded however large the table is. The caller bounds the number of keys.
     """
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,6 +39,7 @@ def sum_arrays(
             )
 
     partial_sums = df.mapInArrow(task_sums, "key bigint, slot bigint, value double")
-    totals = partial_sums.groupBy("key", "slot").agg(F.sum("value").alias("value")).toArrow().sort_by("slot")
-    values = totals["value"].to_numpy()
-    return {key: values[slots] for key, slots in rows_by_value(totals["key"].to_numpy())}
+    if df.rdd.getNumPartitions() > MAX_COLLECTED_TASKS:
+        partial_sums = partial_sums.groupBy("key", "slot").agg(F.sum("value"))
+    keys, slots, values = (column.to_numpy() for column in partial_sums.toArrow())
+    return {key: np.bincount(slots[rows], values[rows]) for key, rows in rows_by_value(keys)}

@@ -7,6 +7,7 @@ from tests.support import assert_rows
 
 NAMES = [
     "basin_scarcity_label",
+    "kmeans_assign",
     "basin_elbow_clustering",
     "basin_silhouette_scores",
     "approx_silhouette_score",
