@@ -118,7 +118,7 @@ def fit_languages(docs: DataFrame, pieces: str = "byte_bpe_multi_50k.tiktoken",
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, lang_pred, score) from the text alone: the likeliest language and its posterior probability.
+    """(doc_id, lang_pred, score) from the whole text alone, however long: the likeliest language and its posterior.
 
     A tie goes to the first language in the alphabet. A text that is null or has no letter gets `und` and score 0, as
     does every text if no language was learned. Rows without an id are left out, a repeated id counts once, other

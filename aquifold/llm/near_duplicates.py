@@ -126,8 +126,8 @@ class JaccardJoin:
 
     Words are what stands between ASCII white space, with A-Z lower-cased. A text with fewer than `shingle_words` words
     has them as its one shingle. A null text, or one without words, has no shingles and links with nothing. A pair right
-    at the threshold links. Rows without an id are left out, a repeated id counts once, other columns are ignored, and
-    no rows give no rows.
+    at the threshold links, and a very long text is read whole. Rows without an id are left out, a repeated id counts
+    once, other columns are ignored, and no rows give no rows.
 
     `classes` has (doc_id, n_shingles, representative) for every document: the smallest id with the same shingles.
     """

@@ -80,7 +80,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     the first stays whole. Strings never cross documents and are judged on the input, not on what is left of it.
 
     Returns per document: doc_id; n_bytes; n_removed; spans, the maximal removed ranges; and kept, the remaining
-    bytes, which may be cut within a character. A null text is empty, and a text shorter than `length` stays as it is.
+    bytes, which may be cut within a character. A null text is empty, a text shorter than `length` stays as it is, and
+    a very long one is read whole.
+
     Rows without an id are left out, a repeated id counts once, other columns are ignored, and no rows give no rows.
     """
     texts = texts_of(docs)

@@ -144,7 +144,9 @@ def remove_repeated_words(docs: DataFrame, window: int = 50) -> DataFrame:
     the input, not on what is left of it.
 
     Returns per document: doc_id; n_words; n_removed; spans, the maximal removed ranges of words; and text, what is
-    left with its own white space. A null text gives an empty one, and a text shorter than a window stays as it is.
+    left with its own white space. A null text gives an empty one, a text shorter than a window stays as it is, and a
+    very long one is read whole.
+
     Rows without an id are left out, a repeated id counts once, other columns are ignored, and no rows give no rows.
     """
     texts = texts_of(docs)

@@ -94,8 +94,9 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.002) -> Dat
     A shard's bytes differ from the mean by at most `tolerance` of it, or by the largest document if that is more.
     Equal texts share a shard unless that bound forbids it. The order is a shuffle that depends only on texts and ids.
 
-    A null text has size 1, and with fewer documents than shards some stay empty. Other columns are passed through.
-    Rows without an id are left out, a repeated id counts once, and no rows give no rows.
+    A null or empty text has size 1, a very long one is never cut, and with too few documents some shards stay empty.
+    Other columns are passed through, except any that has the name of an added one. Rows without an id are left out,
+    a repeated id counts once, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
