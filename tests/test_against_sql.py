@@ -1,9 +1,11 @@
 """Every query that has an exact result gives the same rows as its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from aquifold.cli import catalogue
 from tests.support import assert_matches_sql
@@ -17,6 +19,17 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, data_dir):
+    """On small tables a query mostly waits for its many short jobs, so several are compared at a time."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(inheritable_thread_target(spark)(compare), name) for name in STATEMENTS}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -11,7 +11,12 @@ from aquifold.plans import analysis
 from aquifold.queries.ingest_sql import CHECKED_LINES
 from tests.support import connect, rows_of
 
-QUICK_GRIDS = {"logistic": [{"C": 100}], "tree": [{"max_depth": 5}, {"max_depth": 10}]}
+QUICK_GRIDS = {
+    "logistic": [{"C": 1}, {"C": 100}],
+    "tree": [{"max_depth": 5}, {"max_depth": 10}, {"max_depth": None}],
+    "forest": [{"n_estimators": 10}, {"max_depth": None}],
+    "knn": [{"n_neighbors": 3}, {"weights": "distance"}],
+}
 
 
 def test_plain_files_give_the_same_lines_as_their_table(spark, tiny, tmp_path):
@@ -42,6 +47,9 @@ def test_a_stopped_analysis_resumes_without_redoing_finished_stages(spark, tiny,
     assert summary[:9] == (rows, len(lines) - rows, median, scarce, *counts)
     assert summary.network_bic < 0 and 2 <= summary.elbow_k <= 9 and 2 <= summary.oversampled_k <= 9
     assert summary.best_model in QUICK_GRIDS and summary.best_accuracy > 0.6
+    trainings = (outputs.folder(stage).read("comparison") for stage in ("training", "training_oversampled"))
+    tested = [(row.accuracy, row.model_name) for comparison in trainings for row in comparison.collect()]
+    assert len(tested) == 8 and (max(tested)[0], summary.best_model) in tested
     charts = (outputs.folder(stage).read("silhouette_chart") for stage in ("clustering", "clustering_oversampled"))
     assert [chart.where("error <= 0.01").count() for chart in charts] == [rows, rows + summary.synthetic_rows]
 
