@@ -73,14 +73,17 @@ class _Work:
         return {"row_id": rows["row_id"], "group": group, **fit.assign(self._values(rows))}
 
 
-def _seeding_samples(rows: DataFrame, large: DataFrame, features: Sequence[str], size: int, seed: int) -> DataFrame:
+def _seeding_samples(rows: DataFrame, features: Sequence[str], size: int, seed: int) -> DataFrame:
     """The distinct points of each varied group with weights: all if there are up to `size`, else under 3 * `size`.
 
     Points with many copies or far from the mean are favoured.
     """
     distinct = pin(rows.groupBy("group", *features).agg(F.count("*").alias("copies"), F.min("row_id").alias("row_id")))
     varied = distinct.groupBy("group").agg(F.count("*").alias("points")).where(F.col("points") > max(SWEEP))
-    points = lookup(distinct, pin(large.join(varied, "group")), "group", "row_id", "inner")
+    measures = {"lows": F.min, "highs": F.max, "means": F.avg, "variances": F.var_pop}
+    figures = [F.array(*map(measure, features)).alias(name) for name, measure in measures.items()]
+    groups = rows.groupBy("group", "count").agg(*figures).join(varied, "group")
+    points = lookup(distinct, pin(groups), "group", "row_id", "inner")
     squares = ((F.col(name) - F.col("means")[at]) ** 2 for at, name in enumerate(features))
     remoteness = added(ratio_or_zero(square, F.col("variances")[at]) for at, square in enumerate(squares))
     share = 1 / F.col("points") + F.col("copies") / F.col("count") * (1 + remoteness / len(features))
@@ -140,9 +143,7 @@ def elbow_cluster_groups(
     rows_per_task, work = rows_per_task or ROWS_PER_TASK, _Work(tuple(features), seed, settled_share)
     points = without_missing(df, [group, *features]).select("row_id", F.col(group).alias("group"), *features)
     schema = f"{points.select('row_id', 'group').schema.toNullable().toDDL()}, k int, cluster_id int"
-    measures = {"lows": F.min, "highs": F.max, "means": F.avg, "variances": F.var_pop}
-    figures = [F.array(*map(measure, features)).alias(name) for name, measure in measures.items()]
-    sizes = points.groupBy("group").agg(F.count("*").alias("count"), F.min("row_id").alias("first_row"), *figures)
+    sizes = points.groupBy("group").agg(F.count("*").alias("count"), F.min("row_id").alias("first_row"))
     large = pin(sizes.where(F.col("count") > min(rows_per_task, seeding_points)))
 
     def in_one_task(rows: DataFrame) -> DataFrame:
@@ -150,9 +151,9 @@ def elbow_cluster_groups(
 
     if large.isEmpty():
         return in_one_task(points).withColumnRenamed("group", group)
-    marked = lookup(points, large.select("group", "count", "first_row"), "group", "row_id")
+    marked = lookup(points, large, "group", "row_id")
     small_rows, large_rows = marked.where("count IS NULL").select(*points.columns), marked.where("count IS NOT NULL")
-    samples = _seeding_samples(large_rows, large, features, seeding_points, seed)
+    samples = _seeding_samples(large_rows, features, seeding_points, seed)
     clustered = in_one_task(small_rows).union(_cluster_in_blocks(large_rows, samples, work, rows_per_task, schema))
     return clustered.withColumnRenamed("group", group)
 

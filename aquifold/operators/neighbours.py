@@ -221,17 +221,18 @@ def search_neighbours(
     digest: Digest | None = None,
     slack: float = 0.0,
     cell_rows: int | None = None,
+    candidate_rows: int | None = None,
 ) -> DataFrame:
     """Each query once for every `search` (an index) that covers its part, with its `neighbours`.
 
     Those are up to k structs of distance, row_id and the `carry` columns, nearest first, where equal distances go to
     the smaller row_id. Both tables have an int `part` and features that are not null, and candidates have a `row_id`.
     With a `digest`, its rows are returned instead. With a `slack`, fewer queries leave their cell, and the last
-    neighbour is at most 1 + slack times as far away as the true one.
+    neighbour is at most 1 + slack times as far away as the true one. `candidate_rows`, if known, saves a count.
     """
     fields, parts = ("row_id", *carry), {part for search in searches for part in search.candidate_parts}
     thinned = _thinned(candidates.where(F.col("part").isin(sorted(parts))), features, fields, k)
-    rows = thinned.count()
+    rows = candidate_rows or thinned.count()
     cell_rows = cell_rows or _cell_rows(rows, queries.sparkSession.sparkContext.defaultParallelism)
     layouts = _lay_out(thinned, features, searches, rows, cell_rows)
     work = _CellWork(tuple(features), layouts, k, fields, slack, digest.function if digest else lambda answers: answers)

@@ -78,7 +78,8 @@ def synthetic_rows(
     points = rows.select("row_id", "part", *[F.col(name).cast("double") for name in features])
     searches = [Search((index,), growth.parts, growth.distance) for index, growth in enumerate(growths)]
     sources = _draw_sources(points, growths, seed)
-    found = search_neighbours(sources, points, features, searches, neighbours + 1, carry=features)
+    known = growths[0].size if len(growths) == 1 else None
+    found = search_neighbours(sources, points, features, searches, neighbours + 1, carry=features, candidate_rows=known)
     others = F.slice(F.filter("neighbours", lambda n: n["row_id"] != F.col("row_id")), 1, neighbours)
     choice = random_index("smote neighbour", F.greatest(F.size(others), F.lit(1)), "row_id", "point_id", seed=seed)
     paired = found.withColumn("partner", F.coalesce(F.get(others, choice), F.get("neighbours", 0)))
