@@ -17,11 +17,12 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aquifold.llm.frames import attach, map_groups, one_per_id, stored, stored_step, texts_of
+from aquifold.llm.frames import map_groups, one_per_id, stored, stored_step, texts_of
 from aquifold.llm.kernels.automaton import SuffixAutomaton
 from aquifold.llm.kernels.batches import Batches, text_slices
 from aquifold.llm.kernels.text import Words, offsets_of, text_bytes, without_stretches
@@ -38,6 +39,7 @@ from aquifold.llm.passages import (
     maximal_spans,
     place_crowded,
 )
+from aquifold.runtime import schema_text
 
 # A broadcast shard holds at most `passages.CROWDED_BLOCK_SYMBOLS` runs of windows.
 MAX_BROADCAST_SHARDS = 256
@@ -160,11 +162,18 @@ def drop_repeated_words(docs: DataFrame, window: int = 50) -> DataFrame:
     A document that loses all its words goes, and one that loses some has `text` and any `n_chars` brought up to date.
     The others, null and empty ones included, stay as they are. Rows without an id go, and a repeated id counts once.
     """
-    cut = remove_repeated_words(docs, window).where("n_removed > 0")
-    changes = stored(cut.select("doc_id", F.col("text").alias("left")))
-    rows = one_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    changed = F.col("row").withField("text", F.col("left"))
+
+    def remove(batch: pa.RecordBatch, spans: Spans) -> pa.RecordBatch:
+        changed = pa.array(spans.symbols() > 0)
+        text = pc.if_else(changed, _remove_words(batch, spans)["text"], batch["text"])
+        return pa.record_batch({"row": batch["row"], "text": text, "changed": changed})
+
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    rows = one_per_id(docs).select("doc_id", others, F.col("text").cast("string"))
+    schema = f"{schema_text(rows.drop('doc_id'))}, changed boolean"
+    cut = apply_spans(rows, _repeated_spans(texts_of(docs), window), remove, schema)
+    row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        changed = changed.withField("n_chars", F.length("left").cast(docs.schema["n_chars"].dataType))
-    kept = attach(rows, changes, "doc_id", "left").where(~F.col("left").eqNullSafe(""))
-    return kept.select(F.when(F.col("left").isNull(), F.col("row")).otherwise(changed).alias("row")).select("row.*")
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(F.col("changed"), length).otherwise(F.col("row.n_chars")))
+    return cut.where("NOT changed OR text != ''").select(row.alias("row")).select("row.*")
