@@ -16,7 +16,9 @@ from aquifold.operators.joins import measured_bytes
 from aquifold.runtime import scratch_path, spread
 
 BROADCAST_BYTES = 16 << 20
+ARROW_BATCH_BYTES = 8 << 20
 
+_ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The folders that `stored` has made within the innermost `stored_step`.
@@ -70,7 +72,13 @@ def one_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "text"
 
 
 def texts_of(docs: DataFrame, *more: str) -> DataFrame:
-    """Just `doc_id`, `text` and the columns in `more`, with each document once."""
+    """Just `doc_id`, `text` and the columns in `more`, with each document once.
+
+    Unless the session has chosen a size for Arrow batches, it gets ARROW_BATCH_BYTES. At Spark's default, each task
+    would hold 64 MB of text several times over, in the JVM and in Python.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(_ARROW_BATCH, settings.get(_ARROW_BATCH, str(ARROW_BATCH_BYTES)))
     return one_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more))
 
 
