@@ -34,10 +34,10 @@ from aquifold.llm.kernels.text import binary_array
 from aquifold.runtime import task_count
 
 # A tile compares two blocks of a group, each of about this size.
-BLOCK_DOCUMENTS = 512
-BLOCK_SHINGLES = 250_000
+BLOCK_DOCUMENTS = 96
+BLOCK_SHINGLES = 60_000
 
-_MOST_GROWTH = 8
+_MOST_GROWTH = 32
 _PAIR = pa.schema([("doc_id", pa.int64()), ("other_id", pa.int64()), ("similarity", pa.float64())])
 
 
