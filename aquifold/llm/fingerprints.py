@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from aquifold.kernels.arrays import run_starts
 from aquifold.llm.frames import stored
-from aquifold.llm.kernels.batches import Batches, text_slices
+from aquifold.llm.kernels.batches import Batches, release_memory, text_slices
 from aquifold.llm.kernels.text import binary_array, count_values, offsets_of, places_in, text_bytes
 from aquifold.runtime import spread
 
@@ -78,6 +78,7 @@ def repeated_fingerprints(
             distinct, counts = count_values(keys)
             repeated = distinct[counts > 1]
             records = records[places_in(repeated, keys) < len(repeated)]
+        release_memory()
         return pa.table([np.ascontiguousarray(records[name]) for name in record.names], schema=schema)
 
     # A record's bucket depends on those before it, so a task that is run again must see its rows in the same order.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -17,12 +19,20 @@ SLICE_BYTES = 1 << 20
 Batches = Iterable[pa.RecordBatch]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would else stay as large as at their busiest."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Non-empty slices whose column `text` holds less than `size` bytes before its last value."""
     for batch in batches:
         before = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         for start, stop in pairwise([*run_starts(before // size).tolist(), batch.num_rows]):
             yield batch.slice(start, stop - start)
+    release_memory()
 
 
 def whole_groups(batches: Batches, key: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aquifold.kernels.arrays import expand_ranges
 from aquifold.llm.frames import stored, texts_of
-from aquifold.llm.kernels.batches import Batches, text_slices
+from aquifold.llm.kernels.batches import Batches, release_memory, text_slices
 from aquifold.llm.kernels.patterns import Pattern, plan_packing
 from aquifold.llm.kernels.text import binary_array, offsets_of
 from aquifold.llm.kernels.tokens import TOKEN, Encoder
@@ -63,6 +63,7 @@ def token_pieces(
         for lot in batched(text_slices(batches), _SLICES_PER_LOT):
             for batch, encoded in zip(lot, encoder.encode([batch["text"] for batch in lot])):
                 yield _pieces(batch["doc_id"], *encoded, capacity, end_id)
+        release_memory()
 
     return texts_of(docs).mapInArrow(encode, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
