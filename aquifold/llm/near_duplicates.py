@@ -16,7 +16,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,8 @@ BLOCK_DOCUMENTS = 96
 BLOCK_SHINGLES = 60_000
 
 _MOST_GROWTH = 32
+# So many blocks of documents may be compared with all of their group without first trying to make them fewer.
+_FEW_BLOCKS = 8
 _PAIR = pa.schema([("doc_id", pa.int64()), ("other_id", pa.int64()), ("similarity", pa.float64())])
 
 
@@ -121,6 +123,13 @@ def _block_pairs(probes: DataFrame, others: DataFrame) -> DataFrame:
     return across.union(tiled(others, 1, _every_block("rows"), _own_block("columns")))
 
 
+def _outside_largest(members: DataFrame) -> DataFrame:
+    """The members that do not have the most common `root` of their group."""
+    sizes = members.groupBy("leader", "root").count()
+    largest = stored(sizes.groupBy("leader").agg(F.max_by("root", F.struct("count", "root")).alias("root")))
+    return stored(members.join(largest, ["leader", "root"], "left_anti"))
+
+
 class JaccardJoin:
     """Links the documents whose sets of word shingles have a Jaccard similarity of `threshold` or more.
 
@@ -174,6 +183,30 @@ class JaccardJoin:
         leaders = self.classes.select(F.col("doc_id").alias("leader"), "doc_id", "n_shingles")
         return followers.union(leaders.join(followers.select("leader").distinct(), "leader"))
 
+    def _across_blocks(self, members: DataFrame, links: DataFrame) -> DataFrame:
+        """Complete the `links` (doc_id, root) among the members of groups that have several `blocks`.
+
+        The largest component of a group needs no comparisons within itself, and all other members must meet the whole
+        group. While those are many, the group is dealt to its blocks anew. That costs one more pass and ties the blocks
+        of near copies together even if none resembles the leader. It ends once a deal no longer halves their number.
+        """
+        apart, before = _outside_largest(members), math.inf
+        for deal in count():
+            crowded = apart.groupBy("leader").count().where(F.col("count") > _FEW_BLOCKS * BLOCK_DOCUMENTS)
+            left = crowded.agg(sum_or_zero(F.col("count"))).first()[0]
+            if not 0 < left <= before / 2:
+                break
+            tile = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id", F.lit(deal)), F.col("blocks"))).alias("tile")
+            dealt = members.join(stored(crowded), "leader", "left_semi")
+            roots = self._roots(dealt.select(tile, F.lit(0).alias("side"), "leader", "doc_id", "n_shingles"))
+            links = connected_components(links.union(roots.select(*links.columns))).toDF(*links.columns)
+            relabelled = members.drop("root").join(links, "doc_id", "left")
+            members = stored(relabelled.withColumn("root", F.coalesce("root", "doc_id")))
+            apart, before = _outside_largest(members), left
+        if apart.isEmpty():
+            return links
+        return links.union(self._roots(_block_pairs(apart, members)).select(*links.columns))
+
     def pairs(self) -> DataFrame:
         """(doc_id, other_id, similarity) for every linked pair of representatives, the smaller id first."""
         members = stored(self._with_leaders(self._followers()))
@@ -183,8 +216,8 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """(doc_id, n_shingles, component_id, representative) per document; a component has its smallest document's id.
 
-        No pairs are formed. Each block of a group is first compared within itself and with the leader, which settles
-        a huge group of near copies in linear time. Only what is still apart from the leader meets the other blocks.
+        No pairs are formed. Each block of a group is first compared within itself and with the leader. Only what stays
+        apart from the bulk of a group meets the other blocks, so a huge group of near copies takes linear time.
         """
         followers = self._followers()
         counts = stored(_block_counts(followers, "blocks"))
@@ -194,12 +227,12 @@ class JaccardJoin:
         tile = F.xxhash64("leader", "block").alias("tile")
         roots = self._roots(placed.select(tile, F.lit(0).alias("side"), *followers.columns))
 
-        split = stored(roots.join(counts.where("blocks > 1"), "leader", "left_semi").where(~is_leader))
-        apart = split.where("root != leader")
-        if not apart.isEmpty():
-            roots = roots.union(self._roots(_block_pairs(apart, split)))
+        links = roots.select("doc_id", "root")
+        split = stored(roots.join(counts.where("blocks > 1"), "leader").where(~is_leader))
+        if not split.where("root != leader").isEmpty():
+            links = self._across_blocks(split, links)
 
-        linked = connected_components(roots.select("doc_id", "root")).withColumnRenamed("node", "representative")
+        linked = connected_components(links).withColumnRenamed("node", "representative")
         component = F.coalesce("component", "representative").alias("component_id")
         labelled = self.classes.join(linked, "representative", "left")
         return labelled.select("doc_id", "n_shingles", component, "representative")

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from aquifold.llm import near_duplicates
 from aquifold.llm.components import connected_components
 from aquifold.llm.near_duplicates import JaccardJoin, drop_near_duplicates
 from aquifold.runtime import local_table
@@ -54,6 +55,27 @@ def test_links_and_components_equal_brute_force(spark, texts, any_size, length,
     assert sorted(join.pairs().collect()) == sorted(between_firsts)
 
 
+def test_near_copies_that_are_unlike_their_leader_do_not_all_meet_each_other(spark, monkeypatch):
+    rng = random.Random(4)
+    article = words(rng, 200)
+    outlier, copies = article[:170] + words(rng, 30), [article + words(rng, 1) for _ in range(300)]
+    borderline = [edited(rng, article, rng.randint(4, 6)) for _ in range(20)]
+    texts = numbered([" ".join(part) for part in (outlier, *copies, *borderline)])
+    sets = {key: shingles(text, 5) for key, text in texts.items()}
+    links = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+
+    probed, block_pairs = set(), near_duplicates._block_pairs
+
+    def watched(probes, others):
+        probed.update(row.doc_id for row in probes.collect())
+        return block_pairs(probes, others)
+
+    monkeypatch.setattr(near_duplicates, "_block_pairs", watched)
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 12)
+    assert by_id(JaccardJoin(documents(spark, texts)).components(), "component_id") == flood(sets, links)
+    assert len(probed) <= len(borderline)
+
+
 def test_dropping_keeps_the_first_of_each_group_and_all_without_words(spark):
     docs = documents(spark, {1: None, 2: None, 3: "One two", 4: "one  two", 5: "three"}, untidy=True)
     kept = drop_near_duplicates(docs)
