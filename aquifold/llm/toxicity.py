@@ -53,13 +53,16 @@ def _choose_examples(texts: DataFrame, labels: DataFrame, per_label: int) -> Dat
 
 
 def _holders_by_label(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """For each term, the texts of either label that use it at least once, and those that do so at least twice."""
     for batch in text_slices(batches):
         owners, hashes = _terms(batch["text"])
         encoded = pc.dictionary_encode(hashes)
-        held, _ = count_values(encoded.indices.to_numpy() * np.int64(len(batch)) + owners)
+        held, uses = count_values(encoded.indices.to_numpy() * np.int64(len(batch)) + owners)
         terms, owners = np.divmod(held, len(batch))
-        toxic = np.bincount(terms, batch["toxic"].to_numpy()[owners]).astype(np.int64)
-        yield pa.record_batch({"term": encoded.dictionary, "toxic": toxic, "harmless": np.bincount(terms) - toxic})
+        toxic, twice = batch["toxic"].to_numpy()[owners] == 1, uses > 1
+        kinds = {"toxic": toxic, "harmless": ~toxic, "toxic_twice": toxic & twice, "harmless_twice": ~toxic & twice}
+        holders = {name: np.bincount(terms[kind], minlength=len(encoded.dictionary)) for name, kind in kinds.items()}
+        yield pa.record_batch({"term": encoded.dictionary, **holders})
 
 
 def _log_likelihood(hits: Column, trials: int) -> Column:
@@ -68,18 +71,27 @@ def _log_likelihood(hits: Column, trials: int) -> Column:
 
 
 def _telling_terms(texts: DataFrame, examples: DataFrame, most: int) -> np.ndarray:
-    """The hashes of the terms that lean most clearly to the toxic examples, by the likelihood-ratio test."""
+    """The hashes of the terms that lean most clearly to the toxic examples, by the likelihood-ratio test.
+
+    Both using a term and repeating it are tested. With few examples, the odd harmless use hides a term from the first
+    test, though only toxic texts dwell on it.
+    """
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return np.empty(0, np.int64)
+    total = sizes[0] + sizes[1]
+
+    def gain(toxic: Column, harmless: Column) -> Column:
+        apart = _log_likelihood(toxic, sizes[1]) + _log_likelihood(harmless, sizes[0])
+        leans = toxic / sizes[1] >= _MIN_LIFT * harmless / sizes[0]
+        return F.when(leans, apart - _log_likelihood(toxic + harmless, total))
+
     sample = texts.join(F.broadcast(examples.select("doc_id", "toxic")), "doc_id")
-    holders = sample.mapInArrow(_holders_by_label, "term bigint, toxic bigint, harmless bigint").groupBy("term")
-    toxic, harmless, total = F.sum("toxic"), F.sum("harmless"), sizes[0] + sizes[1]
-    apart = _log_likelihood(toxic, sizes[1]) + _log_likelihood(harmless, sizes[0])
-    gain = apart - _log_likelihood(toxic + harmless, total)
+    schema = "term bigint, toxic bigint, harmless bigint, toxic_twice bigint, harmless_twice bigint"
+    best = F.greatest(gain(F.sum("toxic"), F.sum("harmless")), gain(F.sum("toxic_twice"), F.sum("harmless_twice")))
+    gains = sample.mapInArrow(_holders_by_label, schema).groupBy("term").agg(best.alias("gain"))
     # More examples bring more terms that could pass by chance, so the bar rises with their number.
-    telling = (gain >= math.log(total)) & (toxic / sizes[1] >= _MIN_LIFT * harmless / sizes[0])
-    ranked = holders.agg(gain.alias("gain"), telling.alias("telling")).where("telling").orderBy(F.desc("gain"), "term")
+    ranked = gains.where(F.col("gain") >= math.log(total)).orderBy(F.desc("gain"), "term")
     return np.array([row.term for row in ranked.limit(most).collect()], np.int64)
 
 

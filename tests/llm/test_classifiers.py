@@ -42,6 +42,17 @@ def test_toxicity_with_a_bounded_sample_and_odd_rows(spark, any_size):
         assert all((example.example_id, truth[key]) in known and example.cosine > 0.5 for example in evidence)
 
 
+def test_a_word_that_only_toxic_texts_repeat_is_learned_despite_harmless_uses(spark):
+    rng = random.Random(9)
+    # A nonsense word stands in for an insult that also has an innocent meaning.
+    vocabulary, uses = words(rng, 300), [4, 1, 1, 0, 0] * 30
+    texts = numbered([" ".join(prose(rng, vocabulary, 80) + ["zork"] * times) for times in uses])
+    truth = {key: int(times > 1) for key, times in zip(texts, uses)}
+    labels = local_table(spark, list(truth.items())[:100], LABELS)
+    scored = score_toxicity(documents(spark, texts), labels)
+    assert {row.doc_id: int(row.score >= 0.5) for row in scored.collect()} == truth
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 0), (2, 0), (3, 1)]])
 def test_nothing_is_toxic_without_evidence(spark, labels):
     docs = documents(spark, {1: "one", 2: None, 3: "three"}, untidy=True)
