@@ -90,6 +90,7 @@ def as_if_large(configure, many_slices, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     limits = {
+        "operators.allocation.CANDIDATES_PER_SLICE": 25,
         "operators.joins.BROADCAST_BYTES": 0,
         "operators.joins.ROWS_PER_SALT": 5,
         "operators.ordering.MAX_BROADCAST_RUNS": 0,

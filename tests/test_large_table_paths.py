@@ -20,6 +20,10 @@ NAMES = [
     "tree_classify",
     "fact_total_usage",
     "prediction_export",
+    "candidate_costs",
+    "bound_sweep",
+    "custom_constraint_allocation",
+    "allocation_run",
     "bounded_allocation",
     "plan_regret",
     "allocation_by_scarcity",
