@@ -9,11 +9,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from aquifold.llm.kernels.text import Words, cut_ranges, places_in
+from aquifold.kernels.arrays import expand_ranges, mix, run_starts
+from aquifold.llm.kernels.text import Words, cut_ranges, gram_hashes, places_in
 
 PASSAGE_WORDS = 32
 STRIDE = 16
 
+_HITS_AT_ONCE = 512
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -56,6 +59,36 @@ class Passages:
         return np.where(inside, self.terms.take(places, mode="clip"), self.blank)
 
 
+def _grams(matrix: np.ndarray, length: int, blank: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the hash of every `length` consecutive terms without a blank, by row."""
+    whole = np.lib.stride_tricks.sliding_window_view(matrix != blank, matrix.shape[1] - length + 1, axis=1).all(axis=1)
+    return np.nonzero(whole)[0], gram_hashes(mix(matrix.T), length).T[whole]
+
+
+class GramIndex:
+    """The rows of a matrix of terms, by each run of `length` terms that they hold."""
+
+    def __init__(self, matrix: np.ndarray, length: int, blank: int) -> None:
+        self._size, self._length, self._blank = len(matrix), length, blank
+        rows, grams = _grams(matrix, length, blank)
+        order = np.argsort(grams, kind="stable")
+        order = order[run_starts(grams[order], rows[order])]
+        starts = run_starts(grams[order])
+        self._rows, self._grams, self._offsets = rows[order], grams[order[starts]], np.append(starts, len(order))
+
+    def shared(self, matrix: np.ndarray) -> np.ndarray:
+        """For each row of `matrix` and each indexed row, whether they have such a run in common."""
+        shared = np.zeros((len(matrix), self._size), dtype=bool)
+        rows, grams = _grams(matrix, self._length, self._blank)
+        places = places_in(self._grams, grams)
+        hits = np.flatnonzero(places < len(self._grams))
+        for done in range(0, len(hits), _HITS_AT_ONCE):
+            some = hits[done : done + _HITS_AT_ONCE]
+            hit, entries, _ = expand_ranges(self._offsets[places[some]], self._offsets[places[some] + 1])
+            shared[rows[some][hit], self._rows[entries]] = True
+        return shared
+
+
 def holders(matrix: np.ndarray, size: int) -> np.ndarray:
     """How many rows hold each term."""
     ordered = np.sort(matrix, axis=1)
