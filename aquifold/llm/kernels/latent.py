@@ -131,6 +131,16 @@ def common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:
     return len(first) - unmatched.bit_count()
 
 
+def have_run(equal: np.ndarray, length: int) -> np.ndarray:
+    """For each table of which words of two passages are equal, whether they share `length` consecutive words."""
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        equal = equal[:, :-step, :-step] & equal[:, step:, step:]
+        covered += step
+    return equal.any(axis=(1, 2))
+
+
 def holds_phrase(terms: np.ndarray, phrase: np.ndarray) -> bool:
     """Whether a non-empty phrase occurs word for word."""
     if not 0 < len(phrase) <= len(terms):
