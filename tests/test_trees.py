@@ -66,6 +66,18 @@ def test_spark_splits_huge_integers_ties_and_copies_exactly(spark, as_if_large):
     assert rows_of(found) == sorted(listed_nodes(rows, 2))
 
 
+def test_a_single_tree_is_shared_among_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rng = np.random.default_rng(2)
+    rows = [(int(x), int(y), int(x + rng.normal(0, 9) > y)) for x, y in rng.integers(0, 99, (600, 2))]
+    numbered = [(at, *row) for at, row in enumerate(rows)]
+    examples = local_table(spark, numbered, "row_id long, annual long, population long, label int")
+    tree = Tree.fit(whole_table(examples, kind="bigint"), UNLIMITED)
+    assert tree.table.where(f"stem = node AND rows > {len(rows) // cores}").isEmpty()
+    found = tree.nodes().selectExpr("path", "rows", "positives", "feature", "below - 1")
+    assert rows_of(found) == sorted(node[1:-1] for node in listed_nodes(rows, 2))
+
+
 def test_a_forest_is_the_same_when_spark_splits_and_scores_it(spark, configure, monkeypatch):
     examples = narrow_band(spark, 900).withColumn("label", F.expr("int(log(annual) + 2 * label > 20)"))
     experiment = hold_out(examples).final()
