@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import ctypes
 import platform
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -26,27 +26,35 @@ def release_memory() -> None:
         ctypes.CDLL(None).malloc_trim(0)
 
 
+def _slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    before = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
+    for start, stop in pairwise([*run_starts(before // size).tolist(), batch.num_rows]):
+        yield batch.slice(start, stop - start)
+
+
 def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Non-empty slices whose column `text` holds less than `size` bytes before its last value."""
     for batch in batches:
-        before = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
-        for start, stop in pairwise([*run_starts(before // size).tolist(), batch.num_rows]):
-            yield batch.slice(start, stop - start)
+        yield from _slices(batch, size)
     release_memory()
 
 
-def whole_groups(batches: Batches, key: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Like `text_slices` for rows sorted by an integer `key`, but never cutting between rows with the same key."""
-    held: list[pa.RecordBatch] = []
-    for batch in text_slices(batches, size):
-        keys = batch[key].to_numpy()
-        last_group = int(np.searchsorted(keys, keys[-1]))
-        if held and held[-1][key][-1].as_py() != keys[-1]:
-            yield pa.concat_batches([*held, batch.slice(0, last_group)])
-            held, batch = [], batch.slice(last_group)
-        held.append(batch)
+def whole_groups(batches: Batches, key: str | Sequence[str], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Re-cut rows that are sorted by a `key` of integer columns, never between rows with the same key.
+
+    Rows with a `text` come in about the sizes of `text_slices`.
+    """
+    names, held = [key] if isinstance(key, str) else key, []
+    for whole in batches:
+        for batch in _slices(whole, size) if "text" in whole.schema.names else filter(len, [whole]):
+            if held and any(held[-1][name][-1] != batch[name][-1] for name in names):
+                last_group = int(run_starts(*(batch[name].to_numpy() for name in names))[-1])
+                yield pa.concat_batches([*held, batch.slice(0, last_group)])
+                held, batch = [], batch.slice(last_group)
+            held.append(batch)
     if held:
         yield pa.concat_batches(held)
+    release_memory()
 
 
 def list_values(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
