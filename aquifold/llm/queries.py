@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aquifold.llm.collocations import best_per_language, frequent_phrases, score_collocations
 from aquifold.llm.decontamination import find_contamination
+from aquifold.llm.embedding_duplicates import near_duplicate_embeddings
 from aquifold.llm.frames import stored
 from aquifold.llm.language_id import fit_languages, identify_languages
 from aquifold.llm.near_duplicates import JaccardJoin
@@ -32,7 +34,7 @@ CRAWL_RULES = (
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `documents`, `labels`, `benchmark`, `embeddings` and `pages`, with whatever columns it has."""
+    """One of `documents`, `labels`, `benchmark`, `embeddings`, `pages` and `conversations`, with all its columns."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -106,3 +108,14 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be used under CRAWL_RULES, which also reach it through redirects and canonical links."""
     return judge_pages(read_corpus_table(spark, data_dir, "pages"), local_table(spark, CRAWL_RULES, RULE_SCHEMA))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group of near copies: those connected by a cosine of 0.9 or more."""
+    return near_duplicate_embeddings(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.9).vectors
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words, among those that occur ten times or more."""
+    counts = frequent_phrases(read_corpus_table(spark, data_dir, "documents")).counts
+    return best_per_language(score_collocations(counts), top=2000)

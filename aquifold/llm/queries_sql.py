@@ -72,3 +72,35 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
 FROM scores
 QUALIFY rank <= 5
 """
+
+TOP_COLLOCATIONS = rf"""
+WITH
+pieces AS (
+    SELECT lang, unnest(regexp_split_to_array({_LOWER_ASCII.format("text")}, '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+),
+split AS (SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^ \t]+') AS w FROM pieces),
+places AS (SELECT lang, w, unnest(range(1, len(w) + 1)) AS place FROM split),
+counts AS (
+    SELECT lang, w[place : place + size - 1] AS words, count(*) AS f
+    FROM places, range(1, 4) sizes(size) WHERE place + size - 1 <= len(w) GROUP BY ALL
+),
+candidates AS (SELECT * FROM counts WHERE len(words) > 1 AND f >= 10),
+hosts AS (SELECT lang, unnest([words[1:2], words[2:3]]) AS words, f FROM candidates WHERE len(words) = 3),
+cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM candidates c
+    WHERE NOT EXISTS (FROM hosts h WHERE h.lang = c.lang AND h.words = c.words AND 100 * h.f >= 50 * c.f)
+),
+scored AS (
+    SELECT
+        c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, tail.f AS r,
+        (1000000::HUGEINT * c.f * c.f // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1 :]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, count(*) AS n FROM places GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -4,6 +4,10 @@ import pytest
 
 _LIMITS = {
     "frames.BROADCAST_BYTES": -1,
+    "collocations.BUCKET_BYTES": 3000,
+    "collocations.MAX_FILTER_BYTES": 256,
+    "conversations.SEGMENT_TURNS": 3,
+    "embedding_duplicates.TILE_VECTORS": (10, 40),
     "fingerprints.RECORDS_PER_BUCKET": 500,
     "near_duplicates.BLOCK_DOCUMENTS": 6,
     "passages.MAX_COPIES": 3,
