@@ -60,7 +60,7 @@ class MiningSettings:
 
 
 class FrequentPhrases(NamedTuple):
-    """`counts` has (lang, phrase, words, count), where the empty phrase counts all words. `passes` were made over all."""
+    """`counts` has (lang, phrase, words, count), with the empty phrase for all words, after so many full `passes`."""
 
     counts: DataFrame
     passes: int

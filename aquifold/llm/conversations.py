@@ -19,7 +19,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,7 +29,7 @@ from aquifold.llm.frames import attach, stored
 from aquifold.llm.kernels import block_tables as grammar
 from aquifold.llm.kernels.batches import Batches, list_array, whole_groups
 from aquifold.llm.kernels.block_tables import BlockTables, Trace
-from aquifold.llm.kernels.text import binary_array, offsets_of
+from aquifold.llm.kernels.text import binary_array, offsets_of, owners_of
 from aquifold.operators.ordering import with_position
 from aquifold.runtime import spread
 
@@ -45,8 +45,9 @@ _LEGAL = np.zeros((4, 4), dtype=bool)
 _LEGAL[grammar.SYSTEM, grammar.USER] = _LEGAL[grammar.USER, grammar.ASSISTANT] = True
 _LEGAL[grammar.ASSISTANT, grammar.USER] = True
 
-_SUMMARY = "conv_id bigint, segment bigint, last_turn bigint, last_initial int, earlier binary, after binary, vector int"
-_CONTEXT = "conv_id bigint, segment bigint, last_turn bigint, last_initial int, state int, vector int"
+_LINK = "conv_id bigint, segment bigint, last_turn bigint, last_initial int, vector int"
+_SUMMARY = f"{_LINK}, earlier binary, after binary"
+_CONTEXT = f"{_LINK}, state int"
 _REPAIRED = (
     f"conv_id bigint, segment bigint, segments bigint, {', '.join(f'{name} bigint' for name in COUNTS)}, "
     "audit string, messages array<struct<role: string, text: string>>"
@@ -54,23 +55,24 @@ _REPAIRED = (
 _DIGEST = f"conv_id bigint, {', '.join(f'{name} bigint' for name in COUNTS)}, audit string, repaired_sha256 string"
 
 
-def _judged(segments: DataFrame) -> DataFrame:
-    """The turns of each segment together and in order, with their role's `initial` as a number and first `fault`."""
-    last = F.right(F.rtrim("text", F.lit(_SPACE)), F.lit(1))
-    again = F.row_number().over(Window.partitionBy(*_SEGMENT, "role", "text").orderBy("turn")) > 1
-    fault = F.when(last == "", "blank").when(F.col("seen") | again, "duplicate").when(~last.isin(*".!?"), "truncated")
+def _in_order(segments: DataFrame) -> DataFrame:
+    """The turns of each segment together and in order, with their role's `initial` and their text's `ending`."""
     initial = F.coalesce(F.nullif(F.array_position(F.lit([*"sua"]), F.left("role", F.lit(1))), F.lit(0)), F.lit(4)) - 1
-    marked = spread(segments, *_SEGMENT).withColumns({"fault": fault.otherwise(""), "initial": initial.cast("int")})
-    in_order = marked.sortWithinPartitions(*_SEGMENT, "turn", "role", "text", F.col("fault") == "duplicate")
-    return in_order.drop("seen")
+    described = {"initial": initial.cast("int"), "ending": F.right(F.rtrim("text", F.lit(_SPACE)), F.lit(1))}
+    return spread(segments, *_SEGMENT).sortWithinPartitions(*_SEGMENT, "turn", "role", "text").withColumns(described)
 
 
 def _symbols(turns: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
-    """Each turn's symbol, the offsets of the segments, and which turns have each fault."""
-    faults = {name: pc.equal(turns["fault"], name).to_numpy(zero_copy_only=False) for name in FAULTS}
-    usable = turns["initial"].to_numpy() + grammar.TRUNCATED * faults["truncated"]
+    """Each turn's symbol, the offsets of the segments, and which turns have each fault as their first."""
     offsets = np.append(run_starts(*(turns[name].to_numpy() for name in _SEGMENT)), len(turns))
-    return np.where(faults["blank"] | faults["duplicate"], grammar.UNUSABLE, usable), offsets, faults
+    contents = [owners_of(offsets), *(turns[name].dictionary_encode().indices.to_numpy() for name in ("role", "text"))]
+    alike, is_new = np.lexsort(contents), np.zeros(len(turns), dtype=bool)
+    is_new[alike[run_starts(*(column[alike] for column in contents))]] = True
+
+    blank, complete = (np.array(pc.is_in(turns["ending"], pa.array(endings))) for endings in ([""], [*".!?"]))
+    usable = ~blank & is_new & ~np.array(turns["seen"])
+    symbols = np.where(usable, turns["initial"].to_numpy() + grammar.TRUNCATED * ~complete, grammar.UNUSABLE)
+    return symbols, offsets, dict(zip(FAULTS, (blank, ~blank & ~usable, usable & ~complete)))
 
 
 def _as_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -118,7 +120,10 @@ def _streamed(rows: DataFrame, step: Callable[[Batches], Iterator[dict]], schema
 
 
 def _in_segments(turns: DataFrame) -> DataFrame:
-    """The turns of long conversations, which have a `segment_turns`, each with its segment and that one's context."""
+    """The turns of long conversations, which have a `segment_turns`, each with its segment and that one's context.
+
+    `seen` says that an earlier segment has a turn with the same role and text.
+    """
     # The serial number lets copies of one row spread over several tasks.
     serial = turns.withColumn("serial", F.monotonically_increasing_id())
     placed = with_position(serial, ["turn", "role", "text", "serial"], ["conv_id"]).selectExpr(
@@ -133,7 +138,7 @@ def _in_segments(turns: DataFrame) -> DataFrame:
     seen = held.join(firsts, ["conv_id", "role", "digest"]).withColumn("seen", F.expr("segment > first"))
     marked = stored(placed.join(seen, held.columns).drop("digest", "first"))
 
-    summaries = _streamed(_judged(marked), _summarise, _SUMMARY).repartition("conv_id")
+    summaries = _streamed(_in_order(marked), _summarise, _SUMMARY).repartition("conv_id")
     followed = _streamed(summaries.sortWithinPartitions("conv_id", F.desc("segment")), _hand_back, _SUMMARY)
     return attach(marked, stored(_streamed(followed.sortWithinPartitions(*_SEGMENT), _hand_on, _CONTEXT)), _SEGMENT)
 
@@ -215,7 +220,7 @@ def repair_conversations(conversations: DataFrame) -> DataFrame:
     else:
         short = attach(turns, long, "conv_id", "left_anti")
         segments = whole(short).unionByName(_in_segments(stored(attach(turns, long, "conv_id"))))
-    return _judged(segments).mapInArrow(_repair, _REPAIRED)
+    return _in_order(segments).mapInArrow(_repair, _REPAIRED)
 
 
 def _digest(batches: Batches) -> Iterator[dict]:
@@ -240,6 +245,6 @@ def repair_report(repaired: DataFrame) -> DataFrame:
     alone = F.col("segments") == 1
     content = F.when(alone, F.sha2(lines, 256)).otherwise(lines).cast("binary").alias("lines")
     segments = stored(repaired.select(*_SEGMENT, "segments", *COUNTS, "audit", content))
-    hashed = F.col("lines").cast("string").alias("repaired_sha256")
+    whole = segments.where(alone).select("conv_id", *COUNTS, "audit", F.expr("string(lines) AS repaired_sha256"))
     in_order = segments.where(~alone).repartition("conv_id").sortWithinPartitions(*_SEGMENT)
-    return segments.where(alone).select("conv_id", *COUNTS, "audit", hashed).union(_streamed(in_order, _digest, _DIGEST))
+    return whole.union(_streamed(in_order, _digest, _DIGEST))

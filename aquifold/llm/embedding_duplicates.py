@@ -201,7 +201,7 @@ class _Graph:
 
 
 def _with_cores(members: DataFrame, join: LocalJoin) -> DataFrame:
-    """Add `core`: whether a crowded vector is so close to the mean of its component's crowd that all such are linked."""
+    """Add `core`: whether a crowded vector is so near the mean of its component's crowd that all such are linked."""
     scale = F.array_max(F.transform("embedding", lambda x: F.abs(x.cast("double"))))
     scaled = members.withColumn("scale", scale).withColumn("point", F.expr("transform(embedding, x -> x / scale)"))
 

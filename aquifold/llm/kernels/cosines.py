@@ -63,7 +63,7 @@ class Offers(NamedTuple):
 
 
 class LocalJoin(NamedTuple):
-    """Lists start with `neighbours` places and grow to at most `max_neighbours`; a vector that fills those is crowded."""
+    """Lists start with `neighbours` places and grow to `max_neighbours`; a vector that fills those is crowded."""
 
     threshold: float
     neighbours: int

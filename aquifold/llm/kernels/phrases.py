@@ -30,7 +30,7 @@ class Tally(NamedTuple):
 
 
 class Proposals:
-    """A Bloom filter of phrase hashes. What it wrongly accepts is merely proposed as well, so it never costs a count."""
+    """A Bloom filter of phrase hashes. What it wrongly accepts is merely proposed too, so no count is lost."""
 
     def __init__(self, limbs: np.ndarray) -> None:
         self.limbs = limbs

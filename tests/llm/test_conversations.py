@@ -45,7 +45,7 @@ def test_block_tables_give_the_least_cheapest_audit_of_every_short_sequence():
         assert (trace.costs[steps].sum() + 2 * closing, audit) == cheapest_repair(turns, faults)[:2]
 
 
-def test_repairs_equal_a_search_over_all_edits(spark, any_size):
+def test_repairs_equal_a_search_over_all_edits(spark, any_size, many_slices):
     rng = random.Random(12)
     talks = {(at - 3) * 5_000_000_011: random_turns(rng, rng.randint(1, 14)) for at in range(200)}
     talks[7] = [(0, "user", "long " * 400_000), (1, "user", "long " * 400_000), (9, "assistant", "Short.")]
@@ -91,7 +91,8 @@ def test_a_huge_conversation_is_repaired_in_bounded_segments(spark):
 
     lines = ["user:", *(f"{('user', 'assistant')[turn % 2]}:{turn}." for turn in range(1, 2 * pairs))]
     audit, digest = "IKKKK" + "D" * copies + "K" * (2 * pairs - 5), hashlib.sha256("\n".join(lines).encode())
-    assert repair_report(repaired).collect() == [(1, 0, 0, copies, 0, copies, 2 + 3 * copies, audit, digest.hexdigest())]
+    counts = 0, 0, copies, 0, copies, 2 + 3 * copies
+    assert repair_report(repaired).collect() == [(1, *counts, audit, digest.hexdigest())]
 
 
 def test_no_conversations(spark):

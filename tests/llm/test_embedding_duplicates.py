@@ -42,7 +42,7 @@ def surface(rng, count):
     return rng.normal(size=(count, 4)) @ np.linalg.qr(rng.normal(size=(24, 4))).Q.T
 
 
-def test_copies_cliques_and_crowds_equal_brute_force(spark, any_size):
+def test_copies_cliques_and_crowds_equal_brute_force(spark, any_size, many_slices):
     rng = np.random.default_rng(11)
     lone = rng.normal(size=(300, 24))
     groups = [near(rng, lone[at], size, 0.05) for at, size in enumerate([1, 1, 2, 7, 8, 9, 30, 63, 64])]
@@ -62,7 +62,8 @@ def test_the_descent_finds_what_the_leaves_miss_and_enlarges_lists(spark, monkey
         result = near_duplicate_embeddings(table(spark, points), settings=settings)
         first, second, _ = (column.to_numpy() for column in result.edges.toArrow())
         degrees = np.bincount(np.append(first, second), minlength=len(points))
-        assert linked[first, second].all() and by_id(result.vectors, "n_links", key="vec_id") == dict(enumerate(degrees))
+        assert linked[first, second].all()
+        assert by_id(result.vectors, "n_links", key="vec_id") == dict(enumerate(degrees))
         assert result.recall == pytest.approx((degrees / linked.sum(axis=1)).mean())
         return result.recall, degrees.max()
 
