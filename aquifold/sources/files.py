@@ -14,6 +14,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as a full URI, with the scheme that Spark gives it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = _locate(spark, path)
