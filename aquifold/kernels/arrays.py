@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -46,3 +46,44 @@ def mix(values: np.ndarray) -> np.ndarray:
     mixed *= 0x94D049BB133111EB
     mixed ^= mixed >> 31
     return mixed
+
+
+def gathered(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Consecutive arrays joined until each result, but for the last, has at least `size` entries."""
+    held, entries = [], 0
+    for array in arrays:
+        held.append(array)
+        entries += len(array)
+        if entries >= size:
+            yield np.concatenate(held)
+            held, entries = [], 0
+    if entries:
+        yield np.concatenate(held)
+
+
+def _mirrored(bits: np.ndarray) -> np.ndarray:
+    """The bits of negative doubles fall as the doubles rise; this turns them round, and back."""
+    return bits ^ (bits >> 63 & np.iinfo(np.int64).max)
+
+
+def ordinals(values: np.ndarray) -> np.ndarray:
+    """64-bit integers in the order of some integers or doubles, where neighbouring values get neighbouring numbers."""
+    return values if values.dtype.kind == "i" else _mirrored((values + 0.0).view(np.int64))
+
+
+def from_ordinals(numbers: np.ndarray, kind: np.dtype) -> np.ndarray:
+    """The reverse of `ordinals`."""
+    return numbers if kind.kind == "i" else _mirrored(numbers).view(np.float64)
+
+
+def z_order(points: np.ndarray) -> np.ndarray:
+    """Each point's place on a Morton curve through the leading bits of its coordinates as doubles.
+
+    The scale is thus logarithmic, which suits heavy tails, and a place depends on no other point.
+    """
+    digits = ordinals(points.astype(np.float64)) ^ np.iinfo(np.int64).min
+    places = np.zeros(points.shape[1], np.int64)
+    for bit in range(63):
+        depth, axis = divmod(bit, len(points))
+        places += places + (digits[axis] >> 63 - depth & 1)
+    return places

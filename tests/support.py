@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from aquifold.columns import MEASURES
 from aquifold.queries.shared_sql import PARSED_REPORTS
@@ -62,6 +65,23 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def spark_work(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the block: the `jobs` that it has run, and their `shuffled_bytes`."""
+    context, work = spark.sparkContext, SimpleNamespace()
+    context.addJobTag(tag := uuid.uuid4().hex)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = list(core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    work.jobs = len(jobs)
+    work.shuffled_bytes = sum(core.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 def resources(data_dir: str, *needed: str) -> pd.DataFrame:
     """The base table by row_id with its scarcity `label`, without the rows that lack a measure or a needed column."""
     table = pd.read_parquet(f"{data_dir}/water_use.parquet").set_index("row_id").sort_index()

@@ -9,33 +9,36 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from aquifold.classifiers import growing, voting
-from aquifold.classifiers.experiment import Experiment, Fit, hold_out, whole_table
+from aquifold.classifiers import attribute_lists, growing, histograms, spatial_rows, voting
+from aquifold.classifiers.attribute_lists import AttributeLists
+from aquifold.classifiers.experiment import Experiment, Fit, cross_validation, hold_out, whole_table
 from aquifold.classifiers.selection import evaluate
 from aquifold.classifiers.trees import MIN_SPLITS, Forest, Tree
 from aquifold.columns import FEATURES
+from aquifold.kernels import cells
 from aquifold.queries import classification
 from aquifold.runtime import local_table
-from tests.support import by_row, exact_tree, resources, rows_of
+from aquifold.sources import shelves
+from tests.support import by_row, exact_tree, resources, rows_of, spark_work
 
 UNLIMITED = {"max_depth": None}
 
 
-def listed_nodes(rows, min_split, path=""):
+def listed_nodes(rows, min_split, min_leaf=1, path=""):
     """The nodes of a tree over (annual, population, label), in whole numbers and fractions throughout."""
     ones, options = sum(row[2] for row in rows), []
     for axis in range(2) if 0 < ones < len(rows) >= min_split else ():
         ordered = sorted(rows, key=lambda row: row[axis])
         for left, left_ones in enumerate(accumulate(row[2] for row in ordered[:-1]), 1):
             low, high = ordered[left - 1][axis], ordered[left][axis]
-            if low < high:
+            if low < high and min(left, len(rows) - left) >= min_leaf:
                 purity = Fraction(left_ones**2, left) + Fraction((ones - left_ones) ** 2, len(rows) - left)
                 options.append((-purity, axis, (low + high) // 2))
     _, axis, threshold = min(options, default=(0, None, None))
     yield min_split, path, len(rows), ones, FEATURES[axis] if options else None, threshold, int(2 * ones > len(rows))
     if options:
-        yield from listed_nodes([row for row in rows if row[axis] <= threshold], min_split, path + "L")
-        yield from listed_nodes([row for row in rows if row[axis] > threshold], min_split, path + "R")
+        yield from listed_nodes([row for row in rows if row[axis] <= threshold], min_split, min_leaf, path + "L")
+        yield from listed_nodes([row for row in rows if row[axis] > threshold], min_split, min_leaf, path + "R")
 
 
 def narrow_band(spark, count):
@@ -78,7 +81,10 @@ def test_a_single_tree_is_shared_among_the_cores(spark):
     assert rows_of(found) == sorted(node[1:-1] for node in listed_nodes(rows, 2))
 
 
-def test_a_forest_is_the_same_when_spark_splits_and_scores_it(spark, configure, monkeypatch):
+@pytest.mark.parametrize("folder", ["open to tasks", "open only to the JVM"])
+def test_a_forest_is_the_same_when_spark_splits_and_scores_it(spark, configure, monkeypatch, folder):
+    assert shelves.tasks_can_read(spark)
+    monkeypatch.setattr(shelves, "tasks_can_read", lambda spark: folder == "open to tasks")
     examples = narrow_band(spark, 900).withColumn("label", F.expr("int(log(annual) + 2 * label > 20)"))
     experiment = hold_out(examples).final()
     settings = [{"n_estimators": 4, **UNLIMITED}, {"n_estimators": 3, "max_depth": 1}]
@@ -99,6 +105,81 @@ def test_a_forest_is_the_same_when_spark_splits_and_scores_it(spark, configure,
     assert rows_of(forest.predict(experiment.rows)) == expected[1]
 
 
+def blurred(spark, count):
+    """Heavy-tailed rows whose label mostly follows a curve. A third of them are copies of one point."""
+    drawn = spark.range(count, numPartitions=8).selectExpr("id AS row_id", "randn(1) AS x", "randn(2) AS y")
+    features = (f"if(row_id % 3 = 0, 5e5, floor(exp(13 + 2 * {axis}))) AS {name}" for axis, name in zip("xy", FEATURES))
+    return drawn.selectExpr("row_id", *features, "int(x + randn(3) / 2 > y * y - 1) AS label")
+
+
+@pytest.mark.parametrize("family, setting", [(Forest, {"n_estimators": 3}), (Tree, {"min_samples_leaf": 4})])
+def test_refined_histograms_give_every_fold_the_same_trees(spark, configure, monkeypatch, family, setting):
+    experiment = cross_validation(blurred(spark, 6000), folds=3).folds().oversampled()
+    settings = [setting | {"max_depth": depth} for depth in (1, 2, 3)]
+    expected = rows_of(evaluate(family, experiment, settings))
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "150")
+    limits = (growing, "ROWS_PER_TASK", 900), (cells, "BINS", 32)
+    for module, name, value in *limits, (spatial_rows, "STRETCH_ROWS", 400), (histograms, "MAX_OPEN_CELLS", 1000):
+        monkeypatch.setattr(module, name, value)
+    assert rows_of(evaluate(family, experiment, settings)) == expected
+
+
+def test_every_tree_draws_exactly_as_many_rows_as_there_are(spark, configure, monkeypatch):
+    rows, setting = blurred(spark, 30_000), {"n_estimators": 9, "max_depth": 2}
+    expected = Forest.fit(whole_table(rows.coalesce(1), kind="bigint"), setting).table.drop("stem")
+    roots = expected.where("depth = 0").collect()
+    assert {root.weight for root in roots} == {30_000} and len({root.rows for root in roots}) > 1
+    assert [root.rows for root in roots] == pytest.approx([30_000 * (1 - 1 / math.e)] * 9, rel=0.02)
+
+    configure("spark.sql.shuffle.partitions", "11")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "700")
+    monkeypatch.setattr(growing, "ROWS_PER_TASK", 17_000)
+    monkeypatch.setattr(shelves, "ROW_GROUP_BYTES", 1)
+    found = Forest.fit(whole_table(rows.coalesce(1).repartition(7), kind="bigint"), setting).table
+    assert rows_of(found.drop("stem")) == rows_of(expected)
+
+
+def test_a_forest_of_one_training_row_is_certain(spark):
+    row = local_table(spark, [(1, 5, 7, 1)], "row_id long, annual long, population long, label int")
+    assert Forest.fit(whole_table(row)).predict(row).first().probability == 1
+
+
+def test_more_trees_shuffle_only_more_counts(spark, monkeypatch):
+    experiment = hold_out(blurred(spark, 250_000)).final()
+    monkeypatch.setattr(growing, "ROWS_PER_TASK", 120_000)
+    monkeypatch.setattr(voting, "MAX_BROADCAST_NODES", 0)
+    shuffled = {}
+    for trees in 2, 20:
+        with spark_work(spark) as work:
+            evaluate(Forest, experiment, [{"n_estimators": trees, "max_depth": 3}])
+        shuffled[trees] = work.shuffled_bytes
+    assert shuffled[20] < 1.25 * shuffled[2]
+
+
+def test_attribute_lists_stay_in_place_and_shed_finished_rows(spark, monkeypatch):
+    levels, best_cuts = [], AttributeLists.best_cuts
+
+    def watched(lists, top, large):
+        with spark_work(spark) as work:
+            cuts = best_cuts(lists, top, large)
+        size = lists.lists.agg(F.sum(F.length("entries"))).first()[0]
+        levels.append((work, size, top.nodes.rows[large].sum()))
+        return cuts
+
+    experiment = whole_table(blurred(spark, 1500), kind="bigint")
+    monkeypatch.setattr(AttributeLists, "best_cuts", watched)
+    monkeypatch.setattr(attribute_lists, "STRETCH_ROWS", 300)
+    monkeypatch.setattr(growing, "ROWS_PER_TASK", 150)
+    nodes = Tree.fit(experiment, {**UNLIMITED, "min_samples_leaf": 2}).nodes()
+    expected = listed_nodes(rows_of(experiment.rows.select(*FEATURES, "label")), 2, min_leaf=2)
+    found = nodes.selectExpr("path", "rows", "positives", "feature", "below - 1")
+    assert rows_of(found) == sorted(node[1:-1] for node in expected)
+
+    bytes_per_row = levels[0][1] / 1500
+    assert all(work.jobs <= 2 and not work.shuffled_bytes for work, _, _ in levels)
+    assert all(size < 2 * live * bytes_per_row for _, size, live in levels) and levels[-1][1] < levels[0][1] / 2
+
+
 def test_an_unlimited_tree_follows_a_narrow_band_like_an_exact_one(spark):
     experiment = hold_out(narrow_band(spark, 10_000)).final()
     rows = by_row(Tree.fit(experiment, UNLIMITED).predict(experiment.rows))
