@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from aquifold.kernels.arrays import run_starts
+from aquifold.kernels.arrays import gathered, run_starts
 from aquifold.llm.frames import stored
 from aquifold.llm.kernels.batches import Batches, release_memory, text_slices
 from aquifold.llm.kernels.text import binary_array, count_values, offsets_of, places_in, text_bytes
@@ -22,25 +22,13 @@ from aquifold.runtime import spread
 RECORDS_PER_BUCKET = 400_000
 
 
-def _gathered(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
-    held, records = [], 0
-    for array in arrays:
-        held.append(array)
-        records += len(array)
-        if records >= size:
-            yield np.concatenate(held)
-            held, records = [], 0
-    if records:
-        yield np.concatenate(held)
-
-
 def _packed(arrays: Iterable[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
     """Two records of a key are enough to show that it repeats, so a task sends just those to the key's bucket.
 
     The others are dealt evenly to buckets with negative numbers, which pass everything. No key can flood a bucket.
     """
     frequent = np.empty(0, np.int64)
-    for records in _gathered(arrays, RECORDS_PER_BUCKET):
+    for records in gathered(arrays, RECORDS_PER_BUCKET):
         keys = np.ascontiguousarray(records["key"])
         distinct, counts = count_values(keys)
         shown, frequent = frequent, distinct[counts > 2]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifold.functions.arithmetic import sum_or_zero
@@ -24,19 +27,40 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The folders that `stored` has made within the innermost `stored_step`.
 _interim_folders: ContextVar[list[str]] = ContextVar("interim_folders")
 
+_settings_lock = threading.Lock()
+_settings_users: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str | None]] = {}
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write `df` to the shared folder and read it back, so that what follows survives the loss of executors.
 
-    Nothing needs the shuffle files behind a written table, so Spark is told to release them at once.
+@contextmanager
+def corpus_settings(spark: SparkSession) -> Iterator[None]:
+    """Tune the session for the jobs within the block. Once no thread is in such a block, it is as it was before.
+
+    Shuffle files are released as soon as their query ends. And unless the session has chosen a size for Arrow batches,
+    it is ARROW_BATCH_BYTES: at Spark's default, each task would hold 64 MB of text several times over.
     """
-    spark = df.sparkSession
-    path, before = scratch_path(spark, "corpus"), spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    with _settings_lock:
+        if not _settings_users[spark]:
+            _own_settings[spark] = {name: spark.conf.get(name, None) for name in (_ARROW_BATCH, _RELEASE_SHUFFLES)}
+            spark.conf.set(_ARROW_BATCH, _own_settings[spark][_ARROW_BATCH] or str(ARROW_BATCH_BYTES))
+            spark.conf.set(_RELEASE_SHUFFLES, "true")
+        _settings_users[spark] += 1
     try:
-        df.write.parquet(path)
+        yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        with _settings_lock:
+            _settings_users[spark] -= 1
+            if not _settings_users[spark]:
+                del _settings_users[spark]
+                for name, value in _own_settings.pop(spark).items():
+                    spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared folder and read it back, so that what follows survives the loss of executors."""
+    spark = df.sparkSession
+    with corpus_settings(spark):
+        df.write.parquet(path := scratch_path(spark, "corpus"))
     _interim_folders.get([]).append(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -72,13 +96,7 @@ def one_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "text"
 
 
 def texts_of(docs: DataFrame, *more: str) -> DataFrame:
-    """Just `doc_id`, `text` and the columns in `more`, with each document once.
-
-    Unless the session has chosen a size for Arrow batches, it gets ARROW_BATCH_BYTES. At Spark's default, each task
-    would hold 64 MB of text several times over, in the JVM and in Python.
-    """
-    settings = docs.sparkSession.conf
-    settings.set(_ARROW_BATCH, settings.get(_ARROW_BATCH, str(ARROW_BATCH_BYTES)))
+    """Just `doc_id`, `text` and the columns in `more`, with each document once."""
     return one_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more))
 
 

@@ -5,9 +5,11 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pytest
 
 from aquifold.llm import fingerprints
-from aquifold.llm.frames import stored, stored_step
+from aquifold.llm.frames import corpus_settings, stored, stored_step, texts_of
+from aquifold.runtime import concurrently
 
 RECORD = np.dtype([("key", "<i8"), ("doc_id", "<i8")])
 
@@ -25,6 +27,21 @@ def test_a_step_removes_only_its_own_interim_tables(spark):
     assert sorted(row.id for row in tables[2].collect()) == [0, 2, 4]
 
 
+def test_the_session_is_left_as_it_was_also_by_concurrent_steps(spark, configure):
+    name, before = "spark.sql.execution.arrow.maxBytesPerBatch", spark.conf.getAll
+    docs = spark.range(9).selectExpr("id AS doc_id", "'a' AS text")
+    concurrently(spark, {number: lambda: stored(texts_of(docs)) for number in range(4)})
+    with pytest.raises(ZeroDivisionError), corpus_settings(spark):
+        stored(docs)
+        assert spark.conf.get(name) == str(8 << 20)
+        raise ZeroDivisionError
+    assert spark.conf.getAll == before
+
+    configure(name, "12345")
+    with corpus_settings(spark):
+        assert spark.conf.get(name) == "12345"
+
+
 def test_repeated_fingerprints_when_a_third_are_the_same(spark, any_size):
     def fingerprint(batch):
         ids = batch["doc_id"].to_numpy()
