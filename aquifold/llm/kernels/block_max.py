@@ -1,15 +1,26 @@
-"""Exact nearest neighbours among sparse non-negative vectors, with a block-max inverted index (Ding and Suel 2011)."""
+"""Exact nearest neighbours among sparse non-negative vectors, with a block-max inverted index (Ding and Suel 2011).
+
+A whole document is a long query, for which the sum of block maxima over all its terms would rule out nothing. So the
+short postings of its rare terms are always read, and the maxima stand in only for the long postings of common terms.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 from aquifold.kernels.arrays import expand_ranges
 from aquifold.llm.kernels.text import offsets_of, owners_of
 
-BLOCK = 64
+BLOCK = 256
+# Scores are rounded to so many decimals, so that equal ones tie in whatever order they were added up.
+DECIMALS = 12
+
+# A term is common if more than one in so many vectors has it.
+_COMMON = 20
+_QUERIES_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -29,53 +40,84 @@ class SparseVectors:
         entries = expand_ranges(starts, stops)[1]
         return SparseVectors(offsets_of(stops - starts), self.terms[entries], self.values[entries])
 
-    def tf_idf(self, idf: np.ndarray) -> SparseVectors:
-        """Unit vectors from term counts, with logarithmic term frequencies."""
-        weights, owners = (1 + np.log(self.values)) * idf[self.terms], owners_of(self.offsets)
-        return SparseVectors(self.offsets, self.terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners])
-
 
 class BlockMaxIndex:
-    """Each term's postings, cut at the same vector numbers into blocks, with the greatest weight of every block."""
-
-    def __init__(self, vectors: SparseVectors, terms: int) -> None:
-        self._blocks = len(vectors) // BLOCK + 1
-        block, place = np.divmod(owners_of(vectors.offsets), BLOCK)
-        cells = vectors.terms.astype(np.int64) * self._blocks + block
-        order = np.argsort(cells, kind="stable")
-        bounds = offsets_of(np.bincount(cells, minlength=terms * self._blocks))
-        self._postings = SparseVectors(bounds, place[order].astype(np.uint8), vectors.values[order])
-        self._maxima = np.zeros((self._blocks, terms))
-        np.maximum.at(self._maxima, (block, vectors.terms), vectors.values)
-
-    def _score_blocks(self, queries: SparseVectors, blocks: np.ndarray) -> np.ndarray:
-        owners = owners_of(queries.offsets)
-        postings = self._postings.take(queries.terms.astype(np.int64) * self._blocks + blocks[owners])
-        entry = owners_of(postings.offsets)
-        products = queries.values[entry] * postings.values
-        return np.bincount(owners[entry] * BLOCK + postings.terms, products, len(queries) * BLOCK).reshape(-1, BLOCK)
+    """The postings of some vectors, each of which may have a factor in `scales`.
+
+    Those of the common terms are cut into blocks of like vectors, with the greatest weight of each term in each block.
+    A posting holds the number of its value, which takes one byte while there are few different values.
+    """
+
+    def __init__(self, vectors: SparseVectors, terms: int, scales: np.ndarray | float = 1.0) -> None:
+        self._size, blocks = len(vectors), len(vectors) // BLOCK + 1
+        self._values = np.union1d(0.0, vectors.values)
+        codes = np.searchsorted(self._values, vectors.values).astype(np.min_scalar_type(len(self._values)))
+        owners = np.repeat(np.arange(self._size, dtype=np.int32), np.diff(vectors.offsets))
+        holders = np.bincount(vectors.terms, minlength=terms)
+        is_common = holders * _COMMON > max(self._size, BLOCK)
+        # Column 0 stays empty and stands for all rare terms.
+        self._columns, common = (np.cumsum(is_common) * is_common).astype(np.int32), is_common[vectors.terms]
+
+        table = np.zeros((blocks * BLOCK, is_common.sum() + 1), codes.dtype)
+        table[owners[common], self._columns[vectors.terms[common]]] = codes[common]
+        self._numbers = np.argsort(table.argmax(axis=1), kind="stable")
+        self._scales = np.pad(np.broadcast_to(scales, self._size), (0, len(table) - self._size))[self._numbers]
+        self._blocks = table[self._numbers].reshape(blocks, BLOCK, -1)
+        self._maxima = np.column_stack([self._weights(block).max(axis=0) for block in range(blocks)])
+
+        places = np.argsort(self._numbers).astype(np.min_scalar_type(len(table)))
+        order = np.argsort(vectors.terms[~common], kind="stable")
+        postings = places[owners[~common][order]], codes[~common][order]
+        self._rare = SparseVectors(offsets_of(holders * ~is_common), *postings)
+
+    def _weights(self, block: int) -> np.ndarray:
+        return self._values.take(self._blocks[block]) * self._scales[block * BLOCK : (block + 1) * BLOCK, None]
+
+    def _rare_scores(self, queries: SparseVectors) -> np.ndarray:
+        scores, rare = np.empty((len(queries), len(self._scales))), self._rare
+        starts, stops = rare.offsets[queries.terms], rare.offsets[queries.terms + 1]
+        for row, own in zip(scores, (slice(*ends) for ends in pairwise(queries.offsets))):
+            lengths = stops[own] - starts[own]
+            entries = np.repeat(stops[own] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+            products = np.repeat(queries.values[own], lengths) * self._values.take(rare.values.take(entries))
+            np.multiply(np.bincount(rare.terms.take(entries), products, len(row)), self._scales, out=row)
+        return scores
+
+    def scores(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's scores in the order of the blocks, and the blocks that it has read.
+
+        A query first reads the block with its highest bound, and then those whose bound reaches its k-th score. In the
+        others its scores are incomplete, and none of them can be among its k best.
+        """
+        scores, common = self._rare_scores(queries), np.zeros((len(queries), len(self._maxima)))
+        common[owners_of(queries.offsets), self._columns[queries.terms]] = queries.values
+        by_block = scores.reshape(len(queries), -1, BLOCK)
+        bounds = common @ self._maxima + by_block.max(axis=2)
+
+        def read(wanted: np.ndarray) -> np.ndarray:
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                by_block[wanted[:, block], block] += common[wanted[:, block]] @ self._weights(block).T
+            return wanted
+
+        first = read(bounds.argmax(axis=1)[:, None] == np.arange(len(self._blocks)))
+        return scores, first | read(~first & (bounds >= _kth(scores, k) - 10.0 ** (1 - DECIMALS)) & (bounds > 0))
 
     def nearest(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k highest inner products of each query and the numbers of those vectors; 0 and -1 where there are fewer.
+        """The k highest inner products of each query and the numbers of those vectors, the smaller number if they tie.
 
-        A query visits the blocks by falling upper bound and stops at the first that cannot beat its k-th score. Of
-        vectors with equal scores it keeps those met first, which depends on nothing but the query and the index.
+        Where fewer are above 0, there are 0 and -1.
         """
-        owners = owners_of(queries.offsets)
-        bounds = [np.bincount(owners, queries.values * maxima[queries.terms], len(queries)) for maxima in self._maxima]
-        bounds = np.column_stack(bounds)
-        scores, numbers = np.zeros((len(queries), k)), np.full((len(queries), k), -1)
-        active = np.arange(len(queries))
-        for blocks in np.argsort(-bounds, axis=1, kind="stable").T:
-            active = active[bounds[active, blocks[active]] > scores[active, -1]]
-            if not len(active):
-                break
-            found = self._score_blocks(queries.take(active), blocks[active])
-            improves = found.max(axis=1) > scores[active, -1]
-            rows = active[improves]
-            all_scores = np.hstack([scores[rows], found[improves]])
-            all_numbers = np.hstack([numbers[rows], blocks[rows, None] * BLOCK + np.arange(BLOCK)])
-            best = np.argsort(-all_scores, axis=1, kind="stable")[:, :k]
-            scores[rows] = np.take_along_axis(all_scores, best, axis=1)
-            numbers[rows] = np.take_along_axis(all_numbers, best, axis=1)
-        return scores, numbers
+        best, numbers = np.zeros((len(queries), k)), np.full((len(queries), k), -1)
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            scores, _ = self.scores(queries.take(np.arange(first, min(first + _QUERIES_AT_ONCE, len(queries)))), k)
+            query, place = np.nonzero(scores > np.maximum(_kth(scores, k) - 10.0 ** (1 - DECIMALS), 0))
+            found, number = scores[query, place].round(DECIMALS), self._numbers[place]
+            order, rank = np.lexsort((number, -found, query)), np.arange(len(query)) - np.searchsorted(query, query)
+            cell, chosen = (first + query[rank < k], rank[rank < k]), order[rank < k]
+            best[cell], numbers[cell] = found[chosen], number[chosen]
+        return best, numbers
+
+
+def _kth(scores: np.ndarray, k: int) -> np.ndarray:
+    place = max(scores.shape[1] - k, 0)
+    return np.partition(scores, place, axis=1)[:, [place]]

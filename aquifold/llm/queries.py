@@ -57,7 +57,7 @@ def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every stretch of 20 words is kept only where it first occurs."""
     cleaned = remove_repeated_words(read_corpus_table(spark, data_dir, "documents"), window=20)
     words = F.trim(F.regexp_replace("text", r"[\x09-\x0D][\x09-\x0D ]*| [\x09-\x0D ]+", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+    return stored(cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256")))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every string of 100 bytes is kept only where it first occurs."""
     cleaned = remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"), length=100)
     digests = F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_bytes", "n_removed", *digests)
+    return stored(cleaned.select("doc_id", "n_bytes", "n_removed", *digests))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +84,12 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being toxic, learned without the labels of a held-out fifth."""
+    """Each document's probability of being toxic and its nearest examples, learned without a held-out fifth."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = _in_fold(5, 0)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     scores = score_toxicity(docs, labels.where(~held_out))
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "evidence")
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learned without a held-out quarter."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(4, 2)
-    predictions = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    predictions = stored(identify_languages(docs, fit_languages(docs.where(~held_out))))
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

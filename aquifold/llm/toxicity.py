@@ -1,10 +1,13 @@
 """Score toxicity by the labels of the nearest examples under TF-IDF cosine.
 
-Over all words, the nearest examples of a text are those on its subject, whatever its tone. So the dimensions are the
-words and word stems that the labels single out (Yang and Pedersen 1997), and one more pools all other terms; that one
-keeps a long harmless text with a single such word near the harmless examples. Document frequencies come from the whole
-corpus. The neighbours vote with weights that fall with distance, and a logistic curve (Platt 1999), fitted to the votes
-that each example gets from the others, turns the vote into a probability.
+Every word and word stem is a dimension, weighted by its logarithmic frequency in the text and by its inverse document
+frequency in the whole corpus. Left at that, the nearest examples of a text would be those on its subject, whatever its
+tone. So the terms that the labels single out (Yang and Pedersen 1997) weigh several times as much as the others. The
+neighbours vote with weights that fall with distance, and a logistic curve (Platt 1999), fitted to the votes that each
+example gets from the others, turns the votes into a probability.
+
+The examples' terms are broadcast with their index. All other terms only lengthen a text's vector, so they are counted
+and weighed by Spark, and that length is applied to the cosines after the search.
 """
 
 from __future__ import annotations
@@ -12,57 +15,98 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aquifold.llm.frames import stored, texts_of, without_ids
+from aquifold.functions.arithmetic import ratio_or_zero
+from aquifold.llm.frames import stored, stored_step, texts_of, without_ids
 from aquifold.llm.kernels.batches import Batches, list_array, list_values, text_slices
 from aquifold.llm.kernels.block_max import BlockMaxIndex, SparseVectors
-from aquifold.llm.kernels.text import Words, count_values, offsets_of, owners_of, places_in
+from aquifold.llm.kernels.text import Words, count_values, offsets_of, owners_of
+from aquifold.operators.joins import lookup
 
 _STEM_BYTES = 5
 # A term must be so many times as common among the toxic examples as among the others.
 _MIN_LIFT = 4
-# Added to a cosine distance before it is inverted, so that an equal vector does not outvote all others.
-_SOFTENING = 0.05
 _EVIDENCE = 3
-_QUERIES_AT_ONCE = 2048
+_NEIGHBOURS = "array<struct<example_id: bigint, toxic: int, cosine: double>>"
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every word, and of the stem of every longer word."""
-    words = Words.normalised(texts)
-    owners, longer = owners_of(words.offsets), words.stops - words.starts > _STEM_BYTES
-    stems = replace(words, starts=words.starts[longer], stops=words.starts[longer] + _STEM_BYTES)
-    return np.concatenate([owners, owners[longer]]), np.concatenate([words.hashes(), stems.hashes()]).view(np.int64)
+@dataclass(frozen=True)
+class ToxicitySettings:
+    """A term that the labels single out weighs `emphasis` times as much as it would otherwise.
+
+    The classifier is made of a sample of the labelled texts, with at most `examples_per_label` and `bytes_per_label`.
+    """
+
+    neighbours: int = 15
+    emphasis: float = 8.0
+    examples_per_label: int = 4096
+    bytes_per_label: int = 32 << 20
+
+
+class _Uses(NamedTuple):
+    """The distinct `hashes` of some texts' terms, and for each text and term in it: their numbers and the count."""
 
+    hashes: np.ndarray
+    texts: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
 
-def _choose_examples(texts: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
-    """(doc_id, toxic, draw, stands_for) of up to `per_label` different texts of each label, drawn by their hashes."""
+    @classmethod
+    def of(cls, texts: pa.Array) -> _Uses:
+        """The terms are the lower-cased words, and the first bytes of every longer word."""
+        words = Words.normalised(texts)
+        owners, longer = owners_of(words.offsets), words.stops - words.starts > _STEM_BYTES
+        stems = replace(words, starts=words.starts[longer], stops=words.starts[longer] + _STEM_BYTES)
+        encoded = pc.dictionary_encode(np.concatenate([words.hashes(), stems.hashes()]).view(np.int64))
+        cells, counts = count_values(np.concatenate([owners, owners[longer]]) << 32 | encoded.indices.to_numpy())
+        return cls(encoded.dictionary.to_numpy(), cells >> 32, cells & 0xFFFFFFFF, counts)
+
+    def places(self, vocabulary: np.ndarray) -> np.ndarray:
+        """The place of each use's term in a sorted, non-empty vocabulary, or -1."""
+        order, places = np.argsort(self.hashes), np.empty(len(self.hashes), np.int32)
+        places[order] = np.searchsorted(vocabulary, self.hashes[order])
+        return np.where(vocabulary.take(places, mode="clip") == self.hashes, places, -1)[self.terms]
+
+
+def _counts_within(vocabulary: np.ndarray, texts: pa.Array) -> SparseVectors:
+    uses = _Uses.of(texts)
+    known = (places := uses.places(vocabulary)) >= 0
+    offsets = np.searchsorted(uses.texts[known], np.arange(len(texts) + 1))
+    return SparseVectors(offsets, places[known], uses.counts[known])
+
+
+@stored_step
+def _choose_examples(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """(doc_id, text, toxic, stands_for) for different texts of each label, drawn by their hashes."""
     marks = labels.select(F.col("doc_id").cast("long"), F.col("toxic").try_cast("int")).where("toxic IN (0, 1)")
-    drawn = texts.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("draw")).join(marks, "doc_id")
+    text = F.coalesce("text", F.lit(""))
+    drawn = texts.select("doc_id", F.xxhash64(text).alias("draw"), F.octet_length(text).alias("size"))
     verdict = (F.avg("toxic") >= 0.5).cast("int").alias("toxic")
-    distinct = stored(drawn.groupBy("draw").agg(F.min("doc_id").alias("doc_id"), verdict))
-    shares = distinct.groupBy("toxic").agg(F.greatest(F.count("*") / per_label, F.lit(1.0)).alias("stands_for"))
-    harmless, toxic = (distinct.where(F.col("toxic") == label).orderBy("draw").limit(per_label) for label in (0, 1))
-    return stored(harmless.union(toxic).join(F.broadcast(shares), "toxic"))
+    distinct = stored(drawn.join(marks, "doc_id").groupBy("draw", "size").agg(F.min("doc_id").alias("doc_id"), verdict))
+
+    fitting, of_label = distinct.where(F.col("size") <= settings.bytes_per_label), Window.partitionBy("toxic")
+    firsts = [fitting.where(f"toxic = {label}").orderBy("draw").limit(settings.examples_per_label) for label in (0, 1)]
+    sample = DataFrame.union(*firsts).withColumn("so_far", F.sum("size").over(of_label.orderBy("draw")))
+    sample = sample.where(F.col("so_far") <= settings.bytes_per_label).join(distinct.groupBy("toxic").count(), "toxic")
+    stands_for = (F.col("count") / F.count("*").over(of_label)).alias("stands_for")
+    return texts.join(F.broadcast(sample.select("doc_id", "toxic", stands_for)), "doc_id")
 
 
 def _holders_by_label(batches: Batches) -> Iterator[pa.RecordBatch]:
     """For each term, the texts of either label that use it at least once, and those that do so at least twice."""
     for batch in text_slices(batches):
-        owners, hashes = _terms(batch["text"])
-        encoded = pc.dictionary_encode(hashes)
-        held, uses = count_values(encoded.indices.to_numpy() * np.int64(len(batch)) + owners)
-        terms, owners = np.divmod(held, len(batch))
-        toxic, twice = batch["toxic"].to_numpy()[owners] == 1, uses > 1
+        uses = _Uses.of(batch["text"])
+        toxic, twice = batch["toxic"].to_numpy()[uses.texts] == 1, uses.counts > 1
         kinds = {"toxic": toxic, "harmless": ~toxic, "toxic_twice": toxic & twice, "harmless_twice": ~toxic & twice}
-        holders = {name: np.bincount(terms[kind], minlength=len(encoded.dictionary)) for name, kind in kinds.items()}
-        yield pa.record_batch({"term": encoded.dictionary, **holders})
+        holders = {name: np.bincount(uses.terms[kind], minlength=len(uses.hashes)) for name, kind in kinds.items()}
+        yield pa.record_batch({"term": uses.hashes, **holders})
 
 
 def _log_likelihood(hits: Column, trials: int) -> Column:
@@ -70,137 +114,170 @@ def _log_likelihood(hits: Column, trials: int) -> Column:
     return sum(F.coalesce(count * F.log(count / trials), F.lit(0.0)) for count in (hits, trials - hits))
 
 
-def _telling_terms(texts: DataFrame, examples: DataFrame, most: int) -> np.ndarray:
-    """The hashes of the terms that lean most clearly to the toxic examples, by the likelihood-ratio test.
+def _example_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the examples' terms, and which lean clearly to the toxic ones by the likelihood-ratio test.
 
     Both using a term and repeating it are tested. With few examples, the odd harmless use hides a term from the first
     test, though only toxic texts dwell on it.
     """
-    sizes = dict(examples.groupBy("toxic").count().collect())
-    if len(sizes) < 2:
-        return np.empty(0, np.int64)
+    sizes = {0: 0, 1: 0} | dict(examples.groupBy("toxic").count().collect())
     total = sizes[0] + sizes[1]
 
-    def gain(toxic: Column, harmless: Column) -> Column:
+    def tells(toxic: Column, harmless: Column) -> Column:
+        if not all(sizes.values()):
+            return F.lit(False)
         apart = _log_likelihood(toxic, sizes[1]) + _log_likelihood(harmless, sizes[0])
         leans = toxic / sizes[1] >= _MIN_LIFT * harmless / sizes[0]
-        return F.when(leans, apart - _log_likelihood(toxic + harmless, total))
+        # More examples bring more terms that could pass by chance, so the bar rises with their number.
+        return leans & (apart - _log_likelihood(toxic + harmless, total) >= math.log(total))
 
-    sample = texts.join(F.broadcast(examples.select("doc_id", "toxic")), "doc_id")
     schema = "term bigint, toxic bigint, harmless bigint, toxic_twice bigint, harmless_twice bigint"
-    best = F.greatest(gain(F.sum("toxic"), F.sum("harmless")), gain(F.sum("toxic_twice"), F.sum("harmless_twice")))
-    gains = sample.mapInArrow(_holders_by_label, schema).groupBy("term").agg(best.alias("gain"))
-    # More examples bring more terms that could pass by chance, so the bar rises with their number.
-    ranked = gains.where(F.col("gain") >= math.log(total)).orderBy(F.desc("gain"), "term")
-    return np.array([row.term for row in ranked.limit(most).collect()], np.int64)
+    telling = tells(F.sum("toxic"), F.sum("harmless")) | tells(F.sum("toxic_twice"), F.sum("harmless_twice"))
+    terms = examples.mapInArrow(_holders_by_label, schema).groupBy("term").agg(telling).toArrow().sort_by("term")
+    return terms[0].to_numpy(), terms[1].to_numpy()
 
 
-def _term_counts(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """(doc_id, terms, counts) with terms as places in the vocabulary; the place after its end pools all others."""
-    width = len(vocabulary) + 1
+def _weigh_terms(texts: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, DataFrame]:
+    """The inverse document frequencies of a vocabulary, and (doc_id, beyond): the squared weights of the rest."""
+
+    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(len(vocabulary), np.int64)
+        for batch in text_slices(batches):
+            uses = _Uses.of(batch["text"])
+            other = (places := uses.places(vocabulary)) < 0
+            np.add.at(holders, places[~other], 1)
+            columns = [batch["doc_id"].take(uses.texts[other]), uses.hashes[uses.terms[other]], uses.counts[other]]
+            yield pa.record_batch(columns, ["doc_id", "term", "count"])
+        held = np.flatnonzero(holders)
+        yield pa.record_batch({"doc_id": pa.nulls(len(held), pa.int64()), "term": held, "count": holders[held]})
+
+    # A row without a document has a place in the vocabulary and the number of a task's texts with that term.
+    counted, size = stored(texts.mapInArrow(count, "doc_id bigint, term bigint, count bigint")), texts.count()
+    holders = counted.where("doc_id IS NULL").groupBy("term").sum("count").toArrow().sort_by("term")[1].to_numpy()
+    others = counted.where("doc_id IS NOT NULL")
+    shared = stored(others.groupBy("term").agg(F.count("*").alias("holders")).where("holders > 1"))
+    weight = (1 + F.log("count")) * (1 + F.log((1 + size) / (1 + F.coalesce("holders", F.lit(1)))))
+    # Decimals add up the same in any order.
+    beyond = F.sum((weight * weight).cast("decimal(18, 10)")).cast("double").alias("beyond")
+    lengths = lookup(others, shared, "term", "doc_id").groupBy("doc_id").agg(beyond)
+    return 1 + np.log((1 + size) / (1 + holders)), stored(lengths)
+
+
+def _example_counts(examples: DataFrame, vocabulary: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+    """(doc_id, toxic, terms, counts, squares) by rising id, where `squares` is the squared length of the vector."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            owners, hashes = _terms(batch["text"])
-            cells, counts = count_values(owners * width + places_in(vocabulary, hashes))
-            offsets = np.searchsorted(cells, np.arange(len(batch) + 1) * width)
-            terms, counts = list_array(cells % width, offsets), list_array(counts, offsets)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "terms": terms, "counts": counts})
+            found = _counts_within(vocabulary, batch["text"])
+            lists = [list_array(values.astype(np.int32), found.offsets) for values in (found.terms, found.values)]
+            columns = [batch["doc_id"], batch["toxic"], *lists, _squared_lengths(found, weights)]
+            yield pa.record_batch(columns, ["doc_id", "toxic", "terms", "counts", "squares"])
 
-    return stored(texts.mapInArrow(count, "doc_id bigint, terms array<bigint>, counts array<bigint>"))
+    schema = "doc_id bigint, toxic int, terms array<int>, counts array<int>, squares double"
+    return examples.mapInArrow(count, schema).toArrow().sort_by("doc_id").combine_chunks().to_batches()[0]
 
 
-def _inverse_document_frequencies(counts: DataFrame, width: int) -> np.ndarray:
-    holders = np.zeros(width)
-    for term, documents in counts.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        holders[term] = documents
-    return 1 + np.log((1 + counts.count()) / (1 + holders))
+def _squared_lengths(counts: SparseVectors, weights: np.ndarray) -> np.ndarray:
+    squares = ((1 + np.log(counts.values)) * weights[counts.terms]) ** 2
+    return np.bincount(owners_of(counts.offsets), squares, len(counts)).astype(np.float64)
 
 
-def _vectors(counts: pa.RecordBatch, idf: np.ndarray) -> SparseVectors:
-    terms, offsets = list_values(counts["terms"])
-    return SparseVectors(offsets, terms.to_numpy(), counts["counts"].flatten().to_numpy()).tf_idf(idf)
+class _Examples:
+    """The examples in a block-max index, whose size is bounded by that of their texts.
 
+    A posting holds only the term's frequency. The query brings the term's weight for both sides.
+    """
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(logits / 2)) / 2
+    def __init__(self, examples: pa.RecordBatch, vocabulary: np.ndarray, weights: np.ndarray, wanted: int) -> None:
+        self._vocabulary, self._weights, self._wanted = vocabulary, weights, wanted
+        self._doc_ids, self._toxic = (np.array(examples[name]) for name in ("doc_id", "toxic"))
+        terms, offsets = list_values(examples["terms"])
+        vectors = SparseVectors(offsets, terms.to_numpy(), 1 + np.log(examples["counts"].flatten().to_numpy()))
+        self._index = BlockMaxIndex(vectors, len(vocabulary), np.maximum(examples["squares"].to_numpy(), 1) ** -0.5)
 
+    def search(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """(doc_id, squares, neighbours), for now as if a text had only the examples' terms."""
+        for batch in text_slices(batches):
+            found = _counts_within(self._vocabulary, batch["text"])
+            squares = _squared_lengths(found, self._weights)
+            lengths = np.sqrt(squares).repeat(np.diff(found.offsets))
+            values = (1 + np.log(found.values)) * self._weights[found.terms] ** 2 / lengths
+            cosines, numbers = self._index.nearest(replace(found, values=values), self._wanted)
+            fields = [self._doc_ids[numbers[numbers >= 0]], self._toxic[numbers[numbers >= 0]], cosines[numbers >= 0]]
+            neighbours = pa.StructArray.from_arrays(fields, ["example_id", "toxic", "cosine"])
+            neighbours = list_array(neighbours, offsets_of((numbers >= 0).sum(axis=1)))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "squares": squares, "neighbours": neighbours})
 
-def _calibrate(votes: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The slope and intercept of Platt's curve, by steps under a bound on the curvature, which cannot overshoot."""
-    targets = np.where(toxic == 1, 1 - 1 / (toxic.sum() + 2), 1 / (len(toxic) - toxic.sum() + 2))
-    inputs = np.column_stack([votes, np.ones(len(votes))])
-    step = 4 * np.linalg.pinv(inputs.T * weights @ inputs) @ inputs.T * weights
-    curve = np.zeros(2)
-    for _ in range(2000):
-        curve += step @ (targets - _sigmoid(inputs @ curve))
-    # Votes that tell nothing can give a falling curve; then every text gets the share of toxic examples.
-    share = np.average(targets, weights=weights)
-    return curve if curve[0] > 0 else np.array([0, np.log(share / (1 - share))])
-
-
-class _Classifier:
-    """The examples in a block-max index. Its size is bounded by the number of examples times the number of terms."""
-
-    def __init__(self, examples: pa.RecordBatch, idf: np.ndarray, neighbours: int) -> None:
-        self._idf, self._neighbours = idf, neighbours
-        self._doc_ids, self._toxic = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
-        self._index = BlockMaxIndex(_vectors(examples, idf), len(idf))
-
-        cosines, numbers = self._index.nearest(_vectors(examples, idf), neighbours + 1)
-        left_out = numbers == np.arange(len(examples))[:, None]
-        left_out[:, -1] |= ~left_out.any(axis=1)
-        votes = self._vote(cosines, np.where(left_out, -1, numbers))
-        self._curve = _calibrate(votes, self._toxic, examples["stands_for"].to_numpy())
-
-    def _vote(self, cosines: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        weights = (numbers >= 0) / (1 - cosines + _SOFTENING)
-        return (weights * self._toxic[numbers]).sum(axis=1) / np.maximum(weights.sum(axis=1), _SOFTENING)
-
-    def score(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin in range(0, len(batch), _QUERIES_AT_ONCE):
-                counts = batch.slice(begin, _QUERIES_AT_ONCE)
-                cosines, numbers = self._index.nearest(_vectors(counts, self._idf), self._neighbours)
-                scores = _sigmoid(np.polyval(self._curve, self._vote(cosines, numbers)))
-                shown = (numbers >= 0) & (np.arange(self._neighbours) < _EVIDENCE)
-                fields = [self._doc_ids[numbers[shown]], self._toxic[numbers[shown]], cosines[shown]]
-                evidence = pa.StructArray.from_arrays(fields, ["example_id", "toxic", "cosine"])
-                evidence = list_array(evidence, offsets_of(shown.sum(axis=1)))
-                yield pa.record_batch({"doc_id": counts["doc_id"], "score": scores, "evidence": evidence})
 
+def _votes(neighbours: Column, count: int) -> Column:
+    """Each of the first neighbours votes with its cosine. The toxic ones' `share` of the votes, and their `strength`.
 
-@dataclass(frozen=True)
-class ToxicitySettings:
-    """`examples_per_label` bounds the sample of labelled texts that the classifier is made of."""
+    The strength is 1 if all are toxic and at no distance. It tells a toxic text from one with a stray telling term.
+    """
+    voters = F.slice(neighbours, 1, count)
+    toxic = F.aggregate(voters, F.lit(0.0), lambda total, one: total + one.toxic * one.cosine)
+    cast = F.aggregate(voters, F.lit(0.0), lambda total, one: total + one.cosine)
+    return F.struct(ratio_or_zero(toxic, cast).alias("share"), (toxic / count).alias("strength"))
+
+
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2
 
-    neighbours: int = 15
-    examples_per_label: int = 4096
-    max_terms: int = 4096
 
+def _calibrate(votes: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> list[float]:
+    """The slopes and intercept of Platt's curve, by steps under a bound on the curvature, which cannot overshoot.
 
+    A column of votes that would lower the score is left out. Without any, every text gets the share of toxic examples.
+    """
+    targets = np.where(toxic == 1, 1 - 1 / (toxic.sum() + 2), 1 / (len(toxic) - toxic.sum() + 2))
+    inputs, used = np.column_stack([votes, np.ones(len(votes))]), np.ones(votes.shape[1] + 1, dtype=bool)
+    while True:
+        step = 4 * np.linalg.pinv(inputs.T[used] * weights @ inputs[:, used]) @ inputs.T[used] * weights
+        curve = np.zeros(len(used))
+        for _ in range(2000):
+            curve[used] += step @ (targets - _sigmoid(inputs @ curve))
+        if curve[:-1].min() >= 0:
+            return curve.tolist()
+        used[curve[:-1].argmin()] = False
+
+
+@stored_step
 def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> DataFrame:
-    """(doc_id, score, evidence) for every document, learning from the documents that `labels` (doc_id, toxic) marks.
+    """(doc_id, score, votes, evidence) for every document, learning from those that `labels` (doc_id, toxic) marks.
 
-    The score is the probability of label 1 and depends on a document only through its whole text. The evidence is the
-    three nearest examples with their labels and cosines. A text that is null or has no word has no neighbours and the
-    lowest score. Labels other than 0 and 1 or for unknown documents are ignored. Equal texts make one example, toxic
-    if at least half their labels say so. Without any example every score is 0.
+    The score is the probability of label 1 and depends on a document only through its whole text. `votes` is what it is
+    calibrated from, and the evidence is the three nearest examples with their labels and cosines.
+    Of examples whose cosines are equal to 12 decimals, the one with the smaller id is nearer. A text that is null or
+    shares no term with an example has no neighbours and the lowest score.
 
-    Rows without an id are left out, a repeated id counts once, other columns are ignored, and no rows give no rows.
+    Labels other than 0 and 1 or for unknown documents are ignored. Equal texts make one example, under their smallest
+    id, which is toxic if at least half their labels say so. If no example has a word, every score is 0. Rows without an
+    id are left out, a repeated id counts once, other columns are ignored, and no rows give no rows.
     """
-    evidence = "array<struct<example_id: bigint, toxic: int, cosine: double>>"
     texts = texts_of(docs)
-    examples = _choose_examples(texts, labels, settings.examples_per_label)
-    if examples.isEmpty():
-        return texts.select("doc_id", F.lit(0.0).alias("score"), F.array().cast(evidence).alias("evidence"))
-
-    vocabulary = _telling_terms(texts, examples, settings.max_terms)
-    counts = _term_counts(texts, vocabulary)
-    idf = _inverse_document_frequencies(counts, len(vocabulary) + 1)
-    (indexed,) = counts.join(F.broadcast(examples), "doc_id").toArrow().sort_by("draw").combine_chunks().to_batches()
-    classifier = _Classifier(indexed, idf, settings.neighbours)
-    return counts.mapInArrow(classifier.score, f"doc_id bigint, score double, evidence {evidence}")
+    examples = _choose_examples(texts, labels, settings)
+    vocabulary, is_telling = _example_terms(examples)
+    if not len(vocabulary):
+        nobody = texts.select("doc_id", F.array().cast(_NEIGHBOURS).alias("evidence"))
+        return nobody.select("doc_id", F.expr("0D AS score"), _votes(F.col("evidence"), 1).alias("votes"), "evidence")
+
+    idf, beyond = _weigh_terms(texts, vocabulary)
+    weights = idf * np.where(is_telling, settings.emphasis, 1)
+    # One more neighbour is sought, since an example finds itself.
+    index = _Examples(_example_counts(examples, vocabulary, weights), vocabulary, weights, settings.neighbours + 1)
+    found = texts.mapInArrow(index.search, f"doc_id bigint, squares double, neighbours {_NEIGHBOURS}")
+    shrinking = F.sqrt(F.col("squares") / (F.col("squares") + F.coalesce("beyond", F.lit(0.0))))
+    exact = F.transform("neighbours", lambda one: one.withField("cosine", F.least(one.cosine * shrinking, F.lit(1.0))))
+    nearest = stored(found.join(beyond, "doc_id", "left").select("doc_id", exact.alias("neighbours")))
+
+    by_others = _votes(F.filter("neighbours", lambda one: one.example_id != F.col("doc_id")), settings.neighbours)
+    judged = nearest.join(F.broadcast(examples.drop("text")), "doc_id").withColumn("votes", by_others)
+    own = judged.select("doc_id", "toxic", "stands_for", "votes.*").toArrow().sort_by("doc_id")
+    _, toxic, stands_for, *votes = (column.to_numpy() for column in own)
+    by_share, by_strength, intercept = _calibrate(np.column_stack(votes), toxic, stands_for)
+    score = (1 + F.tanh((F.col("votes.share") * by_share + F.col("votes.strength") * by_strength + intercept) / 2)) / 2
+    voted = nearest.withColumn("votes", _votes(F.col("neighbours"), settings.neighbours))
+    return voted.select("doc_id", score.alias("score"), "votes", F.slice("neighbours", 1, _EVIDENCE).alias("evidence"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
