@@ -2,36 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from aquifold.llm.kernels.text import Words, cut_ranges, offsets_of, text_bytes
+from aquifold.kernels.arrays import rows_by_value
+from aquifold.llm.kernels.text import Words, offsets_of, owners_of, text_bytes
 
-# Scripts without spaces make very long runs of letters, which are read as words of this many bytes.
-MAX_WORD_BYTES = 63
-# Each byte's probability is multiplied by this, which keeps every sum over such a word within a double's range.
+# Each byte's probability is multiplied by _SCALE, which keeps every sum over a word of up to so many bytes within a
+# double's range. Scripts without spaces make longer runs of letters, whose sums are rescaled as they go.
+SHORT_WORD_BYTES = 63
 _SCALE = 8192.0
+_SHORT_WORDS_AT_ONCE = 1 << 15
+_LONG_BYTES_AT_ONCE = 1 << 19
 
 
 def letter_words(texts: pa.Array) -> Words:
-    """The lower-cased runs of letters and marks, none longer than MAX_WORD_BYTES."""
-    runs = Words.normalised(texts, "LM")
-    if (runs.stops - runs.starts <= MAX_WORD_BYTES).all():
-        return runs
-    run, starts, stops = cut_ranges(runs.starts, runs.stops, MAX_WORD_BYTES)
-    return Words(runs.data, starts, stops, np.searchsorted(run, runs.offsets))
+    """The lower-cased runs of letters and marks."""
+    return Words.normalised(texts, "LM")
 
 
 class Vocabulary:
     """A trie of byte strings, with every single byte among them. Pieces are numbered from 1, and 0 is no piece.
 
+    Pieces that are longer than a short word with its space are not used; public vocabularies have only junk there.
     The children of a node lie in a shared table by their byte, from the node's least byte to its greatest.
     """
 
     def __init__(self, pieces: Iterable[bytes]) -> None:
-        self.pieces = sorted({b"", *(bytes([byte]) for byte in range(256)), *pieces})
+        usable = (piece for piece in pieces if len(piece) <= SHORT_WORD_BYTES + 1)
+        self.pieces = sorted({b"", *(bytes([byte]) for byte in range(256)), *usable})
         prefixes = sorted({piece[:length] for piece in self.pieces for length in range(len(piece) + 1)})
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}
         self.piece_at = np.zeros(len(nodes), np.int32)
@@ -55,11 +56,11 @@ class Vocabulary:
     def weights(self, probabilities: np.ndarray) -> np.ndarray:
         """What a `Lattice` multiplies by, from probabilities with a row per piece and a column per model."""
         lengths = np.array([len(piece) for piece in self.pieces])
-        return probabilities * np.where(lengths > 0, _SCALE ** np.minimum(lengths, MAX_WORD_BYTES + 1), 0)[:, None]
+        return probabilities * np.where(lengths > 0, _SCALE**lengths, 0)[:, None]
 
 
 class Lattice:
-    """Every piece that fits anywhere in some words, each of which is read with a space before it.
+    """Every piece that fits anywhere in some short words, each of which is read with a space before it.
 
     The words are sorted from long to short, so those that reach a position are the first few, and one array operation
     moves all of them on. An edge set holds the words, and the pieces, that lead from one position to another.
@@ -115,3 +116,69 @@ class Lattice:
             backward[start][rows] += onward
             np.add.at(counts, pieces, forward[start].take(rows) * onward)
         return counts
+
+
+class LongLattice:
+    """The same sums as a `Lattice`, for words of any length.
+
+    The pieces are found at all positions at once. The sums then run from the words' ends, and each position keeps only
+    the ratio of its sum to that of the next, so nothing leaves a double's range.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, words: pa.Array) -> None:
+        data, offsets = text_bytes(words)
+        data, offsets = np.insert(data, offsets[:-1], 0x20), offsets + np.arange(len(offsets))
+        self._order = np.argsort(-np.diff(offsets), kind="stable")
+        self._firsts = offsets[self._order]
+        self._reaching = np.bincount(np.diff(offsets))[:0:-1].cumsum()[::-1].tolist()
+
+        ends, columns = offsets[1:][owners_of(offsets)], []
+        rows, nodes = np.arange(len(data)), np.zeros(len(data), np.int32)
+        while len(rows):
+            alive, nodes = vocabulary.step(nodes, data[rows + len(columns)])
+            rows = rows[alive]
+            columns.append(np.zeros(len(data), np.int32))
+            columns[-1][rows] = vocabulary.piece_at[nodes]
+            has_more = rows + len(columns) < ends[rows]
+            rows, nodes = rows[has_more], nodes[has_more]
+        # For each position and length, the piece that starts there.
+        self._pieces = np.column_stack(columns)
+
+    def _backwards(self, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For the words that reach each place: their positions, what each piece adds to the ratio, and the ratio."""
+        ahead = np.ones((len(self._firsts), self._pieces.shape[1], *weights.shape[1:]))
+        for place in reversed(range(len(self._reaching))):
+            positions, own = self._firsts[: self._reaching[place]] + place, ahead[: self._reaching[place]]
+            paths = weights[self._pieces[positions]] * own
+            ratios = paths.sum(axis=1, keepdims=True)
+            own[:, 1:] = own[:, :-1] / ratios
+            yield positions, paths, ratios
+
+    def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
+        """The log of each word's probability, summed over all its segmentations, under each model."""
+        totals = np.zeros((len(self._firsts), weights.shape[1]))
+        for _, _, ratios in self._backwards(weights):
+            totals[: len(ratios)] += np.log(ratios[:, 0] / _SCALE)
+        return totals[np.argsort(self._order)]
+
+    def expected_counts(self, weights: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+        """How often each piece is expected to be used under one model."""
+        uses, arriving = np.empty(self._pieces.shape), np.zeros((len(self._firsts), self._pieces.shape[1] + 1))
+        for positions, paths, ratios in self._backwards(weights):
+            uses[positions] = paths / ratios
+        arriving[:, 0] = occurrences[self._order]
+        for place, reaching in enumerate(self._reaching):
+            positions, own = self._firsts[:reaching] + place, arriving[:reaching]
+            uses[positions] = leaving = uses[positions] * own[:, :1]
+            own[:, :-1] = own[:, 1:] + leaving
+        return np.bincount(self._pieces.ravel(), uses.ravel(), len(weights))
+
+
+def lattices(vocabulary: Vocabulary, words: pa.Array) -> Iterator[tuple[np.ndarray, Lattice | LongLattice]]:
+    """Lots of bounded size that cover all words, each as their places and their lattice."""
+    sizes = np.diff(text_bytes(words)[1])
+    short, long = np.flatnonzero(sizes <= SHORT_WORD_BYTES), np.flatnonzero(sizes > SHORT_WORD_BYTES)
+    for first in range(0, len(short), _SHORT_WORDS_AT_ONCE):
+        yield (rows := short[first : first + _SHORT_WORDS_AT_ONCE]), Lattice(vocabulary, words.take(rows))
+    for _, lot in rows_by_value(np.cumsum(sizes[long]) // _LONG_BYTES_AT_ONCE):
+        yield long[lot], LongLattice(vocabulary, words.take(long[lot]))

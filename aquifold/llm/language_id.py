@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aquifold.kernels.arrays import rows_by_value
 from aquifold.llm.frames import stored, texts_of
 from aquifold.llm.kernels.batches import Batches, text_slices
-from aquifold.llm.kernels.lattice import Lattice, Vocabulary, letter_words
+from aquifold.llm.kernels.lattice import Vocabulary, lattices, letter_words
 from aquifold.llm.kernels.text import owners_of
 from aquifold.llm.vocabularies import read_byte_pieces
 from aquifold.runtime import collect_at_most, local_table
@@ -31,7 +31,6 @@ MAX_LANGUAGES = 256
 # The share of every language's probability that is spread evenly, so that no piece is impossible.
 _SMOOTHING = 0.01
 _SLICE_BYTES = 4 << 20
-_LATTICE_WORDS = 1 << 15
 _LATTICE_LANGUAGES = 8
 
 
@@ -51,8 +50,9 @@ def _expected_counts(words: DataFrame, vocabulary: Vocabulary, weights: np.ndarr
         counts = np.zeros_like(weights)
         for batch in batches:
             for language, rows in rows_by_value(batch["language"].to_numpy()):
-                lattice, own = Lattice(vocabulary, batch["word"].take(rows)), np.ascontiguousarray(weights[:, language])
-                counts[:, language] += lattice.expected_counts(own, batch["count"].to_numpy()[rows])
+                own, occurrences = np.ascontiguousarray(weights[:, language]), batch["count"].to_numpy()[rows]
+                for lot, lattice in lattices(vocabulary, batch["word"].take(rows)):
+                    counts[:, language] += lattice.expected_counts(own, occurrences[lot])
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts.flat[cells]})
 
@@ -79,9 +79,8 @@ class LanguageModel:
         for first in range(0, len(self.languages), _LATTICE_LANGUAGES):
             some = np.ascontiguousarray(weights[:, first : first + _LATTICE_LANGUAGES])
             by_word = np.empty((some.shape[1], len(distinct)))
-            for begin in range(0, len(distinct), _LATTICE_WORDS):
-                lattice = Lattice(self.vocabulary, distinct[begin : begin + _LATTICE_WORDS])
-                by_word[:, begin : begin + _LATTICE_WORDS] = lattice.log_likelihoods(some).T
+            for lot, lattice in lattices(self.vocabulary, distinct):
+                by_word[:, lot] = lattice.log_likelihoods(some).T
             for language, values in enumerate(by_word, first):
                 totals[:, language] = np.bincount(owners, values.take(places), len(texts))
         return totals

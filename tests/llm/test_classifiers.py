@@ -1,7 +1,11 @@
-"""Toxicity and language identification, by their accuracy on held-out texts."""
+"""Toxicity and language identification, against brute force and by their accuracy on held-out texts."""
 
+import math
 import random
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,7 +43,61 @@ def test_toxicity_with_a_bounded_sample_and_odd_rows(spark, any_size):
     assert {key: int(score >= 0.5) for key, (score, _) in found.items()} == truth
     for key, (score, evidence) in found.items():
         assert 0 < score < 1 and len(evidence) == 3 * (texts[key] not in (None, "", "?!"))
-        assert all((example.example_id, truth[key]) in known and example.cosine > 0.5 for example in evidence)
+        assert all((example.example_id, truth[key]) in known for example in evidence)
+    assert len({tuple(evidence) for _, evidence in found.values()}) == len(texts) - 2
+
+
+def dense_cosines(texts, labels, emphasis):
+    """Of every text with every labelled one, under TF-IDF over all words and five-byte stems."""
+    split = [text.encode().split() for text in texts]
+    counts = [Counter(words + [word[:5] for word in words if len(word) > 5]) for words in split]
+    terms = sorted(set().union(*counts))
+    matrix, toxic = np.array([[count[term] for term in terms] for count in counts]), np.array(labels) == 1
+
+    def fit(hits):
+        return sum(n * np.log(np.maximum(n, 1) / len(hits)) for n in (hits.sum(axis=0), (~hits).sum(axis=0)))
+
+    def tells(hits):
+        gain = fit(hits[toxic]) + fit(hits[~toxic]) - fit(hits)
+        return (hits[toxic].mean(axis=0) >= 4 * hits[~toxic].mean(axis=0)) & (gain >= math.log(len(hits)))
+
+    telling = tells(matrix[: len(labels)] > 0) | tells(matrix[: len(labels)] > 1)
+    idf = 1 + np.log((1 + len(texts)) / (1 + (matrix > 0).sum(axis=0)))
+    vectors = (matrix > 0) * (1 + np.log(np.maximum(matrix, 1))) * idf * np.where(telling, emphasis, 1)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    return vectors @ vectors[: len(labels)].T
+
+
+def test_neighbours_votes_and_scores_equal_dense_tf_idf(spark, any_size, many_slices):
+    rng, settings = random.Random(3), ToxicitySettings(neighbours=7)
+    # Nonsense words stand in for insults. Shuffled copies have the same vector as their original, and so tie with it.
+    vocabulary, insults, unseen = words(rng, 900), words(rng, 5), words(rng, 60)
+    labels = [int(number % 4 == 0) for number in range(600)]
+    parts = [prose(rng, vocabulary[at % 3 :: 3], 40) + rng.sample(insults, 2 * labels[at]) for at in range(560)]
+    parts += [rng.sample(parts[number % 8], len(parts[number % 8])) for number in range(1, 41)]
+    parts += [prose(rng, vocabulary, 20) + prose(rng, unseen, 9) + insults[: number % 3] for number in range(100)]
+    texts = numbered([*map(" ".join, parts), "unheard of", " ".join(parts[2])])
+    ids, cosines = list(texts), dense_cosines(list(texts.values()), labels, settings.emphasis)
+
+    scored = score_toxicity(documents(spark, texts), local_table(spark, zip(ids, labels), LABELS), settings)
+    found, held_out = by_id(scored, "score", "votes", "evidence"), []
+
+    def votes_of(row, voters):
+        toxic = sum(row[at] * labels[at] for at in voters[:7])
+        return toxic and toxic / row[voters[:7]].sum(), toxic / 7
+
+    for place, (key, row) in enumerate(zip(ids, cosines)):
+        nearest = [at for at in np.argsort(-row.round(10), kind="stable")[:8] if row[at] > 0]
+        assert found[key][2] == [(ids[at], labels[at], pytest.approx(row[at], abs=1e-9)) for at in nearest[:3]]
+        assert tuple(found[key][1]) == pytest.approx(votes_of(row, nearest), abs=1e-9)
+        held_out.append((*votes_of(row, [at for at in nearest if at != place]), 1))
+
+    # The scores lie on a logistic curve, at which the likelihood of the examples' smoothed labels is highest.
+    scores, *votes = np.array([(score, *votes, 1) for score, votes, _ in found.values()]).T
+    curve = np.linalg.lstsq(np.transpose(votes), np.log(scores / (1 - scores)))[0]
+    assert scores == pytest.approx(1 / (1 + np.exp(-curve @ votes)))
+    errors = 1 / (1 + np.exp(held_out[:600] @ -curve)) - np.where(labels, 151 / 152, 1 / 452)
+    assert (errors @ held_out[:600] / 600)[np.abs(curve) > 1e-6] == pytest.approx(0, abs=1e-6)
 
 
 def test_a_word_that_only_toxic_texts_repeat_is_learned_despite_harmless_uses(spark):
@@ -82,6 +140,34 @@ def test_languages_in_three_scripts_and_odd_rows(spark, any_size):
     assert all(score == 0 if lang == "und" else 0.5 < score <= 1 for lang, score in found.values())
 
 
+def plain_log_likelihoods(model, text):
+    """The forward algorithm in log space, a byte at a time."""
+    logs, total = dict(zip(model.vocabulary.pieces, np.log(model.probabilities))), 0
+    for word in (b" " + word for word in text.encode().split()):
+        forward = [np.zeros(len(model.languages))]
+        for stop in range(1, len(word) + 1):
+            starts = [start for start in range(max(stop - 64, 0), stop) if word[start:stop] in logs]
+            forward.append(np.logaddexp.reduce([forward[start] + logs[word[start:stop]] for start in starts]))
+        total += forward[-1]
+    return total
+
+
+def test_scores_equal_a_plain_forward_pass_also_without_spaces(spark):
+    rng = random.Random(10)
+    latin, han = " ".join(words(rng, 300, "aeinrst")), "".join(words(rng, 100, "山川日本人民"))
+    rows = [(1, latin, "bb"), (2, latin, "aa"), (3, " ".join(words(rng, 300, "aeinrsk")), "cc"), (4, han, "dd")]
+    model = fit_languages(local_table(spark, rows, "doc_id bigint, text string, lang string"))
+    runs = ["".join(words(rng, 1600, "aeinrs")), "".join(words(rng, 520, "山川日本人民")), "a" * 63, "a" * 64, "e" * 500]
+    texts = numbered([*runs, " ".join(runs[2:] + words(rng, 9)), "rain", "ark", "test"])
+    expected = np.array([plain_log_likelihoods(model, text) for text in texts.values()])
+    assert model.log_likelihoods(pa.array(texts.values())) == pytest.approx(expected, rel=1e-9)
+
+    posteriors = np.exp(expected - np.logaddexp.reduce(expected, axis=1)[:, None])
+    found = by_id(identify_languages(documents(spark, texts), model), "lang_pred", "score")
+    assert list(map(found.get, texts)) == [(model.languages[p.argmax()], pytest.approx(p.max())) for p in posteriors]
+    assert found[max(texts)] == ("aa", pytest.approx(0.5, abs=0.01))
+
+
 def test_no_documents(spark):
     empty = documents(spark, {})
     model = fit_languages(empty.selectExpr("*", "'en' AS lang"))
