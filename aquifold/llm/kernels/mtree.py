@@ -15,13 +15,26 @@ from aquifold.kernels.arrays import rows_by_value
 from aquifold.llm.kernels.text import offsets_of
 
 PAGE_ENTRIES = 128
-NO_SCORE = np.iinfo(np.int64).min
+NO_SCORE, MAX_SCORE = -(2**63), 2**63 - 1
 
 # Of the vectors' length; far more than rounding can move a distance.
 _SAFETY = 1e-6
 _EXACT_IN_DOUBLES = 2.0**52
 
 
+def are_oversized(vectors: np.ndarray) -> np.ndarray:
+    """Which vectors are so long that the product of two such might not fit 64 bits."""
+    with np.errstate(over="ignore"):
+        return (vectors**2).sum(axis=1) >= 2.0**62
+
+
+def saturated_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole numbers of any size, with MAX_SCORE or its negative for those that do not fit."""
+    width = min(queries.shape[1], vectors.shape[1])
+    left, right = (np.frompyfunc(int, 1, 1)(side[:, :width]) for side in (queries, vectors))
+    return np.clip(left.dot(right.T), -MAX_SCORE, MAX_SCORE).astype(np.int64)
+
+
 def _divide(points: np.ndarray, parts: int) -> list[np.ndarray]:
     """Group points by the nearest of some pivots, or evenly where copies of one point would fill a single group."""
     pivots = points[np.arange(parts) * len(points) // parts]
@@ -36,12 +49,15 @@ class MTree:
     """Page p has the entries from pages[p] to pages[p + 1], and page 0 is the root.
 
     An entry has the row of its object and its distance to the object of its parent entry. A routing entry also has a
-    child page and the radius that covers all objects below it; in a leaf those are -1 and 0.
+    child page and the radius that covers all objects below it; in a leaf those are -1 and 0. The ball of `radius`
+    around `centre` covers the whole tree.
     """
 
     ids: np.ndarray
     vectors: np.ndarray
     squared_length: float
+    centre: np.ndarray
+    radius: float
     pages: np.ndarray
     objects: np.ndarray
     parent_distances: np.ndarray
@@ -69,29 +85,58 @@ class MTree:
                 entries.append((rows[routing], to_parent[routing], distances.max(), len(pages) + len(waiting)))
             pages.append(tuple(map(np.array, zip(*entries))))
         bounds = offsets_of([len(page[0]) for page in pages])
-        return cls(ids, vectors, squares.max(), bounds, *map(np.concatenate, zip(*pages)))
+        ball = (centre := vectors.mean(axis=0)), np.linalg.norm(vectors - centre, axis=1).max()
+        return cls(ids, vectors.astype(np.int32), squares.max(), *ball, bounds, *map(np.concatenate, zip(*pages)))
 
+    def upper_bounds(self, queries: np.ndarray) -> np.ndarray:
+        """A score that no vector of the tree exceeds, for each query."""
+        width, longest = min(queries.shape[1], len(self.centre)), np.sqrt(self.squared_length)
+        lengths = np.linalg.norm(queries[:, :width], axis=1)
+        in_ball = queries[:, :width] @ self.centre[:width] + lengths * self.radius
+        return np.minimum(in_ball, lengths * longest) + _SAFETY * lengths * longest
 
-class Search:
-    """A best-first search of one tree for a block of queries, none of which may find its own id.
 
-    `scores` and `ids` hold each query's k best, ties to the smaller id, padded with NO_SCORE. `computed` counts the
-    distances that had to be worked out.
+class Best:
+    """The k best `scores` and `ids` of each query so far, ties to the smaller id. No query may find its own id."""
+
+    def __init__(self, query_ids: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        self._query_ids, self.scores, self.ids = query_ids, scores, ids
+
+    def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Take in the scores of some queries with some vectors, and return the queries that this may have changed."""
+        k = self.scores.shape[1]
+        row, column = np.nonzero((scores >= self.scores[queries, -1:]) & (ids != self._query_ids[queries, None]))
+        changed = np.unique(queries[row])
+        owner = np.concatenate([np.repeat(changed, k), queries[row]])
+        scores = np.concatenate([self.scores[changed].ravel(), scores[row, column]])
+        ids = np.concatenate([self.ids[changed].ravel(), ids[column]])
+        order = np.lexsort((ids, ~scores, owner))
+        best = order[np.searchsorted(owner[order], changed)[:, None] + np.arange(k)]
+        self.scores[changed], self.ids[changed] = scores[best], ids[best]
+        return changed
+
+
+class Search(Best):
+    """A best-first search of one tree for a block of queries.
+
+    It starts from the (scores, ids) that are `known`, or else from NO_SCORE. `computed` counts the distances that had
+    to be worked out.
 
     Every query has its own queue of pages by lower bound. A step takes the best few of each queue, twice as many each
     time, and serves all queries that want the same page with one matrix product.
     """
 
-    def __init__(self, tree: MTree, query_ids: np.ndarray, queries: np.ndarray, k: int) -> None:
-        self._tree, self._query_ids = tree, query_ids
+    def __init__(self, tree: MTree, query_ids: np.ndarray, queries: np.ndarray, k: int, known: tuple = ()) -> None:
+        super().__init__(query_ids, *(known or np.full((2, len(queries), k), NO_SCORE)))
+        self._tree = tree
         width = min(queries.shape[1], tree.vectors.shape[1])
         self._squares = (queries[:, :width].astype(np.float64) ** 2).sum(axis=1) + tree.squared_length
         exact = np.float64 if self._squares.max() < _EXACT_IN_DOUBLES else np.int64
         self._queries, self._vectors = queries[:, :width].astype(exact), tree.vectors[:, :width].astype(exact)
 
-        self.scores, self.ids = np.full((2, len(queries), k), NO_SCORE)
         self.computed = 0
-        self._reach = np.full(len(queries), np.finfo(np.float64).max)
+        self._reach = np.empty(len(queries))
+        self._shorten_reach(np.arange(len(queries)))
         self._bounds = np.full((len(queries), len(tree.pages) - 1), np.inf)
         self._to_parent = np.zeros_like(self._bounds)
         self._bounds[:, 0] = 0
@@ -126,21 +171,12 @@ class Search:
         scores = (self._queries[queries] @ self._vectors[rows].T).astype(np.int64)
         self.computed += scores.size
         if children[0] < 0:
-            self._offer(queries, tree.ids[rows], scores)
+            self._shorten_reach(self.offer(queries, tree.ids[rows], scores))
         else:
             distances = self._distances(queries, scores)
             self._to_parent[np.ix_(queries, children)] = distances
             self._bounds[np.ix_(queries, children)] = distances - tree.radii[entries]
 
-    def _offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        k = self.scores.shape[1]
-        row, column = np.nonzero((scores >= self.scores[queries, -1:]) & (ids != self._query_ids[queries, None]))
-        changed = np.unique(queries[row])
-        owner = np.concatenate([np.repeat(changed, k), queries[row]])
-        scores = np.concatenate([self.scores[changed].ravel(), scores[row, column]])
-        ids = np.concatenate([self.ids[changed].ravel(), ids[column]])
-        order = np.lexsort((ids, ~scores, owner))
-        best = order[np.searchsorted(owner[order], changed)[:, None] + np.arange(k)]
-        self.scores[changed], self.ids[changed] = scores[best], ids[best]
+    def _shorten_reach(self, changed: np.ndarray) -> None:
         kth = self._distances(changed, self.scores[changed, -1:])[:, 0]
         self._reach[changed] = kth + _SAFETY * np.sqrt(self._squares[changed])

@@ -1,104 +1,183 @@
 """Exact top-k search by inner product, over a forest of M-trees.
 
-The vectors are dealt by id to trees of bounded size, so copies of one vector cannot pile up. Each block of queries
-searches each tree in a task, and only k rows per query and task are shuffled to the final ranking.
+Each vector goes to its nearest pivot, and a crowded pivot's vectors are dealt by id to several trees of bounded size.
+The trees are stored and then stay where they are, while the queries pass by them in broadcast lots. A query first
+searches the tree at its own pivot. The scores found there rule out every other tree whose covering ball is too far
+away, and most pages of the rest. Only hits are shuffled, at most k for each query and task.
 """
 
 from __future__ import annotations
 
 import io
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aquifold.llm.frames import one_per_id, stored
-from aquifold.llm.kernels.batches import Batches, list_values
-from aquifold.llm.kernels.mtree import NO_SCORE, MTree, Search
-from aquifold.runtime import spread
+from aquifold.llm.kernels.batches import Batches
+from aquifold.llm.kernels.cosines import padded_matrix
+from aquifold.llm.kernels.mtree import MAX_SCORE, NO_SCORE, Best, MTree, Search, are_oversized, saturated_products
+from aquifold.operators.rows import stacked
+from aquifold.runtime import local_table, schema_text, spread, task_count
 
 TREE_VECTORS = 8192
 BLOCK_QUERIES = 4096
-# Wide vectors make for smaller trees and blocks.
+# Wide vectors make for smaller trees, and fewer pivots and queries in a lot.
 BLOCK_COMPONENTS = 1 << 21
+MAX_PIVOTS = 4096
 
-# Two vectors whose squared lengths are below this have an inner product that fits 64 bits.
-_MAX_SQUARED_LENGTH = 9.2e18
+_PIVOTS_PER_TREE = 2
+_OVERSIZED = -1
+_HITS = "query_id bigint, vec_id bigint, score bigint"
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """(vec_id, vector) from (vec_id, embedding), with each component x as floor(scale * x).
+    """(vec_id, vector) from (vec_id, embedding), with each component x as floor(scale * x) in a double.
 
-    Vectors that are null, hold a null or non-finite component, or are too long for a 64-bit score are left out, and so
-    are rows without an id. A repeated id counts once, and other columns are ignored.
+    Vectors that are null or hold a null or non-finite component are left out, and so are rows without an id. All others
+    take part, however long. A repeated id counts once, and other columns are ignored.
     """
-    rows = one_per_id(embeddings.select(F.col("vec_id").cast("long"), "embedding"), "vec_id", "embedding")
-    scaled = rows.select("vec_id", F.transform("embedding", lambda x: x.cast("double") * scale).alias("vector"))
-    usable = scaled.where(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x) < _MAX_SQUARED_LENGTH)
-    return usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
-
-
-def _blocks(vectors: DataFrame, most: int, arrays: Callable[[np.ndarray, np.ndarray], dict]) -> tuple[DataFrame, int]:
-    """Deal vectors to numbered blocks and save `arrays(ids, matrix)` of each in one value; and their number."""
-    count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    blocks = int(count * max(1 / most, (width or 0) / BLOCK_COMPONENTS)) + 1
-
-    def save(group: pa.Table) -> pa.Table:
-        group = group.sort_by("vec_id")
-        components, offsets = list_values(group["vector"].combine_chunks())
-        present = np.arange(np.diff(offsets).max()) < np.diff(offsets)[:, None]
-        matrix = np.zeros(present.shape, np.int64)
-        matrix[present] = components.to_numpy()
-        np.savez(saved := io.BytesIO(), **arrays(group["vec_id"].to_numpy(), matrix))
-        return pa.table({"number": group["number"][:1], "arrays": [saved.getvalue()]})
 
-    numbered = vectors.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), blocks).alias("number"))
-    return spread(numbered, "number").groupBy("number").applyInArrow(save, "number bigint, arrays binary"), blocks
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2**53, F.floor(scaled)).otherwise(scaled)
 
-
-def _restored(saved: pa.BinaryScalar) -> dict[str, np.ndarray]:
-    return dict(np.load(io.BytesIO(saved.as_py())))
+    rows = one_per_id(embeddings.select(F.col("vec_id").cast("long"), "embedding"), "vec_id", "embedding")
+    finite = rows.where(F.forall("embedding", lambda x: F.abs(x) < float("inf")))
+    return finite.select("vec_id", F.transform("embedding", whole).alias("vector"))
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return padded_matrix(pa.chunked_array(rows["vector"]).combine_chunks())
+
+
+def _at_pivots(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Add the number of the nearest `pivot`. Vectors whose products may not fit 64 bits keep to themselves."""
+
+    def locate(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in (whole[first : first + 512] for whole in batches for first in range(0, len(whole), 512)):
+            matrix = _matrix(batch)
+            oversized, width = are_oversized(matrix), min(matrix.shape[1], pivots.shape[1])
+            matrix[oversized] = 0
+            nearest = ((pivots**2).sum(axis=1) - 2 * matrix[:, :width] @ pivots[:, :width].T).argmin(axis=1)
+            yield batch.append_column("pivot", pa.array(np.where(oversized, _OVERSIZED, nearest)))
+
+    rows = vectors.select("vec_id", "vector")
+    return rows.mapInArrow(locate, f"{schema_text(rows)}, pivot bigint")
+
+
+def _in_trees(located: DataFrame, cells: DataFrame) -> DataFrame:
+    """Replace the pivot by one of its trees, or by -1 if it has none."""
+    tree = F.coalesce(F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("trees")), F.lit(-1))
+    return located.join(F.broadcast(cells), "pivot", "left").select("vec_id", "vector", tree.alias("tree"))
+
+
+def _load_tree(group: pa.Table) -> pa.Table:
+    group = group.sort_by("vec_id")
+    arrays = {"ids": group["vec_id"].to_numpy(), "vectors": _matrix(group)}
+    if not are_oversized(arrays["vectors"]).any():
+        arrays = vars(MTree.load(**arrays))
+    np.savez(saved := io.BytesIO(), **arrays)
+    return pa.table({"tree": group["tree"][:1], "pages": [saved.getvalue()]})
+
+
+class _Lot(NamedTuple):
+    """Some queries with their home trees. With `floors` they search all other trees, for scores of at least those."""
+
+    ids: np.ndarray
+    matrix: np.ndarray
+    homes: np.ndarray
+    k: int
+    floors: np.ndarray | None = None
+
+    def visit(self, number: int, arrays: dict[str, np.ndarray], best: Best) -> int:
+        """Improve `best` by one tree, and say how many queries had to enter it."""
+        queries = np.flatnonzero((self.homes == number) == (self.floors is None))
+        plainly = are_oversized(self.matrix[queries]) | ("pages" not in arrays)
+        for query in queries[plainly, None]:
+            best.offer(query, arrays["ids"], saturated_products(self.matrix[query], arrays["vectors"]))
+        if len(queries := queries[~plainly]):
+            tree = MTree(**arrays)
+            queries = queries[tree.upper_bounds(self.matrix[queries]) >= best.scores[queries, -1]]
+            for block in np.split(queries, range(BLOCK_QUERIES, len(queries), BLOCK_QUERIES)) if len(queries) else ():
+                found = Search(tree, self.ids[block], self.matrix[block], self.k, (best.scores[block], best.ids[block]))
+                best.scores[block], best.ids[block] = found.scores, found.ids
+        return len(queries) + plainly.sum()
+
+    def search(self, trees: Batches) -> Iterator[pa.RecordBatch]:
+        """The best hits among all trees of a task."""
+        unfilled = np.full(len(self.ids), NO_SCORE) if self.floors is None else self.floors - 1
+        best = Best(self.ids, *(np.repeat(unfilled[:, None], self.k, axis=1) for _ in range(2)))
+        for batch in trees:
+            for number, pages in zip(batch["tree"].to_pylist(), batch["pages"]):
+                self.visit(number, dict(np.load(io.BytesIO(pages.as_py()))), best)
+        filled = np.nonzero(best.scores > unfilled[:, None])
+        columns = [self.ids[filled[0]], best.ids[filled], best.scores[filled]]
+        yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A stored table with one M-tree in each row, which can be searched any number of times."""
+    """A stored table with one M-tree in each row, which can be searched any number of times.
+
+    `cells` has the `first` tree of each pivot and their number. The pivots are a sample of at most MAX_PIVOTS vectors.
+    """
 
     trees: DataFrame
-    size: int
+    pivots: np.ndarray
+    cells: DataFrame
 
     @classmethod
     def build(cls, vectors: DataFrame) -> VectorIndex:
         """Index all rows of (vec_id, vector) as `quantise` gives them."""
-        trees, size = _blocks(vectors, TREE_VECTORS, lambda ids, matrix: vars(MTree.load(ids, matrix)))
-        return cls(stored(trees.toDF("tree", "pages")), size)
+        count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+        fitting = BLOCK_COMPONENTS // max(width or 0, 1) + 1
+        per_tree = min(TREE_VECTORS, fitting)
+        wanted = min(_PIVOTS_PER_TREE * count // per_tree, MAX_PIVOTS, fitting)
+        sample = _matrix(vectors.orderBy(F.xxhash64("vec_id")).limit(wanted).toArrow())
+        pivots = sample[~are_oversized(sample)] if not are_oversized(sample).all() else np.zeros((1, 0))
+
+        located, cells, first = stored(_at_pivots(vectors, pivots)), [], 0
+        for pivot, size in sorted(located.groupBy("pivot").count().collect()):
+            cells.append((pivot, first, trees := -(-size // per_tree)))
+            first += trees
+        cells = local_table(vectors.sparkSession, cells, "pivot bigint, first bigint, trees bigint")
+        dealt = spread(_in_trees(located, cells), "tree").groupBy("tree")
+        return cls(stored(dealt.applyInArrow(_load_tree, "tree bigint, pages binary")), pivots, cells)
+
+    def _hits(self, queries: pa.Table, k: int) -> DataFrame:
+        lot = _Lot(queries["vec_id"].to_numpy(), _matrix(queries), queries["tree"].to_numpy(), k)
+        trees = self.trees.coalesce(2 * task_count(self.trees.sparkSession))
+        near = trees.where(F.col("tree").between(int(lot.homes.min()), int(lot.homes.max())))
+        at_home = stored(near.mapInArrow(lot.search, _HITS))
+        filled = at_home.groupBy("query_id").agg(F.min("score"), F.count("*").alias("hits")).where(F.col("hits") == k)
+        (ids, scores, _), floors = filled.toArrow(), np.full(len(lot.ids), NO_SCORE + 1)
+        floors[np.searchsorted(lot.ids, ids.to_numpy())] = scores.to_numpy()
+        return at_home.union(stored(trees.mapInArrow(lot._replace(floors=floors).search, _HITS)))
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """(query_id, rank, vec_id, score) for the k highest inner products of each (vec_id, vector), or all if fewer.
 
         A query never finds its own id, and ties go to the smaller id. A shorter vector counts as padded with zeros.
+        Scores are exact for vectors of any length; it is an error only if one that is returned needs over 63 bits.
         No queries or no vectors give no rows.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
+        count, width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
+        lots = count * ((width or 0) + 2 * k) // BLOCK_COMPONENTS + 1
+        homed = stored(_in_trees(_at_pivots(queries, self.pivots), self.cells))
+        hits = [local_table(queries.sparkSession, [], _HITS)]
+        for number in range(lots):
+            if len(lot := homed.where(F.pmod(F.hash("vec_id"), lots) == number).toArrow()):
+                hits.append(self._hits(lot.sort_by("vec_id"), k))
 
-        def search(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for pages, saved in zip(batch["pages"], batch["arrays"]):
-                    block = _restored(saved)
-                    found = Search(MTree(**_restored(pages)), block["ids"], block["matrix"], k)
-                    filled = np.nonzero(found.scores != NO_SCORE)
-                    columns = [block["ids"][filled[0]], found.ids[filled], found.scores[filled]]
-                    yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
-
-        blocks, count = _blocks(queries, BLOCK_QUERIES, lambda ids, matrix: {"ids": ids, "matrix": matrix})
-        for_each_tree = blocks.withColumn("tree", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.size - 1))))
-        for_each_block = self.trees.withColumn("number", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1))))
-        tile = ["tree", "number"]
-        tiles = spread(for_each_tree, *tile).hint("merge").join(spread(for_each_block, *tile), tile)
-        hits = tiles.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        ranked = stacked(hits).select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        too_large = F.raise_error(F.format_string("the score of %d and %d does not fit 64 bits", "query_id", "vec_id"))
+        return ranked.withColumn("score", F.when(F.abs("score") < MAX_SCORE, F.col("score")).otherwise(too_large))

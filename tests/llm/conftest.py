@@ -19,6 +19,7 @@ _LIMITS = {
     "sharding.RANGE_BYTES": 3000,
     "vector_search.TREE_VECTORS": 150,
     "vector_search.BLOCK_QUERIES": 20,
+    "vector_search.BLOCK_COMPONENTS": 1000,
 }
 
 

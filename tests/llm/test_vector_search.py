@@ -1,11 +1,17 @@
 """The forest of M-trees against all inner products."""
 
+import io
 import math
 
 import numpy as np
+import pytest
+from pyspark.errors import SparkRuntimeException
 
+from aquifold.llm import vector_search
+from aquifold.llm.kernels.mtree import Best
 from aquifold.llm.vector_search import VectorIndex, quantise
 from aquifold.runtime import local_table
+from tests.support import spark_work
 
 SCHEMA = "vec_id bigint, embedding array<float>"
 
@@ -18,8 +24,9 @@ def search(spark, rows, k):
 def test_top_k_with_copies_ties_and_odd_vectors(spark, any_size):
     rng = np.random.default_rng(6)
     vectors = [*(rng.normal(size=(400, 6)) * rng.random((400, 1))).astype(np.float32).tolist(), *[[0.5] * 6] * 200]
-    vectors = dict(enumerate([[], *vectors, [1.0], *[[0.0] * 6] * 9, [1e6] * 7]))
-    unusable = [None, [1.0, None], [math.nan], [-math.inf], [1e30]]
+    huge = [[1e6] * 7, [0.0] * 6 + [2.0**100], [0.0] * 5 + [2e7]]
+    vectors = dict(enumerate([[], *vectors, [1.0], *[[0.0] * 6] * 9, *huge]))
+    unusable = [None, [1.0, None], [math.nan], [-math.inf]]
     rows = [*vectors.items(), (10, vectors[10]), (None, [9.0]), *zip(range(1000, 2000, 10), unusable)]
 
     def score(first, second):
@@ -32,6 +39,37 @@ def test_top_k_with_copies_ties_and_odd_vectors(spark, any_size):
     assert search(spark, rows, 5) == expected
 
 
+def test_huge_vectors_take_part_unless_a_returned_score_cannot_be_held(spark):
+    assert search(spark, [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [2e7, 0.0])], 5) == [
+        (0, 1, 2, 1_310_720_000_000),
+        (0, 2, 1, 32_768),
+    ]
+    cancelling = [(0, [1e30, 1e30, 1.0]), (1, [1e30, -1e30, 2.0]), (2, [-1.0, 1.0, 3.0]), (3, [-1e30])]
+    assert search(spark, cancelling, 2) == [(0, 1, 2, 3 * 65_536), (0, 2, 1, 2 * 65_536)]
+    with pytest.raises(SparkRuntimeException, match="0 and 3 does not fit"):
+        search(spark, cancelling, 3)
+
+
+def test_trees_stay_in_place_and_most_are_skipped_on_clustered_vectors(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    centres = np.linalg.qr(rng.normal(size=(48, 12))).Q.T
+    points = (centres[rng.integers(0, 12, 12_000)] + rng.normal(0, 0.02, (12_000, 48))).astype(np.float32)
+    monkeypatch.setattr(vector_search, "TREE_VECTORS", 400)
+    vectors = quantise(local_table(spark, enumerate(points.tolist()), SCHEMA))
+    index, exact, ids = VectorIndex.build(vectors), np.floor(256.0 * points), np.arange(0, 12_000, 200)
+    monkeypatch.setattr(vector_search, "BLOCK_COMPONENTS", 1500)
+    with spark_work(spark) as work:
+        found = sorted(index.search(vectors.where("vec_id % 200 = 0"), 1).collect())
+    scores = np.where(ids[:, None] == np.arange(12_000), -1, exact[ids] @ exact.T).astype(np.int64)
+    assert found == list(zip(ids, [1] * len(ids), scores.argmax(axis=1), scores.max(axis=1)))
+    assert work.shuffled_bytes < points.size / 10
+
+    lot = vector_search._Lot(ids, exact[ids], np.full(len(ids), -1), 1, scores.max(axis=1))
+    best = Best(ids, *np.array([lot.floors[:, None] - 1] * 2))
+    entered = [lot.visit(tree, dict(np.load(io.BytesIO(pages))), best) for tree, pages in index.trees.collect()]
+    assert np.mean(entered) < 0.2 * len(ids)
+
+
 def test_fewer_vectors_than_wanted(spark):
     assert search(spark, [(0, [1.0]), (1, [-1.0])], 5) == [(0, 1, 1, -65536)]
     assert search(spark, [], 5) == []
