@@ -6,6 +6,8 @@
 3. A document joins the leaders of its remaining parts, a part's leader being the first document that has it. So
    similar documents share a leader, and each text travels a few times however many parts match.
 4. A leader's group is verified in tiles of bounded size: Hamming distances first, then the sets themselves.
+5. In a large group, shingles that only one member has show which members cannot link with each other. So pages that
+   share a template but stay under the threshold are not compared pair by pair.
 
 Shingles are compared by 64-bit hashes. No candidate is ever capped or sampled.
 """
@@ -30,7 +32,7 @@ from aquifold.llm.fingerprints import repeated_fingerprints
 from aquifold.llm.frames import attach, map_groups, stored, stored_step, texts_of, without_ids
 from aquifold.llm.kernels.batches import Batches, text_slices
 from aquifold.llm.kernels.sketches import PART, ShingleSets, Verifier, sketch_parts
-from aquifold.llm.kernels.text import binary_array
+from aquifold.llm.kernels.text import binary_array, owners_of
 from aquifold.runtime import task_count
 
 # A tile compares two blocks of a group, each of about this size.
@@ -60,6 +62,14 @@ class _Measure:
         sets = ShingleSets.of(batch["text"], self.shingle_words)
         return sketch_parts(sets, batch["doc_id"].to_numpy(), self.threshold)
 
+    def sole_holders(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """Each shingle of a slice once, with its document if it has only one there."""
+        for batch in text_slices(batches):
+            sets = ShingleSets.of(batch["text"], self.shingle_words)
+            shingles, firsts, holders = np.unique(sets.hashes, return_index=True, return_counts=True)
+            doc_ids = batch["doc_id"].take(pa.array(owners_of(sets.offsets)[firsts], mask=holders > 1))
+            yield pa.record_batch({"shingle": shingles.view(np.int64), "doc_id": doc_ids})
+
     def _tiles(self, batch: pa.RecordBatch) -> Iterator[tuple[Verifier, np.ndarray, int]]:
         sets, doc_ids = ShingleSets.of(batch["text"], self.shingle_words), batch["doc_id"].to_numpy()
         is_probe = batch["side"].to_numpy() == 0
@@ -183,6 +193,22 @@ class JaccardJoin:
         leaders = self.classes.select(F.col("doc_id").alias("leader"), "doc_id", "n_shingles")
         return followers.union(leaders.join(followers.select("leader").distinct(), "leader"))
 
+    @stored_step
+    def _aloof(self, members: DataFrame) -> DataFrame:
+        """The ids of members no two of which can be linked, judging by the shingles that no other member has.
+
+        If a has n shingles, of which u are its own, and b has v of its own, their similarity is at most
+        (n - u) / (n + v). A member is aloof if that is too little for v = u. Of two such, the one with fewer shingles
+        of its own then rules the pair out.
+        """
+        sizes, threshold = stored(members.select("doc_id", "n_shingles").distinct()), self._measure.threshold
+        texts = attach(self._texts, sizes.select("doc_id"), "doc_id", "left_semi")
+        held = texts.mapInArrow(self._measure.sole_holders, "shingle bigint, doc_id bigint").groupBy("shingle")
+        own = held.agg(F.when(F.count("*") == 1, F.max("doc_id")).alias("doc_id")).groupBy("doc_id").count()
+        shared, together = F.col("n_shingles") - F.col("count"), F.col("n_shingles") + F.col("count")
+        is_aloof = shared * threshold.denominator < together * threshold.numerator
+        return sizes.join(own, "doc_id").where(is_aloof).select("doc_id")
+
     def _across_blocks(self, members: DataFrame, links: DataFrame) -> DataFrame:
         """Complete the `links` (doc_id, root) among the members of groups that have several `blocks`.
 
@@ -203,9 +229,18 @@ class JaccardJoin:
             relabelled = members.drop("root").join(links, "doc_id", "left")
             members = stored(relabelled.withColumn("root", F.coalesce("root", "doc_id")))
             apart, before = _outside_largest(members), left
-        if apart.isEmpty():
-            return links
-        return links.union(self._roots(_block_pairs(apart, members)).select(*links.columns))
+
+        meetings = [(apart, members)]
+        if left:
+            aloof = self._aloof(members.join(stored(crowded), "leader", "left_semi"))
+            # Whoever is apart and not aloof meets all, so the aloof need only meet the rest of the largest component.
+            bulk = members.join(apart, ["leader", "doc_id"], "left_anti").join(aloof, "doc_id", "left_anti")
+            kinds = [stored(apart.join(aloof, "doc_id", how)) for how in ("left_anti", "left_semi")]
+            meetings = zip(kinds, [members, stored(bulk)])
+        for probes, others in meetings:
+            if not probes.isEmpty():
+                links = links.union(self._roots(_block_pairs(probes, others)).select(*links.columns))
+        return links
 
     def pairs(self) -> DataFrame:
         """(doc_id, other_id, similarity) for every linked pair of representatives, the smaller id first."""

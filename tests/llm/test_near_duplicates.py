@@ -76,6 +76,27 @@ def test_near_copies_that_are_unlike_their_leader_do_not_all_meet_each_other(spa
     assert len(probed) <= len(borderline)
 
 
+def test_pages_of_one_template_meet_only_those_they_might_link_with(spark, monkeypatch):
+    rng = random.Random(5)
+    template = words(rng, 200)
+    pages = [template + words(rng, rng.randint(14, 24)) for _ in range(300)]
+    sociable = [pages[7] + words(rng, 1), pages[8][:-1], template + words(rng, 7), template + words(rng, 8)]
+    texts = numbered([" ".join(page) for page in pages + sociable])
+    sets = {key: shingles(text, 3) for key, text in texts.items()}
+    links = [(a, b) for a, b in combinations(sets, 2) if 10 * len(sets[a] & sets[b]) >= 9 * len(sets[a] | sets[b])]
+
+    met, block_pairs = [], near_duplicates._block_pairs
+
+    def watched(probes, others):
+        met.append(probes.select("doc_id").distinct().count() * others.select("doc_id").distinct().count())
+        return block_pairs(probes, others)
+
+    monkeypatch.setattr(near_duplicates, "_block_pairs", watched)
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 12)
+    assert by_id(JaccardJoin(documents(spark, texts), 3, 0.9).components(), "component_id") == flood(sets, links)
+    assert len(links) > 50 and sum(met) <= 6 * len(texts)
+
+
 def test_dropping_keeps_the_first_of_each_group_and_all_without_words(spark):
     docs = documents(spark, {1: None, 2: None, 3: "One two", 4: "one  two", 5: "three"}, untidy=True)
     kept = drop_near_duplicates(docs)
