@@ -39,6 +39,7 @@ MAX_FILTER_BYTES = 32 << 20
 _TEXT_BYTES_PER_FILTER_BYTE = 256
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _ENTRIES_AT_ONCE = 2_000_000
+_SHARES_MERGED = 8
 # A sample proposes a phrase that has this share of the occurrences to be expected of a frequent one.
 _LOWERING = 0.8
 
@@ -186,11 +187,14 @@ def best_per_language(scored: DataFrame, top: int) -> DataFrame:
     """Each language's first rows of `score_collocations`, with a `rank` from 1.
 
     The order is by falling score, falling occurrences and the phrase's UTF-8 bytes. A language is first ranked in
-    salted shares, so that no task sorts all its phrases.
+    salted shares, and their best in ever fewer, so that no task sorts more than a few times `top` of them again.
     """
-    order = F.desc("score"), F.desc("a"), "phrase"
-    salted = scored.withColumn("salt", F.pmod(F.xxhash64("phrase"), task_count(scored.sparkSession)))
-    for group in ("lang", "salt"), ("lang",):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        salted = salted.withColumn("rank", rank).where(F.col("rank") <= top)
-    return salted.select("lang", F.col("rank").cast("long"), *scored.drop("lang").columns)
+    order, shares = (F.desc("score"), F.desc("a"), "phrase"), task_count(scored.sparkSession)
+    ranked = scored.withColumn("salt", F.pmod(F.xxhash64("phrase"), shares))
+    while True:
+        rank = F.row_number().over(Window.partitionBy("lang", "salt").orderBy(*order))
+        ranked = ranked.withColumn("rank", rank).where(F.col("rank") <= top)
+        if shares == 1:
+            return ranked.select("lang", F.col("rank").cast("long"), *scored.drop("lang").columns)
+        shares = -(-shares // _SHARES_MERGED)
+        ranked = ranked.withColumn("salt", F.col("salt") % shares)
