@@ -51,10 +51,18 @@ class KdTree:
     child: np.ndarray
 
     @classmethod
-    def build(cls, points: np.ndarray, distance: Distance, leaf_size: int = _LEAF_SIZE, tile: bool = False) -> KdTree:
+    def build(
+        cls,
+        points: np.ndarray,
+        distance: Distance,
+        leaf_size: int = _LEAF_SIZE,
+        tile: bool = False,
+        by_length: bool = False,
+    ) -> KdTree:
         """Halve the points along their widest axis, level by level, never cutting between equal values.
 
         Boxes enclose a node's points tightly, or with `tile` cover all of space, as they must for a sample.
+        `by_length` halves the axis instead of the points, which keeps boxes compact under heavy tails.
         """
         dimensions, count = points.shape
         ranks = np.array([np.unique(values, return_inverse=True)[1] for values in points])
@@ -72,6 +80,9 @@ class KdTree:
 
             below, upto = (np.searchsorted(keys, keys[begins + size // 2], side) - begins for side in ("left", "right"))
             left = np.where(below >= size - upto, below, upto)
+            if by_length:
+                middle = (hull[0] / 2 + hull[1] / 2)[axis[node], node]
+                left = np.add.reduceat(points[axis[node], members] < middle, begins, dtype=np.int64)
             split = np.flatnonzero((size > leaf_size) & (left > 0))
             cut = points[axis, order[start + left]]
             nodes += len(start)
