@@ -3,6 +3,7 @@
 1. Of candidates at the very same point only the k with the smallest ids can ever be chosen, so a point with millions
    of copies shrinks to k rows, mostly before the shuffle.
 2. A sample cuts space into cells with about equally many candidates. Cells that attract many queries are sharded.
+   For a very large table the driver cuts only regions, and the executors cut those (see `cell_index`).
 3. Each query is answered within its own cell. That answer is final unless its k-th distance reaches another cell.
 4. Only those queries, a thin rim of each cell, visit the cells that they reach, and their answers are merged.
 
@@ -13,27 +14,29 @@ their cells, so a row is shuffled once for all of them.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aquifold.functions.arithmetic import constant
-from aquifold.functions.draws import random_fraction, random_index
+from aquifold.functions.draws import random_fraction
 from aquifold.kernels.arrays import as_points, rows_by_value
 from aquifold.kernels.kdtree import Distance, KdTree, k_nearest
-from aquifold.runtime import deal, pin, schema_text
+from aquifold.operators.cell_index import TopLevel, TwoLevels
+from aquifold.runtime import pin, schema_text
 
 MIN_CELL_ROWS = 1_024
 MAX_CELL_ROWS = 262_144
-MAX_SAMPLE_ROWS = 8_000_000
-MAX_LOOKUPS_PER_SHARD = 2_000_000
+# The driver collects a sample of about this many rows at most.
+MAX_SAMPLE_ROWS = 100_000
 
-# The fewest and the most sample rows per cell. Once even the fewest would overfill the sample, the cells grow instead.
+# The fewest and the most sample rows per cell. Once even the fewest would overfill the sample, there are two levels.
 _SAMPLE_PER_CELL = (16, 192)
-_CELL = ["_layout", "_cell"]
+_RIM = {"_home": "bigint", "_reach": "double", "_reached": "array<bigint>"}
 
 
 @dataclass(frozen=True)
@@ -61,14 +64,22 @@ class _Layout:
     searches: dict[int, Search]
 
 
+def _sample(pool: DataFrame, share: float) -> DataFrame:
+    return pool.where(random_fraction("cell sample", "part", "row_id") < share)
+
+
+def _is_everywhere(search: Search, parts: np.ndarray, cells: np.ndarray) -> bool:
+    """Whether a search has candidates in each cell of a sample. From a cell without any, a query would visit all."""
+    return bool(np.isin(cells, cells[np.isin(parts, search.candidate_parts)]).all())
+
+
 def _lay_out(
     pool: DataFrame, features: Sequence[str], searches: Sequence[Search], rows: int, cell_rows: int
 ) -> list[_Layout]:
     """One layout for all searches whose candidates occur in each of its cells, and one for each of the others."""
     least, most = _SAMPLE_PER_CELL
     per_cell = max(min(most, cell_rows // 4, MAX_SAMPLE_ROWS * cell_rows // max(rows, 1)), least)
-    drawn = pool.where(random_fraction("cell sample", "part", "row_id") < per_cell / cell_rows)
-    sample = drawn.select("part", *features).toArrow()
+    sample = _sample(pool, per_cell / cell_rows).select("part", *features).toArrow()
     points, parts = as_points(sample, features), sample["part"].to_numpy()
 
     def cut(outline: np.ndarray, search: Search) -> KdTree:
@@ -77,11 +88,10 @@ def _lay_out(
     shared, separate = _Layout(cut(points, searches[0]), {}), []
     cells = shared.tree.leaf_of(points)
     for index, search in enumerate(searches):
-        own = np.isin(parts, search.candidate_parts)
-        if np.isin(cells, cells[own]).all():
+        if _is_everywhere(search, parts, cells):
             shared.searches[index] = search
         else:
-            separate.append(_Layout(cut(points[:, own], search), {index: search}))
+            separate.append(_Layout(cut(points[:, np.isin(parts, search.candidate_parts)], search), {index: search}))
     return [shared, *separate]
 
 
@@ -102,11 +112,21 @@ class _CellWork:
 
     def locate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points, cell = as_points(batch, self.features), np.zeros(batch.num_rows, dtype=np.int32)
+            points, cell = as_points(batch, self.features), np.zeros(batch.num_rows, dtype=np.int64)
             for layout, rows in rows_by_value(batch["_layout"].to_numpy()):
                 cell[rows] = self.layouts[layout].tree.leaf_of(points.take(rows, axis=1))
             yield batch.append_column("_cell", pa.array(cell))
 
+    def cut_region(self, per_cell: int, sample: pa.Table) -> KdTree:
+        """The cells of a region, with so many sample rows each, or more if a search would lack candidates in one."""
+        searches = list(self.layouts[sample["_layout"][0].as_py()].searches.values())
+        points, parts = as_points(sample, self.features), sample["part"].to_numpy()
+        while True:
+            cells = (tree := KdTree.tiling(points, searches[0].distance, per_cell)).leaf_of(points)
+            if not cells.any() or all(_is_everywhere(search, parts, cells) for search in searches):
+                return tree
+            per_cell *= 2
+
     def at_home(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         """Rows of either `settled`, a digested final answer, or `rim`, an answer with the cells that it `_reached`."""
         layout, home = self.layouts[queries["_layout"][0].as_py()], queries["_cell"][0].as_py()
@@ -114,14 +134,20 @@ class _CellWork:
         for index, search in layout.searches.items():
             asked = queries.filter(np.isin(queries["part"].to_numpy(), search.query_parts))
             neighbours, reach = self._search(asked, candidates, search)
+            query, cell = layout.tree.leaves_within(as_points(asked, self.features), reach, search.distance)
+            abroad = cell != home
+            if "_walls" in asked.column_names:
+                walls = asked["_walls"].combine_chunks().flatten().to_numpy().reshape(-1, len(self.features))
+                with np.errstate(invalid="ignore"):
+                    abroad = (walls / search.distance.spans <= reach[:, None]).any(axis=1)[query]
+                asked = asked.drop_columns("_walls")
             numbered = asked.append_column("search", pa.repeat(np.int32(index), len(asked)))
             answered = numbered.append_column("neighbours", neighbours)
 
-            query, cell = layout.tree.leaves_within(as_points(asked, self.features), reach, search.distance)
-            query, cell = query[cell != home], cell[cell != home].astype(np.int32)
-            on_rim, begins = np.unique(query, return_index=True)
-            reached = pa.ListArray.from_arrays(np.append(begins, len(cell)), cell)
-            rim.append(answered.take(on_rim).append_column("_reached", reached))
+            on_rim, begins = np.unique(query[abroad], return_index=True)
+            reached = pa.ListArray.from_arrays(np.append(begins, abroad.sum()), cell[abroad])
+            columns = [*answered.take(on_rim), np.full(len(on_rim), home), reach[on_rim], reached]
+            rim.append(pa.table(columns, [*answered.column_names, *_RIM]))
             settled.append(self.digest(answered.take(np.delete(np.arange(len(asked)), on_rim)).drop_columns("_layout")))
         kinds = {"settled": pa.concat_tables(settled), "rim": pa.concat_tables(rim)}
         tables = [pa.table({name: _as_struct(rows)}) for name, rows in kinds.items()]
@@ -158,34 +184,7 @@ def _in_cells(points: DataFrame, work: _CellWork, parts_of: Callable[[Search], S
     needs = [{"_layout": number, "_parts": sorted(needed)} for number, needed in enumerate(parts)]
     copies = points.select("*", F.inline(constant(needs, "array<struct<_layout int, _parts array<int>>>")))
     needed = copies.where(F.array_contains("_parts", F.col("part"))).drop("_parts")
-    return needed.mapInArrow(work.locate, f"{schema_text(needed)}, _cell int")
-
-
-def _shards(visitors: DataFrame, searches_per_visitor: Column, cell_rows: int) -> pa.Table:
-    """One row per visited cell, with how many `_shards` its visitors are dealt into and the number of the `_first`."""
-    loads = visitors.groupBy(*_CELL).agg(F.sum(searches_per_visitor).alias("load")).toArrow()
-    load, cores = loads["load"].to_numpy(), visitors.sparkSession.sparkContext.defaultParallelism
-    # Each shard gets a copy of the cell's candidates, so it should have at least as much to look up.
-    per_shard = max(min(1.5 * load.sum() / cores, MAX_LOOKUPS_PER_SHARD), cell_rows)
-    shards = np.ceil(load / per_shard).astype(np.int32)
-    first = np.cumsum(shards, dtype=np.int32) - shards
-    return loads.select(_CELL).append_column("_shards", pa.array(shards)).append_column("_first", pa.array(first))
-
-
-def _meet(visitors: DataFrame, pool: DataFrame, shards: pa.Table, answer: Callable, schema: str) -> DataFrame:
-    """Apply `answer` to each shard of a cell's visitors together with all the cell's candidates."""
-    routes, total = F.broadcast(pool.sparkSession.createDataFrame(shards)), int(shards["_shards"].to_numpy().sum())
-
-    def grouped(side: DataFrame, shard: Column) -> GroupedData:
-        sharded, number = side.join(routes, _CELL).withColumn("_shard", shard), F.col("_first") + F.col("_shard")
-        return deal(sharded.select(*side.columns, number.alias("_shard")), "_shard", max(total, 1)).groupBy("_shard")
-
-    def answer_shard(asking: pa.Table, candidates: pa.Table) -> pa.Table:
-        return answer(asking.drop_columns("_shard"), candidates)
-
-    visiting = grouped(visitors, random_index("shard", F.col("_shards"), *visitors.columns))
-    resident = grouped(pool, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
-    return visiting.cogroup(resident).applyInArrow(answer_shard, schema)
+    return needed.mapInArrow(work.locate, f"{schema_text(needed)}, _cell bigint")
 
 
 def _thinned(candidates: DataFrame, features: Sequence[str], fields: Sequence[str], k: int) -> DataFrame:
@@ -195,20 +194,31 @@ def _thinned(candidates: DataFrame, features: Sequence[str], fields: Sequence[st
     return pin(numbered.where(F.col("_copy") <= k).drop("_copy"))
 
 
-def _cell_rows(rows: int, tasks: int) -> int:
-    """Enough cells for every task, within the limits on a cell's size and on the sample that outlines the cells."""
-    per_task = min(3 * rows // (2 * tasks), MAX_CELL_ROWS)
-    return max(per_task, MIN_CELL_ROWS, rows * _SAMPLE_PER_CELL[0] // MAX_SAMPLE_ROWS)
+def _indexed(
+    thinned: DataFrame, searches: Sequence[Search], work: _CellWork, rows: int, cell_rows: int
+) -> tuple[_CellWork, TopLevel, DataFrame]:
+    """The work with its layouts, the index of their cells, and the candidates in those."""
+    top_rows = max(cell_rows, rows * _SAMPLE_PER_CELL[0] // MAX_SAMPLE_ROWS)
+    work = replace(work, layouts=_lay_out(thinned, work.features, searches, rows, top_rows))
+    pool = _in_cells(thinned, work, lambda search: search.candidate_parts)
+    if top_rows == cell_rows:
+        return work, TopLevel(cell_rows), pool
+    per_cell = int(np.clip(cell_rows // 4, *_SAMPLE_PER_CELL))
+    sample = _in_cells(_sample(thinned, per_cell / cell_rows), work, lambda search: search.candidate_parts)
+    tops, distances = [layout.tree for layout in work.layouts], [search.distance for search in searches]
+    index = TwoLevels(sample, partial(work.cut_region, per_cell), work.features, tops, distances, cell_rows)
+    return work, index, pin(index.locate(pool).drop("_walls"))
 
 
-def _finish_rim(rim: DataFrame, pool: DataFrame, work: _CellWork, cell_rows: int) -> DataFrame:
+def _finish_rim(rim: DataFrame, pool: DataFrame, work: _CellWork, index: TopLevel) -> DataFrame:
     """Merge what the cells that each query reaches have to offer into its neighbours."""
-    visits = rim.select("_query", "search", *work.features, "_layout", F.explode("_reached").alias("_cell"))
-    shards = _shards(visits, F.lit(1), cell_rows)
-    offers = _meet(visits, pool, shards, work.abroad, schema_text(rim.select("_query", "neighbours")))
+    visit = "_query", "search", *work.features, "_home", "_reach", "_layout", F.explode("_reached").alias("_cell")
+    schema = schema_text(rim.select("_query", "neighbours"))
+    offers = index.meet(index.reached(rim.select(*visit)), F.lit(1), pool, work.abroad, schema)
     gathered = offers.groupBy("_query").agg(F.flatten(F.collect_list("neighbours")).alias("_offered"))
-    best = F.slice(F.sort_array(F.concat("neighbours", "_offered")), 1, work.k)
-    return rim.join(gathered, "_query").withColumn("neighbours", best).drop("_query", "_layout", "_reached", "_offered")
+    best = F.slice(F.sort_array(F.concat("neighbours", F.coalesce("_offered", F.array()))), 1, work.k)
+    merged = rim.join(gathered, "_query", "left").withColumn("neighbours", best)
+    return merged.drop("_query", "_layout", *_RIM, "_offered")
 
 
 def search_neighbours(
@@ -233,21 +243,20 @@ def search_neighbours(
     fields, parts = ("row_id", *carry), {part for search in searches for part in search.candidate_parts}
     thinned = _thinned(candidates.where(F.col("part").isin(sorted(parts))), features, fields, k)
     rows = candidate_rows or thinned.count()
-    cell_rows = cell_rows or _cell_rows(rows, queries.sparkSession.sparkContext.defaultParallelism)
-    layouts = _lay_out(thinned, features, searches, rows, cell_rows)
-    work = _CellWork(tuple(features), layouts, k, fields, slack, digest.function if digest else lambda answers: answers)
-    pool = _in_cells(thinned, work, lambda search: search.candidate_parts)
-    located = pin(_in_cells(queries, work, lambda search: search.query_parts))
+    per_core = 3 * rows // (2 * queries.sparkSession.sparkContext.defaultParallelism)
+    cell_rows = cell_rows or max(min(per_core, MAX_CELL_ROWS), MIN_CELL_ROWS)
+    work = _CellWork(tuple(features), (), k, fields, slack, digest.function if digest else lambda answers: answers)
+    work, index, pool = _indexed(thinned, searches, work, rows, cell_rows)
+    located = pin(index.locate(_in_cells(queries, work, lambda search: search.query_parts)))
 
     found = f"search int, neighbours array<struct<distance double, {schema_text(thinned.select(*fields))}>>"
     settled = digest.schema if digest else f"{schema_text(queries)}, {found}"
-    unsettled = f"{schema_text(queries)}, _layout int, {found}, _reached array<int>"
-    searches_in_layout = constant([len(layout.searches) for layout in layouts], "array<int>")[F.col("_layout")]
-    shards = _shards(located, searches_in_layout, cell_rows)
-    at_home = _meet(located, pool, shards, work.at_home, f"settled struct<{settled}>, rim struct<{unsettled}>")
+    unsettled = ", ".join([schema_text(queries), "_layout int", found, *map(" ".join, _RIM.items())])
+    load = constant([len(layout.searches) for layout in work.layouts], "array<int>")[F.col("_layout")]
+    at_home = index.meet(located, load, pool, work.at_home, f"settled struct<{settled}>, rim struct<{unsettled}>")
     first = pin(at_home.withColumn("_query", F.monotonically_increasing_id()))
 
-    merged = _finish_rim(first.where(F.col("rim").isNotNull()).select("_query", "rim.*"), pool, work, cell_rows)
+    merged = _finish_rim(first.where(F.col("rim").isNotNull()).select("_query", "rim.*"), pool, work, index)
     if digest:
         merged = merged.mapInArrow(work.digest_batches, digest.schema)
     return first.where(F.col("settled").isNotNull()).select("settled.*").union(merged)

@@ -96,7 +96,7 @@ def as_if_large(configure, many_slices, monkeypatch):
         "operators.ordering.MAX_BROADCAST_RUNS": 0,
         "operators.ranks.BITS_PER_SCAN": 3,
         "operators.neighbours.MIN_CELL_ROWS": 32,
-        "operators.neighbours.MAX_LOOKUPS_PER_SHARD": 50,
+        "operators.cell_index.MAX_LOOKUPS_PER_SHARD": 50,
         "operators.tallies.MAX_COLLECTED_TASKS": 0,
         "operators.group_kmeans.ROWS_PER_TASK": 12,
         "classifiers.growing.ROWS_PER_TASK": 120,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aquifold.columns import MEASURES
 from aquifold.kernels.kdtree import METRICS, Distance, k_nearest
+from aquifold.operators import joins, neighbours
 from aquifold.operators.neighbours import Search, nearest_neighbours, same_class_neighbours, search_neighbours
 from aquifold.operators.oversampling import oversample
 from aquifold.queries import preparation
@@ -29,6 +30,12 @@ def awkward_points(count: int, seed: int) -> np.ndarray:
     return rng.permutation(np.vstack([np.full(third, 4.0), rng.integers(0, 9, third), rng.lognormal(1, 2, third)]))
 
 
+@pytest.fixture(params=["one level", "two levels"])
+def any_index(request, monkeypatch):
+    if request.param == "two levels":
+        monkeypatch.setattr(neighbours, "MAX_SAMPLE_ROWS", 70)
+
+
 @settings(max_examples=150, deadline=None, database=None)
 @given(POINTS, POINTS, st.integers(1, 12), st.sampled_from(METRICS))
 def test_the_kernel_equals_brute_force(points, queries, k, metric):
@@ -38,7 +45,7 @@ def test_the_kernel_equals_brute_force(points, queries, k, metric):
     assert np.array_equal(index, expected_index) and np.array_equal(distances, expected)
 
 
-def test_several_searches_over_many_cells_equal_brute_force(spark):
+def test_several_searches_over_many_cells_equal_brute_force(spark, any_index):
     points, queries = awkward_points(1500, 1), np.vstack([awkward_points(1500, 2), [[-1e6, 1e6]] * 4])
     parts, asks = np.where(np.arange(1500) < 3, 2, np.arange(1500) % 2), np.arange(len(queries)) % 4
     searches = [
@@ -59,7 +66,23 @@ def test_several_searches_over_many_cells_equal_brute_force(spark):
         assert [list(ids) for ids in found[asks == number]] == offered[brute_nearest(distances, 7)[0]].tolist()
 
 
-def test_searches_whose_candidates_lie_apart_equal_brute_force(spark):
+def test_the_driver_holds_only_the_top_level_of_many_cells(spark, monkeypatch, many_slices):
+    points, built, indexed = awkward_points(9000, 3), [], neighbours._indexed
+    monkeypatch.setattr(neighbours, "_indexed", lambda *given: built.append(indexed(*given)) or built[0])
+    monkeypatch.setattr(neighbours, "MAX_SAMPLE_ROWS", 70)
+    monkeypatch.setattr("aquifold.operators.cell_index.MAX_LOOKUPS_PER_SHARD", 500)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    table = table_of(spark, points)
+    joined = nearest_neighbours(table.where("row_id < 3000"), table, "xy", Distance((1.0, 2.0)), 4, cell_rows=32)
+    found = by_row(joined.select("row_id", F.col("neighbours.row_id").alias("ids")))["ids"]
+    assert [*map(list, found)] == brute_nearest(all_distances(points[:3000], points, (1.0, 2.0)), 4)[0].tolist()
+
+    [(work, _, pool)] = built
+    sizes = [row["count"] for row in pool.groupBy("_cell").count().collect()]
+    assert (work.layouts[0].tree.child == 0).sum() <= 8 and len(sizes) > 100 and max(sizes) < 3 * 32
+
+
+def test_searches_whose_candidates_lie_apart_equal_brute_force(spark, any_index):
     points = np.random.default_rng(6).random((1200, 2))
     parts = (points[:, 0] * 4).astype(int)
     searches = [Search((0, 1, 2, 3), tuple(range(last + 1)), Distance((1.0, 1.0))) for last in range(4)]
