@@ -154,3 +154,16 @@ def test_only_a_plain_files_first_line_is_its_header(spark, configure, tmp_path)
     assert "Arrow" not in plan_of(read_files(spark, str(tmp_path)))
     found = read_files(spark, str(tmp_path)).orderBy("file_name", "place").drop("place").collect()
     assert found == [*[("long one.csv", line) for line in lines[1:]], ("short.csv", "last")]
+
+
+def test_headers_of_many_small_files_are_skipped_within_the_one_scan(spark, tmp_path):
+    for number in range(60):
+        (tmp_path / f"{number}.csv").write_text("same\n" * (number % 4))
+    before = spark.conf.getAll
+    lines = read_files(spark, str(tmp_path))
+    assert lines.sparkSession is spark and spark.conf.getAll == before
+    assert plan_of(lines).count("Scan") == plan_of(lines).count("FileScan text") == 1
+    assert "Exchange" not in plan_of(lines)
+    assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+    expected = {f"{number}.csv": number % 4 - 1 for number in range(60) if number % 4 > 1}
+    assert dict(lines.groupBy("file_name").count().collect()) == expected
