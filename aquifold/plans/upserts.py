@@ -18,8 +18,8 @@ from aquifold.functions.usage import total_use
 from aquifold.operators.facts import if_about, usable_facts
 from aquifold.operators.rows import without_missing
 from aquifold.operators.validation import check_reports, usable_reports
-from aquifold.runtime import concurrently, in_background
-from aquifold.sources.deliveries import unmerged_deliveries
+from aquifold.runtime import concurrently
+from aquifold.sources.deliveries import refuse_changed_rows, unmerged_deliveries
 from aquifold.sources.outputs import Outputs
 
 _FACT = "struct<asserted_at timestamp, fact_id bigint, amount bigint>"
@@ -61,12 +61,16 @@ class ResourceSnapshot:
         concurrently(reports.sparkSession, steps)
 
     def catch_up(self, resources: DataFrame, reports: DataFrame) -> None:
-        """Take in whatever is new in a table to start from and in a stored feed of reports."""
+        """Take in whatever is new in a table to start from and in a stored feed. A changed row is an error."""
         merged = set(self._table.loads()) & set(self._quarantine.loads())
-        planned = partial(unmerged_deliveries, reports, "received_at", merged)
-        with in_background(reports.sparkSession, planned) as deliveries:
-            self.start(resources)
-        for name, delivery in deliveries.result().items():
+        steps = {
+            "resources": partial(refuse_changed_rows, resources, "row_id", self._outputs.path("seen_resources")),
+            "reports": partial(refuse_changed_rows, reports, "received_at", self._outputs.path("seen_reports")),
+            "deliveries": partial(unmerged_deliveries, reports, "received_at", merged),
+        }
+        deliveries = concurrently(reports.sparkSession, steps)["deliveries"]
+        self.start(resources)
+        for name, delivery in deliveries.items():
             self.merge(name, delivery)
 
     def publish(self) -> DataFrame:
@@ -103,7 +107,8 @@ class UsageTotals:
             self._table.apply(name, usable_facts(facts).select("entity", *by_measure))
 
     def catch_up(self, facts: DataFrame) -> None:
-        """Take in whatever is new in a stored log of facts."""
+        """Take in whatever is new in a stored log of facts. A changed row is an error."""
+        refuse_changed_rows(facts, "fact_id", self._outputs.path("seen_facts"))
         self.refresh(unmerged_deliveries(facts, "fact_id", self._table.loads()))
 
     def publish(self) -> DataFrame:

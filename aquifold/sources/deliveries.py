@@ -1,12 +1,12 @@
 """Cut a stored table back into the deliveries in which it arrived, to backfill an incremental job.
 
-Such a table may grow between two runs, also by rows that arrive late. It must not lose any.
+Such a table may grow between two runs, also by rows that arrive late. It must not lose or change any.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from aquifold.functions.arithmetic import wide
-from aquifold.runtime import pin
+from aquifold.runtime import pin, schema_text
+from aquifold.sources.incremental import IncrementalTable
 
 DELIVERIES = 3
 
@@ -71,9 +72,13 @@ def unmerged_deliveries(
     }
 
 
+def _digest(columns: Sequence[str]) -> Column:
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def checksum(*columns: str) -> Column:
     """Aggregate: a number that tells one collection of rows from another, in whatever order they come."""
-    return F.sum(wide(F.xxhash64(*columns, *map(F.isnull, columns))))
+    return F.sum(wide(_digest(columns)))
 
 
 def undelivered_rows(table: DataFrame, arrival: str, delivered: DataFrame) -> DataFrame:
@@ -91,3 +96,16 @@ def undelivered_rows(table: DataFrame, arrival: str, delivered: DataFrame) -> Da
     if not delivered.exceptAll(table).isEmpty():
         raise ValueError("rows that were already delivered have changed or gone; use a new output folder")
     return pin(table.exceptAll(delivered))
+
+
+def refuse_changed_rows(table: DataFrame, arrival: str, ledger_path: str) -> None:
+    """Fail if a row that an earlier call has seen is changed or gone, and else note a digest of each new row.
+
+    A job that keeps only each key's winning row could not take back a value that has since been corrected.
+    """
+    digests = table.select(arrival, _digest(table.columns).alias("digest"))
+    ledger = IncrementalTable(table.sparkSession, ledger_path, schema_text(digests))
+    if not (calls := len(ledger.loads())) or ledger.read().isEmpty():
+        ledger.apply(calls, digests)
+    elif not (new := undelivered_rows(digests, arrival, ledger.read())).isEmpty():
+        ledger.apply(calls, new)

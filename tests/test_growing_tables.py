@@ -56,6 +56,31 @@ def test_a_rerun_takes_in_exactly_what_is_new(spark, tiny, outputs, tmp_path, na
         assert_rows(spark.read.parquet(outputs.path(published)), after.collect())
 
 
+@pytest.mark.parametrize(
+    "name, table, column",
+    [
+        ("usage_totals_refresh", "water_facts", "amount"),
+        ("resource_snapshot_upsert", "water_reports", "annual"),
+        ("resource_snapshot_upsert", "water_use", "population"),
+    ],
+)
+def test_an_edited_row_is_refused_also_among_late_ones(spark, tiny, outputs, tmp_path, name, table, column):
+    def run(rows):
+        pq.write_table(rows, tmp_path / f"{table}.parquet")
+        return catalogue()[name](spark, str(tmp_path), outputs.root)
+
+    for needed in JOBS[name][0]:
+        shutil.copyfile(f"{tiny}/{needed}.parquet", tmp_path / f"{needed}.parquet")
+    whole = pq.read_table(f"{tiny}/{table}.parquet")
+    before = rows_of(run(earlier_state(whole)))
+    values = pc.if_else(pc.equal(whole[0], earlier_state(whole)[0][5]), pc.cast(-7, whole[column].type), whole[column])
+    edited = whole.set_column(whole.column_names.index(column), column, values)
+    for rows in earlier_state(edited), edited:
+        with pytest.raises(ValueError, match="changed or gone"):
+            run(rows)
+    assert rows_of(spark.read.parquet(outputs.path(JOBS[name][1]))) == before
+
+
 def test_only_new_and_grown_ranges_are_merged_and_lost_rows_are_an_error(spark):
     def planned(ids, merged):
         return list(unmerged_deliveries(local_table(spark, zip(ids), "id bigint"), "id", merged, 2))
