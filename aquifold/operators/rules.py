@@ -43,13 +43,36 @@ def assess(resources: DataFrame, factor: Decimal = GROWTH_FACTOR, threshold: int
     return with_scarcity(resources).withColumn("total", usage.total_use()).withColumns(verdicts)
 
 
-def forecast_demand(resources: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Each complete row under each scenario, with the scenario's settings, the row's `total` and its `demand`."""
+def _under_scenarios(totals: DataFrame, scenarios: DataFrame) -> DataFrame:
     listed = F.array(*[F.struct(*map(F.lit, scenario)) for scenario in _settings(scenarios)])
-    paired = with_total(resources).select("*", F.inline(listed.cast(ArrayType(scenarios.select(*_SETTINGS).schema))))
+    paired = totals.select("*", F.inline(listed.cast(ArrayType(scenarios.select(*_SETTINGS).schema))))
     return paired.withColumn("demand", usage.future_demand(F.col("total"), F.col("factor")))
 
 
+def forecast_demand(resources: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Each complete row under each scenario, with the scenario's settings, the row's `total` and its `demand`."""
+    return _under_scenarios(with_total(resources), scenarios)
+
+
+def answer_scenarios(totals: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Each (entity, total) under each scenario: its `demand`, `can_meet`, `in_crisis`, any `alert`, and its `advice`.
+
+    No capacity is known, so an entity can meet what it uses today.
+    """
+    entity, total = F.col("entity"), F.col("total")
+    crisis = usage.in_crisis(total, F.col("crisis_threshold"))
+    return _under_scenarios(totals, scenarios).select(
+        "scenario_id",
+        entity,
+        total,
+        "demand",
+        usage.meets_demand(total, F.lit(None), F.col("factor")).alias("can_meet"),
+        crisis.alias("in_crisis"),
+        F.when(crisis, usage.alert_message(entity)).alias("alert"),
+        F.array_join(usage.advice_lines(entity, crisis), " ").alias("advice"),
+    )
+
+
 def bearable_growth(resources: DataFrame, scenarios: DataFrame) -> DataFrame:
     """The rows whose `supply` meets some scenario, with the number of `scenarios_met` and their `highest_factor`."""
     total, capacity, factor_type = F.col("total"), F.col("capacity"), scenarios.schema["factor"].dataType

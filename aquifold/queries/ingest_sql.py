@@ -1,6 +1,15 @@
 """The results of the ingest queries in DuckDB SQL."""
 
-from aquifold.queries.shared_sql import COMPLETE, NEWEST_FIRST, PARSED_REPORTS, USABLE_REPORTS, parsed, ratio
+from aquifold.queries.shared_sql import (
+    ALERT,
+    COMPLETE,
+    NEWEST_FIRST,
+    PARSED_REPORTS,
+    TOTAL,
+    USABLE_REPORTS,
+    parsed,
+    ratio,
+)
 
 CHECKED_LINES = f"""(
     WITH split AS (
@@ -34,6 +43,22 @@ SELECT replace(entity, '''''', '''') AS entity, unnest(['annual', 'per_capita',
 FROM {_ACCEPTED_LINES}
 """
 
+KNOWLEDGE_BASE_RUN = f"""
+WITH facts AS ({FACT_BASE_LOAD}), combinations AS (
+    SELECT entity, {TOTAL} AS total
+    FROM (SELECT entity, amount AS annual FROM facts WHERE fact_name = 'annual')
+    JOIN (SELECT entity, amount AS per_capita FROM facts WHERE fact_name = 'per_capita') USING (entity)
+    JOIN (SELECT entity, amount AS population FROM facts WHERE fact_name = 'population') USING (entity)
+)
+SELECT scenario_id, entity, total, total::DOUBLE * factor AS demand, sign(total) * (1 - factor) >= 0 AS can_meet,
+    total <= crisis_threshold AS in_crisis, if(in_crisis, {ALERT}, NULL) AS alert,
+    if(in_crisis,
+        'Reduce waste. Invest in water conservation infrastructure. Promote sustainable use of resources.',
+        'Resource management in ' || entity || ' is satisfactory at present.') AS advice,
+    (SELECT sum(total) FROM combinations) AS global_total
+FROM (SELECT entity, min(total) AS total FROM combinations GROUP BY entity), demand_scenarios
+"""
+
 FEATURE_TABLE_BUILD = f"""
 SELECT line_id, {_scaled("annual")}, {_scaled("per_capita")}, {_scaled("population")}, scarce
 FROM (SELECT *, (per_capita < median(per_capita) OVER ())::INT AS scarce FROM {_ACCEPTED_LINES})

@@ -2,11 +2,12 @@
 
 import math
 from datetime import UTC, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql.types import StructType
 
-from aquifold.queries import allocation, evaluation, ingest, networks, preparation
+from aquifold.queries import allocation, evaluation, ingest, networks, preparation, rules
 from aquifold.runtime import local_table
 from aquifold.sources.tables import SCHEMAS, table_path
 from tests.support import assert_rows, by_row
@@ -61,6 +62,46 @@ def test_an_estimated_median_keeps_all_eighteen_digits(spark, given):
     assert all(estimate in range(first + 2 * 14_970, first + 2 * 15_031, 2) for estimate in estimates.values())
 
 
+@pytest.fixture
+def scenarios(given):
+    rows = [(1, Decimal("1.00"), 14), (2, Decimal("1.25"), 13)]
+    return given("demand_scenarios", "scenario_id factor crisis_threshold", rows)
+
+
+def test_demand_forecast(spark, given, scenarios):
+    rows = [(1, 10, 2, 3), (2, 10, None, 3), (3, 4, -1, 12), (4, 4, 2**62, 8)]
+    given("water_use", "row_id annual per_capita population", rows)
+    expected = [(1, 1, 16, 16.0), (1, 2, 16, 20.0), (3, 1, -8, -8.0), (3, 2, -8, -10.0)]
+    expected += [(4, 1, 2**65 + 4, 2.0**65), (4, 2, 2**65 + 4, 1.25 * 2**65)]
+    assert_rows(rules.demand_forecast(spark, scenarios), expected)
+
+
+def test_crisis_alerts(spark, given):
+    # The totals are 100,000,000 and 100,000,001 for the first name, and only the latter for B. C lacks a fact.
+    amounts = {"annual": 99_999_995, "per_capita": 2, "population": 3}
+    rows = [(name, *fact) for name in (" d''Or %s", "B") for fact in amounts.items()]
+    rows += [(" d''Or %s", "annual", 99_999_994), ("C", "annual", 1), ("C", "population", 1)]
+    found = rules.crisis_alerts(spark, given("water_facts", "entity fact_name amount", rows))
+    assert_rows(found, [(" d''Or %s", 100_000_000, "Water crisis in  d''Or %s. Start emergency actions!")])
+
+
+def test_knowledge_base(spark, given, scenarios, outputs):
+    # d'Or has the eight totals (10 or 20) + (2 or 1) * (4 or 5), from 14 up and 174 in all; B has one of -4.
+    texts = ["entity;annual;per_capita;population", "d''Or;10;2;4", "d'Or;20;1.000;5", "B;2;-2;3", ";1;1;1", "C;1;x;1"]
+    given("water_lines", "file_name line_no line_text", [("a.csv", *line) for line in enumerate(texts, 1)])
+    tips = "Reduce waste. Invest in water conservation infrastructure. Promote sustainable use of resources."
+    alert = "Water crisis in {}. Start emergency actions!".format
+    expected = [
+        (1, "d'Or", 14, 14.0, True, True, alert("d'Or"), tips, 170),
+        (2, "d'Or", 14, 17.5, False, False, None, "Resource management in d'Or is satisfactory at present.", 170),
+        (1, "B", -4, -4.0, True, True, alert("B"), tips, 170),
+        (2, "B", -4, -5.0, True, True, alert("B"), tips, 170),
+    ]
+    for _ in range(2):
+        assert_rows(ingest.knowledge_base_run(spark, scenarios, outputs.root), expected)
+    assert outputs.read("facts").count() == 12 and outputs.read("lines").where("outcome = 'rejected'").count() == 1
+
+
 def test_model_comparison(spark, given):
     rows = [(1, "m", 1, 1), (1, "m", 1, 1), (2, "m", 0, 1), (3, "M", 1, 1), (4, "M", 1, 2), (5, "z", 0, 0)]
     rows += [(6, "z", None, 1), (7, "unknown", None, 0)]
@@ -82,6 +123,13 @@ def requests(given):
     return given("allocation_requests", columns, [*rows, (4, None, [2, 1], [1], 3, 1, 1), (5, "C", *[None] * 5)])
 
 
+def test_assignment_costs_under_own_and_default_terms(spark, given, requests):
+    rows = [(1, 1, 7, 4), (2, 99, 3, 1), (3, None, 2, None), (4, 1, None, 3), (5, 4, 2, 1)]
+    given("allocation_proposals", "proposal_id request_id use_units supply_units", rows)
+    expected = [(1, 60, 0, 60, 2), (2, 40, 10, 50, 2), (3, 0, 15, 15, 1), (4, 0, 0, 0, 0), (5, 1, 1, 2, 2)]
+    assert_rows(allocation.assignment_cost(spark, requests), expected)
+
+
 def test_plan_consistency_and_regret(spark, given, requests):
     plans = [(1, 1, 5, 9), (1, 1, 4, 4), (1, 1, 4, 4), (1, 2, None, 3)]
     plans += [(2, 2, 6, 3), (2, 3, 1, 1), (2, 1, 11, 10), (2, 4, 2, 1), (3, 99, 50, 60), (3, None, None, None)]
