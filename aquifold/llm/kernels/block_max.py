@@ -6,12 +6,14 @@ short postings of its rare terms are always read, and the maxima stand in only f
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 
-from aquifold.kernels.arrays import expand_ranges
+from aquifold.kernels.arrays import expand_ranges, run_starts
 from aquifold.llm.kernels.text import offsets_of, owners_of
 
 BLOCK = 256
@@ -20,7 +22,7 @@ DECIMALS = 12
 
 # A term is common if more than one in so many vectors has it.
 _COMMON = 20
-_QUERIES_AT_ONCE = 256
+_QUERIES_AT_ONCE = 192
 
 
 @dataclass(frozen=True)
@@ -42,17 +44,25 @@ class SparseVectors:
 
 
 class BlockMaxIndex:
-    """The postings of some vectors, each of which may have a factor in `scales`.
+    """The postings of some vectors, whose values count as `weigh` makes them, times the vector's factor in `scales`.
 
     Those of the common terms are cut into blocks of like vectors, with the greatest weight of each term in each block.
-    A posting holds the number of its value, which takes one byte while there are few different values.
+    Such a posting holds the number of its value, which takes one byte while there are few different values. The
+    postings of a rare term come in runs of one value.
     """
 
-    def __init__(self, vectors: SparseVectors, terms: int, scales: np.ndarray | float = 1.0) -> None:
+    def __init__(
+        self,
+        vectors: SparseVectors,
+        terms: int,
+        scales: np.ndarray | float = 1.0,
+        weigh: Callable[[np.ndarray], np.ndarray] = np.float64,
+    ) -> None:
         self._size, blocks = len(vectors), len(vectors) // BLOCK + 1
-        self._values = np.union1d(0.0, vectors.values)
-        codes = np.searchsorted(self._values, vectors.values).astype(np.min_scalar_type(len(self._values)))
-        owners = np.repeat(np.arange(self._size, dtype=np.int32), np.diff(vectors.offsets))
+        distinct = np.unique(vectors.values)
+        self._values = np.append(0.0, weigh(distinct))
+        codes = np.searchsorted(distinct, vectors.values, "right").astype(np.min_scalar_type(len(distinct)))
+        owners = np.repeat(np.arange(self._size, dtype=np.min_scalar_type(self._size)), np.diff(vectors.offsets))
         holders = np.bincount(vectors.terms, minlength=terms)
         is_common = holders * _COMMON > max(self._size, BLOCK)
         # Column 0 stays empty and stands for all rare terms.
@@ -65,42 +75,61 @@ class BlockMaxIndex:
         self._blocks = table[self._numbers].reshape(blocks, BLOCK, -1)
         self._maxima = np.column_stack([self._weights(block).max(axis=0) for block in range(blocks)])
 
-        places = np.argsort(self._numbers).astype(np.min_scalar_type(len(table)))
-        order = np.argsort(vectors.terms[~common], kind="stable")
-        postings = places[owners[~common][order]], codes[~common][order]
-        self._rare = SparseVectors(offsets_of(holders * ~is_common), *postings)
+        order = np.flatnonzero(~common)
+        order = order[np.lexsort((codes[order], vectors.terms[order]))]
+        self._places = np.argsort(self._numbers).astype(np.min_scalar_type(len(table)))[owners[order]]
+        runs = run_starts(vectors.terms[order], codes[order])
+        self._run_offsets, self._run_codes = np.append(runs, len(order)).astype(np.int32), codes[order[runs]]
+        self._term_runs = np.searchsorted(vectors.terms[order[runs]], np.arange(terms + 1)).astype(np.int32)
 
     def _weights(self, block: int) -> np.ndarray:
         return self._values.take(self._blocks[block]) * self._scales[block * BLOCK : (block + 1) * BLOCK, None]
 
+    @cached_property
+    def _rough_blocks(self) -> list[np.ndarray]:
+        """In single precision, which is twice as fast. Whatever might be among the best is then scored again."""
+        return [self._weights(block).astype(np.float32) for block in range(len(self._blocks))]
+
     def _rare_scores(self, queries: SparseVectors) -> np.ndarray:
-        scores, rare = np.empty((len(queries), len(self._scales))), self._rare
-        starts, stops = rare.offsets[queries.terms], rare.offsets[queries.terms + 1]
-        for row, own in zip(scores, (slice(*ends) for ends in pairwise(queries.offsets))):
-            lengths = stops[own] - starts[own]
-            entries = np.repeat(stops[own] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
-            products = np.repeat(queries.values[own], lengths) * self._values.take(rare.values.take(entries))
-            np.multiply(np.bincount(rare.terms.take(entries), products, len(row)), self._scales, out=row)
+        entry, run, begins = expand_ranges(self._term_runs[queries.terms], self._term_runs[queries.terms + 1])
+        products, stops = queries.values[entry] * self._values[self._run_codes[run]], self._run_offsets[run + 1]
+        lengths, scores = (stops - self._run_offsets[run]).astype(np.int64), np.empty((len(queries), len(self._scales)))
+        for row, ends in zip(scores, pairwise(np.append(begins, len(run))[queries.offsets])):
+            own = slice(*ends)
+            postings = np.repeat(stops[own] - np.cumsum(lengths[own]), lengths[own])
+            postings += np.arange(len(postings))
+            places = self._places.take(postings, mode="clip")
+            np.multiply(np.bincount(places, products[own].repeat(lengths[own]), len(row)), self._scales, out=row)
         return scores
 
-    def scores(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each query's scores in the order of the blocks, and the blocks that it has read.
+    def _bar(self, scores: np.ndarray, k: int) -> np.ndarray:
+        """For each query, what a rough score must exceed to be among its k best, with room for rounding and ties."""
+        maxima = scores.max(axis=1)
+        kth = np.partition(maxima, -k, axis=1)[:, [-k]] if k <= BLOCK else np.zeros((len(maxima), 1), np.float32)
+        return np.maximum(kth * (1 - (len(self._maxima) + 4) * 2.0**-22) - 10.0 ** (1 - DECIMALS), 0)
+
+    def contenders(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(query, vector, exact score) for a few more than each query's k best, and which blocks each query has read.
 
-        A query first reads the block with its highest bound, and then those whose bound reaches its k-th score. In the
-        others its scores are incomplete, and none of them can be among its k best.
+        A query first reads the block with its highest bound, and then those whose bound reaches its k-th score.
         """
-        scores, common = self._rare_scores(queries), np.zeros((len(queries), len(self._maxima)))
+        rare, common = self._rare_scores(queries), np.zeros((len(queries), len(self._maxima)))
         common[owners_of(queries.offsets), self._columns[queries.terms]] = queries.values
-        by_block = scores.reshape(len(queries), -1, BLOCK)
-        bounds = common @ self._maxima + by_block.max(axis=2)
+        rough, rough_queries = rare.astype(np.float32).reshape(len(queries), -1, BLOCK), common.astype(np.float32)
+        bounds = common @ self._maxima + rough.max(axis=2)
 
         def read(wanted: np.ndarray) -> np.ndarray:
-            for block in np.flatnonzero(wanted.any(axis=0)):
-                by_block[wanted[:, block], block] += common[wanted[:, block]] @ self._weights(block).T
+            for block, (readers, weights) in enumerate(zip(wanted.T, self._rough_blocks)):
+                rough[readers, block] += rough_queries[readers] @ weights.T
             return wanted
 
         first = read(bounds.argmax(axis=1)[:, None] == np.arange(len(self._blocks)))
-        return scores, first | read(~first & (bounds >= _kth(scores, k) - 10.0 ** (1 - DECIMALS)) & (bounds > 0))
+        others = read(~first & (bounds > self._bar(rough, k)))
+        query, place = np.divmod(np.flatnonzero(rough > self._bar(rough, k)[:, None]), rare.shape[1])
+        table, exact = self._blocks.reshape(rare.shape[1], -1), np.empty(len(query))
+        for weights, ends in zip(common, pairwise(np.searchsorted(query, np.arange(len(queries) + 1)))):
+            exact[slice(*ends)] = self._values.take(table[place[slice(*ends)]], mode="clip") @ weights
+        return query, self._numbers[place], exact * self._scales[place] + rare[query, place], first | others
 
     def nearest(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k highest inner products of each query and the numbers of those vectors, the smaller number if they tie.
@@ -108,16 +137,10 @@ class BlockMaxIndex:
         Where fewer are above 0, there are 0 and -1.
         """
         best, numbers = np.zeros((len(queries), k)), np.full((len(queries), k), -1)
-        for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            scores, _ = self.scores(queries.take(np.arange(first, min(first + _QUERIES_AT_ONCE, len(queries)))), k)
-            query, place = np.nonzero(scores > np.maximum(_kth(scores, k) - 10.0 ** (1 - DECIMALS), 0))
-            found, number = scores[query, place].round(DECIMALS), self._numbers[place]
-            order, rank = np.lexsort((number, -found, query)), np.arange(len(query)) - np.searchsorted(query, query)
-            cell, chosen = (first + query[rank < k], rank[rank < k]), order[rank < k]
-            best[cell], numbers[cell] = found[chosen], number[chosen]
+        for rows in np.array_split(np.arange(len(queries)), len(queries) // _QUERIES_AT_ONCE + 1):
+            query, number, scores, _ = self.contenders(queries.take(rows), k)
+            order = np.lexsort((number, -(scores := scores.round(DECIMALS)), query))
+            rank = np.arange(len(query)) - np.searchsorted(query, query)
+            cell, chosen = (rows[query[rank < k]], rank[rank < k]), order[rank < k]
+            best[cell], numbers[cell] = scores[chosen], number[chosen]
         return best, numbers
-
-
-def _kth(scores: np.ndarray, k: int) -> np.ndarray:
-    place = max(scores.shape[1] - k, 0)
-    return np.partition(scores, place, axis=1)[:, [place]]

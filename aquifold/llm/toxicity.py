@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from aquifold.functions.arithmetic import ratio_or_zero
 from aquifold.llm.frames import stored, stored_step, texts_of, without_ids
-from aquifold.llm.kernels.batches import Batches, list_array, list_values, text_slices
+from aquifold.llm.kernels.batches import Batches, list_array, list_values, release_memory, text_slices
 from aquifold.llm.kernels.block_max import BlockMaxIndex, SparseVectors
 from aquifold.llm.kernels.text import Words, count_values, offsets_of, owners_of
 from aquifold.operators.joins import lookup
@@ -174,11 +174,17 @@ def _example_counts(examples: DataFrame, vocabulary: np.ndarray, weights: np.nda
             yield pa.record_batch(columns, ["doc_id", "toxic", "terms", "counts", "squares"])
 
     schema = "doc_id bigint, toxic int, terms array<int>, counts array<int>, squares double"
-    return examples.mapInArrow(count, schema).toArrow().sort_by("doc_id").combine_chunks().to_batches()[0]
+    [counts] = examples.mapInArrow(count, schema).toArrow().sort_by("doc_id").combine_chunks().to_batches()
+    release_memory()
+    return counts
+
+
+def _term_frequency(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.log(counts)
 
 
 def _squared_lengths(counts: SparseVectors, weights: np.ndarray) -> np.ndarray:
-    squares = ((1 + np.log(counts.values)) * weights[counts.terms]) ** 2
+    squares = (_term_frequency(counts.values) * weights[counts.terms]) ** 2
     return np.bincount(owners_of(counts.offsets), squares, len(counts)).astype(np.float64)
 
 
@@ -192,8 +198,9 @@ class _Examples:
         self._vocabulary, self._weights, self._wanted = vocabulary, weights, wanted
         self._doc_ids, self._toxic = (np.array(examples[name]) for name in ("doc_id", "toxic"))
         terms, offsets = list_values(examples["terms"])
-        vectors = SparseVectors(offsets, terms.to_numpy(), 1 + np.log(examples["counts"].flatten().to_numpy()))
-        self._index = BlockMaxIndex(vectors, len(vocabulary), np.maximum(examples["squares"].to_numpy(), 1) ** -0.5)
+        counts = SparseVectors(offsets, terms.to_numpy(), examples["counts"].flatten().to_numpy())
+        scales = np.maximum(examples["squares"].to_numpy(), 1) ** -0.5
+        self._index = BlockMaxIndex(counts, len(vocabulary), scales, _term_frequency)
 
     def search(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """(doc_id, squares, neighbours), for now as if a text had only the examples' terms."""
@@ -201,7 +208,7 @@ class _Examples:
             found = _counts_within(self._vocabulary, batch["text"])
             squares = _squared_lengths(found, self._weights)
             lengths = np.sqrt(squares).repeat(np.diff(found.offsets))
-            values = (1 + np.log(found.values)) * self._weights[found.terms] ** 2 / lengths
+            values = _term_frequency(found.values) * self._weights[found.terms] ** 2 / lengths
             cosines, numbers = self._index.nearest(replace(found, values=values), self._wanted)
             fields = [self._doc_ids[numbers[numbers >= 0]], self._toxic[numbers[numbers >= 0]], cosines[numbers >= 0]]
             neighbours = pa.StructArray.from_arrays(fields, ["example_id", "toxic", "cosine"])
@@ -265,6 +272,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     weights = idf * np.where(is_telling, settings.emphasis, 1)
     # One more neighbour is sought, since an example finds itself.
     index = _Examples(_example_counts(examples, vocabulary, weights), vocabulary, weights, settings.neighbours + 1)
+    release_memory()
     found = texts.mapInArrow(index.search, f"doc_id bigint, squares double, neighbours {_NEIGHBOURS}")
     shrinking = F.sqrt(F.col("squares") / (F.col("squares") + F.coalesce("beyond", F.lit(0.0))))
     exact = F.transform("neighbours", lambda one: one.withField("cosine", F.least(one.cosine * shrinking, F.lit(1.0))))
