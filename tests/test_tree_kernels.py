@@ -82,7 +82,8 @@ def refined(rows, tasks, min_leaf):
     while is_open.any():
         bins = Bins.refining(summary, is_open)
         shares = (bins.count(gini.pick(rows, slice(task, None, tasks))) for task in range(tasks))
-        total = bins.count(cells.in_order(gini.joined(shares)))
+        arrived = (cells.unpacked(cells.packed(share), 0, rows.low.dtype) for share in shares)
+        total = bins.count(cells.in_order(gini.joined(arrived)))
         summary, is_open = bins.narrowed(total, min_leaf)
         counted, kept = [*counted, len(total.low)], max(kept, len(is_open))
     return summary, counted, kept
