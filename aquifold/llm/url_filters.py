@@ -121,6 +121,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     Returns (page_id, host, path, rule, verdict, alias_group, blocked_through): the group is named after its smallest
     address, and `blocked_through` is the first blocked URL in it where that decided. A null URL or one without a host
     fits no rule and has no aliases. Rules without a host or a known verdict are ignored, and a null path fits all.
+    A null page has no links, and a very long one is searched to its end.
     Rows without an id are left out, a repeated id counts once, other columns are ignored, and no rows give no rows.
     """
     crawled = one_per_id(pages.select("page_id", "url", "html"), "page_id", "url")

@@ -40,11 +40,11 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     parts += [parts[1], edited(rng, parts[2], 1), words(rng, 50) + item, words(rng, 50) + passage, passage]
     parts += [[*passage, "end"]]
     labels = [int(number % 4 == 0) for number in range(100)]
-    write_tables(tmp_path, [*map(" ".join, parts), None, ""], labels, [" ".join(item)])
+    write_tables(tmp_path, [*map(" ".join, parts), None, "", " ".join(words(rng, 150_000))], labels, [" ".join(item)])
 
     lengths = dict(corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length").collect())
-    assert sorted(lengths) == [*(number for number in range(120) if number % 4), 123, 126, 127]
-    assert lengths[126] == lengths[127] == 1
+    assert sorted(lengths) == [*(number for number in range(120) if number % 4), 123, 126, 127, 128]
+    assert lengths[126] == lengths[127] == 1 and lengths[128] > 150_000
 
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):

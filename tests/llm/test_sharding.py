@@ -1,8 +1,13 @@
 """Shards are balanced, gapless and independent of how the input is laid out."""
 
 import random
+import zlib
 from collections import defaultdict
 
+import numpy as np
+import pyarrow.parquet as pq
+
+from aquifold.llm import queries
 from aquifold.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import by_id, documents, numbered
 
@@ -33,6 +38,17 @@ def test_balance_when_a_third_of_the_rows_are_copies(spark, any_size):
     assert by_id(assign_shards(documents(spark, texts).coalesce(1), 7), "size", "shard", "slot") == places
 
 
+def test_the_query_cuts_the_sample_where_a_full_sort_would(spark, small):
+    texts = {row["doc_id"]: row["text"].encode() for row in pq.read_table(f"{small}/documents.parquet").to_pylist()}
+    rows = queries.balanced_shards(spark, small).orderBy("shard", "slot").collect()
+    assert sorted(row[:4] for row in rows) == [(key, len(t) + 1, zlib.crc32(t), "bytes") for key, t in texts.items()]
+
+    hashes = dict(spark.read.parquet(f"{small}/documents.parquet").selectExpr("doc_id", "xxhash64(text)").collect())
+    assert [hashes[row.doc_id] % 2**64 for row in rows] == sorted(value % 2**64 for value in hashes.values())
+    ends, firsts = np.cumsum([row.size for row in rows]), [at for at, row in enumerate(rows) if at and not row.slot]
+    assert np.abs(ends[np.subtract(firsts, 1)] - ends[-1] * np.arange(1, 16) / 16).max() <= np.diff(ends).max() / 2
+
+
 def test_the_plan_has_one_exchange_and_no_python(spark, tiny):
     plan = assign_shards(spark.read.parquet(f"{tiny}/documents.parquet"), 4)._jdf.queryExecution().executedPlan()
     assert plan.toString().count("Exchange") == 1 and "Arrow" not in plan.toString()
