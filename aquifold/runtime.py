@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BYTES_PER_TASK = 128 << 20
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
@@ -58,14 +59,18 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for work that is heavy for its size, which adaptive execution would fold into too few tasks."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(spark: SparkSession, size: float = 0) -> int:
+    """Partitions for work that is heavy for its size, which adaptive execution would fold into too few tasks.
+
+    There are more than the session asks for if the `size` of the data in bytes is known and calls for them.
+    """
+    asked_for = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, asked_for, int(size // BYTES_PER_TASK))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str, size: float = 0) -> DataFrame:
     """Partition by `keys` over all cores, however few bytes the rows take."""
-    return df.repartition(task_count(df.sparkSession), *keys)
+    return df.repartition(task_count(df.sparkSession, size), *keys)
 
 
 def deal(df: DataFrame, number: str, groups: int | None = None) -> DataFrame:

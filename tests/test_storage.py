@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aquifold.queries import evaluation
 from aquifold.runtime import SHARED_FOLDER_SETTING, collect_at_most, local_table, scratch_path, shared_folder
+from aquifold.sources import shelves
 from aquifold.sources.deliveries import split_by_arrival
 from aquifold.sources.incremental import IncrementalTable
 from aquifold.sources.lines import read_files, write_files
@@ -167,3 +168,20 @@ def test_headers_of_many_small_files_are_skipped_within_the_one_scan(spark, tmp_
     assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
     expected = {f"{number}.csv": number % 4 - 1 for number in range(60) if number % 4 > 1}
     assert dict(lines.groupBy("file_name").count().collect()) == expected
+
+
+def test_a_shelf_is_read_only_where_the_ranges_lie(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shelves, "scratch_path", lambda spark, purpose: f"{tmp_path}/50% of a {purpose}")
+    monkeypatch.setattr(shelves, "ROW_GROUP_BYTES", 2000)
+    table, shelf = shelves.shelve(spark.range(-(2**62), 4000 - 2**62, numPartitions=4), ["id"])
+    # A reader that opened the last file would now fail.
+    sorted(tmp_path.glob("*/part-*"))[-1].write_bytes(b"made-up damage")
+    batches = list(shelf.read({"id": (500 - 2**62, 2000 - 2**62)}))
+    assert [value + 2**62 for batch in batches for value in batch["id"].to_pylist()] == list(range(500, 2001))
+    assert max(map(len, batches)) < 500 and table.columns == ["id"]
+
+
+def test_a_shared_folder_that_only_the_jvm_can_open_is_recognised(spark, monkeypatch):
+    monkeypatch.setattr(shelves, "_readable_folders", {})
+    monkeypatch.setattr(shelves.files, "qualified", lambda spark, path: f"viewless://cluster{path}")
+    assert not shelves.tasks_can_read(spark)
