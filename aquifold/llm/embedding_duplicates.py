@@ -41,6 +41,7 @@ from aquifold.runtime import task_count
 # The two sides of a tile in which the links of a crowd are counted have about so many vectors, at least and at most.
 TILE_VECTORS = (1024, 16_384)
 
+_FEWEST_TREES = 8
 _TREES_AT_ONCE = 4
 _ROWS_AT_ONCE = 512
 _EDGE = "vec_id bigint, other bigint, cosine double"
@@ -54,12 +55,21 @@ class DescentSettings:
 
     neighbours: int = 8
     max_neighbours: int = 64
-    trees: int = 8
+    trees: int | None = None
     max_trees: int = 512
     leaf_size: int = 512
     audit_vectors: int = 2048
     recall: float = 0.95
 
+    def first_trees(self, vectors: int, threshold: float) -> int:
+        """Unless set, enough for a lone pair right at the threshold, since links may be too rare for the audit to see.
+
+        A hyperplane parts two vectors with a probability in proportion to their angle (Charikar 2002).
+        """
+        together = (1 - math.acos(threshold) / math.pi) ** (max(math.log2(vectors / self.leaf_size), 0) + 0.5)
+        needed = math.log1p(-min(self.recall, 0.99)) / math.log1p(-min(together, 0.99))
+        return self.trees or max(math.ceil(needed), _FEWEST_TREES)
+
 
 class NearDuplicates(NamedTuple):
     """`vectors` has (vec_id, n_links, component_id, kept, representative) for every vector.
@@ -159,7 +169,7 @@ class _Graph:
         # The mark of a crowded vector sorts before all its edges.
         closeness = F.max(F.coalesce("cosine", F.lit(math.inf))).alias("cosine")
         merged = edges.groupBy("vec_id", "other").agg(closeness, F.bool_and("fresh").alias("fresh"))
-        rank = F.row_number().over(Window.partitionBy("vec_id").orderBy(F.desc("cosine"), "other"))
+        rank = F.row_number().over(Window.partitionBy("vec_id").orderBy(F.desc("cosine"), F.desc("other")))
         best = merged.withColumn("rank", rank).where(F.col("rank") <= most).groupBy("vec_id")
         ordered = F.sort_array(F.collect_list(F.struct("cosine", "other", "fresh")), asc=False)
         filled = best.agg(ordered.alias("all"), F.count_if(F.col("cosine") >= threshold).alias("links"))
@@ -334,7 +344,7 @@ def near_duplicate_embeddings(
         columns = f"{links} AS n_links", f"{component} AS component_id", f"vec_id = {component} AS kept"
         return NearDuplicates(labelled.selectExpr("vec_id", *columns, "representative"), edges, *audit)
 
-    if vectors.isEmpty():
+    if not (count := vectors.count()):
         nothing = vectors.selectExpr("vec_id", "vec_id AS other", "1D AS cosine")
         return result(nothing.selectExpr("vec_id", "other AS component", "0L AS n_links"), nothing, 1.0, 0, 0)
 
@@ -342,7 +352,7 @@ def near_duplicate_embeddings(
     trees, recall = 0, -1.0
     while recall < settings.recall and trees < settings.max_trees:
         # Doubling the forest keeps the audits few however many trees a large table needs.
-        added = range(trees, trees := min(max(2 * trees, settings.trees), settings.max_trees))
+        added = range(trees, trees := min(2 * trees or settings.first_trees(count, threshold), settings.max_trees))
         graph.take(stacked(_planted(vectors, lot, settings.leaf_size, join) for lot in batched(added, _TREES_AT_ONCE)))
         graph.descend()
         recall = _audited_recall(linked := _linked(vectors, graph, join), truth)

@@ -83,6 +83,20 @@ def test_the_audit_plants_trees_until_pairs_at_the_threshold_are_found(spark):
         near_duplicate_embeddings(table(spark, points), settings=DescentSettings(max_trees=1, leaf_size=20))
 
 
+def test_links_that_are_too_rare_for_the_audit_still_get_enough_trees(spark):
+    rng = np.random.default_rng(6)
+    bases = np.linalg.qr(rng.normal(size=(200, 48, 2))).Q
+    points = np.vstack([bases[:, :, 0], bases @ [0.905, math.sqrt(1 - 0.905**2)], rng.normal(size=(9600, 48))])
+    result = near_duplicate_embeddings(table(spark, points), settings=DescentSettings(leaf_size=16, audit_vectors=1))
+    assert result.trees > 8 and result.edges.count() >= 0.9 * len(bases)
+
+
+def test_the_descent_ends_when_hundreds_of_neighbours_tie(spark):
+    points = np.hstack([np.full((300, 1), 2.0), np.eye(300)])
+    result = near_duplicate_embeddings(table(spark, points), settings=DescentSettings(trees=2, leaf_size=100))
+    assert found(result) == brute_force(points) and result.steps < 8
+
+
 def test_a_third_of_all_rows_as_near_copies_forms_no_pairs(spark):
     rng = np.random.default_rng(8)
     points = np.vstack([near(rng, rng.normal(size=32), 8000, 0.05), rng.normal(size=(16_000, 32))])
