@@ -67,8 +67,10 @@ class FrequentPhrases(NamedTuple):
     passes: int
 
 
-def _count(texts: DataFrame, min_count: int, max_words: int, now: Broadcast, before: Broadcast | None) -> DataFrame:
-    """One pass: the frequent ones among the phrases that the proposals `now` call for and those `before` did not."""
+def _count(
+    texts: DataFrame, size: float, min_count: int, max_words: int, now: Broadcast, before: Broadcast | None
+) -> DataFrame:
+    """A pass over `size` bytes: the frequent phrases that the proposals `now` call for and those `before` did not."""
 
     def tally(batches: Batches) -> Iterator[pa.RecordBatch]:
         proposed, earlier = Proposals(now.value), before and Proposals(before.value)
@@ -91,7 +93,7 @@ def _count(texts: DataFrame, min_count: int, max_words: int, now: Broadcast, bef
         release_memory()
 
     sent = texts.mapInArrow(tally, "lang string, bucket bigint, entries bigint, size bigint, content binary")
-    buckets = spread(sent, "lang", "bucket").groupBy("lang", "bucket")
+    buckets = spread(sent, "lang", "bucket", size=size).groupBy("lang", "bucket")
     sums = buckets.applyInArrow(add, "lang string, phrase binary, count bigint")
     phrase = F.col("phrase").cast("string")
     return stored(sums.select("lang", phrase, F.regexp_count(phrase, F.lit("[^ ]+")).alias("words"), "count"))
@@ -126,19 +128,19 @@ def frequent_phrases(docs: DataFrame, settings: MiningSettings = MiningSettings(
     sizes = stored(texts.groupBy("lang").agg(sum_or_zero(F.octet_length("text")).alias("size")))
     buckets = (F.floor(F.col("size") / BUCKET_BYTES) + 1).alias("buckets")
     texts = attach(texts, sizes.select("lang", F.xxhash64("lang").alias("salt"), buckets), "lang")
-    filter_bytes = sizes.agg(sum_or_zero(F.col("size"))).first()[0] // _TEXT_BYTES_PER_FILTER_BYTE + (1 << 16)
-    limbs = np.zeros(min(filter_bytes, MAX_FILTER_BYTES) // 8, np.int64)
+    size = sizes.agg(sum_or_zero(F.col("size"))).first()[0]
+    limbs = np.zeros(min(size // _TEXT_BYTES_PER_FILTER_BYTE + (1 << 16), MAX_FILTER_BYTES) // 8, np.int64)
     extensible, share = F.col("words").between(1, settings.max_words - 1), settings.sample_share
     broadcast = docs.sparkSession.sparkContext.broadcast
 
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), 1 << 20) < share * (1 << 20))
     sample = sample.withColumn("buckets", F.ceil(F.col("buckets") * share))
     lowered = max(int(_LOWERING * share * settings.min_count), min(2, settings.min_count))
-    sampled = _count(sample, lowered, settings.max_words - 1, broadcast(np.array([-1])), None)
+    sampled = _count(sample, share * size, lowered, settings.max_words - 1, broadcast(np.array([-1])), None)
 
     found, now, before = [], broadcast(limbs := _with_proposals(limbs, sampled.where(extensible))), None
     while True:
-        found.append(_count(texts, settings.min_count, settings.max_words, now, before))
+        found.append(_count(texts, size, settings.min_count, settings.max_words, now, before))
         with_failures = _with_proposals(limbs, found[-1].where(extensible))
         if np.array_equal(with_failures, limbs):
             return FrequentPhrases(stacked(found), len(found))

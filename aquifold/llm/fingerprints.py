@@ -71,5 +71,6 @@ def repeated_fingerprints(
 
     # A record's bucket depends on those before it, so a task that is run again must see its rows in the same order.
     ordered = rows.sortWithinPartitions(*rows.drop("text").columns)
-    packed = spread(ordered.mapInArrow(pack, "bucket bigint, records binary"), "bucket")
+    sent = ordered.mapInArrow(pack, "bucket bigint, records binary")
+    packed = spread(sent, "bucket", size=expected * record.itemsize)
     return stored(packed.groupBy("bucket").applyInArrow(unpack, from_arrow_schema(schema)))
