@@ -6,10 +6,12 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
-from functools import wraps
+from contextvars import ContextVar, copy_context
+from functools import partial, wraps
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,10 @@ ARROW_BATCH_BYTES = 8 << 20
 _ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# The folders that `stored` has made within the innermost `stored_step`.
-_interim_folders: ContextVar[list[str]] = ContextVar("interim_folders")
+# The folders that `stored` has made within the innermost `interim_tables`.
+_interim_folders: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("interim_folders")
+
+Value = TypeVar("Value")
 
 _settings_lock = threading.Lock()
 _settings_users: Counter[SparkSession] = Counter()
@@ -61,28 +65,47 @@ def stored(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     with corpus_settings(spark):
         df.write.parquet(path := scratch_path(spark, "corpus"))
-    _interim_folders.get([]).append(path)
+    _interim_folders.get([]).append((spark, path))
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def interim_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that are `stored` within the block when it ends. It is given a way to store lasting ones."""
+    lasting = partial(copy_context().run, stored)
+    outer = _interim_folders.set(own_folders := [])
+    try:
+        yield lasting
+    finally:
+        _interim_folders.reset(outer)
+    for spark, path in own_folders:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorator: store the result of a step, and then remove the interim tables that the step itself has stored."""
 
     @wraps(step)
     def run(*arguments, **options) -> DataFrame:
-        outer = _interim_folders.set(own_folders := [])
-        try:
-            df = step(*arguments, **options)
-        finally:
-            _interim_folders.reset(outer)
-        result, spark = stored(df), df.sparkSession
-        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, own_folders):
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-        return result
+        with interim_tables() as lasting:
+            return lasting(step(*arguments, **options))
 
     return run
 
 
+@contextmanager
+def shipped(spark: SparkSession, value: Value) -> Iterator[Callable[[], Value]]:
+    """Broadcast a large value of bounded size, compressed, until the block ends. Tasks call what it yields."""
+    size = len(content := cloudpickle.dumps(value))
+    broadcast = spark.sparkContext.broadcast(pa.compress(content, "zstd", asbytes=True))
+    del value, content
+    try:
+        yield lambda: cloudpickle.loads(pa.decompress(broadcast.value, size, "zstd"))
+    finally:
+        broadcast.destroy()
+
+
 def one_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows that have an id, each id once: the greatest `content` wins, and then the other columns decide.
 

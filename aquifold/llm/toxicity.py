@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aquifold.functions.arithmetic import ratio_or_zero
-from aquifold.llm.frames import stored, stored_step, texts_of, without_ids
+from aquifold.llm.frames import corpus_settings, interim_tables, shipped, stored, stored_step, texts_of, without_ids
 from aquifold.llm.kernels.batches import Batches, list_array, list_values, release_memory, text_slices
 from aquifold.llm.kernels.block_max import BlockMaxIndex, SparseVectors
 from aquifold.llm.kernels.text import Words, count_values, offsets_of, owners_of
@@ -133,7 +133,8 @@ def _example_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     schema = "term bigint, toxic bigint, harmless bigint, toxic_twice bigint, harmless_twice bigint"
     telling = tells(F.sum("toxic"), F.sum("harmless")) | tells(F.sum("toxic_twice"), F.sum("harmless_twice"))
-    terms = examples.mapInArrow(_holders_by_label, schema).groupBy("term").agg(telling).toArrow().sort_by("term")
+    with corpus_settings(examples.sparkSession):
+        terms = examples.mapInArrow(_holders_by_label, schema).groupBy("term").agg(telling).toArrow().sort_by("term")
     return terms[0].to_numpy(), terms[1].to_numpy()
 
 
@@ -151,16 +152,18 @@ def _weigh_terms(texts: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray,
         held = np.flatnonzero(holders)
         yield pa.record_batch({"doc_id": pa.nulls(len(held), pa.int64()), "term": held, "count": holders[held]})
 
-    # A row without a document has a place in the vocabulary and the number of a task's texts with that term.
-    counted, size = stored(texts.mapInArrow(count, "doc_id bigint, term bigint, count bigint")), texts.count()
-    holders = counted.where("doc_id IS NULL").groupBy("term").sum("count").toArrow().sort_by("term")[1].to_numpy()
-    others = counted.where("doc_id IS NOT NULL")
-    shared = stored(others.groupBy("term").agg(F.count("*").alias("holders")).where("holders > 1"))
+    size = texts.count()
     weight = (1 + F.log("count")) * (1 + F.log((1 + size) / (1 + F.coalesce("holders", F.lit(1)))))
     # Decimals add up the same in any order.
     beyond = F.sum((weight * weight).cast("decimal(18, 10)")).cast("double").alias("beyond")
-    lengths = lookup(others, shared, "term", "doc_id").groupBy("doc_id").agg(beyond)
-    return 1 + np.log((1 + size) / (1 + holders)), stored(lengths)
+    with interim_tables() as lasting, corpus_settings(texts.sparkSession):
+        # A row without a document has a place in the vocabulary and the number of a task's texts with that term.
+        counted = stored(texts.mapInArrow(count, "doc_id bigint, term bigint, count bigint"))
+        holders = counted.where("doc_id IS NULL").groupBy("term").sum("count").toArrow().sort_by("term")[1].to_numpy()
+        others = counted.where("doc_id IS NOT NULL")
+        shared = stored(others.groupBy("term").agg(F.count("*").alias("holders")).where("holders > 1"))
+        lengths = lasting(lookup(others, shared, "term", "doc_id").groupBy("doc_id").agg(beyond))
+    return 1 + np.log((1 + size) / (1 + holders)), lengths
 
 
 def _example_counts(examples: DataFrame, vocabulary: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
@@ -216,6 +219,19 @@ class _Examples:
             yield pa.record_batch({"doc_id": batch["doc_id"], "squares": squares, "neighbours": neighbours})
 
 
+def _nearest(
+    texts: DataFrame, examples: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, beyond: DataFrame, wanted: int
+) -> DataFrame:
+    """A stored table of each text's `neighbours`, whose cosines take in the weight `beyond` the examples' terms."""
+    shrinking = F.sqrt(F.col("squares") / (F.col("squares") + F.coalesce("beyond", F.lit(0.0))))
+    exact = F.transform("neighbours", lambda one: one.withField("cosine", F.least(one.cosine * shrinking, F.lit(1.0))))
+    spark, schema = texts.sparkSession, f"doc_id bigint, squares double, neighbours {_NEIGHBOURS}"
+    with shipped(spark, _Examples(_example_counts(examples, vocabulary, weights), vocabulary, weights, wanted)) as load:
+        release_memory()
+        found = texts.mapInArrow(lambda batches: load().search(batches), schema)
+        return stored(found.join(beyond, "doc_id", "left").select("doc_id", exact.alias("neighbours")))
+
+
 def _votes(neighbours: Column, count: int) -> Column:
     """Each of the first neighbours votes with its cosine. The toxic ones' `share` of the votes, and their `strength`.
 
@@ -271,12 +287,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     idf, beyond = _weigh_terms(texts, vocabulary)
     weights = idf * np.where(is_telling, settings.emphasis, 1)
     # One more neighbour is sought, since an example finds itself.
-    index = _Examples(_example_counts(examples, vocabulary, weights), vocabulary, weights, settings.neighbours + 1)
-    release_memory()
-    found = texts.mapInArrow(index.search, f"doc_id bigint, squares double, neighbours {_NEIGHBOURS}")
-    shrinking = F.sqrt(F.col("squares") / (F.col("squares") + F.coalesce("beyond", F.lit(0.0))))
-    exact = F.transform("neighbours", lambda one: one.withField("cosine", F.least(one.cosine * shrinking, F.lit(1.0))))
-    nearest = stored(found.join(beyond, "doc_id", "left").select("doc_id", exact.alias("neighbours")))
+    nearest = _nearest(texts, examples, vocabulary, weights, beyond, settings.neighbours + 1)
 
     by_others = _votes(F.filter("neighbours", lambda one: one.example_id != F.col("doc_id")), settings.neighbours)
     judged = nearest.join(F.broadcast(examples.drop("text")), "doc_id").withColumn("votes", by_others)

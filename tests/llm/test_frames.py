@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from aquifold.llm import fingerprints
-from aquifold.llm.frames import corpus_settings, stored, stored_step, texts_of
+from aquifold.llm.frames import corpus_settings, interim_tables, stored, stored_step, texts_of
 from aquifold.runtime import concurrently
 
 RECORD = np.dtype([("key", "<i8"), ("doc_id", "<i8")])
@@ -27,6 +27,12 @@ def test_a_step_removes_only_its_own_interim_tables(spark):
     assert sorted(row.id for row in tables[2].collect()) == [0, 2, 4]
 
 
+def test_a_block_keeps_only_the_tables_that_it_stores_as_lasting(spark):
+    with interim_tables() as lasting:
+        tables = [stored(spark.range(3)), lasting(spark.range(2))]
+    assert [Path(urlparse(table.inputFiles()[0]).path).exists() for table in tables] == [False, True]
+
+
 def test_the_session_is_left_as_it_was_also_by_concurrent_steps(spark, configure):
     name, before = "spark.sql.execution.arrow.maxBytesPerBatch", spark.conf.getAll
     docs = spark.range(9).selectExpr("id AS doc_id", "'a' AS text")
