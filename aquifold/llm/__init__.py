@@ -7,5 +7,6 @@ They share these rules for odd input:
 * A null text is treated like an empty one, and texts are always read whole.
 * Columns that an operator does not name are ignored, whatever they are called. Where they are passed through, a
   result column replaces one of the same name.
+* Conversations have many rows for each id, so there a repeated row is a duplicate turn.
 * An empty table gives an empty result with the usual columns.
 """
