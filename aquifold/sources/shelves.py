@@ -46,7 +46,8 @@ def tasks_can_read(spark: SparkSession) -> bool:
         return batches
 
     if (folder := shared_folder(spark)) not in _readable_folders:
-        files.write_text(spark, uri := files.qualified(spark, scratch_path(spark, "probe")), "")
+        files.write_text(spark, probe := scratch_path(spark, "probe"), "")
+        uri = files.qualified(spark, probe)
         _readable_folders[folder] = bool(spark.range(1, numPartitions=1).mapInArrow(attempt, "id bigint").collect())
     return _readable_folders[folder]
 
