@@ -23,7 +23,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aquifold.functions.arithmetic import ratio_or_zero
 from aquifold.llm.frames import corpus_settings, interim_tables, shipped, stored, stored_step, texts_of, without_ids
 from aquifold.llm.kernels.batches import Batches, list_array, list_values, release_memory, text_slices
 from aquifold.llm.kernels.block_max import BlockMaxIndex, SparseVectors
@@ -235,12 +234,13 @@ def _nearest(
 def _votes(neighbours: Column, count: int) -> Column:
     """Each of the first neighbours votes with its cosine. The toxic ones' `share` of the votes, and their `strength`.
 
+    One whole harmless vote is always cast, so a text that is far from all examples is not judged by chance words.
     The strength is 1 if all are toxic and at no distance. It tells a toxic text from one with a stray telling term.
     """
     voters = F.slice(neighbours, 1, count)
     toxic = F.aggregate(voters, F.lit(0.0), lambda total, one: total + one.toxic * one.cosine)
     cast = F.aggregate(voters, F.lit(0.0), lambda total, one: total + one.cosine)
-    return F.struct(ratio_or_zero(toxic, cast).alias("share"), (toxic / count).alias("strength"))
+    return F.struct((toxic / (cast + 1)).alias("share"), (toxic / count).alias("strength"))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -269,9 +269,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     """(doc_id, score, votes, evidence) for every document, learning from those that `labels` (doc_id, toxic) marks.
 
     The score is the probability of label 1 and depends on a document only through its whole text. `votes` is what it is
-    calibrated from, and the evidence is the three nearest examples with their labels and cosines.
-    Of examples whose cosines are equal to 12 decimals, the one with the smaller id is nearer. A text that is null or
-    shares no term with an example has no neighbours and the lowest score.
+    calibrated from, and the evidence is the three nearest examples with their labels and cosines. Of examples whose
+    cosines are equal to 12 decimals, the one with the smaller id is nearer. A text that is null or shares no term with
+    an example has no neighbours and the lowest score.
 
     Labels other than 0 and 1 or for unknown documents are ignored. Equal texts make one example, under their smallest
     id, which is toxic if at least half their labels say so. If no example has a word, every score is 0. Rows without an

@@ -84,7 +84,7 @@ def test_neighbours_votes_and_scores_equal_dense_tf_idf(spark, any_size, many_sl
 
     def votes_of(row, voters):
         toxic = sum(row[at] * labels[at] for at in voters[:7])
-        return toxic and toxic / row[voters[:7]].sum(), toxic / 7
+        return toxic / (row[voters[:7]].sum() + 1), toxic / 7
 
     for place, (key, row) in enumerate(zip(ids, cosines)):
         nearest = [at for at in np.argsort(-row.round(10), kind="stable")[:8] if row[at] > 0]
