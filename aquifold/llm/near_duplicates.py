@@ -33,6 +33,7 @@ from aquifold.llm.frames import attach, map_groups, stored, stored_step, texts_o
 from aquifold.llm.kernels.batches import Batches, text_slices
 from aquifold.llm.kernels.sketches import PART, ShingleSets, Verifier, sketch_parts
 from aquifold.llm.kernels.text import binary_array, owners_of
+from aquifold.operators.rows import stacked
 from aquifold.runtime import task_count
 
 # A tile compares two blocks of a group, each of about this size.
@@ -245,8 +246,10 @@ class JaccardJoin:
     def pairs(self) -> DataFrame:
         """(doc_id, other_id, similarity) for every linked pair of representatives, the smaller id first."""
         members = stored(self._with_leaders(self._followers()))
-        schema = "doc_id bigint, other_id bigint, similarity double"
-        return self._verify(_block_pairs(members, members), self._measure.pairs, schema).distinct()
+        aloof, schema = self._aloof(members), "doc_id bigint, other_id bigint, similarity double"
+        sociable, distant = (stored(members.join(aloof, "doc_id", how)) for how in ("left_anti", "left_semi"))
+        tiles = _block_pairs(sociable, members), _block_pairs(distant, sociable)
+        return stacked(self._verify(some, self._measure.pairs, schema) for some in tiles).distinct()
 
     def components(self) -> DataFrame:
         """(doc_id, n_shingles, component_id, representative) per document; a component has its smallest document's id.

@@ -93,8 +93,11 @@ def test_pages_of_one_template_meet_only_those_they_might_link_with(spark, monke
 
     monkeypatch.setattr(near_duplicates, "_block_pairs", watched)
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 12)
-    assert by_id(JaccardJoin(documents(spark, texts), 3, 0.9).components(), "component_id") == flood(sets, links)
+    join = JaccardJoin(documents(spark, texts), 3, 0.9)
+    assert by_id(join.components(), "component_id") == flood(sets, links)
     assert len(links) > 50 and sum(met) <= 6 * len(texts)
+    met.clear()
+    assert sorted(join.pairs().drop("similarity").collect()) == links and sum(met) <= 12 * len(texts)
 
 
 def test_dropping_keeps_the_first_of_each_group_and_all_without_words(spark):
