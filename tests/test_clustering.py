@@ -239,6 +239,23 @@ def test_the_estimate_keeps_its_promise(spark, odd_clusters, error, block_cells)
     assert found["group_score"].tolist() == pytest.approx(true.tolist(), abs=error + 1e-12)
 
 
+def test_rows_that_read_a_stored_grid_get_the_same_estimates(spark, odd_clusters, many_slices, monkeypatch):
+    def estimates(**options):
+        found = estimate_silhouettes(table_of(spark, *odd_clusters), "xy", "grp", each_row=True, **options)
+        return by_row(found.rows)[["silhouette", "error"]]
+
+    sent = estimates()
+    monkeypatch.setattr("aquifold.operators.silhouette.MULTIPOLE_CLUSTERS", 2)
+    assert sent["error"].max() > 1e-4 and np.allclose(estimates(block_cells=3), sent, 0, 1e-12)
+
+
+def test_a_large_grid_that_tasks_cannot_read_gives_way_to_exact_values(spark, odd_clusters, monkeypatch):
+    monkeypatch.setattr("aquifold.operators.silhouette.MULTIPOLE_CLUSTERS", 2)
+    monkeypatch.setattr("aquifold.sources.shelves.tasks_can_read", lambda spark: False)
+    found = by_row(estimate_silhouettes(table_of(spark, *odd_clusters), "xy", "grp", block_cells=3).rows)
+    assert np.allclose(found["silhouette"], brute_silhouettes(*odd_clusters), 0, 1e-12) and not found["error"].any()
+
+
 def test_a_lone_cluster_has_no_silhouettes(spark):
     table = table_of(spark, blobs(9))
     assert with_silhouette(table, "xy", "grp").isEmpty() and estimate_silhouettes(table, "xy", "grp").groups.isEmpty()
