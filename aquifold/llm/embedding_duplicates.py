@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from aquifold.kernels.arrays import run_starts
 from aquifold.llm.components import connected_components
-from aquifold.llm.frames import attach, map_groups, one_per_id, stored, stored_step
+from aquifold.llm.frames import attach, interim_tables, map_groups, one_per_id, stored, stored_step
 from aquifold.llm.kernels.batches import Batches, list_values
 from aquifold.llm.kernels.cosines import LocalJoin, cosines, directions, hyperplane_codes
 from aquifold.llm.kernels.text import owners_of
@@ -195,13 +195,20 @@ class _Graph:
         changed = groups.where("size(members) > 1 AND array_contains(members.fresh, true)")
         return changed.selectExpr("group", "inline(array_append(members, struct(group AS vec_id, false AS fresh)))")
 
-    def descend(self) -> None:
-        """Join neighbours of neighbours until no list changes."""
-        while not (members := stored(self._neighbourhoods())).isEmpty():
+    def _next_offers(self) -> DataFrame | None:
+        """The stored offers of one step, or None if no list has changed. The step's copy of the vectors is removed."""
+        with interim_tables() as lasting:
+            if (members := stored(self._neighbourhoods())).isEmpty():
+                return None
             own = self.lists.select("vec_id", "bar", F.col("neighbours.other").alias("known"))
             concerned = attach(self._vectors, members.select("vec_id"), "vec_id", "left_semi")
             described = stored(concerned.join(own, "vec_id", "left").fillna({"bar": -1.0}).drop("copies"))
-            self.take(stored(_offers(lookup(members, described, "vec_id", "group", "inner"), self._join)))
+            return lasting(_offers(lookup(members, described, "vec_id", "group", "inner"), self._join))
+
+    def descend(self) -> None:
+        """Join neighbours of neighbours until no list changes."""
+        while (offers := self._next_offers()) is not None:
+            self.take(offers)
             self.steps += 1
 
     def edges(self) -> DataFrame:

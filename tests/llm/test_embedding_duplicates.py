@@ -1,11 +1,13 @@
 """NN-descent against the cosines of all pairs."""
 
 import math
+import uuid
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from aquifold.llm import embedding_duplicates
+from aquifold.llm import embedding_duplicates, frames
 from aquifold.llm.embedding_duplicates import DescentSettings, near_duplicate_embeddings
 from aquifold.runtime import local_table
 from tests.llm.corpora import by_id
@@ -72,6 +74,15 @@ def test_the_descent_finds_what_the_leaves_miss_and_enlarges_lists(spark, monkey
     assert with_descent > 0.99 and recall()[0] < 0.6 and most > 4 * settings.neighbours
 
 
+def test_the_steps_of_the_descent_leave_no_copies_of_the_vectors_behind(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(frames, "scratch_path", lambda spark, purpose: f"{tmp_path}/{purpose}-{uuid.uuid4()}")
+    settings = DescentSettings(neighbours=4, trees=2, leaf_size=12, recall=0)
+    result = near_duplicate_embeddings(table(spark, surface(np.random.default_rng(4), 120)), settings=settings)
+    schemas = [pq.read_schema(next(folder.glob("*.parquet"))) for folder in tmp_path.glob("corpus-*")]
+    assert result.steps > 1 and sum("embedding" in schema.names for schema in schemas) == 1
+    assert result.vectors.count() == 120 and result.edges.count() > 0
+
+
 def test_the_audit_plants_trees_until_pairs_at_the_threshold_are_found(spark):
     rng = np.random.default_rng(5)
     bases = np.linalg.qr(rng.normal(size=(1500, 48, 2))).Q
