@@ -10,6 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from aquifold.classifiers import voting
+from aquifold.classifiers.plantings import Planting, roots_of
 from aquifold.kernels import bootstrap, cells, gini
 from aquifold.kernels.arrays import from_ordinals, ordinals, z_order
 from aquifold.kernels.bootstrap import draw_counts
@@ -124,3 +126,42 @@ def test_a_feature_that_tells_nothing_at_all_keeps_a_bounded_histogram():
     rows = as_cells(np.arange(400_000) // 2, np.ones(400_000, np.int64), np.arange(400_000) % 2)
     summary, _, kept = refined(rows, 2, 1)
     assert best_of(summary, 1) == [2] and kept < 30_000
+
+
+def grown(points, labels, draws, rules, ids=(1,)):
+    counts = [count.sum(axis=1) for count in (draws > 0, draws, draws * labels)]
+    return gini.SortedRows(points, labels).grow(gini.new_roots(np.array(ids), counts, points.dtype), draws, rules)
+
+
+@thorough
+@given(ROWS, st.sampled_from([1, 2, 4]))
+def test_bounds_on_blocks_keep_the_best_cut(rows, min_leaf):
+    rows = [*rows, (rows[0][0], 1, 0), (rows[1][0], 1, 1)]
+    values, draws, labels = map(np.array, zip(*rows))
+    nodes = grown(values[None], labels, draws[None], gini.Rules(1, False, 1, 2, min_leaf))
+    assert nodes.rows[1:2].tolist() == every_threshold(sorted(rows, key=lambda row: row[0]), min_leaf)
+
+
+def test_a_large_node_rates_few_of_its_cuts(monkeypatch):
+    rng, rated, purest = np.random.default_rng(3), [], gini._purest
+    values, draws = np.sort(rng.normal(size=200_000)), np.ones(200_000, np.int8)
+    labels = (values > rng.normal(size=len(values))).astype(np.int8)
+    expected = best_of(as_cells(values, draws, labels), 1)
+    monkeypatch.setattr(gini, "_purest", lambda cuts, nodes: rated.append(len(cuts.owner)) or purest(cuts, nodes))
+    assert grown(values[None], labels, draws[None], gini.Rules(1, False, 1, 2, 1)).rows[1:2].tolist() == expected
+    assert sum(rated) < len(values) / 10
+
+
+@pytest.mark.parametrize("count", [0, 1, 5003])
+def test_boxes_of_points_get_the_votes_of_single_points(count):
+    rng, rules = np.random.default_rng(4), gini.Rules(3, True, 6, 2, 1)
+    points, trees = rng.normal(size=(3, 2000)), [Planting.of((0,), (0,), number, 1) for number in range(5)]
+    labels = (points.sum(axis=0) > rng.normal(size=2000)).astype(np.int8)
+    draws = np.array([rules.draws(tree.root, 2000, 0, 2000) for tree in trees])
+    grove = gini.Grove(grown(points, labels, draws, rules, roots_of(trees)))
+    prunings = voting.Prunings(np.array([5, 2]), np.array([6, 3]), np.array([2, 50]))
+    scored = np.where(rng.random((3, count)) < 0.01, np.nan, rng.normal(size=(3, count)).round(1))
+    ballot, shares = voting.Ballot(scored, prunings), grove.shares(*prunings[1:])
+    ballot.add(grove, shares, trees)
+    expected = voting.vote(grove, shares, trees, scored, prunings)
+    assert all(map(np.array_equal, ballot.result(grove, trees[-1]), expected))
