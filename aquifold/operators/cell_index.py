@@ -21,7 +21,9 @@ from aquifold.kernels.kdtree import Distance, KdTree
 from aquifold.operators.joins import lookup
 from aquifold.runtime import deal, pin, schema_text, spread
 
+# The lookups of a shard decide how long it takes. Its visitors decide its memory, as they are held with their answers.
 MAX_LOOKUPS_PER_SHARD = 2_000_000
+MAX_VISITORS_PER_SHARD = 100_000
 CELL = ["_layout", "_cell"]
 
 Answer = Callable[[pa.Table, pa.Table], pa.Table]
@@ -37,6 +39,11 @@ def _cogrouped(visitors: DataFrame, residents: DataFrame, grouped: Grouping, ans
     return visiting.cogroup(resident).applyInArrow(answer_shard, schema)
 
 
+def _fewest_shards() -> Column:
+    """Aggregate: how many shards it takes for the visitors of a cell to fit in memory."""
+    return F.ceil(F.count("*") / MAX_VISITORS_PER_SHARD)
+
+
 class TopLevel:
     """Cells that are few enough for one row about each to be collected. They have about `cell_rows` residents."""
 
@@ -53,11 +60,12 @@ class TopLevel:
 
     def meet(self, visitors: DataFrame, load: Column, residents: DataFrame, answer: Answer, schema: str) -> DataFrame:
         """Apply `answer` to each shard of a cell's visitors, who bring a `load` of lookups, with all its residents."""
-        loads, spark = visitors.groupBy(*CELL).agg(F.sum(load).alias("load")).toArrow(), visitors.sparkSession
+        spark = visitors.sparkSession
+        loads = visitors.groupBy(*CELL).agg(F.sum(load).alias("load"), _fewest_shards().alias("fewest")).toArrow()
         lookups, cores = loads["load"].to_numpy(), spark.sparkContext.defaultParallelism
         # Each shard gets a copy of the cell's residents, so it should have at least as much to look up.
         per_shard = max(min(1.5 * lookups.sum() / cores, MAX_LOOKUPS_PER_SHARD), self._cell_rows)
-        shards = np.ceil(lookups / per_shard).astype(np.int32)
+        shards = np.maximum(np.ceil(lookups / per_shard), loads["fewest"].to_numpy()).astype(np.int32)
         columns = [*loads.select(CELL), shards, np.cumsum(shards, dtype=np.int32) - shards]
         routes = F.broadcast(spark.createDataFrame(pa.table(columns, [*CELL, "_shards", "_first"])))
 
@@ -135,7 +143,8 @@ class TwoLevels(TopLevel):
         return pin(super().meet(visits, F.lit(1), self.trees, expand, schema_text(visits)))
 
     def meet(self, visitors: DataFrame, load: Column, residents: DataFrame, answer: Answer, schema: str) -> DataFrame:
-        shards = F.ceil(F.sum(load) / max(MAX_LOOKUPS_PER_SHARD, self._cell_rows)).cast("int").alias("_shards")
+        by_load = F.ceil(F.sum(load) / max(MAX_LOOKUPS_PER_SHARD, self._cell_rows))
+        shards = F.greatest(by_load, _fewest_shards()).cast("int").alias("_shards")
         routes = pin(visitors.groupBy(F.struct(*CELL).alias("_key")).agg(shards))
 
         def grouped(side: DataFrame, shard: Column) -> GroupedData:
