@@ -30,7 +30,8 @@ from aquifold.operators.cell_index import TopLevel, TwoLevels
 from aquifold.runtime import pin, schema_text
 
 MIN_CELL_ROWS = 1_024
-MAX_CELL_ROWS = 262_144
+# Every shard of a cell builds a tree of all its candidates, so a cell is no larger than a shard.
+MAX_CELL_ROWS = 65_536
 # The driver collects a sample of about this many rows at most.
 MAX_SAMPLE_ROWS = 100_000
 

@@ -32,3 +32,11 @@ def test_a_saved_model_scores_a_long_feed_in_small_shards(spark, outputs, monkey
     expected = rows_of(training.score_with_saved(feed, outputs, ["knn"]))
     limit_shards(monkeypatch, 100)
     assert rows_of(training.score_with_saved(feed, outputs, ["knn"])) == expected
+
+
+def test_classmates_are_found_in_small_shards_under_two_levels(spark, monkeypatch):
+    rows = blurred(spark, 2000)
+    expected = rows_of(neighbours.same_class_neighbours(rows, FEATURES, (1e12, 1e12), "label"))
+    limit_shards(monkeypatch, 100)
+    monkeypatch.setattr(neighbours, "MAX_SAMPLE_ROWS", 16)
+    assert rows_of(neighbours.same_class_neighbours(rows, FEATURES, (1e12, 1e12), "label")) == expected
