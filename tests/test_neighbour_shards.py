@@ -40,3 +40,10 @@ def test_classmates_are_found_in_small_shards_under_two_levels(spark, monkeypatc
     limit_shards(monkeypatch, 100)
     monkeypatch.setattr(neighbours, "MAX_SAMPLE_ROWS", 16)
     assert rows_of(neighbours.same_class_neighbours(rows, FEATURES, (1e12, 1e12), "label")) == expected
+
+
+def test_a_small_class_is_grown_in_small_shards(spark, monkeypatch):
+    rows = blurred(spark, 3000).selectExpr("row_id", *FEATURES, "int(row_id < 20) AS label")
+    expected = rows_of(oversample(rows, FEATURES, "label"))
+    limit_shards(monkeypatch, 100)
+    assert rows_of(oversample(rows, FEATURES, "label")) == expected
