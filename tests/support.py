@@ -78,6 +78,8 @@ def spark_work(spark: SparkSession) -> Iterator[SimpleNamespace]:
     core.listenerBus().waitUntilEmpty()
     jobs = list(core.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    # A long session forgets skipped stages first, however recent they are. They have written nothing.
+    stages = {stage for stage in stages if context.statusTracker().getStageInfo(stage)}
     work.jobs = len(jobs)
     work.shuffled_bytes = sum(core.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
 
