@@ -128,22 +128,29 @@ class KdTree:
         return point[by_point], leaf[by_point]
 
 
-def k_nearest(points: np.ndarray, queries: np.ndarray, k: int, distance: Distance) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes and distances of each query's k nearest points, or of all if there are fewer; ties go by index."""
+def k_nearest(
+    points: np.ndarray, queries: np.ndarray, k: int, distance: Distance, tree: KdTree | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes and distances of each query's k nearest points, or of all if there are fewer; ties go by index.
+
+    Several calls can share one `tree` of the points.
+    """
     order = np.lexsort(queries)
     is_new = np.diff(queries.take(order, axis=1), prepend=np.nan).any(axis=0)
     copy_of = np.empty_like(order)
     copy_of[order] = np.cumsum(is_new) - 1
-    index, distances = _search(points, queries.take(order[is_new], axis=1), k, distance)
+    index, distances = _search(points, queries.take(order[is_new], axis=1), k, distance, tree)
     return index[copy_of], distances[copy_of]
 
 
-def _search(points: np.ndarray, queries: np.ndarray, k: int, distance: Distance) -> tuple[np.ndarray, np.ndarray]:
+def _search(
+    points: np.ndarray, queries: np.ndarray, k: int, distance: Distance, tree: KdTree | None
+) -> tuple[np.ndarray, np.ndarray]:
     k = min(k, points.shape[1])
     index, distances = np.zeros((queries.shape[1], k), dtype=np.int64), np.zeros((queries.shape[1], k))
     if not index.size:
         return index, distances
-    tree = KdTree.build(points, distance)
+    tree = tree or KdTree.build(points, distance)
     arranged = points.take(tree.order, axis=1)
     home = tree.leaf_of(queries)
     window = min(points.shape[1], max(_LEAF_SIZE, 3 * k))

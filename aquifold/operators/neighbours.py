@@ -34,6 +34,8 @@ MIN_CELL_ROWS = 1_024
 MAX_CELL_ROWS = 65_536
 # The driver collects a sample of about this many rows at most.
 MAX_SAMPLE_ROWS = 100_000
+# A task holds the neighbours of so many queries before it digests them, however large its shard is.
+ANSWERS_AT_ONCE = 8_192
 
 # The fewest and the most sample rows per cell. Once even the fewest would overfill the sample, there are two levels.
 _SAMPLE_PER_CELL = (16, 192)
@@ -132,9 +134,13 @@ class _CellWork:
         """Rows of either `settled`, a digested final answer, or `rim`, an answer with the cells that it `_reached`."""
         layout, home = self.layouts[queries["_layout"][0].as_py()], queries["_cell"][0].as_py()
         queries, candidates, settled, rim = queries.drop_columns("_cell"), self._by_id(candidates), [], []
-        for index, search in layout.searches.items():
-            asked = queries.filter(np.isin(queries["part"].to_numpy(), search.query_parts))
-            neighbours, reach = self._search(asked, candidates, search)
+        parts = queries["part"].to_numpy()
+        answers = (
+            (index, search, *answer)
+            for index, search in layout.searches.items()
+            for answer in self._search(queries.filter(np.isin(parts, search.query_parts)), candidates, search)
+        )
+        for index, search, asked, neighbours, reach in answers:
             query, cell = layout.tree.leaves_within(as_points(asked, self.features), reach, search.distance)
             abroad = cell != home
             if "_walls" in asked.column_names:
@@ -148,18 +154,18 @@ class _CellWork:
             on_rim, begins = np.unique(query[abroad], return_index=True)
             reached = pa.ListArray.from_arrays(np.append(begins, abroad.sum()), cell[abroad])
             columns = [*answered.take(on_rim), np.full(len(on_rim), home), reach[on_rim], reached]
-            rim.append(pa.table(columns, [*answered.column_names, *_RIM]))
-            settled.append(self.digest(answered.take(np.delete(np.arange(len(asked)), on_rim)).drop_columns("_layout")))
-        kinds = {"settled": pa.concat_tables(settled), "rim": pa.concat_tables(rim)}
-        tables = [pa.table({name: _as_struct(rows)}) for name, rows in kinds.items()]
+            rim.append(_as_struct(pa.table(columns, [*answered.column_names, *_RIM])))
+            final = answered.take(np.delete(np.arange(len(asked)), on_rim)).drop_columns("_layout")
+            settled.append(_as_struct(self.digest(final)))
+        tables = [pa.table({name: pa.chunked_array(rows)}) for name, rows in {"settled": settled, "rim": rim}.items()]
         return pa.concat_tables(tables, promote_options="default")
 
     def abroad(self, visits: pa.Table, candidates: pa.Table) -> pa.Table:
         """What a cell has to offer to each `_query` that reaches it."""
         layout, candidates, offers = self.layouts[visits["_layout"][0].as_py()], self._by_id(candidates), []
         for index, rows in rows_by_value(visits["search"].to_numpy()):
-            neighbours, _ = self._search(visits.take(rows), candidates, layout.searches[index])
-            offers.append(pa.table({"_query": visits["_query"].take(rows), "neighbours": neighbours}))
+            for asked, neighbours, _ in self._search(visits.take(rows), candidates, layout.searches[index]):
+                offers.append(pa.table({"_query": asked["_query"], "neighbours": neighbours}))
         return pa.concat_tables(offers)
 
     def digest_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,14 +175,21 @@ class _CellWork:
     def _by_id(self, candidates: pa.Table) -> pa.Table:
         return candidates.sort_by([(field, "ascending") for field in self.fields])
 
-    def _search(self, asked: pa.Table, candidates: pa.Table, search: Search) -> tuple[pa.ListArray, np.ndarray]:
-        """Each query's neighbours within the cell, and how far away a better one could lie."""
+    def _search(
+        self, asked: pa.Table, candidates: pa.Table, search: Search
+    ) -> Iterator[tuple[pa.Table, pa.ListArray, np.ndarray]]:
+        """The queries in slices, with their neighbours within the cell and how far away a better one could lie."""
         offered = candidates.filter(np.isin(candidates["part"].to_numpy(), search.candidate_parts))
+        asked, fields = asked.combine_chunks(), offered.select(self.fields).combine_chunks()
         points, queries = as_points(offered, self.features), as_points(asked, self.features)
-        index, apart = k_nearest(points, queries, self.k, search.distance)
-        found = offered.select(self.fields).take(index.ravel()).add_column(0, "distance", pa.array(apart.ravel()))
-        reach = apart[:, -1] / (1 + self.slack) if index.shape[1] == self.k else np.full(len(asked), np.inf)
-        return pa.ListArray.from_arrays(np.arange(len(asked) + 1) * index.shape[1], _as_struct(found)), reach
+        tree = KdTree.build(points, search.distance) if len(offered) and len(asked) else None
+        # Sorted, so that copies of a query share a slice and are looked up once.
+        for rows in np.array_split(np.lexsort(queries), len(asked) // ANSWERS_AT_ONCE + 1):
+            index, apart = k_nearest(points, queries.take(rows, axis=1), self.k, search.distance, tree)
+            found = fields.take(index.ravel()).add_column(0, "distance", pa.array(apart.ravel()))
+            reach = apart[:, -1] / (1 + self.slack) if index.shape[1] == self.k else np.full(len(rows), np.inf)
+            neighbours = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * index.shape[1], _as_struct(found))
+            yield asked.take(rows), neighbours, reach
 
 
 def _in_cells(points: DataFrame, work: _CellWork, parts_of: Callable[[Search], Sequence[int]]) -> DataFrame:

@@ -5,17 +5,21 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.columns import SEED
-from aquifold.functions.draws import random_fraction, random_index
+from aquifold.functions.draws import random_fraction, random_key
 from aquifold.kernels.kdtree import Distance
-from aquifold.operators.neighbours import Search, search_neighbours
+from aquifold.operators.neighbours import Digest, Search, search_neighbours
 from aquifold.operators.ordering import with_position
-from aquifold.runtime import collect_at_most, local_table
+from aquifold.runtime import collect_at_most, local_table, schema_text
 
 NEIGHBOURS = 5
 MAX_CLASSES = 1_000
@@ -67,6 +71,19 @@ def _draw_sources(rows: DataFrame, growths: Sequence[Growth], seed: int) -> Data
     return drawn.withColumn("part", F.col("growth")).select((F.col("position") + 1).alias("point_id"), *rows.columns)
 
 
+def _with_partners(answers: pa.Table, keep: Sequence[str], neighbours: int) -> pa.Table:
+    """The `keep` columns of each source, with the `partner` that its `_lot` picks among its nearest other rows."""
+    lists = answers["neighbours"].combine_chunks()
+    found, sizes = lists.flatten(), lists.value_lengths().to_numpy()
+    source = np.repeat(np.arange(len(lists)), sizes)
+    others = np.flatnonzero(pc.not_equal(found.field("row_id"), answers["row_id"].take(source)).fill_null(False))
+    counts = np.bincount(source[others], minlength=len(lists))
+    choice = np.cumsum(counts) - counts + answers["_lot"].to_numpy() % np.maximum(np.minimum(counts, neighbours), 1)
+    partner = np.cumsum(sizes) - sizes
+    partner[counts > 0] = others[choice[counts > 0]]
+    return answers.select(keep).append_column("partner", found.take(pa.array(partner, mask=sizes == 0)))
+
+
 def synthetic_rows(
     rows: DataFrame, features: Sequence[str], growths: Sequence[Growth], neighbours: int = NEIGHBOURS, seed: int = SEED
 ) -> DataFrame:
@@ -77,12 +94,15 @@ def synthetic_rows(
     """
     points = rows.select("row_id", "part", *[F.col(name).cast("double") for name in features])
     searches = [Search((index,), growth.parts, growth.distance) for index, growth in enumerate(growths)]
-    sources = _draw_sources(points, growths, seed)
+    lot = random_key("smote neighbour", "row_id", "point_id", seed=seed)
+    sources = _draw_sources(points, growths, seed).withColumn("_lot", lot)
     known = growths[0].size if len(growths) == 1 else None
-    found = search_neighbours(sources, points, features, searches, neighbours + 1, carry=features, candidate_rows=known)
-    others = F.slice(F.filter("neighbours", lambda n: n["row_id"] != F.col("row_id")), 1, neighbours)
-    choice = random_index("smote neighbour", F.greatest(F.size(others), F.lit(1)), "row_id", "point_id", seed=seed)
-    paired = found.withColumn("partner", F.coalesce(F.get(others, choice), F.get("neighbours", 0)))
+    own, theirs = sources.drop("part", "_lot"), points.drop("part")
+    schema = f"search int, {schema_text(own)}, partner struct<distance double, {schema_text(theirs)}>"
+    digest = Digest(partial(_with_partners, keep=["search", *own.columns], neighbours=neighbours), schema)
+    paired = search_neighbours(
+        sources, points, features, searches, neighbours + 1, carry=features, digest=digest, candidate_rows=known
+    )
     share = random_fraction("smote step", "row_id", "point_id", seed=seed)
     return paired.select(
         F.col("search").alias("growth"),

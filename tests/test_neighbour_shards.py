@@ -1,8 +1,13 @@
 """However many rows look for neighbours in a cell, a task holds a bounded number of them at a time."""
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from aquifold.classifiers.experiment import whole_table
 from aquifold.classifiers.knn import NearestNeighbours
 from aquifold.columns import FEATURES
+from aquifold.functions.draws import random_index
+from aquifold.kernels.kdtree import Distance
 from aquifold.operators import cell_index, neighbours
 from aquifold.operators.oversampling import oversample
 from aquifold.plans import training
@@ -47,3 +52,27 @@ def test_a_small_class_is_grown_in_small_shards(spark, monkeypatch):
     expected = rows_of(oversample(rows, FEATURES, "label"))
     limit_shards(monkeypatch, 100)
     assert rows_of(oversample(rows, FEATURES, "label")) == expected
+
+
+def test_a_large_shard_is_answered_in_slices(spark):
+    def measure(answers):
+        return pa.table({"held": [len(answers)]})
+
+    queries = spark.range(40_000).selectExpr("id AS row_id", "double(id % 9000) AS x")
+    options = {"digest": neighbours.Digest(measure, "held bigint"), "cell_rows": 50_000}
+    slices = neighbours.nearest_neighbours(queries, queries.where("row_id < 99"), ["x"], Distance((1.0,)), 6, **options)
+    held = [row.held for row in slices.collect()]
+    assert sum(held) == 40_000 and max(held) <= 10_000
+
+
+def test_only_the_drawn_neighbour_of_a_source_leaves_its_task(spark, monkeypatch):
+    rows = spark.range(400).selectExpr("id AS row_id", "pmod(hash(id), 12) / 12 AS x", "int(id < 80) AS label")
+    near = neighbours.same_class_neighbours(rows, ["x"], (1.0,), "label")
+    ranked = {(row.row_id, row.neighbour_rank): row.neighbour_id for row in near.collect()}
+    pinned, pin = [], neighbours.pin
+    monkeypatch.setattr(neighbours, "pin", lambda df: pinned.append(dict(df.dtypes)) or pin(df))
+    rank = 1 + random_index("smote neighbour", F.lit(5), "source_id", "point_id")
+    made = oversample(rows, ["x"], "label").where("is_synthetic").select("source_id", rank, "neighbour_id").collect()
+    assert len(made) == 240 and all(ranked[source, drawn] == partner for source, drawn, partner in made)
+    [settled] = [kinds["settled"] for kinds in pinned if "settled" in kinds]
+    assert "array" not in settled
