@@ -1,11 +1,15 @@
 """The latent space is fitted on every passage of the corpus. All texts are made up."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from aquifold.llm import decontamination
 from aquifold.llm.kernels import latent
+from aquifold.llm.kernels.text import Words
 from aquifold.runtime import local_table
 
 ITEM = "one two three four five six seven eight"
@@ -50,3 +54,34 @@ def test_products_of_overlapping_passages_equal_dense_ones(blank_share):
     assert np.allclose(latent.project(matrix, vectors), projected)
     assert np.allclose(by_term[:-1], (counts.T * weights @ projected)[:-1])
     assert np.allclose(gram, projected.T * weights @ projected)
+
+
+@pytest.mark.parametrize("blank", [9, 255, 256, 70_000])
+def test_shared_words_and_runs_equal_those_of_sets(blank):
+    def runs(row, length):
+        return {run for run in zip(*(row[step:] for step in range(length))) if blank not in run}
+
+    terms, others = np.random.default_rng(0).choice([*range(8), *range(blank - 8, blank + 1)], (2, 40, 12))
+    expected = [[term != blank and term in theirs for term in own] for own, theirs in zip(terms, others)]
+    assert latent.found_among(terms, others, blank).tolist() == expected
+    for length in (1, 2, 3):
+        expected = [[bool(runs(own, length) & runs(theirs, length)) for own in terms] for theirs in others]
+        assert latent.GramIndex(terms, length, blank).shared(others).tolist() == expected
+        assert not latent.GramIndex(np.full_like(terms, blank), length, blank).shared(others).any()
+
+
+def test_candidates_with_few_shared_words_need_no_table_of_all_word_pairs():
+    item = " ".join(f"w{number}" for number in range(latent.PASSAGE_WORDS))
+    items = pa.record_batch({"item_id": [1], "text": [item], "answer": ["w0"]})
+    vocabulary, size = np.sort(Words.normalised(items["text"]).hashes()), latent.PASSAGE_WORDS + 1
+    space = decontamination._Space(vocabulary, np.ones(size), np.arange(size), np.zeros((size, 2), np.float32))
+    lot = decontamination._Lot(items, space, decontamination.DecontaminationSettings())
+    passages = latent.Passages.of(pa.array(["w1 w2 w3"] * 4000 + [item]), vocabulary)
+    stretch = decontamination._Stretch(0, passages.matrix(), space.fold_in(passages.matrix()))
+    tracemalloc.start()
+    try:
+        found = [match[0] for match in lot.confirmed(passages, [stretch], range(4001))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [4000] and peak < 4000 * latent.PASSAGE_WORDS * (latent.PASSAGE_WORDS + 2 * latent.STRIDE)
