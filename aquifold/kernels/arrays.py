silhouette_profile: finish points in the task that sums their distances

Symptom: silhouette_profile shuffled 239 MB for a 15 MB table of 400,000 rows, and broadcast 65 MB of per-point results.
Evidence: Cell borders and grids took 129 MB, a sum per point and cluster with its join back 37 MB, shares of grids (also unused ones) 19 MB, and moving the cells twice to meet their neighbours 17 MB.
Fix: Points keep their columns and are finished in their cell, so only repeated points are looked up. Borders are cut in place and sent by column, without a copy to the cell itself. Unused grids are left out, and the tiles of small tables are filled cluster by cluster.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2890 -> 2806 s, shuffle 8.17 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.25 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 277 -> 101 MB; at 6 GB of input CPU 8638 -> 7592 s, shuffle 17.47 -> 9.64 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.50 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 520 -> 235 MB; with hot keys, at 1 GB of input CPU 2908 -> 2926 s, shuffle 8.17 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.25 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 277 -> 101 MB.

@@ -16,6 +16,11 @@ def as_points(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.nd
     return np.array([table[column].to_numpy() for column in columns], dtype=np.float64)
 
 
+def as_table(columns: pa.StructScalar) -> pa.Table:
+    """The rows of a struct that has one array per column."""
+    return pa.table({name: column.values for name, column in columns.items()})
+
+
 def expand_ranges(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lay out the integers of many ranges end to end: each one's range, the integer, and where each range begins."""
     lengths = stop - start

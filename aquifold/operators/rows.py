@@ -35,6 +35,11 @@ def summed_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in df.columns if name not in keys])
 
 
+def as_columns(rows: str, names: Sequence[str]) -> Column:
+    """A list of rows as a struct with one array per column, which is smaller and compresses better in a shuffle."""
+    return F.struct(*[F.col(rows)[name].alias(name) for name in names])
+
+
 def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like `withColumns`, for costly expressions that are filtered on later.
 

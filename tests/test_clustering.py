@@ -23,6 +23,7 @@ from tests.support import (
     resources,
     rows_of,
     scaled,
+    spark_work,
 )
 
 
@@ -232,6 +233,15 @@ def test_silhouettes_over_many_tiles(spark, odd_clusters):
     assert np.allclose(found["silhouette"], brute_silhouettes(*odd_clusters), 0, 1e-12)
 
 
+def test_a_tile_returns_sums_for_few_clusters(spark):
+    points, clusters = np.random.default_rng(3).random((4000, 2)), np.arange(4000) % 16
+    with spark_work(spark) as work:
+        found = by_row(with_silhouette(table_of(spark, points, clusters), "xy", "grp", tile_side=500))
+    assert np.allclose(found["silhouette"], brute_silhouettes(points, clusters), 0, 1e-12)
+    # A double for each of the 16 clusters from each of a point's 8 tiles would take 1,024 bytes alone.
+    assert work.shuffled_bytes < 1024 * len(points)
+
+
 @pytest.mark.parametrize(("error", "block_cells"), [(0.01, 10_000), (0.0001, 10**6), (0.0, 3)])
 def test_the_estimate_keeps_its_promise(spark, odd_clusters, error, block_cells):
     found = by_row(estimate_silhouettes(table_of(spark, *odd_clusters), "xy", "grp", error, block_cells).groups, "grp")
