crisis_transitions: let one sort of the reports serve every step

Symptom: crisis_transitions wrote 142 MB of shuffle and read 200 MB for a 55 MB feed of 1,500,000 reports.
Evidence: Removing copies shuffled the feed (59 MB, read twice) just before the sort shuffled it again (59 MB). Sorting the changes anew and joining an offset for every entity took another 23 MB.
Fix: Copies sort next to each other and cannot change the state, so they need no shuffle of their own. The changes are numbered in the order they already have, and only entities that can span tasks get offsets. A busy entity or a flood of copies still spreads over many tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 642 -> 594 s, shuffle 1.44 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.90 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 201 -> 38 MB; at 6 GB of input CPU 2454 -> 1831 s, shuffle 8.58 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 5.40 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 336 -> 117 MB; with hot keys, at 1 GB of input CPU 675 -> 608 s, shuffle 1.40 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.86 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 235 -> 38 MB.

@@ -2,7 +2,7 @@
 
 A window function hands a whole group to one task. Here the rows are range-partitioned by group and order instead, so
 that a large group runs over many slices, and only a summary of each slice is passed on to the next.
-Group columns must not be null, and the order must leave no ties.
+Group columns must not be null, and the order must leave no ties between rows that differ.
 """
 
 from __future__ import annotations
@@ -16,17 +16,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aquifold.functions.arithmetic import constant
-from aquifold.runtime import as_local, pin, schema_text
+from aquifold.runtime import as_local, computed, pin, schema_text
 
 MAX_BROADCAST_RUNS = 20_000
 
 
-def _sorted_slices(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+def _as_slices(ordered: DataFrame) -> DataFrame:
     """Pinned, because Spark samples the range bounds anew each time that it runs a plan."""
-    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     return pin(ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
 
 
+def _sorted_slices(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    return _as_slices(df.repartitionByRange(*keys).sortWithinPartitions(*keys))
+
+
 def _number_whole(slices: DataFrame) -> DataFrame:
     runs = sorted(slices.groupBy("_slice").agg(F.count("*"), F.min("_serial")).collect())
     offsets, rows = [0] * (runs[-1][0] + 1 if runs else 0), 0
@@ -36,9 +39,13 @@ def _number_whole(slices: DataFrame) -> DataFrame:
     return slices.withColumns({"_offset": offset, "group_size": F.lit(rows).cast("long")})
 
 
-def _number_groups(slices: DataFrame, group: Sequence[str]) -> DataFrame:
-    """A run is the part of a group within one slice, so neither the window nor the join meets a hot key."""
-    runs = slices.groupBy(*group, "_slice").agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
+def _number_groups(slices: DataFrame, group: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+    """The rows of all groups, or `only` of some.
+
+    A run is the part of a group within one slice, so neither the window nor the join meets a hot key.
+    """
+    counted = slices if only is None else slices.join(only, list(group), "left_semi")
+    runs = counted.groupBy(*group, "_slice").agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
     whole_group = Window.partitionBy(*group)
     offsets = runs.select(
         *group,
@@ -50,10 +57,27 @@ def _number_groups(slices: DataFrame, group: Sequence[str]) -> DataFrame:
     return slices.join(offsets if few is None else F.broadcast(few), [*group, "_slice"])
 
 
-def with_position(df: DataFrame, order: Sequence[Column | str], group: Sequence[str] = ()) -> DataFrame:
-    """Add `position`, a row's place in its group counted from 0, and `group_size`."""
-    slices = _sorted_slices(df, [*group, *order])
-    placed = _number_groups(slices, group) if group else _number_whole(slices)
+def _number_many_groups(slices: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Only a group that opens a slice can span several and need offsets. Any other is small enough for a window."""
+    first_rows = slices.groupBy("_slice").agg(F.min_by(F.struct(*group), "_serial").alias("_first"))
+    openers, whole_group = F.broadcast(computed(first_rows.select("_first.*"))), Window.partitionBy(*group)
+    numbers = {"_offset": -F.min("_serial").over(whole_group), "group_size": F.count("*").over(whole_group)}
+    enclosed = slices.join(openers, list(group), "left_anti").withColumns(numbers)
+    return _number_groups(slices, group, only=openers).unionByName(enclosed)
+
+
+def with_position(
+    df: DataFrame, order: Sequence[Column | str], group: Sequence[str] = (), in_order: bool = False
+) -> DataFrame:
+    """Add `position`, a row's place in its group counted from 0, and `group_size`.
+
+    Rows that are `in_order` within and across their partitions, as `with_previous` leaves them, are not sorted again.
+    """
+    if in_order:
+        slices, number_groups = _as_slices(df), _number_many_groups
+    else:
+        slices, number_groups = _sorted_slices(df, [*group, *order]), _number_groups
+    placed = number_groups(slices, group) if group else _number_whole(slices)
     return placed.select(*df.columns, (F.col("_serial") + F.col("_offset")).alias("position"), "group_size")
 
 
@@ -68,10 +92,16 @@ def _look_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.set_column(last, batch.schema.names[last], moved)
 
 
-def with_previous(df: DataFrame, column: str, order: Sequence[Column | str], group: Sequence[str]) -> DataFrame:
-    """Add `previous`, the value of `column` in the preceding row of the group; null in a group's first row."""
-    slices = _sorted_slices(df, [*group, *order])
-    row = F.struct(*group, column).cast(df.select(*group, column).schema.toNullable())
+def with_previous(
+    df: DataFrame, column: Column | str, order: Sequence[Column | str], group: Sequence[str]
+) -> DataFrame:
+    """Add `previous`, the value of `column` in the preceding row of the group; null in a group's first row.
+
+    The rows come back sorted by group and order, within and across their partitions.
+    """
+    value = F.col(column) if isinstance(column, str) else column
+    slices = _sorted_slices(df, [*group, *order]).withColumn("_value", value)
+    row = F.struct(*group, "_value").cast(slices.select(*group, "_value").schema.toNullable())
     last_rows = slices.groupBy("_slice").agg(F.max_by(row, "_serial").alias("_handed_on"))
     ends = last_rows.toArrow().sort_by("_slice")
     # One row per slice: the last row of the slice before it.
@@ -81,4 +111,4 @@ def with_previous(df: DataFrame, column: str, order: Sequence[Column | str], gro
     shifted = doubled.mapInArrow(_look_back, schema_text(doubled)).join(F.broadcast(handed_on), "_slice", "left")
     before = F.coalesce("_before", "_handed_on")
     same_group = reduce(operator.and_, [before[name] == F.col(name) for name in group])
-    return shifted.select(*df.columns, F.when(same_group, before[column]).alias("previous"))
+    return shifted.select(*df.columns, F.when(same_group, before["_value"]).alias("previous"))

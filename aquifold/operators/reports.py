@@ -69,15 +69,17 @@ def crisis_transitions(reports: DataFrame, threshold: int = CRISIS_THRESHOLD) ->
     """The reports with which an entity enters or leaves a crisis, in the order of the sender's clock."""
     history = ["reported_at", "report_id"]
     dated = usable_reports(reports.where(F.col("reported_at").isNotNull()))
-    totals = dated.select("entity", *history, total_use().alias("total")).distinct()
-    states = totals.withColumn("crisis", in_crisis(F.col("total"), threshold))
-    compared = with_previous(states, "crisis", history, ["entity"])
-    changes = compared.where(F.col("crisis") != F.coalesce("previous", F.lit(False)))
-    return with_position(changes, history, ["entity"]).select(
+    totals = dated.select("entity", *history, total_use().alias("total"), F.spark_partition_id().alias("source"))
+    crisis = in_crisis(F.col("total"), threshold)
+    # Copies of a report sort next to each other, so only the first can change the state and none need be removed.
+    # Their source lets a great many of them spread over several tasks.
+    compared = with_previous(totals, crisis, [*history, "total", "source"], ["entity"])
+    changes = compared.where(crisis != F.coalesce("previous", F.lit(False))).drop("source", "previous")
+    return with_position(changes, history, ["entity"], in_order=True).select(
         "report_id",
         "entity",
         "total",
-        F.when(F.col("crisis"), "entered").otherwise("left").alias("change"),
+        F.when(crisis, "entered").otherwise("left").alias("change"),
         (F.shiftright("position", 1) + 1).alias("episode"),
     )
 

@@ -56,6 +56,13 @@ def test_positions_and_predecessors_equal_window_functions(skewed, many_slices,
     assert rows_of(ordering.with_previous(skewed, "value", ["row_id"], ["key"])) == rows_of(lagged)
 
 
+def test_rows_that_are_in_order_get_the_same_positions_and_keep_the_hot_group_split(skewed, many_slices):
+    rows = ordering.with_previous(skewed, F.col("value") > 0, ["row_id"], ["key"]).where("previous")
+    placed = ordering.with_position(rows, ["row_id"], ["key"], in_order=True)
+    assert rows_of(placed) == rows_of(ordering.with_position(rows, ["row_id"], ["key"]))
+    assert largest_share(placed) < 0.25
+
+
 def test_positions_split_the_hot_group(skewed, many_slices):
     assert largest_share(ordering.with_position(skewed, ["row_id"], ["key"])) < 0.25
 
