@@ -220,6 +220,40 @@ def test_basin_silhouettes(spark, data_dir):
     assert_rows(clustering.basin_silhouette_scores(spark, data_dir), expected)
 
 
+def test_the_rows_of_small_basins_are_shuffled_once(spark):
+    table = spark.range(20_000).selectExpr("id div 200 AS basin", "rand(1) AS x", "rand(2) AS y", "int(id % 4) AS grp")
+    with spark_work(spark) as once:
+        table.repartition("basin").write.format("noop").mode("overwrite").save()
+    with spark_work(spark) as work:
+        assert len(silhouette_scores(table, "xy", "grp", "basin").collect()) == 100
+    assert work.shuffled_bytes < 1.5 * once.shuffled_bytes
+
+
+@pytest.mark.parametrize("tile_side", [1, 100, 1000])
+def test_odd_basins_score_the_same_whole_or_divided(spark, odd_clusters, tile_side):
+    basins = {
+        "crowded": odd_clusters,
+        "copies": (np.array([[0.0, 0], [0, 0], [3, 4], [6, 8]]), np.array([1, 1, 2, 2])),
+        "one place": (np.ones((4, 2)), np.array([1, 1, 2, 2])),
+        "one cluster": (blobs(3), np.zeros(3, int)),
+        "one row each": (blobs(3), np.arange(3)),
+        "": (blobs(1), np.arange(1)),
+        None: (blobs(6), np.arange(6) % 2),
+    }
+    rows = [(name, *row) for name, (at, clusters) in basins.items() for row in zip(*at.T.tolist(), clusters.tolist())]
+    table = local_table(spark, rows, "basin string, x double, y double, grp int")
+    expected = [
+        ("crowded", 503, 5, brute_silhouettes(*odd_clusters).mean()),
+        ("copies", 4, 2, 0.625),
+        ("one place", 4, 2, 0.0),
+        ("one cluster", 3, 1, None),
+        ("one row each", 3, 3, None),
+        ("", 1, 1, None),
+    ]
+    assert_rows(silhouette_scores(table, "xy", "grp", "basin", tile_side), expected)
+    assert silhouette_scores(table.limit(0), "xy", "grp", "basin", tile_side).isEmpty()
+
+
 @pytest.fixture
 def odd_clusters():
     """A cluster of copies, one that shares its place, a lone row, and two clusters dwarfed by an outlier each."""
