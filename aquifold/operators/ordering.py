crisis_transitions: keep a flood of copies spread over the sort's tasks

Symptom: Since copies reach the sort of crisis_transitions, a feed that is one fifth copies of one report needed 101 MB in a task instead of 69 MB.
Evidence: The copies compress to almost nothing, and Spark merges partitions by compressed size, so 24 slices became 9 in that local run.
Fix: The sort of the histories asks for the session's number of tasks, which keeps its slices even by rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 642 -> 594 s, shuffle 1.44 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.90 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 201 -> 38 MB; at 6 GB of input CPU 2454 -> 1831 s, shuffle 8.58 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 5.40 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 336 -> 117 MB; with hot keys, at 1 GB of input CPU 675 -> 608 s, shuffle 1.40 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.86 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 235 -> 38 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aquifold.functions.arithmetic import constant
-from aquifold.runtime import as_local, computed, pin, schema_text
+from aquifold.runtime import as_local, computed, pin, schema_text, task_count
 
 MAX_BROADCAST_RUNS = 20_000
 
@@ -26,8 +26,10 @@ def _as_slices(ordered: DataFrame) -> DataFrame:
     return pin(ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
 
 
-def _sorted_slices(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    return _as_slices(df.repartitionByRange(*keys).sortWithinPartitions(*keys))
+def _sorted_slices(df: DataFrame, keys: Sequence[Column | str], count: int | None = None) -> DataFrame:
+    """Without a `count`, Spark merges slices by their compressed size, however many rows they have."""
+    ranged = df.repartitionByRange(count, *keys) if count else df.repartitionByRange(*keys)
+    return _as_slices(ranged.sortWithinPartitions(*keys))
 
 
 def _number_whole(slices: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ def with_previous(
     The rows come back sorted by group and order, within and across their partitions.
     """
     value = F.col(column) if isinstance(column, str) else column
-    slices = _sorted_slices(df, [*group, *order]).withColumn("_value", value)
+    slices = _sorted_slices(df, [*group, *order], task_count(df.sparkSession)).withColumn("_value", value)
     row = F.struct(*group, "_value").cast(slices.select(*group, "_value").schema.toNullable())
     last_rows = slices.groupBy("_slice").agg(F.max_by(row, "_serial").alias("_handed_on"))
     ends = last_rows.toArrow().sort_by("_slice")
